@@ -69,22 +69,23 @@ def block_udf(kernel: Callable[..., pa.Array], return_type: str) -> Callable[...
     return F.arrow_udf(apply, return_type)
 
 
-def sum_blocks(frame: DataFrame, kernel: Callable[..., np.ndarray]) -> DataFrame:
-    """Add up the matrices that ``kernel`` makes of the frame's blocks, as rows of ``(row_no, cells)``.
+def sum_blocks(frame: DataFrame, add_block: Callable[..., None], shape: tuple[int, int]) -> DataFrame:
+    """A matrix of bounded ``shape`` summed over all blocks of the frame, as rows of ``(row_no, cells)``.
 
-    Each task shuffles one partial sum, cut into stripes so that the final addition is spread as well.
+    ``add_block(sums, *columns)`` adds one block's share in place. Each task shuffles a single partial sum,
+    cut into stripes so that the final addition is spread as well.
     """
 
     def add_partition(batches):
-        partial = None
+        sums = np.zeros(shape)
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK_ROWS):
-                term = kernel(*batch.slice(start, BLOCK_ROWS).columns)
-                partial = term if partial is None else partial + term
-        if partial is not None and partial.size:
-            row_no = np.arange(len(partial), dtype=np.int32)
-            stripe = row_no // max(STRIPE_CELLS // partial.shape[1], 1)
-            yield pa.record_batch({"stripe": stripe, "row_no": row_no, "cells": to_lists(partial)})
+                add_block(sums, *batch.slice(start, BLOCK_ROWS).columns)
+        filled = np.flatnonzero(sums.any(axis=1)).astype(np.int32)
+        stripes = filled // (STRIPE_CELLS // max(shape[1], 1) + 1)
+        for stripe in np.unique(stripes):
+            rows = filled[stripes == stripe]
+            yield pa.record_batch({"stripe": np.full_like(rows, stripe), "row_no": rows, "cells": to_lists(sums[rows])})
 
     def add_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -97,9 +98,9 @@ def sum_blocks(frame: DataFrame, kernel: Callable[..., np.ndarray]) -> DataFrame
     return partials.groupBy("stripe").applyInArrow(add_stripe, "row_no int, cells array<double>")
 
 
-def summed_matrix(frame: DataFrame, kernel: Callable[..., np.ndarray], shape: tuple[int, int]) -> np.ndarray:
-    """The result of ``sum_blocks`` as one matrix of the given, bounded shape; zeros for an empty frame."""
-    rows = sum_blocks(frame, kernel).toArrow()
+def summed_matrix(frame: DataFrame, add_block: Callable[..., None], shape: tuple[int, int]) -> np.ndarray:
+    """The result of ``sum_blocks`` as one array; zeros for an empty frame."""
+    rows = sum_blocks(frame, add_block, shape).toArrow()
     matrix = np.zeros(shape)
     if rows.num_rows:
         matrix[rows["row_no"].to_numpy()] = to_matrix(rows["cells"].combine_chunks())

@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartrank.functions.blocks import BLOCK_ROWS, block_udf, summed_matrix, to_dense, to_lists
-from cartrank.functions.frames import cluster_width
+from cartrank.functions.frames import cached, cluster_width
 from cartrank.models.gram import candidate_vectors
 from cartrank.models.lists import lists_from_blocks
 from cartrank.operators.candidates import Candidates
 from cartrank.operators.footprints import matrix_cells
 from cartrank.settings import AlsSpec
-from cartrank.sources.scratch import materialise
 
 START_SCALE = 0.1
 
@@ -51,12 +50,14 @@ def _customer_factors(bought: np.ndarray, item_factors: np.ndarray, spec: AlsSpe
 def _sweep(histories: DataFrame, item_factors: np.ndarray, spec: AlsSpec) -> np.ndarray:
     """Solve all customers against the items, then the items against those customers."""
 
-    def buyer_moments(ranks: pa.ListArray, customers: pa.Array) -> np.ndarray:
+    def add_buyers(sums: np.ndarray, ranks: pa.ListArray, customers: pa.Array) -> None:
         bought = to_dense(ranks, len(item_factors))
         moments = _moments(_customer_factors(bought, item_factors, spec)) * customers.to_numpy()[:, None]
-        return np.vstack([bought.T @ moments, moments.sum(axis=0)])
+        sums[:-1] += bought.T @ moments
+        sums[-1] += moments.sum(axis=0)
 
-    sums = summed_matrix(histories, buyer_moments, (len(item_factors) + 1, _moments(item_factors[:0]).shape[1]))
+    items, moment_count = _moments(item_factors).shape
+    sums = summed_matrix(histories, add_buyers, (items + 1, moment_count))
     return _least_squares(sums[:-1], sums[-1], spec)
 
 
@@ -76,10 +77,10 @@ class ImplicitAls:
         # Customers who bought the same set of candidates get the same factors and are solved once.
         histories = buyers.groupBy("history_ranks").count()
         tasks = min(cluster_width(footprints.sparkSession), footprints.count() // BLOCK_ROWS + 1)
-        histories = materialise(histories.repartition(tasks, "history_ranks"))
         previous = current = np.random.default_rng(seed).normal(0, START_SCALE, (len(candidates), spec.factors))
-        for _ in range(spec.sweeps):
-            previous, current = current, _sweep(histories, current, spec)
+        with cached(histories.repartition(tasks, "history_ranks")) as histories:
+            for _ in range(spec.sweeps):
+                previous, current = current, _sweep(histories, current, spec)
         return cls(buyers, candidates, spec, current, previous)
 
     def recommend(self, footprints: DataFrame, k: int) -> DataFrame:

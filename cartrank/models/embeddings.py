@@ -31,7 +31,7 @@ from cartrank.models.gram import candidate_vectors
 from cartrank.models.lists import lists_from_blocks
 from cartrank.models.networks import Network, Weights, sigmoid
 from cartrank.settings import EmbeddingSpec
-from cartrank.sources.scratch import materialise
+from cartrank.sources.scratch import checkpoint, materialise
 
 START_SCALE = 0.1
 # Adam's decay rates for the mean and the square of the gradient, and the floor under its divisor.
@@ -72,9 +72,9 @@ def _train_shards(shards: DataFrame, network: Network, shared: Weights, spec: Em
             members, embeddings = shard["members"][0].values, shard["embeddings"][0].values
             if embeddings is None:
                 embeddings = to_lists(random.normal(0, START_SCALE, (len(members), network.row_width)))
-            positives, negatives = (np.stack(cell_positions(members.field(kind))) for kind in ("positives", "negatives"))
-            customer, item = np.hstack([positives, negatives])
-            labels = (np.arange(len(item)) < positives.shape[1]).astype(np.float32)
+            positives, negatives = members.field("positives"), members.field("negatives")
+            customer, item = np.hstack([cell_positions(positives), cell_positions(negatives)])
+            labels = (np.arange(len(item)) < lengths(positives).sum()).astype(np.float32)
 
             start = {**shared, "customer": to_matrix(embeddings)}
             trained = _descend(network, start, {"customer": customer, "item": item}, labels, spec, random)
@@ -88,8 +88,12 @@ def _train_shards(shards: DataFrame, network: Network, shared: Weights, spec: Em
 
 def _mix(shards: DataFrame, like: Weights, pairs: int) -> Weights:
     """The shards' copies of the shared weights, averaged in proportion to their pairs."""
+
+    def add_updates(sums: np.ndarray, updates: pa.ListArray) -> None:
+        sums += to_matrix(updates).sum(axis=0)
+
     ends = np.cumsum([value.size for value in like.values()])
-    summed = summed_matrix(shards.select("update"), lambda rows: to_matrix(rows).sum(axis=0)[None], (1, ends[-1]))
+    summed = summed_matrix(shards.select("update"), add_updates, (1, int(ends[-1])))
     parts = np.split(summed[0] / pairs, ends[:-1])
     return {name: part.reshape(like[name].shape) for name, part in zip(like, parts)}
 
@@ -117,7 +121,7 @@ class EmbeddingScorer:
         shared = {**network.initial_weights(random), "item": random.normal(0, START_SCALE, (items, network.row_width))}
         shards = _untrained_shards(labeled, pairs // spec.shard_pairs + 1)
         for number in range(spec.passes):
-            shards = materialise(_train_shards(shards, network, shared, spec, [seed, number]))
+            shards = checkpoint(_train_shards(shards, network, shared, spec, [seed, number]))
             shared = _mix(shards, shared, max(pairs, 1))
 
         def vectors(embeddings: pa.ListArray) -> pa.ListArray:

@@ -10,6 +10,7 @@ import json
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,29 +37,35 @@ def model_inputs(features: Sequence[str]) -> list[Column]:
 
 
 def _flatten(nodes: pa.Table) -> tuple:
-    """Trees as arrays over their nodes: each tree's root and depth, each node's feature, value and children."""
+    """The distinct trees as (root, depth, copies), and each node's feature, value and two children as arrays."""
     nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
-    node, left, right = (nodes[name].to_numpy() for name in ("node", "left", "right"))
-    children = np.column_stack([left, right]) + (np.arange(len(node), dtype=np.int32) - node)[:, None]
-    roots, is_split, depths = np.flatnonzero(node == 0), left != right, []
-    for level in roots[:, None]:
-        depths.append(0)
-        while (level := children[level[is_split[level]]].ravel()).size:
-            depths[-1] += 1
-    return roots, depths, nodes["feature"].to_numpy(), nodes["value"].to_numpy(), children.ravel()
+    node, feature, value = (nodes[name].to_numpy() for name in ("node", "feature", "value"))
+    branches = np.column_stack([nodes["left"], nodes["right"]])
+    children = branches + (np.arange(len(node), dtype=np.int32) - node)[:, None]
 
+    def depth(root: int) -> int:
+        level, steps = np.array([root]), 0
+        while (level := children[level[children[level, 0] != level]].ravel()).size:
+            steps += 1
+        return steps
 
-def _summed_probability(trees: Broadcast, features: Sequence[str]) -> Column:
+    roots_by_content = defaultdict(list)
+    for root, end in pairwise([*np.flatnonzero(node == 0), len(node)]):
+        roots_by_content[tuple(part[root:end].tobytes() for part in (feature, value, branches))].append(root)
+    trees = [(roots[0], depth(roots[0]), len(roots)) for roots in roots_by_content.values()]
+    return trees, feature, value, children.ravel()
+
+
+def _summed_probability(flattened: Broadcast, features: Sequence[str]) -> Column:
     def walk(*columns):
-        roots, depths, feature, value, children = trees.value
-        cells = np.stack([column.to_numpy() for column in columns], axis=1, dtype=float).ravel()
-        row_start = np.arange(0, len(cells), len(columns))
-        summed = np.zeros(len(row_start))
-        for node, depth in zip(roots, depths):
+        trees, feature, value, children = flattened.value
+        cells, row = np.concatenate(columns), np.arange(len(columns[0]))
+        summed = np.zeros(len(row))
+        for node, depth, copies in trees:
             for _ in range(depth):
-                goes_right = cells.take(row_start + feature.take(node)) > value.take(node)
+                goes_right = cells.take(feature.take(node) * np.intp(len(row)) + row) > value.take(node)
                 node = children.take(2 * node + goes_right).astype(np.intp)
-            summed += value.take(node)
+            summed += copies * value.take(node)
         return pa.array(summed)
 
     return F.arrow_udf(walk, "double")(*model_inputs(features))

@@ -20,8 +20,12 @@ def history_gram(footprints: DataFrame, width: int) -> np.ndarray:
     Tasks multiply blocks of customers instead of listing each customer's item pairs, so a customer who bought
     every candidate costs no more than one who bought two.
     """
+
+    def add_block(gram: np.ndarray, ranks: pa.ListArray, counts: pa.ListArray) -> None:
+        gram += block_gram(ranks, width, counts)
+
     buyers = footprints.where("size(history_ranks) > 0").select("history_ranks", "history_counts")
-    return summed_matrix(buyers, lambda ranks, counts: block_gram(ranks, width, counts), (width, width))
+    return summed_matrix(buyers, add_block, (width, width))
 
 
 def candidate_vectors(spark: SparkSession, matrix: np.ndarray) -> DataFrame:

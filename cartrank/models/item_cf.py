@@ -24,10 +24,11 @@ def similarity_edges(footprints: DataFrame, candidates: Candidates) -> DataFrame
     """Per pair of candidates with a common buyer: ``item_a`` < ``item_b``, ``common_buyers``, ``similarity``."""
     width = len(candidates)
 
-    def products_and_buyers(ranks: pa.ListArray, counts: pa.ListArray) -> np.ndarray:
-        return np.hstack([block_gram(ranks, width, counts), block_gram(ranks, width)])
+    def add_block(sums: np.ndarray, ranks: pa.ListArray, counts: pa.ListArray) -> None:
+        sums[:, :width] += block_gram(ranks, width, counts)
+        sums[:, width:] += block_gram(ranks, width)
 
-    rows = sum_blocks(footprints.select("history_ranks", "history_counts"), products_and_buyers)
+    rows = sum_blocks(footprints.select("history_ranks", "history_counts"), add_block, (width, 2 * width))
     halves = F.arrays_zip(F.slice("cells", 1, width).alias("dot"), F.slice("cells", width + 1, width).alias("buyers"))
     cells = rows.select((F.col("row_no") + 1).alias("rank_a"), F.posexplode(halves).alias("place", "cell"))
     length = F.sqrt(F.sum(F.pow("purchases", 2)))

@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartrank.functions.blocks import block_udf, cell_positions, lengths, ragged_lists, to_dense
+from cartrank.functions.blocks import block_udf, cell_positions, lengths, ragged_lists, summed_matrix, to_dense
 from cartrank.functions.concurrency import together
 from cartrank.functions.frames import small_frame, spread
 from cartrank.operators.candidates import Candidates
@@ -28,14 +28,15 @@ MAX_HUBS = 20_000
 FEATURE = "pair_co_purchase_affinity"
 
 
-def _baskets(lines: DataFrame, *lists: Column) -> DataFrame:
-    """One row per basket with its sorted ``items`` and any further aggregates.
+def _basket_lines(history: DataFrame) -> DataFrame:
+    """Each invoice's distinct items. One more than a basket may hold disqualifies it, so no further ones are kept."""
+    lines = history.select("invoice_no", "stock_code").distinct()
+    return first_per_group(lines, "invoice_no", [F.col("stock_code")], MAX_BASKET_ITEMS + 1, "place")
 
-    One item more than the maximum is enough to disqualify an invoice, so larger ones are never gathered.
-    """
-    leading = first_per_group(lines.distinct(), "invoice_no", [F.col("stock_code")], MAX_BASKET_ITEMS + 1, "place")
-    invoices = leading.groupBy("invoice_no").agg(F.sort_array(F.collect_list("stock_code")).alias("items"), *lists)
-    return invoices.where(F.size("items").between(MIN_BASKET_ITEMS, MAX_BASKET_ITEMS))
+
+def _baskets(lines: DataFrame, *lists: Column) -> DataFrame:
+    invoices = lines.groupBy("invoice_no").agg(F.count("*").alias("size"), *lists)
+    return invoices.where(F.col("size").between(MIN_BASKET_ITEMS, MAX_BASKET_ITEMS))
 
 
 def _item_rows(history: DataFrame) -> DataFrame:
@@ -52,7 +53,8 @@ def co_purchase_edges(history: DataFrame) -> DataFrame:
     Affinity is the number of shared baskets over the geometric mean of the two items' purchase rows.
     The basket limit means that a purchase row yields fewer than 25 pairs on average, whatever the data.
     """
-    baskets = spread(_baskets(history.select("invoice_no", "stock_code")), F.xxhash64("invoice_no"))
+    items = F.sort_array(F.collect_list("stock_code")).alias("items")
+    baskets = spread(_baskets(_basket_lines(history), items), F.xxhash64("invoice_no"))
     firsts = baskets.select("items", F.posexplode("items").alias("place", "item_a"))
     later_items = F.slice("items", F.col("place") + 2, MAX_BASKET_ITEMS)
     pairs = firsts.select("item_a", F.explode(later_items).alias("item_b"))
@@ -87,6 +89,32 @@ def strongest_links(pairs: DataFrame, bought: DataFrame, edges: DataFrame) -> Da
     return triangles.groupBy("customer_id", "stock_code").agg(F.max("affinity").alias(FEATURE))
 
 
+def _count_hub_baskets(counts: np.ndarray, hubs: pa.ListArray, ranks: pa.ListArray) -> None:
+    """Count each basket once for every hub and candidate that it holds."""
+    basket, hub = cell_positions(hubs)
+    entry, candidate = cell_positions(ranks.take(basket))
+    np.add.at(counts.ravel(), hub[entry] * counts.shape[1] + candidate, 1.0)
+
+
+def _hub_links(baskets: DataFrame, hub_rows: np.ndarray, width: int) -> np.ndarray:
+    """The hub-by-candidate matrix of affinities. The candidates are the first hubs, in the same order."""
+    links = summed_matrix(baskets.select("hubs", "ranks"), _count_hub_baskets, (len(hub_rows), width))
+    np.fill_diagonal(links, 0)
+    return np.divide(links, np.sqrt(np.outer(hub_rows, hub_rows[:width])), out=links, where=links > 0)
+
+
+def _rare_links(baskets: DataFrame, item_rows: DataFrame, hubs: DataFrame) -> DataFrame:
+    return (
+        baskets.select("ranks", F.explode("rare_items").alias("stock_code"))
+        .select("stock_code", F.explode("ranks").alias("cand_rank"))
+        .groupBy("stock_code", "cand_rank")
+        .agg(F.count("*").alias("baskets"))
+        .join(hubs.selectExpr("hub AS cand_rank", "rows AS candidate_rows"), "cand_rank")
+        .join(item_rows, "stock_code")
+        .select("stock_code", "cand_rank", _affinity("rows", "candidate_rows"))
+    )
+
+
 @dataclass(frozen=True)
 class CandidateLinks:
     """The same strongest links towards candidates only, fast enough for every customer and every candidate.
@@ -103,37 +131,33 @@ class CandidateLinks:
     @classmethod
     def build(cls, history: DataFrame, candidates: Candidates, hub_cells: int = HUB_CELLS) -> CandidateLinks:
         spark, width = history.sparkSession, len(candidates)
-        lines = candidates.with_rank(history.select("invoice_no", "stock_code"), "left")
-        baskets = spread(_baskets(lines, F.collect_list("cand_rank").alias("ranks")), F.xxhash64("invoice_no"))
-        rows, baskets = together(spark, lambda: materialise(_item_rows(history)), lambda: materialise(baskets))
-
-        busiest = rows.orderBy(F.desc("rows"), "stock_code").limit(min(hub_cells // max(width, 1), MAX_HUBS))
-        numbered = enumerate(busiest.toArrow()["stock_code"].to_pylist())
-        hubs = F.broadcast(small_frame(spark, numbered, "hub int, stock_code string"))
-        candidate_rows = candidates.with_rank(rows).select("cand_rank", F.col("rows").alias("candidate_rows"))
-        links = materialise(
-            baskets.select("ranks", F.explode("items").alias("stock_code"))
-            .select("stock_code", F.explode("ranks").alias("cand_rank"))
-            .groupBy("stock_code", "cand_rank")
-            .agg(F.count("*").alias("baskets"))
-            .where(F.col("stock_code") != candidates.code_at(F.col("cand_rank")))
-            .join(F.broadcast(candidate_rows), "cand_rank")
-            .join(rows, "stock_code")
-            .join(hubs, "stock_code", "left")
-            .select("hub", "stock_code", "cand_rank", _affinity("rows", "candidate_rows"))
+        item_rows = materialise(_item_rows(history))
+        hub_count = max(width, min(hub_cells // max(width, 1), MAX_HUBS))
+        ordered = candidates.with_rank(item_rows, "left").orderBy(F.isnull("cand_rank"), F.desc("rows"), "stock_code")
+        hub_rows = dict.fromkeys(candidates.codes, 0) | dict(ordered.limit(hub_count).drop("cand_rank").collect())
+        numbered = ((hub, code, rows) for hub, (code, rows) in enumerate(hub_rows.items(), start=1))
+        hubs = F.broadcast(small_frame(spark, numbered, "hub int, stock_code string, rows bigint"))
+
+        hub = F.col("hub")
+        baskets = _baskets(
+            _basket_lines(history).join(hubs, "stock_code", "left"),
+            F.collect_list(hub).alias("hubs"),
+            F.collect_list(F.when(hub <= width, hub)).alias("ranks"),
+            F.collect_list(F.when(hub.isNull(), F.col("stock_code"))).alias("rare_items"),
         )
-
-        cells = links.where("hub IS NOT NULL").drop("stock_code").toArrow()
-        hub = cells["hub"].to_numpy()
-        matrix = np.zeros((busiest.count(), width))
-        matrix[hub, cells["cand_rank"].to_numpy() - 1] = cells["affinity"].to_numpy()
-        return cls(hubs, spark.sparkContext.broadcast(matrix), links.where("hub IS NULL").drop("hub"))
+        baskets = materialise(baskets.drop("invoice_no", "size"))
+        hub_links, rare_links = together(
+            spark,
+            lambda: spark.sparkContext.broadcast(_hub_links(baskets, np.fromiter(hub_rows.values(), float), width)),
+            lambda: materialise(_rare_links(baskets, item_rows, hubs)),
+        )
+        return cls(hubs.drop("rows"), hub_links, rare_links)
 
     def per_customer(self, bought: DataFrame) -> DataFrame:
         """One bounded row per customer: their ``hubs``, and the best ``rare_links`` of their other items."""
         owned = bought.select("customer_id", "stock_code").join(self.hubs, "stock_code", "left")
         rare = (
-            owned.where("hub IS NULL")
+            spread(owned.where("hub IS NULL"), "stock_code")
             .join(self.rare_links, "stock_code")
             .groupBy("customer_id", "cand_rank")
             .agg(F.max("affinity").alias("affinity"))
@@ -151,7 +175,7 @@ class CandidateLinks:
         def look_up(wanted: pa.ListArray, hubs: pa.ListArray, rare: pa.ListArray, values: pa.ListArray) -> pa.Array:
             matrix = hub_links.value
             best = to_dense(rare, matrix.shape[1], values)
-            for row, own in zip(best, np.split(hubs.flatten().to_numpy(), np.cumsum(lengths(hubs)))):
+            for row, own in zip(best, np.split(hubs.flatten().to_numpy() - 1, np.cumsum(lengths(hubs)))):
                 np.maximum(row, matrix[own].max(axis=0, initial=0.0), out=row)
             return ragged_lists(best[cell_positions(wanted)], lengths(wanted))
 

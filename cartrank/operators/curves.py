@@ -2,35 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartrank.functions.values import ratio_or_zero, total
+from cartrank.functions.frames import small_frame
+from cartrank.functions.values import ratio_or_zero
 from cartrank.operators.ordering import with_running_totals
 
 
-def curve_areas(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def curve_areas(scored: DataFrame) -> DataFrame:
     """``pairs``, ``positives``, ``roc_auc`` and ``pr_auc`` of rows with a ``score`` and a 0/1 ``label``."""
-    return curve_areas_of_counts(scored.withColumns({"pairs": F.lit(1), "positives": F.col("label")}), by)
+    return curve_areas_of_counts(scored.withColumns({"pairs": F.lit(1), "positives": F.col("label")}))
 
 
-def curve_areas_of_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def curve_areas_of_counts(counts: DataFrame) -> DataFrame:
     """The same for rows that each stand for several ``pairs`` of one ``score``, some of them ``positives``.
 
     Ties count half in the ROC area, which is 0.5 if only one class occurs. The precision-recall area is the
     step-wise average precision; Spark ML's evaluator bins scores and interpolates, which overstates it.
     """
-    pairs, positives = F.col("pairs"), F.col("positives")
-    steps = counts.groupBy(*by, "score").agg(F.sum(pairs).alias("pairs"), F.sum(positives).alias("positives"))
-    curve = with_running_totals(steps, [F.desc("score")], {"reached": pairs, "found": positives}, by)
-
-    wins = F.sum((pairs - positives) * (F.col("found") - positives / 2))
-    duels = F.sum(positives).cast("double") * F.sum(pairs - positives)
-    return curve.groupBy(*by).agg(
-        total(pairs).alias("pairs"),
-        total(positives).alias("positives"),
-        F.coalesce(F.try_divide(wins, duels), F.lit(0.5)).alias("roc_auc"),
-        ratio_or_zero(F.sum(positives * (F.col("found") / F.col("reached"))), F.sum(positives)).alias("pr_auc"),
+    pairs, positives, reached = F.col("pairs"), F.col("positives"), F.col("reached")
+    # Both curves only rise where there are positives. An empty last step carries the total number of pairs.
+    last_step = small_frame(counts.sparkSession, [(None, 0, 0)], "score double, pairs bigint, positives bigint")
+    by_score = counts.select(last_step.columns).union(last_step).groupBy("score")
+    steps = by_score.agg(F.sum(pairs).alias("pairs"), F.sum(positives).alias("positives"))
+    curve = with_running_totals(
+        steps, [F.desc("score")], {"reached": pairs, "found": positives}, wanted=(positives > 0) | F.isnull("score")
+    )
+
+    negatives_ahead = reached - F.col("found") - (pairs - positives) / 2
+    duels = F.sum(positives).cast("double") * (F.max(reached) - F.sum(positives))
+    return curve.agg(
+        F.max(reached).alias("pairs"),
+        F.sum(positives).alias("positives"),
+        F.coalesce(1 - F.try_divide(F.sum(positives * negatives_ahead), duels), F.lit(0.5)).alias("roc_auc"),
+        ratio_or_zero(F.sum(positives * F.try_divide("found", reached)), F.sum(positives)).alias("pr_auc"),
     )

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
 from math import ceil, floor
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartrank.functions.frames import small_frame
-from cartrank.functions.values import total
 from cartrank.sources.scratch import materialise
 
 HISTOGRAM_BITS = 14
@@ -67,13 +67,13 @@ class SortedValues:
         return [value[floor(place)] + (value[ceil(place)] - value[floor(place)]) * (place % 1) for place in places]
 
     def _split(self, buckets: set[_Bucket]) -> list[_Bucket]:
-        starts = []
+        value, starts = F.col("value"), []
         for low, high, _ in buckets:
             step = ((high - low) >> HISTOGRAM_BITS) + 1
-            value = F.col("value")
             starts.append(F.when(value.between(low, high), value - (value - low) % step))
-        inside = self._values.withColumn("start", F.coalesce(*starts)).where("start IS NOT NULL")
-        return self._histogram(inside, F.col("start"))
+        # Blanking the other values, rather than filtering them, has a derived column computed only once.
+        bucketed = self._values.withColumn("start", F.coalesce(*starts))
+        return self._histogram(bucketed.withColumn("value", F.when(F.col("start").isNotNull(), value)), F.col("start"))
 
     @staticmethod
     def _histogram(values: DataFrame, *bucket: Column) -> list[_Bucket]:
@@ -90,27 +90,36 @@ class SortedValues:
 
 
 def with_running_totals(
-    frame: DataFrame, order: Sequence[Column], amounts: Mapping[str, Column], by: Sequence[str] = ()
+    frame: DataFrame, order: Sequence[Column], amounts: Mapping[str, Column], wanted: Column | None = None
 ) -> DataFrame:
-    """Add running sums of integer ``amounts``, up to and including each row, per ``by`` group.
+    """Add running sums of non-negative integer ``amounts``, up to and including each row of a unique ``order``.
 
-    ``order`` must be unique within a group, and there must be few groups. The rows are cut into ranges that
-    are summed independently; each range then adds the total of those before it.
+    The rows are cut into ranges that are summed independently; each range then adds the total of those before
+    it. If only some rows are ``wanted``, the others count in the sums but are neither stored nor returned.
     """
-    ranged = materialise(frame.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    keys = [*by, "_range"]
-    range_totals = ranged.groupBy(keys).agg(*(total(amount).alias(name) for name, amount in amounts.items()))
-
-    offsets, carried = [], defaultdict(lambda: [0] * len(amounts))
-    for row in sorted(range_totals.collect(), key=lambda row: row["_range"]):
-        group = row[: len(by)]
-        offsets.append((*group, row["_range"], *carried[group]))
-        carried[group] = [before + row[name] for before, name in zip(carried[group], amounts)]
-
-    so_far = Window.partitionBy(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_offsets = ranged.join(F.broadcast(small_frame(frame.sparkSession, offsets, range_totals.schema)), keys)
-    running = [(F.col(name) + F.sum(amount).over(so_far)).alias(name) for name, amount in amounts.items()]
-    return with_offsets.select(*frame.columns, *running)
+    names = list(amounts)
+    wanted = F.lit(True) if wanted is None else wanted
+
+    def sum_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = dict.fromkeys(names, 0)
+        for batch in batches:
+            for name in names:
+                sums = carried[name] + np.cumsum(batch[name].to_numpy())
+                batch, carried[name] = batch.set_column(batch.schema.names.index(name), name, pa.array(sums)), sums[-1]
+            yield batch.append_column("_ends_batch", pa.array(np.arange(batch.num_rows) == batch.num_rows - 1))
+
+    ranged = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = ranged.withColumns({name: amount.cast("bigint") for name, amount in amounts.items()})
+    summed = ranged.mapInArrow(sum_range, ranged.withColumn("_ends_batch", F.lit(True)).schema)
+    summed = materialise(summed.withColumn("_range", F.spark_partition_id()).where(wanted | F.col("_ends_batch")))
+
+    offsets, before = [], [0] * len(names)
+    for number, *totals in sorted(summed.groupBy("_range").max(*names).collect()):
+        offsets.append((number, before))
+        before = [earlier + own for earlier, own in zip(before, totals)]
+    per_range = F.broadcast(small_frame(frame.sparkSession, offsets, "_range int, _before array<bigint>"))
+    running = ((F.col(name) + F.col("_before")[place]).alias(name) for place, name in enumerate(names))
+    return summed.where(wanted).join(per_range, "_range").select(*frame.columns, *running)
 
 
 def with_row_numbers(frame: DataFrame, order: Sequence[Column], name: str) -> DataFrame:

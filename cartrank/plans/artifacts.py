@@ -87,6 +87,7 @@ def save_study(run: RunFolder, study: PurchaseStudy) -> None:
 def load_study(run: RunFolder, settings: Settings) -> PurchaseStudy:
     """The stored purchases, under the cutoffs and candidates that the saved forest was trained with."""
     purchases = run.read_table(INVOICES.table)
+    _require_forest(run)
     candidates = Candidates.from_counts(run.read_table(CANDIDATE_TABLE), CANDIDATE_CEILING)
     return PurchaseStudy(purchases, load_split(run), settings, candidates)
 
@@ -99,6 +100,11 @@ def has_forest(run: RunFolder) -> bool:
     return Forest.is_saved(run.spark, _forest_path(run)) and run.find_document(FEATURE_SCHEMA) is not None
 
 
+def _require_forest(run: RunFolder) -> None:
+    if not has_forest(run):
+        raise MissingArtifact(f"{run.root} holds no saved forest with its feature schema; run retrain_forest first")
+
+
 def save_forest(run: RunFolder, forest: Forest) -> Forest:
     """Save the forest and return it as loaded again."""
     forest.save(_forest_path(run))
@@ -115,8 +121,7 @@ def save_verified_forest(run: RunFolder, forest: Forest, matrix: DataFrame) -> f
 
 def load_forest(run: RunFolder) -> Forest:
     """The saved forest, provided that it takes its features in the order of the stored schema."""
-    if not Forest.is_saved(run.spark, _forest_path(run)):
-        raise MissingArtifact(f"there is no saved forest at {_forest_path(run)}; run retrain_forest first")
+    _require_forest(run)
     forest = Forest.load(run.spark, _forest_path(run))
     if list(forest.features) != run.read_document(FEATURE_SCHEMA)["feature_names"]:
         raise CheckFailed("the saved forest was not trained on the features of the stored schema")

@@ -19,7 +19,7 @@ from cartrank.operators import exposure, sampling
 from cartrank.operators.bootstrap import bootstrap_means
 from cartrank.operators.curves import curve_areas
 from cartrank.operators.histograms import score_distribution
-from cartrank.operators.ranking_metrics import PRIMARY_DEPTH, list_hits, means_at, measure_at
+from cartrank.operators.ranking_metrics import MEASURES, PRIMARY_DEPTH, list_hits, means_at, measure_at
 from cartrank.plans import artifacts, reports
 from cartrank.plans.evaluation import metrics_by_depth, publish_five_cases
 from cartrank.plans.forest_reports import importance_table, publish_export
@@ -140,10 +140,9 @@ def _comparison_table(hits: Mapping[str, DataFrame], pair_scores: Mapping[str, D
         *means_at(10, "precision", "recall", "hit_rate", "ap", "ndcg"),
         *means_at(20, "precision", "recall"),
     )
-    areas = curve_areas(tagged_union(pair_scores, "scorer"), by=["scorer"]).select("scorer", "pr_auc")
-    scorer = F.when(F.col("model") == "forest_sampled", "forest").otherwise(F.col("model"))
-    table = means.withColumn("scorer", scorer).join(areas, "scorer", "left")
-    return table.drop("scorer").withColumnRenamed("ap_10", "map_10")
+    areas = for_each(means.sparkSession, pair_scores, lambda model: curve_areas(pair_scores[model]).select("pr_auc"))
+    areas["forest_sampled"] = areas["forest"]
+    return means.join(tagged_union(areas, "model"), "model", "left").withColumnRenamed("ap_10", "map_10")
 
 
 def _chart_tables(
@@ -223,3 +222,23 @@ def model_efficiency(
 ) -> DataFrame:
     """Tabulate each recommender's training time, scoring time per customer, stored size and catalog coverage."""
     return publish_efficiency(RunFolder.at(spark, output_dir), Trials(PurchaseStudy.read(spark, data_dir, settings)))
+
+
+def latent_model_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Set the four latent models against popularity, by quality at 10 and by how they spread exposure."""
+    study = PurchaseStudy.read(spark, data_dir, settings)
+    fits = {
+        "popularity": study.fit_popularity,
+        "svd": study.fit_svd,
+        "als": lambda: study.fit_als(settings.seed),
+        "two_tower": lambda: study.fit_two_tower(settings.seed),
+        "factor_model": lambda: study.fit_factor_model(settings.seed),
+    }
+
+    def hits_of(name: str) -> DataFrame:
+        return _stored_hits(fits[name]().recommend(study.customers("test"), PRIMARY_DEPTH))
+
+    hits = tagged_union(for_each(spark, fits, hits_of), "model")
+    quality = hits.groupBy("model").agg(F.count("*").alias("customers"), *means_at(PRIMARY_DEPTH, *MEASURES))
+    reach = exposure.concentration(hits, study.candidates).select("model", "coverage_10", "gini_10")
+    return quality.join(reach, "model").withColumnRenamed("ap_10", "map_10")

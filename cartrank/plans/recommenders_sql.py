@@ -15,7 +15,8 @@ summed AS (
     GROUP BY customer_id, item_b),
 item_cf AS (
     SELECT customer_id,
-        row_number() OVER (PARTITION BY customer_id ORDER BY coalesce(summed.score, 0) DESC, cand_rank)::INT AS rec_rank,
+        row_number() OVER (PARTITION BY customer_id ORDER BY coalesce(summed.score, 0) DESC, cand_rank)::INT
+            AS rec_rank,
         stock_code, coalesce(summed.score, 0) AS score,
         customer_id NOT IN (SELECT customer_id FROM matrix) AS is_fallback
     FROM (FROM test_customers, candidates) LEFT JOIN summed USING (customer_id, stock_code))"""

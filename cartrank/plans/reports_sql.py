@@ -4,7 +4,8 @@ from cartrank.plans.feature_tables_sql import FEATURE_TABLES
 from cartrank.plans.ingestion_sql import INGEST_INVOICES
 from cartrank.plans.study_sql import STUDY
 
-_FIRST_DESCRIPTION = "first(description ORDER BY invoice_date, invoice_no, description) FILTER (description IS NOT NULL)"
+_FIRST_DESCRIPTION = """
+first(description ORDER BY invoice_date, invoice_no, description) FILTER (description IS NOT NULL)"""
 
 TRADING_WEEKS = f"""
 SELECT date_trunc('week', invoice_date)::DATE + 6 AS week_ending, count(DISTINCT invoice_no) AS invoices,
@@ -14,7 +15,8 @@ FROM ({INGEST_INVOICES}) GROUP BY ALL"""
 WEEKLY_INVOICE_VOLUME = f"""
 WITH weeks AS ({TRADING_WEEKS})
 SELECT week_ending, coalesce(invoices, 0) AS invoices
-FROM (SELECT unnest(generate_series(min(week_ending), max(week_ending), INTERVAL 7 DAY))::DATE AS week_ending FROM weeks)
+FROM (SELECT unnest(generate_series(min(week_ending), max(week_ending), INTERVAL 7 DAY))::DATE AS week_ending
+    FROM weeks)
 LEFT JOIN weeks USING (week_ending)"""
 
 TOP_ITEMS = f"""

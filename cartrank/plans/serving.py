@@ -22,6 +22,7 @@ from cartrank.sources.scratch import materialise
 from cartrank.sources.tables import RECOMMENDATION_REQUESTS
 
 DEFAULT_LIST_LENGTH = 10
+SHORT_LIST_LENGTH = 25
 ANSWER_COLUMNS = ("request_id", "rec_rank", "customer_id", "stock_code", "score", "is_repeat", "description")
 _SUMMARY_OF = {"history_invoices": "cust_txns", "history_items": "cust_items", "history_spend": "cust_spend"}
 
@@ -36,15 +37,15 @@ class RecommendationService:
     @classmethod
     def load(cls, run: RunFolder, settings: Settings = DEFAULTS) -> RecommendationService:
         """Serve from a finished run. Raises ``MissingArtifact`` if its purchases or forest are absent."""
-        return cls._serving(run, artifacts.load_study(run, settings))
+        return cls.for_study(run, artifacts.load_study(run, settings))
 
     @classmethod
     def prepare(cls, run: RunFolder, data_dir: str, settings: Settings = DEFAULTS) -> RecommendationService:
         """Like ``load``, but first ingest the purchases and save the default forest if they are absent."""
-        return cls._serving(run, trained_study(run, data_dir, settings))
+        return cls.for_study(run, trained_study(run, data_dir, settings))
 
     @classmethod
-    def _serving(cls, run: RunFolder, study: PurchaseStudy) -> RecommendationService:
+    def for_study(cls, run: RunFolder, study: PurchaseStudy) -> RecommendationService:
         forest = artifacts.load_forest(run)
         features, descriptions = together(
             run.spark,
@@ -74,12 +75,16 @@ class RecommendationService:
         """The list of a single customer, best first."""
         columns = "request_id bigint, customer_id string, top_k int"
         request = small_frame(self.descriptions.sparkSession, [(0, customer_id, k)], columns)
-        return self.answer(request).drop("request_id").sortWithinPartitions("rec_rank")
+        return self.answer(request).drop("request_id").orderBy("rec_rank").limit(max(k, 0))
 
     def _lists(self, customers: DataFrame) -> DataFrame:
         summary = (F.col(feature).alias(name) for name, feature in _SUMMARY_OF.items())
         histories = self.ranker.features.customers.select("customer_id", "bought_ranks", *summary)
-        ranked = self.ranker.recommend(customers, len(self.ranker.features.candidates))
+        # Only the few customers who ask for a long list need all their scores shuffled and sorted.
+        is_short = F.col("longest") <= SHORT_LIST_LENGTH
+        ranked = self.ranker.recommend(customers.where(is_short), SHORT_LIST_LENGTH).unionByName(
+            self.ranker.recommend(customers.where(~is_short), len(self.ranker.features.candidates))
+        )
         length = F.least("longest", F.size("ranks"))
         lists = ranked.withColumns({name: F.slice(name, 1, length) for name in ("ranks", "scores")})
         return lists.join(histories, "customer_id", "left").fillna(0, list(_SUMMARY_OF))
@@ -91,3 +96,17 @@ def recommend_for_requests(
     """Answer the request table with ranked items, their scores, repeat flags, descriptions and a customer summary."""
     service = RecommendationService.prepare(RunFolder.at(spark, output_dir), data_dir, settings)
     return service.answer(RECOMMENDATION_REQUESTS.read(spark, data_dir))
+
+
+def dashboard_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give every returning test customer's top 10 from the saved forest, marking what they went on to buy."""
+    run = RunFolder.at(spark, output_dir)
+    study = trained_study(run, data_dir, settings)
+    service = RecommendationService.for_study(run, study)
+    lists = service.ranker.recommend(study.customers("test").where("history_items > 0"), DEFAULT_LIST_LENGTH)
+    entries = list_rows(lists, study.candidates).join(F.broadcast(service.descriptions), "stock_code")
+    rank = F.col("cand_rank")
+    flags = {"is_repeat": F.array_contains("history_ranks", rank), "is_hit": F.array_contains("test_ranks", rank)}
+    return entries.withColumns(flags).select("customer_id", "rec_rank", "stock_code", "score", *flags, "description")

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
+class DamagedFile(OSError):
+    """A file does not match the checksum that its file system keeps, as after an interrupted write."""
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -68,6 +73,10 @@ def read_text(spark: SparkSession, path: str) -> str:
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+            raise DamagedFile(path) from error
+        raise
     finally:
         stream.close()
 

@@ -76,7 +76,7 @@ class RunFolder:
         path = self.path("artifacts", f"{name}.json")
         try:
             return json.loads(files.read_text(self.spark, path)) if files.exists(self.spark, path) else None
-        except json.JSONDecodeError:
+        except (files.DamagedFile, json.JSONDecodeError):
             return None
 
     def read_document(self, name: str) -> dict[str, Any]:

@@ -50,3 +50,12 @@ def materialise(frame: DataFrame) -> DataFrame:
     path = session_folder(spark, "table")
     frame.write.mode("append").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like ``materialise``, for the state of an iteration: it keeps its partitions and is always read whole."""
+    context, folder = frame.sparkSession.sparkContext, shared_folder(frame.sparkSession)
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
+    return frame.checkpoint()
