@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartrank.functions.blocks import block_udf, cell_positions, lengths, ragged_lists, summed_matrix, to_dense
 from cartrank.functions.concurrency import together
-from cartrank.functions.frames import small_frame, spread
+from cartrank.functions.frames import cluster_width, small_frame, spread
 from cartrank.operators.candidates import Candidates
 from cartrank.operators.ordering import first_per_group
 from cartrank.sources.scratch import materialise
@@ -24,6 +24,7 @@ MAX_BASKET_ITEMS = 50
 # Size of the broadcast hub-by-candidate matrix: 48 MB of doubles.
 HUB_CELLS = 6_000_000
 MAX_HUBS = 20_000
+LINKS_PER_TASK = 1_000_000
 
 FEATURE = "pair_co_purchase_affinity"
 
@@ -83,9 +84,10 @@ def strongest_links(pairs: DataFrame, bought: DataFrame, edges: DataFrame) -> Da
     sized = materialise(spread(sized, "customer_id", "stock_code"))
     by_customer = sized.where("owned <= neighbours").select("customer_id", "stock_code").join(owned, "customer_id")
     by_item = sized.where("owned > neighbours").select("customer_id", "stock_code").join(links, "stock_code")
-    triangles = by_customer.join(links.hint("shuffle_hash"), ["stock_code", "partner"]).unionByName(
-        by_item.join(owned, ["customer_id", "partner"], "left_semi")
-    )
+    # A hash join saves sorting the many probes, but cannot spill, so each task's share of the links is bounded.
+    tasks, link = max(cluster_width(edges.sparkSession), 2 * edges.count() // LINKS_PER_TASK), ["stock_code", "partner"]
+    probed = by_customer.repartition(tasks, *link).join(links.repartition(tasks, *link).hint("shuffle_hash"), link)
+    triangles = probed.unionByName(by_item.join(owned, ["customer_id", "partner"], "left_semi"))
     return triangles.groupBy("customer_id", "stock_code").agg(F.max("affinity").alias(FEATURE))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartrank.functions.clock import from_millis
 from cartrank.functions.values import is_finite, strip_white_space, whole_number_text
+from cartrank.operators.skew import HotKeys
 
 CANCELLATION_PREFIX = "C"
 OUTCOMES = ("missing_id", "cancelled", "bad_qty_price", "kept")
@@ -77,8 +78,5 @@ def clean_visitor_events(events: DataFrame) -> DataFrame:
 
 
 def attach_grocery_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Give each line its shopper and order sequence; lines of unknown orders drop out.
-
-    Orders are unique, so adaptive execution can split the lines of an outsized order over several tasks.
-    """
-    return lines.join(orders, "order_id")
+    """Give each line its shopper and order sequence; lines of unknown orders drop out."""
+    return HotKeys.find(lines, "order_id").join(lines, orders)

@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartrank.functions.concurrency import for_each
+from cartrank.operators.skew import HotKeys
 from cartrank.sources.scratch import materialise
 
 
-def _without_inactive(lines: DataFrame, entity: str, evidence: str, minimum: int) -> DataFrame:
-    inactive = lines.groupBy(entity).agg(F.countDistinct(evidence).alias("seen")).where(F.col("seen") < minimum)
-    return lines.join(inactive, entity, "left_anti")
+def _without_inactive(lines: DataFrame, entity: HotKeys, evidence: str, minimum: int) -> DataFrame:
+    activity = lines.groupBy(entity.column).agg(F.countDistinct(evidence).alias("seen"))
+    return entity.join(lines, activity.where(F.col("seen") < minimum), "left_anti")
 
 
 def active_core(purchases: DataFrame, min_invoices: int, min_buyers: int) -> DataFrame:
     """The customer-item pairs of the largest sub-log in which everyone meets their minimum.
 
-    Dropping an item can disqualify a customer and the reverse, so both are peeled off until a pass removes
+    Dropping an item can disqualify a customer and the reverse, so they are peeled off in turn until a pass removes
     nothing. Each pass is stored, which keeps the plan flat and the progress safe from lost executors.
     """
     lines = materialise(purchases.groupBy("customer_id", "stock_code", "invoice_no").agg(F.count("*").alias("rows")))
-    previous_size, size = None, lines.count()
-    while size != previous_size:
-        popular = _without_inactive(lines, "stock_code", "customer_id", min_buyers)
-        lines = materialise(_without_inactive(popular, "customer_id", "invoice_no", min_invoices))
+    hot = for_each(lines.sparkSession, ("stock_code", "customer_id"), lambda column: HotKeys.find(lines, column))
+    rules = ((hot["customer_id"], "invoice_no", min_invoices), (hot["stock_code"], "customer_id", min_buyers))
+    size = lines.count()
+    for step, rule in enumerate(cycle(rules)):
+        lines = materialise(_without_inactive(lines, *rule))
         previous_size, size = size, lines.count()
+        if step and size == previous_size:
+            break
     return lines.groupBy("customer_id", "stock_code").agg(
         F.sum("rows").alias("purchases"), F.count("*").alias("invoices")
     )

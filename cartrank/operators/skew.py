@@ -1,14 +1,40 @@
-"""A lookup join for keys that are known to be hot."""
+"""Lookup joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartrank.functions.frames import cluster_width
 
+HOT_SHARE = 0.05
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The few values of a column that may each hold ``HOT_SHARE`` of the rows or more.
+
+    Milder skew is left to adaptive execution.
+    """
+
+    column: str
+    values: tuple
+
+    @classmethod
+    def find(cls, rows: DataFrame, column: str) -> HotKeys:
+        """One scan of the column without a shuffle. It misses no hot value, and a false alarm does no harm."""
+        return cls(column, tuple(rows.freqItems([column], HOT_SHARE).first()[0]))
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join on the column. A hot value's rows stay as divided as their tasks are, and its lookup row is copied."""
+        is_hot, width = F.col(self.column).isin(list(self.values)), cluster_width(rows.sparkSession)
+        salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % width).otherwise(0))
+        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))))
+        return salted.join(copied, [self.column, "_salt"], how).drop("_salt")
+
 
 def salted_lookup(
     rows: DataFrame, key: str, row_id: str, answer: Callable[[DataFrame], DataFrame], *needs: Column

@@ -5,6 +5,8 @@ from __future__ import annotations
 from importlib import import_module
 from importlib.util import find_spec
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from cartrank.catalog import Query, all_queries
@@ -26,3 +28,21 @@ def test_query_equals_its_sql(spark, odd_dir, query):
     expected = run_sql(odd_dir, _statement(query))
     assert expected.num_rows
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "lines"),
+    [
+        ("five_case_audit", 20),
+        ("item_cf_topk", 20),
+        ("popularity_topk_unseen", 20),
+        ("class_balance", 20),
+        ("rfm_histograms", 3),
+        *((name, 0) for name in ("split_manifest", "candidate_recall_audit", "five_case_audit", "rfm_histograms")),
+    ],
+)
+def test_query_equals_its_sql_on_next_to_no_data(spark, odd_dir, tmp_path, name, lines):
+    table = pq.read_table(f"{odd_dir}/invoice_lines.parquet")
+    pq.write_table(table.take(np.arange(lines) * 240), tmp_path / "invoice_lines.parquet")
+    query = all_queries()[name]
+    assert_same_rows(query(spark, str(tmp_path)), run_sql(str(tmp_path), _statement(query)))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import accumulate
 
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 
 from cartrank.functions.frames import small_frame
 from cartrank.operators.ordering import SortedValues, with_running_totals
-from cartrank.operators.skew import salted_lookup
+from cartrank.operators.skew import HotKeys, salted_lookup
 from cartrank.operators.windows import TimeSplit, window_summary
 from cartrank.plans.replication import head_sample
 from tests.builders import day, purchases
+from tests.compare import assert_same_rows
 
 ANY_LONG = st.integers(-(2**63), 2**63 - 1)
 
@@ -72,3 +74,19 @@ def test_salted_lookup_spreads_a_hot_key_and_keeps_every_row(spark, uncoalesced)
     assert sorted(row.id for row in found) == list(range(900))
     assert all(row.twice == 2 * row.key for row in found)
     assert len({row.task for row in found if row.key == 0}) >= 4
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_join_that_splits_hot_keys_equals_a_plain_one(spark, uncoalesced, how):
+    rows = spark.range(0, 3000, 1, 8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    lookup = spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS value").hint("merge")
+    joined = HotKeys.find(rows, "key").join(rows, lookup, how)
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    largest_task = max(Counter(joined.select(F.spark_partition_id()).collect()).values())
+    assert largest_task < 1000
+
+
+def test_an_ordered_table_splits_a_hot_value_over_files(spark, run, uncoalesced):
+    rows = spark.range(9000).select(F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("time"))
+    stored = run.write_table("ordered", rows, order_by="time")
+    assert stored.where("time = 7").select(F.input_file_name()).distinct().count() >= 3
