@@ -7,4 +7,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # The few NumPy kernels travel with their tasks, so executors need not have this package installed.
+# A kernel must therefore use this package's functions and constants by name, never through their module.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,14 +13,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartrank.functions.frames import cluster_width
+
 BLOCK_ROWS = 1024
-STRIPE_CELLS = 131_072
+# Partial sums are merged by a shuffle unless all of them together have at most this many cells.
+UNMERGED_CELLS = 1_000_000
 
 
 def lengths(lists: pa.ListArray) -> np.ndarray:
     return lists.value_lengths().fill_null(0).to_numpy()
 
 
+def field_lists(structs: pa.ListArray, name: str) -> pa.ListArray:
+    """From lists of structs, the lists of one field."""
+    return ragged_lists(structs.flatten().field(name), lengths(structs))
+
+
 def cell_positions(ranks: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Row and column indices of the cells that lists of 1-based ranks name."""
     return np.repeat(np.arange(len(ranks)), lengths(ranks)), ranks.flatten().to_numpy() - 1
@@ -38,7 +46,7 @@ def to_matrix(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def ragged_lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+def ragged_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values)
 
@@ -69,39 +77,37 @@ def block_udf(kernel: Callable[..., pa.Array], return_type: str) -> Callable[...
     return F.arrow_udf(apply, return_type)
 
 
-def sum_blocks(frame: DataFrame, add_block: Callable[..., None], shape: tuple[int, int]) -> DataFrame:
-    """A matrix of bounded ``shape`` summed over all blocks of the frame, as rows of ``(row_no, cells)``.
-
-    ``add_block(sums, *columns)`` adds one block's share in place. Each task shuffles a single partial sum,
-    cut into stripes so that the final addition is spread as well.
-    """
+def _partial_sums(frame: DataFrame, add_block: Callable[..., None], shape: tuple[int, int]) -> DataFrame:
+    """Each task's sum over its blocks, as the compressed ``cells`` of every ``row_no`` that is not all zero."""
 
-    def add_partition(batches):
+    def add_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK_ROWS):
                 add_block(sums, *batch.slice(start, BLOCK_ROWS).columns)
-        filled = np.flatnonzero(sums.any(axis=1)).astype(np.int32)
-        stripes = filled // (STRIPE_CELLS // max(shape[1], 1) + 1)
-        for stripe in np.unique(stripes):
-            rows = filled[stripes == stripe]
-            yield pa.record_batch({"stripe": np.full_like(rows, stripe), "row_no": rows, "cells": to_lists(sums[rows])})
-
-    def add_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for row_no, cells in zip(batch["row_no"].to_pylist(), to_matrix(batch["cells"])):
-                sums[row_no] = sums.get(row_no, 0.0) + cells
-        yield pa.record_batch({"row_no": pa.array(sums, pa.int32()), "cells": to_lists(np.stack([*sums.values()]))})
+        filled, codec = np.flatnonzero(sums.any(axis=1)), pa.Codec("lz4_raw")
+        cells = pa.array((codec.compress(sums[row_no], asbytes=True) for row_no in filled), pa.binary())
+        yield pa.record_batch({"row_no": filled, "cells": cells})
+
+    return frame.mapInArrow(add_partition, "row_no bigint, cells binary")
+
 
-    partials = frame.mapInArrow(add_partition, "stripe int, row_no int, cells array<double>")
-    return partials.groupBy("stripe").applyInArrow(add_stripe, "row_no int, cells array<double>")
+def _add_partial_sums(sums: np.ndarray, row_numbers: pa.Array, rows: pa.Array) -> None:
+    codec = pa.Codec("lz4_raw")
+    for row_no, cells in zip(row_numbers.to_pylist(), rows.to_pylist()):
+        sums[row_no] += np.frombuffer(codec.decompress(cells, sums[row_no].nbytes))
 
 
 def summed_matrix(frame: DataFrame, add_block: Callable[..., None], shape: tuple[int, int]) -> np.ndarray:
-    """The result of ``sum_blocks`` as one array; zeros for an empty frame."""
-    rows = sum_blocks(frame, add_block, shape).toArrow()
+    """A matrix of bounded ``shape`` summed over all blocks of the frame; zeros for an empty frame.
+
+    ``add_block(sums, *columns)`` adds one block's share in place. Each core shuffles a single partial sum, however
+    large the frame is, and those are merged row by row across the cluster.
+    """
+    tasks = cluster_width(frame.sparkSession)
+    partials = _partial_sums(frame.coalesce(tasks), add_block, shape)
+    if tasks * shape[0] * shape[1] > UNMERGED_CELLS:
+        partials = _partial_sums(partials.repartition("row_no"), _add_partial_sums, shape)
     matrix = np.zeros(shape)
-    if rows.num_rows:
-        matrix[rows["row_no"].to_numpy()] = to_matrix(rows["cells"].combine_chunks())
+    _add_partial_sums(matrix, *partials.toArrow().columns)
     return matrix

@@ -11,8 +11,14 @@ EPOCH = datetime(1970, 1, 1)
 MICROS_PER_SECOND = 1_000_000
 
 
+def time_sql(moment: datetime | None) -> str:
+    """The moment as a SQL constant without a zone; null for None."""
+    return f"TIMESTAMP_NTZ '{moment.isoformat()}'" if moment else "CAST(NULL AS TIMESTAMP_NTZ)"
+
+
 def time_literal(moment: datetime | None) -> Column:
-    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+    """The moment as a constant column. ``F.lit`` would read it in the local time zone."""
+    return F.expr(time_sql(moment))
 
 
 def to_micros(time: Column) -> Column:

@@ -27,6 +27,12 @@ def array_literal(values: Iterable[Any], element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def with_entries(frame: DataFrame, array: str, name: str) -> DataFrame:
+    """One row per element of an array column, with the element as ``name`` and its ``place`` from 0."""
+    # Exploding the bare column would have Spark test it for emptiness first, and so compute it twice.
+    return frame.selectExpr("*", f"posexplode(coalesce({array}, array())) AS (place, {name})")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -10,7 +10,9 @@ _PADDING = r"\A\p{IsWhite_Space}++|\p{IsWhite_Space}++\z"
 
 def strip_white_space(text: Column) -> Column:
     """Remove leading and trailing Unicode white space, which includes tabs and no-break spaces."""
-    return F.regexp_replace(text, _PADDING, "")
+    # The pattern costs several times as much as reading the text, so text with plain ASCII ends goes around it.
+    has_plain_ends = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(has_plain_ends, text).otherwise(F.regexp_replace(text, _PADDING, ""))
 
 
 def is_finite(number: Column) -> Column:

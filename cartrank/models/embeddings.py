@@ -38,6 +38,13 @@ START_SCALE = 0.1
 MEAN_DECAY, SQUARE_DECAY, ADAM_FLOOR = 0.9, 0.999, 1e-8
 
 
+def _summed_by_row(values: np.ndarray, rows: np.ndarray, like: np.ndarray) -> np.ndarray:
+    """A matrix with each of ``values`` added to its row. NumPy does this far faster on flat indices."""
+    summed, width = np.zeros_like(like), like.shape[1]
+    np.add.at(summed.ravel(), (rows[:, None] * width + np.arange(width)).ravel(), values.astype(like.dtype).ravel())
+    return summed
+
+
 def _descend(
     network: Network,
     start: Weights,
@@ -55,8 +62,7 @@ def _descend(
         rate = spec.learning_rate * (1 - SQUARE_DECAY**step) ** 0.5 / (1 - MEAN_DECAY**step)
         for name, gradient in network.gradients(weights, rows, labels[batch], random).items():
             if name in pairs:
-                per_pair, gradient = gradient, np.zeros_like(weights[name])
-                np.add.at(gradient, pairs[name][batch], per_pair)
+                gradient = _summed_by_row(gradient, pairs[name][batch], like=weights[name])
             means[name] += (1 - MEAN_DECAY) * (gradient - means[name])
             squares[name] += (1 - SQUARE_DECAY) * (gradient**2 - squares[name])
             weights[name] -= rate * means[name] / (np.sqrt(squares[name]) + ADAM_FLOOR)

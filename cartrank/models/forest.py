@@ -10,7 +10,6 @@ import json
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartrank.functions.concurrency import computed_once
-from cartrank.models.lists import lists_from_scores
-from cartrank.operators.features import CandidateFeatures
+from cartrank.models.lists import lists_from_blocks, lists_from_scores
+from cartrank.models.trees import Tree, distinct_trees, summed_probability
+from cartrank.operators.candidate_features import CandidateFeatures, FeatureArrays
 from cartrank.settings import ForestSpec
 from cartrank.sources import files
 from cartrank.sources.scratch import materialise
@@ -31,44 +31,39 @@ NODES_PER_PASS = 12_000_000
 _CARD = "_forest.json"
 
 
-def model_inputs(features: Sequence[str]) -> list[Column]:
-    """Single precision hides the last-digit noise of distributed sums, which could otherwise move a split."""
-    return [F.col(name).cast("float") for name in features]
+def model_inputs(features: Sequence[str]) -> Column:
+    """The features as one array.
 
+    Single precision hides the last-digit noise of distributed sums, which could otherwise move a split.
+    """
+    return F.expr(f"array({', '.join(f'float({name})' for name in features)})")
+
+
+@dataclass(frozen=True)
+class ScoringPass:
+    """As many of a forest's trees as are broadcast together."""
 
-def _flatten(nodes: pa.Table) -> tuple:
-    """The distinct trees as (root, depth, copies), and each node's feature, value and two children as arrays."""
-    nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
-    node, feature, value = (nodes[name].to_numpy() for name in ("node", "feature", "value"))
-    branches = np.column_stack([nodes["left"], nodes["right"]])
-    children = branches + (np.arange(len(node), dtype=np.int32) - node)[:, None]
+    trees: Broadcast
+    features: tuple[str, ...]
 
-    def depth(root: int) -> int:
-        level, steps = np.array([root]), 0
-        while (level := children[level[children[level, 0] != level]].ravel()).size:
-            steps += 1
-        return steps
+    @classmethod
+    def of(cls, nodes: DataFrame, features: tuple[str, ...]) -> ScoringPass:
+        trees = distinct_trees(nodes.drop("decrease").toArrow())
+        # Plain tuples can be unpickled on executors that do not have this package installed.
+        return cls(nodes.sparkSession.sparkContext.broadcast(list(map(tuple, trees))), features)
 
-    roots_by_content = defaultdict(list)
-    for root, end in pairwise([*np.flatnonzero(node == 0), len(node)]):
-        roots_by_content[tuple(part[root:end].tobytes() for part in (feature, value, branches))].append(root)
-    trees = [(roots[0], depth(roots[0]), len(roots)) for roots in roots_by_content.values()]
-    return trees, feature, value, children.ravel()
+    def summed(self, values: FeatureArrays) -> np.ndarray:
+        """Inside a task: the sum of these trees' probabilities."""
+        return summed_probability(list(map(Tree._make, self.trees.value)), [values[name] for name in self.features])
 
+    def summed_column(self) -> Column:
+        """The same for rows that have the features as columns."""
 
-def _summed_probability(flattened: Broadcast, features: Sequence[str]) -> Column:
-    def walk(*columns):
-        trees, feature, value, children = flattened.value
-        cells, row = np.concatenate(columns), np.arange(len(columns[0]))
-        summed = np.zeros(len(row))
-        for node, depth, copies in trees:
-            for _ in range(depth):
-                goes_right = cells.take(feature.take(node) * np.intp(len(row)) + row) > value.take(node)
-                node = children.take(2 * node + goes_right).astype(np.intp)
-            summed += copies * value.take(node)
-        return pa.array(summed)
+        def walk(inputs):
+            by_feature = inputs.flatten().to_numpy().reshape(len(inputs), len(self.features)).T.copy()
+            return pa.array(self.summed(dict(zip(self.features, by_feature))))
 
-    return F.arrow_udf(walk, "double")(*model_inputs(features))
+        return F.arrow_udf(walk, "double")(model_inputs(self.features))
 
 
 @dataclass(eq=False)
@@ -101,24 +96,25 @@ class Forest:
 
     @computed_once
     def tree_sizes(self) -> dict[int, int]:
+        """The number of nodes of each tree."""
         return dict(sorted(self.nodes.groupBy("tree").count().collect()))
 
     @computed_once
-    def _passes(self) -> list[Broadcast]:
+    def passes(self) -> list[ScoringPass]:
+        """The trees, divided so that no broadcast is much larger than ``nodes_per_pass``."""
         shares, nodes_before = defaultdict(list), 0
         for tree, size in self.tree_sizes.items():
             shares[nodes_before // self.nodes_per_pass].append(tree)
             nodes_before += size
-        needed = self.nodes.drop("decrease")
-        tables = (needed.where(F.col("tree").between(trees[0], trees[-1])).toArrow() for trees in shares.values())
-        return [self.nodes.sparkSession.sparkContext.broadcast(_flatten(table)) for table in tables]
+        parts = (self.nodes.where(F.col("tree").between(trees[0], trees[-1])) for trees in shares.values())
+        return [ScoringPass.of(nodes, self.features) for nodes in parts]
 
     def score(self, matrix: DataFrame, name: str = "score") -> DataFrame:
         """Add each row's probability of label 1: the mean over the trees."""
-        first, *others = self._passes
-        scored = matrix.withColumn(name, _summed_probability(first, self.features))
+        first, *others = self.passes
+        scored = matrix.withColumn(name, first.summed_column())
         for trees in others:
-            scored = materialise(scored).withColumn(name, F.col(name) + _summed_probability(trees, self.features))
+            scored = materialise(scored).withColumn(name, F.col(name) + trees.summed_column())
         return scored.withColumn(name, F.col(name) / len(self.tree_sizes))
 
     def differences(self, other: Forest, matrix: DataFrame) -> DataFrame:
@@ -143,4 +139,11 @@ class ForestRanker:
     features: CandidateFeatures
 
     def recommend(self, footprints: DataFrame, k: int) -> DataFrame:
-        return lists_from_scores(footprints, self.forest.score(self.features.grid(footprints)), k)
+        """Lists for any rows with a ``customer_id``. Customers without history are scored on default features."""
+        trees, *further_passes = self.forest.passes
+        if further_passes:
+            return lists_from_scores(footprints, self.forest.score(self.features.grid(footprints)), k)
+        tree_count, length = len(self.forest.tree_sizes), min(k, len(self.features.candidates))
+        score_block = self.features.grid_scorer(lambda values: trees.summed(values) / tree_count)
+        customers = self.features.with_grid_input(footprints, "profile")
+        return lists_from_blocks(customers, ["profile"], score_block, length, is_known=F.lit(True)).drop("profile")

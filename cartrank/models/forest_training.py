@@ -77,8 +77,8 @@ class TrainingSet:
         self._features = tuple(features)
         self._grown: dict[tuple, list[Grove]] = defaultdict(list)
 
-        spans = F.array(*(F.array(F.min(value), F.max(value)) for value in model_inputs(features)))
-        labels = matrix.groupBy("label").agg(F.count("*").alias("pairs"), spans.alias("spans")).collect()
+        spans = ", ".join(f"array(float(min({name})), float(max({name})))" for name in features)
+        labels = matrix.groupBy("label").agg(F.count("*").alias("pairs"), F.expr(f"array({spans}) AS spans")).collect()
         self.label_counts = {row.label: row.pairs for row in labels}
         # If one feature tells the labels apart, trees stay tiny and the work lies in scanning the pairs.
         # Otherwise it lies in the nodes, whose statistics every task has to send, so tasks should be few.
@@ -90,7 +90,7 @@ class TrainingSet:
             matrix.repartition(tasks, "customer_id", "cand_rank")
             .sortWithinPartitions("customer_id", "cand_rank")
             .select(
-                array_to_vector(F.array(*model_inputs(features))).alias("features"),
+                array_to_vector(model_inputs(features)).alias("features"),
                 F.col("label").alias("label", metadata=_BINARY_LABEL),
             )
         )

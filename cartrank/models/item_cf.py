@@ -10,42 +10,37 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartrank.functions.blocks import block_udf, sum_blocks, to_dense, to_lists
+from cartrank.functions.blocks import block_udf, summed_matrix, to_dense, to_lists
+from cartrank.functions.frames import spread
 from cartrank.models.gram import block_gram, candidate_vectors, history_gram
 from cartrank.models.lists import lists_from_blocks
 from cartrank.operators.candidates import Candidates
-from cartrank.operators.footprints import matrix_cells
 
 # Scores are cut to this many decimals, so that the order of additions cannot decide a ranking.
 SCORE_DECIMALS = 9
 
 
+def _cosines(gram: np.ndarray) -> np.ndarray:
+    """The similarities that a Gram matrix of counts implies; an item's similarity to itself is 0."""
+    lengths = np.sqrt(np.maximum(gram.diagonal(), 1))
+    return np.minimum((gram - np.diag(gram.diagonal())) / np.outer(lengths, lengths), 1.0)
+
+
 def similarity_edges(footprints: DataFrame, candidates: Candidates) -> DataFrame:
     """Per pair of candidates with a common buyer: ``item_a`` < ``item_b``, ``common_buyers``, ``similarity``."""
-    width = len(candidates)
+    spark, width = footprints.sparkSession, len(candidates)
 
     def add_block(sums: np.ndarray, ranks: pa.ListArray, counts: pa.ListArray) -> None:
-        sums[:, :width] += block_gram(ranks, width, counts)
-        sums[:, width:] += block_gram(ranks, width)
-
-    rows = sum_blocks(footprints.select("history_ranks", "history_counts"), add_block, (width, 2 * width))
-    halves = F.arrays_zip(F.slice("cells", 1, width).alias("dot"), F.slice("cells", width + 1, width).alias("buyers"))
-    cells = rows.select((F.col("row_no") + 1).alias("rank_a"), F.posexplode(halves).alias("place", "cell"))
-    length = F.sqrt(F.sum(F.pow("purchases", 2)))
-    lengths = F.broadcast(matrix_cells(footprints).groupBy("cand_rank").agg(length))
-    return (
-        cells.where("cell.buyers > 0")
-        .withColumn("rank_b", F.col("place") + 1)
-        .join(lengths.toDF("rank_a", "length_a"), "rank_a")
-        .join(lengths.toDF("rank_b", "length_b"), "rank_b")
-        .select(
-            candidates.code_at(F.col("rank_a")).alias("item_a"),
-            candidates.code_at(F.col("rank_b")).alias("item_b"),
-            F.col("cell.buyers").cast("bigint").alias("common_buyers"),
-            F.expr("least(cell.dot / (length_a * length_b), 1)").alias("similarity"),
-        )
-        .where("item_a < item_b")
+        sums[:width] += block_gram(ranks, width, counts)
+        sums[width:] += block_gram(ranks, width)
+
+    sums = summed_matrix(footprints.select("history_ranks", "history_counts"), add_block, (2 * width, width))
+    rows = {"similarity": to_lists(_cosines(sums[:width])), "common_buyers": to_lists(sums[width:].astype(np.int64))}
+    cells = spread(candidates.frame(spark, rows), "cand_rank").selectExpr(
+        "stock_code AS item_a", "posexplode(arrays_zip(common_buyers, similarity)) AS (place, cell)"
     )
+    edges = cells.select("item_a", candidates.code_at(F.col("place") + 1).alias("item_b"), "cell.*")
+    return edges.where("common_buyers > 0 AND item_a < item_b")
 
 
 def _score_block(bought: pa.ListArray, similarity: np.ndarray) -> np.ndarray:
@@ -61,9 +56,7 @@ class ItemCF:
 
     @classmethod
     def fit(cls, footprints: DataFrame, candidates: Candidates) -> ItemCF:
-        gram = history_gram(footprints, len(candidates))
-        lengths = np.sqrt(np.maximum(gram.diagonal(), 1))
-        similarity = (gram - np.diag(gram.diagonal())) / np.outer(lengths, lengths)
+        similarity = _cosines(history_gram(footprints, len(candidates)))
         return cls(footprints.sparkSession.sparkContext.broadcast(similarity), len(candidates))
 
     def recommend(self, footprints: DataFrame, k: int) -> DataFrame:

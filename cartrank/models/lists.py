@@ -7,11 +7,11 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartrank.functions.blocks import best_columns, block_udf, to_lists
-from cartrank.functions.frames import array_literal
+from cartrank.functions.frames import array_literal, with_entries
 from cartrank.operators.candidates import Candidates
 from cartrank.operators.ordering import first_per_group
 
@@ -31,27 +31,29 @@ def lists_from_blocks(
     inputs: Sequence[str],
     score_block: Callable[..., np.ndarray],
     k: int,
+    is_known: Column | None = None,
     fallback_score: float | None = None,
 ) -> DataFrame:
     """Score all candidates for a block of customers at a time, so that only the best ``k`` leave the task.
 
-    ``score_block`` turns the ``inputs`` columns into a customer-by-candidate matrix. Customers whose first
-    input is null or empty are unknown to the model and fall back to the first ``k`` candidates.
+    ``score_block`` turns the ``inputs`` columns into a customer-by-candidate matrix. Customers who are unknown
+    to the model fall back to the first ``k`` candidates; by default, those whose first input is null or empty.
     """
 
-    def best(*columns: pa.Array) -> pa.StructArray:
-        scores = score_block(*columns)
-        top = best_columns(scores, k)
-        lists = [to_lists(top + 1), to_lists(np.take_along_axis(scores, top, axis=1))]
-        return pa.StructArray.from_arrays(lists, ["ranks", "scores"])
+    def best(known: pa.BooleanArray, *columns: pa.Array) -> pa.StructArray:
+        rows = np.flatnonzero(known)
+        top, top_scores = np.tile(np.arange(k, dtype=np.int32), (len(known), 1)), np.zeros((len(known), k))
+        if len(rows):
+            scores = score_block(*(column.take(rows) for column in columns))
+            top[rows] = best_columns(scores, k)
+            top_scores[rows] = np.take_along_axis(scores, top[rows], axis=1)
+        return pa.StructArray.from_arrays([to_lists(top + 1), to_lists(top_scores)], ["ranks", "scores"])
 
-    is_known = F.coalesce(F.array_size(inputs[0]), F.lit(0)) > 0
-    top_list = block_udf(best, "struct<ranks: array<int>, scores: array<double>>")(*inputs)
-    scored = customers.where(is_known).withColumn("list", top_list).select(*customers.columns, "list.*")
-    fallback = customers.where(~is_known).withColumns(
-        {"ranks": array_literal(range(1, k + 1), "int"), "scores": array_literal([fallback_score] * k, "double")}
-    )
-    return scored.withColumn("is_fallback", F.lit(False)).unionByName(fallback.withColumn("is_fallback", F.lit(True)))
+    is_known = F.expr(f"coalesce(array_size({inputs[0]}), 0) > 0") if is_known is None else is_known
+    top_list = block_udf(best, "struct<ranks: array<int>, scores: array<double>>")(is_known, *inputs)
+    scores = F.when(is_known, F.col("list.scores")).otherwise(array_literal([fallback_score] * k, "double"))
+    columns = {"ranks": F.col("list.ranks"), "scores": scores, "is_fallback": ~is_known}
+    return customers.withColumn("list", top_list).withColumns(columns).drop("list")
 
 
 def lists_from_scores(customers: DataFrame, scored: DataFrame, k: int) -> DataFrame:
@@ -65,11 +67,6 @@ def lists_from_scores(customers: DataFrame, scored: DataFrame, k: int) -> DataFr
 
 def list_rows(lists: DataFrame, candidates: Candidates) -> DataFrame:
     """One row per list entry: the list's other columns with ``rec_rank``, ``cand_rank``, ``stock_code``, ``score``."""
-    entries = lists.select("*", F.posexplode("ranks").alias("place", "cand_rank"))
-    return entries.withColumns(
-        {
-            "rec_rank": F.col("place") + 1,
-            "stock_code": candidates.code_at(F.col("cand_rank")),
-            "score": F.get("scores", "place"),
-        }
-    ).drop("place", "ranks", "scores")
+    code = candidates.code_at(F.col("cand_rank"))
+    columns = {"rec_rank": F.expr("place + 1"), "stock_code": code, "score": F.expr("get(scores, place)")}
+    return with_entries(lists, "ranks", "cand_rank").withColumns(columns).drop("place", "ranks", "scores")

@@ -1,184 +1,55 @@
-"""Co-purchase affinity between items, and a customer's strongest link to an item through it."""
+"""Baskets, and the co-purchase affinity between the items that share them."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartrank.functions.blocks import block_udf, cell_positions, lengths, ragged_lists, summed_matrix, to_dense
-from cartrank.functions.concurrency import together
-from cartrank.functions.frames import cluster_width, small_frame, spread
-from cartrank.operators.candidates import Candidates
+from cartrank.functions.frames import spread
+from cartrank.operators.as_of import Cutoffs, at_cutoffs, first_purchases
 from cartrank.operators.ordering import first_per_group
-from cartrank.sources.scratch import materialise
 
 # Only invoices with this many distinct items count as baskets; larger ones are wholesale restocking.
 MIN_BASKET_ITEMS = 2
 MAX_BASKET_ITEMS = 50
 
-# Size of the broadcast hub-by-candidate matrix: 48 MB of doubles.
-HUB_CELLS = 6_000_000
-MAX_HUBS = 20_000
-LINKS_PER_TASK = 1_000_000
-
-FEATURE = "pair_co_purchase_affinity"
-
-
-def _basket_lines(history: DataFrame) -> DataFrame:
-    """Each invoice's distinct items. One more than a basket may hold disqualifies it, so no further ones are kept."""
-    lines = history.select("invoice_no", "stock_code").distinct()
-    return first_per_group(lines, "invoice_no", [F.col("stock_code")], MAX_BASKET_ITEMS + 1, "place")
-
-
-def _baskets(lines: DataFrame, *lists: Column) -> DataFrame:
-    invoices = lines.groupBy("invoice_no").agg(F.count("*").alias("size"), *lists)
-    return invoices.where(F.col("size").between(MIN_BASKET_ITEMS, MAX_BASKET_ITEMS))
-
 
-def _item_rows(history: DataFrame) -> DataFrame:
-    return history.groupBy("stock_code").agg(F.count("*").alias("rows"))
+def invoice_items(purchases: DataFrame, cutoffs: Cutoffs) -> DataFrame:
+    """Each invoice's distinct items, with the ``invoice_date`` at which each joined it."""
+    return first_purchases(purchases, ["invoice_no", "stock_code"], cutoffs)
 
 
-def _affinity(first_rows: str, second_rows: str) -> Column:
-    return (F.col("baskets") / F.sqrt(F.col(first_rows).cast("double") * F.col(second_rows))).alias("affinity")
+def baskets(lines: DataFrame, cutoffs: Cutoffs, *lists: Column) -> DataFrame:
+    """From ``invoice_items``, the aggregated ``lists`` of every invoice at every cutoff at which it is a basket.
 
-
-def co_purchase_edges(history: DataFrame) -> DataFrame:
-    """Per pair of items that share a basket: ``item_a`` < ``item_b``, their ``baskets`` and ``affinity``.
-
-    Affinity is the number of shared baskets over the geometric mean of the two items' purchase rows.
-    The basket limit means that a purchase row yields fewer than 25 pairs on average, whatever the data.
+    One item more than a basket may hold disqualifies an invoice for good, so later ones are not even shuffled.
     """
-    items = F.sort_array(F.collect_list("stock_code")).alias("items")
-    baskets = spread(_baskets(_basket_lines(history), items), F.xxhash64("invoice_no"))
-    firsts = baskets.select("items", F.posexplode("items").alias("place", "item_a"))
-    later_items = F.slice("items", F.col("place") + 2, MAX_BASKET_ITEMS)
-    pairs = firsts.select("item_a", F.explode(later_items).alias("item_b"))
-    shared = pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
-    rows = materialise(_item_rows(history))
-    counted = shared.join(rows.toDF("item_a", "rows_a"), "item_a").join(rows.toDF("item_b", "rows_b"), "item_b")
-    return counted.select("item_a", "item_b", "baskets", _affinity("rows_a", "rows_b"))
+    earliest = first_per_group(lines, "invoice_no", [F.col("invoice_date")], MAX_BASKET_ITEMS + 1, "place")
+    invoices = at_cutoffs(earliest, cutoffs).groupBy("invoice_no", "cutoff_name")
+    sized = invoices.agg(F.count("*").alias("size"), *lists)
+    return sized.where(F.col("size").between(MIN_BASKET_ITEMS, MAX_BASKET_ITEMS)).drop("size")
 
 
-def strongest_links(pairs: DataFrame, bought: DataFrame, edges: DataFrame) -> DataFrame:
-    """For any customer-item ``pairs``, the item's largest affinity to something in ``bought`` by that customer.
+def counted_edges(pairs: DataFrame, item_rows: DataFrame) -> DataFrame:
+    """Count rows of ``cutoff_name``, ``item_a`` and ``item_b``, one per basket, into ``baskets`` and ``affinity``.
 
-    Pairs without such a link give no row. A link closes a triangle of customer, item and partner, and each
-    pair looks for partners from its smaller side: the customer's items or the item's neighbours. So neither
-    a wholesale customer nor a best seller multiplies the work.
+    Affinity is the number of shared baskets over the geometric mean of the two items' purchase rows.
     """
-    links = edges.select(
-        F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("stock_code", "partner"), "affinity"
-    )
-    owned = bought.select("customer_id", F.col("stock_code").alias("partner"))
-    sized = (
-        pairs.select("customer_id", "stock_code")
-        .join(owned.groupBy("customer_id").agg(F.count("*").alias("owned")), "customer_id")
-        .join(links.groupBy("stock_code").agg(F.count("*").alias("neighbours")), "stock_code")
-    )
-    sized = materialise(spread(sized, "customer_id", "stock_code"))
-    by_customer = sized.where("owned <= neighbours").select("customer_id", "stock_code").join(owned, "customer_id")
-    by_item = sized.where("owned > neighbours").select("customer_id", "stock_code").join(links, "stock_code")
-    # A hash join saves sorting the many probes, but cannot spill, so each task's share of the links is bounded.
-    tasks, link = max(cluster_width(edges.sparkSession), 2 * edges.count() // LINKS_PER_TASK), ["stock_code", "partner"]
-    probed = by_customer.repartition(tasks, *link).join(links.repartition(tasks, *link).hint("shuffle_hash"), link)
-    triangles = probed.unionByName(by_item.join(owned, ["customer_id", "partner"], "left_semi"))
-    return triangles.groupBy("customer_id", "stock_code").agg(F.max("affinity").alias(FEATURE))
-
+    edges = pairs.groupBy(pairs.columns).agg(F.count("*").alias("baskets"))
+    for side in "ab":
+        rows = item_rows.selectExpr("cutoff_name", f"stock_code AS item_{side}", f"double(rows) AS rows_{side}")
+        edges = edges.join(rows, ["cutoff_name", f"item_{side}"])
+    return edges.selectExpr(*pairs.columns, "baskets", "baskets / sqrt(rows_a * rows_b) AS affinity")
 
-def _count_hub_baskets(counts: np.ndarray, hubs: pa.ListArray, ranks: pa.ListArray) -> None:
-    """Count each basket once for every hub and candidate that it holds."""
-    basket, hub = cell_positions(hubs)
-    entry, candidate = cell_positions(ranks.take(basket))
-    np.add.at(counts.ravel(), hub[entry] * counts.shape[1] + candidate, 1.0)
 
+def co_purchase_edges(lines: DataFrame, item_rows: DataFrame, cutoffs: Cutoffs) -> DataFrame:
+    """Per cutoff and pair of items that share a basket: ``item_a`` < ``item_b``, their ``baskets`` and ``affinity``.
 
-def _hub_links(baskets: DataFrame, hub_rows: np.ndarray, width: int) -> np.ndarray:
-    """The hub-by-candidate matrix of affinities. The candidates are the first hubs, in the same order."""
-    links = summed_matrix(baskets.select("hubs", "ranks"), _count_hub_baskets, (len(hub_rows), width))
-    np.fill_diagonal(links, 0)
-    return np.divide(links, np.sqrt(np.outer(hub_rows, hub_rows[:width])), out=links, where=links > 0)
-
-
-def _rare_links(baskets: DataFrame, item_rows: DataFrame, hubs: DataFrame) -> DataFrame:
-    return (
-        baskets.select("ranks", F.explode("rare_items").alias("stock_code"))
-        .select("stock_code", F.explode("ranks").alias("cand_rank"))
-        .groupBy("stock_code", "cand_rank")
-        .agg(F.count("*").alias("baskets"))
-        .join(hubs.selectExpr("hub AS cand_rank", "rows AS candidate_rows"), "cand_rank")
-        .join(item_rows, "stock_code")
-        .select("stock_code", "cand_rank", _affinity("rows", "candidate_rows"))
-    )
-
-
-@dataclass(frozen=True)
-class CandidateLinks:
-    """The same strongest links towards candidates only, fast enough for every customer and every candidate.
-
-    Joining histories to links would turn each purchase of a best seller into a row per candidate. Instead
-    the most purchased items, the *hubs*, have their links in one broadcast matrix of bounded size. All other
-    items are rare, and their few links are joined. The result is the exact maximum over both.
+    ``lines`` are the ``invoice_items``, and ``item_rows`` has each item's purchase ``rows`` per cutoff.
+    The basket limit means that a purchase yields fewer than 25 pairs on average, whatever the data.
     """
-
-    hubs: DataFrame
-    hub_links: Broadcast
-    rare_links: DataFrame
-
-    @classmethod
-    def build(cls, history: DataFrame, candidates: Candidates, hub_cells: int = HUB_CELLS) -> CandidateLinks:
-        spark, width = history.sparkSession, len(candidates)
-        item_rows = materialise(_item_rows(history))
-        hub_count = max(width, min(hub_cells // max(width, 1), MAX_HUBS))
-        ordered = candidates.with_rank(item_rows, "left").orderBy(F.isnull("cand_rank"), F.desc("rows"), "stock_code")
-        hub_rows = dict.fromkeys(candidates.codes, 0) | dict(ordered.limit(hub_count).drop("cand_rank").collect())
-        numbered = ((hub, code, rows) for hub, (code, rows) in enumerate(hub_rows.items(), start=1))
-        hubs = F.broadcast(small_frame(spark, numbered, "hub int, stock_code string, rows bigint"))
-
-        hub = F.col("hub")
-        baskets = _baskets(
-            _basket_lines(history).join(hubs, "stock_code", "left"),
-            F.collect_list(hub).alias("hubs"),
-            F.collect_list(F.when(hub <= width, hub)).alias("ranks"),
-            F.collect_list(F.when(hub.isNull(), F.col("stock_code"))).alias("rare_items"),
-        )
-        baskets = materialise(baskets.drop("invoice_no", "size"))
-        hub_links, rare_links = together(
-            spark,
-            lambda: spark.sparkContext.broadcast(_hub_links(baskets, np.fromiter(hub_rows.values(), float), width)),
-            lambda: materialise(_rare_links(baskets, item_rows, hubs)),
-        )
-        return cls(hubs.drop("rows"), hub_links, rare_links)
-
-    def per_customer(self, bought: DataFrame) -> DataFrame:
-        """One bounded row per customer: their ``hubs``, and the best ``rare_links`` of their other items."""
-        owned = bought.select("customer_id", "stock_code").join(self.hubs, "stock_code", "left")
-        rare = (
-            spread(owned.where("hub IS NULL"), "stock_code")
-            .join(self.rare_links, "stock_code")
-            .groupBy("customer_id", "cand_rank")
-            .agg(F.max("affinity").alias("affinity"))
-            .select("customer_id", F.struct("cand_rank", "affinity").alias("link"))
-        )
-        both = owned.where("hub IS NOT NULL").select("customer_id", "hub").unionByName(rare, allowMissingColumns=True)
-        return both.groupBy("customer_id").agg(
-            F.collect_list("hub").alias("hubs"), F.collect_list("link").alias("rare_links")
-        )
-
-    def strongest(self, ranks: Column) -> Column:
-        """On rows of ``per_customer``: the strongest link to each of ``ranks``, 0 where there is none."""
-        hub_links = self.hub_links
-
-        def look_up(wanted: pa.ListArray, hubs: pa.ListArray, rare: pa.ListArray, values: pa.ListArray) -> pa.Array:
-            matrix = hub_links.value
-            best = to_dense(rare, matrix.shape[1], values)
-            for row, own in zip(best, np.split(hubs.flatten().to_numpy() - 1, np.cumsum(lengths(hubs)))):
-                np.maximum(row, matrix[own].max(axis=0, initial=0.0), out=row)
-            return ragged_lists(best[cell_positions(wanted)], lengths(wanted))
-
-        return block_udf(look_up, "array<double>")(ranks, "hubs", "rare_links.cand_rank", "rare_links.affinity")
+    items = F.sort_array(F.collect_list("stock_code")).alias("items")
+    listed = spread(baskets(lines, cutoffs, items), F.xxhash64("invoice_no"))
+    firsts = listed.select("cutoff_name", "items", F.posexplode("items").alias("place", "item_a"))
+    later_items = F.slice("items", F.col("place") + 2, MAX_BASKET_ITEMS)
+    return counted_edges(firsts.select("cutoff_name", "item_a", F.explode(later_items).alias("item_b")), item_rows)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartrank.functions.frames import array_literal, small_frame
+from cartrank.functions.frames import array_literal
 from cartrank.functions.values import ratio_or_zero, total
 from cartrank.settings import CANDIDATE_CEILING
 
@@ -39,13 +41,15 @@ class Candidates:
     def __len__(self) -> int:
         return len(self.codes)
 
-    def frame(self, spark: SparkSession) -> DataFrame:
-        rows = zip(range(1, len(self) + 1), self.codes, self.train_purchases)
-        return small_frame(spark, rows, "cand_rank int, stock_code string, train_purchases bigint")
+    def frame(self, spark: SparkSession, columns: Mapping[str, np.ndarray] | None = None) -> DataFrame:
+        """``cand_rank`` and ``stock_code``, with the given per-candidate ``columns`` or else ``train_purchases``."""
+        ranks, codes = np.arange(1, len(self) + 1, dtype=np.int32), pa.array(self.codes, pa.string())
+        columns = {"train_purchases": np.array(self.train_purchases, np.int64)} if columns is None else columns
+        return spark.createDataFrame(pa.table({"cand_rank": ranks, "stock_code": codes, **columns})).coalesce(1)
 
     def with_rank(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``cand_rank`` by ``stock_code``; a 'left' join keeps other items, with a null rank."""
-        return rows.join(F.broadcast(self.frame(rows.sparkSession).drop("train_purchases")), "stock_code", how)
+        return rows.join(F.broadcast(self.frame(rows.sparkSession, {})), "stock_code", how)
 
     def code_at(self, rank: Column) -> Column:
         return F.element_at(array_literal(self.codes, "string"), rank)

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartrank.functions.clock import days_between, time_literal
-from cartrank.functions.concurrency import together
-from cartrank.functions.frames import spread
-from cartrank.operators import affinity
-from cartrank.operators.candidates import Candidates
-from cartrank.operators.ordering import with_row_numbers
-from cartrank.operators.sampling import label_of
+from cartrank.functions.clock import days_between, time_sql
+from cartrank.functions.concurrency import for_each, together
+from cartrank.operators.affinity import invoice_items
+from cartrank.operators.as_of import (
+    CUSTOMER_KEY,
+    ITEM_KEY,
+    PAIR_KEY,
+    Cutoffs,
+    at_cutoffs,
+    by_cutoff_name,
+    first_purchases,
+    purchase_totals,
+)
+from cartrank.operators.links import strongest_links
 from cartrank.sources.scratch import materialise
 
 # The feature columns by group, in the order in which models take them.
@@ -56,172 +63,151 @@ FEATURE_GROUPS = {
 GROUP_OF = {feature: group for group, features in FEATURE_GROUPS.items() for feature in features}
 FEATURES = tuple(GROUP_OF)
 
-# The recency of a pair that was never bought, and the floor under the divisor of a share.
-NEVER_BOUGHT_DAYS = 999.0
+# Without history a feature is 0, except for the recency of a pair that was never bought.
+WITHOUT_HISTORY = dict.fromkeys(FEATURES, 0.0) | {"pair_days_since_last": 999.0}
+# The floor under the divisor of a share.
 SHARE_FLOOR = 1e-5
 
+OWN_PAIR_FEATURES = FEATURE_GROUPS["pair_history"][:6]
+
+# How features are read off a joined row, in which the struct ``pair`` holds the ``OWN_PAIR_FEATURES``.
+PAIR_FORMULAS = {name: f"pair.{name}" for name in OWN_PAIR_FEATURES} | {
+    "pair_spend_share": f"pair.pair_spend / greatest(cust_spend, {SHARE_FLOOR}D)",
+    "pair_qty_share": f"pair.pair_qty / greatest(cust_qty, {SHARE_FLOOR}D)",
+}
+_FORMULAS = PAIR_FORMULAS | {
+    "context_day_of_week": "weekday(cutoff)",
+    "context_month": "month(cutoff)",
+    "context_quarter": "quarter(cutoff)",
+}
 
-def _before(purchases: DataFrame, cutoff: datetime | None) -> DataFrame:
-    return purchases.where(F.col("invoice_date") < time_literal(cutoff))
 
+def filled_features(names: Iterable[str]) -> list[str]:
+    """SQL for the named features as doubles, over joined rows in which anything without history is null."""
+    return [f"coalesce(double({_FORMULAS.get(name, name)}), {WITHOUT_HISTORY[name]}D) AS {name}" for name in names]
 
-def _activity(prefix: str, cutoff: datetime | None) -> list[Column]:
-    """The aggregates that customers and items have in common."""
-    first, last = F.min("invoice_date"), F.max("invoice_date")
-    return [
-        F.countDistinct("invoice_no").alias(f"{prefix}_txns"),
-        F.sum("quantity").alias(f"{prefix}_qty"),
-        F.sum("amount").alias(f"{prefix}_spend"),
-        days_between(last, time_literal(cutoff)).alias(f"{prefix}_recency_days"),
-        days_between(first, last).alias(f"{prefix}_active_span_days"),
-    ]
+
+def _recency_columns(prefix: str) -> dict[str, Column]:
+    return {
+        f"{prefix}_recency_days": days_between(F.col("last_purchase"), F.col("cutoff")),
+        f"{prefix}_active_span_days": days_between(F.col("first_purchase"), F.col("last_purchase")),
+    }
 
 
-def pair_recency_columns(cutoff: datetime | None) -> dict[str, Column]:
+def pair_recency_columns(cutoff: Column) -> dict[str, Column]:
     """The pair features that follow from ``pair_purchases`` and the time of the ``last_purchase``."""
     return {
-        "pair_days_since_last": days_between(F.col("last_purchase"), time_literal(cutoff)),
-        "pair_repeat_indicator": (F.col("pair_purchases") > 1).cast("int"),
+        "pair_days_since_last": days_between(F.col("last_purchase"), cutoff),
+        "pair_repeat_indicator": F.expr("int(pair_purchases > 1)"),
     }
 
 
-def pair_features(purchases: DataFrame, cutoff: datetime | None) -> DataFrame:
-    """One row per customer and item they bought: invoices, units, spend and recency."""
-    totals = (
-        _before(purchases, cutoff)
-        .groupBy("customer_id", "stock_code")
-        .agg(
-            F.countDistinct("invoice_no").alias("pair_purchases"),
-            F.sum("quantity").alias("pair_qty"),
-            F.sum("amount").alias("pair_spend"),
-            F.max("invoice_date").alias("last_purchase"),
-        )
+def pair_features(purchases: DataFrame, cutoffs: Cutoffs) -> DataFrame:
+    """One row per cutoff, customer and item they bought: invoices, units, spend and recency."""
+    totals = purchase_totals(purchases, ["customer_id", "stock_code"], cutoffs).withColumnsRenamed(
+        {"invoices": "pair_purchases", "qty": "pair_qty", "spend": "pair_spend"}
+    )
+    derived = {**pair_recency_columns(F.col("cutoff")), "pair_has_prior_purchase": F.lit(1)}
+    return totals.withColumns(derived).selectExpr(*PAIR_KEY, *OWN_PAIR_FEATURES)
+
+
+def customer_activity(purchases: DataFrame, cutoffs: Cutoffs) -> DataFrame:
+    """One row per cutoff and customer with all their features but the number of distinct items."""
+    totals = purchase_totals(purchases, ["customer_id"], cutoffs).withColumns(_recency_columns("cust"))
+    return totals.selectExpr(
+        *CUSTOMER_KEY,
+        "invoices AS cust_txns",
+        "qty AS cust_qty",
+        "spend AS cust_spend",
+        "cust_recency_days",
+        "cust_active_span_days",
+        "qty / invoices AS cust_avg_basket_size",
+        "spend / qty AS cust_avg_item_price",
     )
-    derived = {**pair_recency_columns(cutoff), "pair_has_prior_purchase": F.lit(1)}
-    return totals.withColumns(derived).drop("last_purchase")
 
 
-def customer_activity(purchases: DataFrame, cutoff: datetime | None) -> DataFrame:
-    """One row per customer: invoices, units, spend, recency and active span."""
-    return _before(purchases, cutoff).groupBy("customer_id").agg(*_activity("cust", cutoff))
+def customer_features(purchases: DataFrame, cutoffs: Cutoffs) -> DataFrame:
+    """One row per cutoff and customer: recency, frequency and spend."""
+    bought = at_cutoffs(first_purchases(purchases, ["customer_id", "stock_code"], cutoffs), cutoffs)
+    return _with_variety(customer_activity(purchases, cutoffs), bought)
 
 
-def customer_features(purchases: DataFrame, cutoff: datetime | None, pairs: DataFrame | None = None) -> DataFrame:
-    """One row per customer: recency, frequency and spend. ``pairs`` may supply stored pair features."""
-    pairs = pair_features(purchases, cutoff) if pairs is None else pairs
-    variety = pairs.groupBy("customer_id").agg(F.count("*").alias("cust_items"))
-    averages = {
-        "cust_avg_basket_size": F.col("cust_qty") / F.col("cust_txns"),
-        "cust_avg_item_price": F.col("cust_spend") / F.col("cust_qty"),
-    }
-    joined = customer_activity(purchases, cutoff).join(variety, "customer_id").withColumns(averages)
-    return joined.select("customer_id", *FEATURE_GROUPS["customer_rfm"])
+def _with_variety(activity: DataFrame, bought: DataFrame, *more: Column) -> DataFrame:
+    variety = bought.groupBy(CUSTOMER_KEY).agg(F.count("*").alias("cust_items"), *more)
+    names = dict.fromkeys([*CUSTOMER_KEY, *FEATURE_GROUPS["customer_rfm"], *variety.columns])
+    return activity.join(variety, CUSTOMER_KEY).selectExpr(*names)
 
 
-def item_features(purchases: DataFrame, cutoff: datetime | None, pairs: DataFrame | None = None) -> DataFrame:
-    """One row per item: demand, price, repeat buyers and dense popularity rank."""
-    pairs = pair_features(purchases, cutoff) if pairs is None else pairs
-    activity = (
-        _before(purchases, cutoff)
-        .groupBy("stock_code")
-        .agg(*_activity("item", cutoff), F.avg("unit_price").alias("item_avg_price"))
-    )
-    loyalty = pairs.groupBy("stock_code").agg(
-        F.count("*").alias("item_buyers"), F.avg("pair_repeat_indicator").alias("item_repeat_rate")
+def item_totals(purchases: DataFrame, cutoffs: Cutoffs) -> DataFrame:
+    """One row per cutoff and item with its purchase ``rows`` and the features that need no distinct count."""
+    sums = (
+        "count(*) AS rows",
+        "sum(quantity) AS item_qty",
+        "sum(amount) AS item_spend",
+        "avg(unit_price) AS item_avg_price",
+        "min(invoice_date) AS first_purchase",
+        "max(invoice_date) AS last_purchase",
     )
-    items = materialise(activity.join(loyalty, "stock_code"))
-    ranks = with_row_numbers(items.select("item_txns").distinct(), [F.desc("item_txns")], "item_popularity_rank")
-    # Counts that add up to n take fewer than sqrt(2n) different values: 1.5 million for a trillion purchases.
-    return items.join(F.broadcast(ranks), "item_txns").select("stock_code", *FEATURE_GROUPS["item_popularity"])
-
-
-def _filled_features(cutoff: datetime | None) -> list[Column]:
-    """All features as doubles, over joined rows in which anything without history is null."""
-    moment = time_literal(cutoff)
-    derived = {
-        "pair_spend_share": F.col("pair_spend") / F.greatest("cust_spend", F.lit(SHARE_FLOOR)),
-        "pair_qty_share": F.col("pair_qty") / F.greatest("cust_qty", F.lit(SHARE_FLOOR)),
-        "pair_days_since_last": F.coalesce("pair_days_since_last", F.lit(NEVER_BOUGHT_DAYS)),
-        "context_day_of_week": F.weekday(moment),
-        "context_month": F.month(moment),
-        "context_quarter": F.quarter(moment),
-    }
-    return [F.coalesce(derived.get(name, F.col(name)).cast("double"), F.lit(0.0)).alias(name) for name in FEATURES]
+    totals = at_cutoffs(purchases, cutoffs).groupBy(*ITEM_KEY, "cutoff").agg(*map(F.expr, sums))
+    return totals.withColumns(_recency_columns("item"))
 
 
-def with_features(pairs: DataFrame, purchases: DataFrame, cutoff: datetime | None) -> DataFrame:
-    """Attach all features to any customer-item pairs, whether or not the items are candidates."""
-    spark = pairs.sparkSession
-    bought, edges = together(
-        spark,
-        lambda: materialise(pair_features(purchases, cutoff)),
-        lambda: materialise(affinity.co_purchase_edges(_before(purchases, cutoff))),
-    )
-    items, links = together(
-        spark, lambda: item_features(purchases, cutoff, bought), lambda: affinity.strongest_links(pairs, bought, edges)
-    )
-    key = ["customer_id", "stock_code"]
-    joined = (
-        pairs.join(bought, key, "left")
-        .join(links, key, "left")
-        .join(customer_features(purchases, cutoff, bought), "customer_id", "left")
-        .join(items, "stock_code", "left")
-    )
-    return joined.select(*pairs.columns, *_filled_features(cutoff))
+@dataclass(frozen=True)
+class FeatureTables:
+    """The three summaries of a purchase log from which all features at all of its cutoffs follow."""
 
+    purchases: DataFrame
+    cutoffs: Cutoffs
+    pairs: DataFrame
+    invoice_items: DataFrame
+    item_totals: DataFrame
 
-class CandidateFeatures:
-    """Features of any customer with any candidate, as of one cutoff.
+    @classmethod
+    def of(cls, purchases: DataFrame, cutoffs: Cutoffs, store: bool = True) -> FeatureTables:
+        """Summarise the log. ``store`` should be on unless every summary is going to be read only once."""
 
-    Everything known about a customer is stored in one bounded row. That row is joined first and expanded
-    afterwards, so the customer-by-candidate rows are produced inside tasks and are never shuffled.
-    """
+        def summary(summarise: Callable[[DataFrame, Cutoffs], DataFrame]) -> DataFrame:
+            rows = summarise(purchases, cutoffs)
+            return materialise(rows) if store else rows
 
-    def __init__(self, purchases: DataFrame, cutoff: datetime | None, candidates: Candidates) -> None:
-        spark = purchases.sparkSession
-        self.cutoff = cutoff
-        self.candidates = candidates
-        pairs, self._links = together(
-            spark,
-            lambda: materialise(pair_features(purchases, cutoff)),
-            lambda: affinity.CandidateLinks.build(_before(purchases, cutoff), candidates),
-        )
-        cell = F.struct("cand_rank", *(name for name in pairs.columns if name in GROUP_OF))
-        bought = candidates.with_rank(pairs).groupBy("customer_id").agg(F.collect_list(cell).alias("bought"))
-        customers = (
-            customer_features(purchases, cutoff, pairs)
-            .join(bought.withColumn("bought_ranks", F.col("bought.cand_rank")), "customer_id", "left")
-            .join(self._links.per_customer(pairs), "customer_id", "left")
+        summaries = for_each(purchases.sparkSession, (pair_features, invoice_items, item_totals), summary)
+        return cls(purchases, cutoffs, *summaries.values())
+
+    def customers(self, *aggregates: Column) -> DataFrame:
+        """The ``customer_features``, with any further ``aggregates`` over each customer's rows of ``pairs``."""
+        return _with_variety(customer_activity(self.purchases, self.cutoffs), self.pairs, *aggregates)
+
+    def items(self) -> DataFrame:
+        """One row per cutoff and item: demand, price, repeat buyers and dense popularity rank."""
+        invoices = at_cutoffs(self.invoice_items, self.cutoffs).groupBy(ITEM_KEY).agg(F.count("*").alias("item_txns"))
+        buyers = self.pairs.groupBy(ITEM_KEY).agg(
+            F.count("*").alias("item_buyers"), F.avg("pair_repeat_indicator").alias("item_repeat_rate")
         )
-        self.customers, self._items = together(
-            spark,
-            lambda: materialise(customers),
-            lambda: materialise(candidates.with_rank(item_features(purchases, cutoff, pairs))),
+        items = materialise(self.item_totals.join(invoices, ITEM_KEY).join(buyers, ITEM_KEY))
+        # Only the distinct counts are ranked and broadcast. Counts that add up to n take fewer than sqrt(2n)
+        # different values: 1.5 million for a trillion purchases.
+        rank = F.row_number().over(Window.partitionBy("cutoff_name").orderBy(F.desc("item_txns"))).cast("bigint")
+        ranks = items.select("cutoff_name", "item_txns").distinct().withColumn("item_popularity_rank", rank)
+        ranked = items.join(F.broadcast(ranks), ["cutoff_name", "item_txns"])
+        return ranked.selectExpr(*ITEM_KEY, *FEATURE_GROUPS["item_popularity"])
+
+    def with_cutoff(self, rows: DataFrame) -> DataFrame:
+        """Add the time of the ``cutoff`` that each row's ``cutoff_name`` stands for."""
+        times = {name: time_sql(moment) for name, moment in self.cutoffs.items()}
+        return rows.withColumn("cutoff", F.expr(by_cutoff_name(times)))
+
+    def attach(self, wanted: DataFrame) -> DataFrame:
+        """Add all features to any rows of ``cutoff_name``, ``customer_id`` and ``stock_code``, candidates or not."""
+        items, links = together(
+            wanted.sparkSession,
+            self.items,
+            lambda: strongest_links(wanted, self.pairs, self.invoice_items, self.item_totals, self.cutoffs),
         )
-
-    def expand(self, customers: DataFrame, ranks: Column, keep: Sequence[str] = ()) -> DataFrame:
-        """One row per customer and entry of ``ranks``, numbered by ``pair_no``, with the item and all features."""
-        wanted = customers.select("customer_id", *keep, ranks.alias("wanted"))
-        known = spread(wanted.join(self.customers, "customer_id", "left"), "customer_id")
-        linked = known.withColumn("links", self._links.strongest(F.col("wanted")))
-        pairs = linked.select("*", F.posexplode_outer("wanted").alias("place", "cand_rank")).select(
-            "customer_id",
-            *keep,
-            (F.col("place") + 1).alias("pair_no"),
-            "cand_rank",
-            *FEATURE_GROUPS["customer_rfm"],
-            F.expr("get(bought, cast(array_position(bought_ranks, cand_rank) AS int) - 1)").alias("pair"),
-            F.get("links", "place").alias(affinity.FEATURE),
+        joined = (
+            self.with_cutoff(wanted)
+            .join(self.pairs.select(*PAIR_KEY, F.struct(*OWN_PAIR_FEATURES).alias("pair")), PAIR_KEY, "left")
+            .join(links, PAIR_KEY, "left")
+            .join(self.customers(), CUSTOMER_KEY, "left")
+            .join(items, ITEM_KEY, "left")
         )
-        pair_columns = {name: F.col("pair")[name] for name in pairs.schema["pair"].dataType.names if name in GROUP_OF}
-        joined = pairs.join(F.broadcast(self._items), "cand_rank").withColumns(pair_columns)
-        return joined.select("customer_id", *keep, "pair_no", "cand_rank", "stock_code", *_filled_features(self.cutoff))
-
-    def grid(self, customers: DataFrame) -> DataFrame:
-        """Every given customer with every candidate."""
-        return self.expand(customers, self.candidates.all_ranks()).drop("pair_no")
-
-    def matrix(self, labeled: DataFrame) -> DataFrame:
-        """The labelled pairs of ``sampling.with_labels``, one per row, with their ``label`` and features."""
-        pairs = self.expand(labeled.withColumn("label", F.size("positives")), F.col("ranks"), keep=["label"])
-        return pairs.withColumn("label", label_of(F.col("pair_no"), F.col("label")))
+        return joined.selectExpr(*wanted.columns, *filled_features(FEATURES))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
 from math import ceil, floor
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -32,13 +34,19 @@ class SortedValues:
     Each pass counts the values in a bounded number of buckets and zooms into those that hold the wanted
     positions. Only counts are shuffled, so a value that a third of the rows share costs nothing extra.
     Small integers take one pass, clock times two or three, and no input more than five.
+
+    If ``value`` is derived from a stored column, ``stored_between`` can state a range of values in terms of that
+    column. The later passes then read only the parts of the files that overlap their buckets.
     """
 
-    def __init__(self, frame: DataFrame, value: Column) -> None:
-        self._values = frame.select(value.cast("bigint").alias("value"))
+    def __init__(
+        self, frame: DataFrame, value: Column, stored_between: Callable[[int, int], Column] | None = None
+    ) -> None:
+        self._rows = frame.withColumn("value", value.cast("bigint"))
+        self._stored_between = stored_between
         # Before the range is known, bucketing by leading bits is what bounds the number of buckets.
-        shift = f"greatest(cast(log2(abs(cast(value AS double)) + 1) AS int) - {HISTOGRAM_BITS}, 0)"
-        self._coarse = self._histogram(self._values, F.expr(shift), F.expr(f"shiftright(value, {shift})"))
+        shift = f"greatest(int(log2(abs(double(value)) + 1)) - {HISTOGRAM_BITS}, 0) AS shift"
+        self._coarse = self._histogram(self._rows.selectExpr("value", shift), "shift", "shiftright(value, shift)")
         self.count = sum(bucket.rows for bucket in self._coarse)
 
     def at(self, positions: Iterable[int]) -> dict[int, int]:
@@ -67,17 +75,19 @@ class SortedValues:
         return [value[floor(place)] + (value[ceil(place)] - value[floor(place)]) * (place % 1) for place in places]
 
     def _split(self, buckets: set[_Bucket]) -> list[_Bucket]:
-        value, starts = F.col("value"), []
+        rows, branches = self._rows, []
+        if self._stored_between:
+            rows = rows.where(reduce(or_, (self._stored_between(low, high) for low, high, _ in buckets)))
         for low, high, _ in buckets:
             step = ((high - low) >> HISTOGRAM_BITS) + 1
-            starts.append(F.when(value.between(low, high), value - (value - low) % step))
+            branches.append(f"WHEN value >= {low}L AND value <= {high}L THEN value - (value - {low}L) % {step}")
         # Blanking the other values, rather than filtering them, has a derived column computed only once.
-        bucketed = self._values.withColumn("start", F.coalesce(*starts))
-        return self._histogram(bucketed.withColumn("value", F.when(F.col("start").isNotNull(), value)), F.col("start"))
+        bucketed = rows.selectExpr("value", f"CASE {' '.join(branches)} END AS start")
+        return self._histogram(bucketed.selectExpr("start", "if(start IS NULL, NULL, value) AS value"), "start")
 
     @staticmethod
-    def _histogram(values: DataFrame, *bucket: Column) -> list[_Bucket]:
-        counted = values.groupBy(*bucket).agg(F.min("value"), F.max("value"), F.count("value"))
+    def _histogram(values: DataFrame, *bucket: str) -> list[_Bucket]:
+        counted = values.groupBy(*map(F.expr, bucket)).agg(F.min("value"), F.max("value"), F.count("value"))
         return sorted(_Bucket(*row[-3:]) for row in counted.collect() if row[-1])
 
     @staticmethod

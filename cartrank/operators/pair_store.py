@@ -80,7 +80,7 @@ class PairFeatureStore:
         """
         reached = self.cutoffs()
         change_kind = F.when(F.col(VERSION) < max(len(reached) - 1, 1), "aged").when(F.col("is_new"), "inserted")
-        recency = pair_recency_columns(reached[-1] if reached else None)
+        recency = pair_recency_columns(time_literal(reached[-1] if reached else None))
         return self._totals.read_versioned(before=len(reached)).select(
             *_PAIR,
             "pair_purchases",

@@ -13,8 +13,6 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartrank.functions.frames import array_literal
-
 DEPTHS = (5, 10, 20)
 PRIMARY_DEPTH = 10
 MEASURES = ("precision", "recall", "hit_rate", "ap", "ndcg")
@@ -41,35 +39,30 @@ def table_hits(recommendations: DataFrame, purchases: DataFrame, depth: int) ->
     )
 
 
-def _places(k: int) -> Column:
-    return F.expr(f"filter(hit_places, place -> place <= {k})")
-
-
-def _array_sum(terms: Column) -> Column:
-    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+def _formulas(k: int) -> dict[str, str]:
+    """SQL for one customer's number of ``hits`` and each of the ``MEASURES`` over the first ``k`` places."""
+    places = f"filter(hit_places, place -> place <= {k})"
+    attainable = f"int(least(positives, {k}))"
+    ideal_gains = ", ".join(f"{gain}D" for gain in accumulate(1 / log2(place + 1) for place in range(1, k + 1)))
 
+    def over_hits(term: str) -> str:
+        return f"aggregate(transform({places}, (place, earlier) -> {term}), 0D, (so_far, term) -> so_far + term)"
 
-def hits_at(k: int) -> Column:
-    return F.size(_places(k))
+    return {
+        "hits": f"bigint(size({places}))",
+        "precision": f"size({places}) / {k}",
+        "recall": f"size({places}) / positives",
+        "hit_rate": f"double(size({places}) > 0)",
+        "ap": f"{over_hits('(earlier + 1) / place')} / {attainable}",
+        "ndcg": f"least({over_hits('1 / log2(place + 1)')} / element_at(array({ideal_gains}), {attainable}), 1D)",
+    }
 
 
 def measure_at(measure: str, k: int) -> Column:
     """One customer's value of one of ``MEASURES`` over the first ``k`` places."""
-    attainable = F.least("positives", F.lit(k)).cast("int")
-    match measure:
-        case "precision":
-            return hits_at(k) / k
-        case "recall":
-            return hits_at(k) / F.col("positives")
-        case "hit_rate":
-            return (hits_at(k) > 0).cast("double")
-        case "ap":
-            return _array_sum(F.transform(_places(k), lambda place, earlier: (earlier + 1) / place)) / attainable
-        case "ndcg":
-            ideal = array_literal(accumulate(1 / log2(place + 1) for place in range(1, k + 1)), "double")
-            gain = _array_sum(F.transform(_places(k), lambda place: 1 / F.log2(place + 1)))
-            return F.least(gain / F.element_at(ideal, attainable), F.lit(1.0))
-    raise ValueError(f"unknown measure {measure!r}; choose from {MEASURES}")
+    if measure not in MEASURES:
+        raise ValueError(f"unknown measure {measure!r}; choose from {MEASURES}")
+    return F.expr(_formulas(k)[measure])
 
 
 def means_at(k: int, *measures: str, prefix: str = "") -> list[Column]:
@@ -82,7 +75,7 @@ def customer_metrics(hits: DataFrame, by: Sequence[str] = (), depths: Sequence[i
 
     def at_depth(k: int) -> Column:
         values = (measure_at(measure, k).alias(f"{measure}_at_k") for measure in MEASURES)
-        hit_count = hits_at(k).cast("bigint").alias("hits")
+        hit_count = F.expr(_formulas(k)["hits"]).alias("hits")
         return F.struct(F.lit(k).alias("k"), "customer_id", "positives", hit_count, *values)
 
     return hits.select(*by, F.inline(F.array(*map(at_depth, depths))))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartrank.functions.blocks import best_columns, block_udf, cell_positions, lengths, ragged_lists
+from cartrank.functions.frames import with_entries
 from cartrank.operators.candidates import Candidates
 
 UNIFORM = "uniform"
@@ -66,6 +67,6 @@ def label_of(pair_no: Column, positive_count: Column) -> Column:
 
 def pair_rows(labeled: DataFrame) -> DataFrame:
     """One row per labelled pair: the customer's columns with ``pair_no``, ``cand_rank`` and ``label``."""
-    pair_no = F.col("pair_no") + 1
-    pairs = labeled.select("*", F.posexplode("ranks").alias("pair_no", "cand_rank"))
-    return pairs.withColumns({"pair_no": pair_no, "label": label_of(pair_no, F.size("positives"))})
+    pair_no = F.col("place") + 1
+    pairs = with_entries(labeled, "ranks", "cand_rank")
+    return pairs.withColumns({"pair_no": pair_no, "label": label_of(pair_no, F.size("positives"))}).drop("place")

@@ -35,7 +35,11 @@ class TimeSplit:
     @classmethod
     def of_timestamps(cls, log: DataFrame, time: str, quantiles: Sequence[float]) -> TimeSplit:
         """Cut at exact quantiles of a timestamp column, to the nearest microsecond."""
-        cutoffs = SortedValues(log, to_micros(F.col(time))).quantiles(quantiles)
+
+        def between(low: int, high: int) -> Column:
+            return F.col(time).between(time_literal(datetime_of(low)), time_literal(datetime_of(high)))
+
+        cutoffs = SortedValues(log, to_micros(F.col(time)), between).quantiles(quantiles)
         return cls(time, *(None if micros is None else datetime_of(round(micros)) for micros in cutoffs))
 
     @classmethod

@@ -66,7 +66,7 @@ def save_candidates(run: RunFolder, study: PurchaseStudy) -> DataFrame:
         "last_item": codes[-1] if codes else None,
     }
     run.write_document(CANDIDATE_POLICY, document)
-    return run.write_table(CANDIDATE_TABLE, study.candidates.frame(run.spark).coalesce(1))
+    return run.write_table(CANDIDATE_TABLE, study.candidates.frame(run.spark))
 
 
 def save_feature_schema(run: RunFolder, study: PurchaseStudy) -> None:

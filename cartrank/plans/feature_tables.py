@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartrank.functions.concurrency import for_each, together
-from cartrank.functions.frames import spread, tagged_union
+from cartrank.functions.concurrency import together
 from cartrank.operators import affinity, features
+from cartrank.operators.as_of import ITEM_KEY, Cutoffs, by_cutoff_name
+from cartrank.operators.features import FEATURES, FeatureTables
+from cartrank.operators.links import CandidateLinks
 from cartrank.operators.pair_store import PairFeatureStore
 from cartrank.plans import artifacts
 from cartrank.plans.study import PurchaseStudy
@@ -19,61 +18,59 @@ from cartrank.sources.run_folder import RunFolder
 from cartrank.sources.scratch import materialise
 
 
-def _at_both_cutoffs(study: PurchaseStudy, table: Callable[[DataFrame, datetime | None], DataFrame]) -> DataFrame:
-    tables = for_each(study.spark, study.cutoffs, lambda name: table(study.log, study.cutoffs[name]))
-    return tagged_union(tables, "cutoff_name")
-
-
 def customer_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute each customer's recency, frequency and spend, strictly before each of the two cutoffs."""
-    return _at_both_cutoffs(PurchaseStudy.read(spark, data_dir, settings), features.customer_features)
+    study = PurchaseStudy.read(spark, data_dir, settings)
+    return features.customer_features(study.log, study.cutoffs)
 
 
 def item_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute each item's demand, price, repeat rate and popularity rank, strictly before each cutoff."""
-    return _at_both_cutoffs(PurchaseStudy.read(spark, data_dir, settings), features.item_features)
+    study = PurchaseStudy.read(spark, data_dir, settings)
+    return FeatureTables.of(study.log, study.cutoffs, store=False).items()
 
 
 def pair_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Summarise each customer's own history with each item, strictly before each cutoff."""
-    return _at_both_cutoffs(PurchaseStudy.read(spark, data_dir, settings), features.pair_features)
+    study = PurchaseStudy.read(spark, data_dir, settings)
+    return features.pair_features(study.log, study.cutoffs)
+
+
+def _history_baskets(study: PurchaseStudy) -> tuple[DataFrame, DataFrame, Cutoffs]:
+    """What affinities are computed from when no other feature is wanted: invoice items, item rows and the cutoff."""
+    cutoffs = {"t2": study.split.t2}
+    item_rows = features.item_totals(study.log, cutoffs).select(*ITEM_KEY, "rows")
+    return affinity.invoice_items(study.log, cutoffs), materialise(item_rows), cutoffs
 
 
 def co_purchase_affinity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the baskets that two items share in the history and normalise the count into an affinity."""
-    return affinity.co_purchase_edges(PurchaseStudy.read(spark, data_dir, settings).rows("history"))
+    study = PurchaseStudy.read(spark, data_dir, settings)
+    return affinity.co_purchase_edges(*_history_baskets(study)).drop("cutoff_name")
 
 
 def pair_affinity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each test customer's strongest co-purchase link to every candidate that has one."""
     study = PurchaseStudy.read(spark, data_dir, settings)
-    history, test_customers = study.rows("history"), study.rows("test").select("customer_id").distinct()
-    bought = history.select("customer_id", "stock_code").distinct().join(test_customers, "customer_id")
-    links, bought = together(
-        spark, lambda: affinity.CandidateLinks.build(history, study.candidates), lambda: materialise(bought)
-    )
-    customers = spread(links.per_customer(bought), F.xxhash64("customer_id"))
-    linked = customers.select("customer_id", links.strongest(study.candidates.all_ranks()).alias("links"))
-    cells = linked.select("customer_id", F.posexplode_outer("links").alias("place", affinity.FEATURE))
-    code = study.candidates.code_at(F.col("place") + 1).alias("stock_code")
-    return cells.where(F.col(affinity.FEATURE) > 0).select("customer_id", code, affinity.FEATURE)
+    candidates, baskets = together(spark, lambda: study.candidates, lambda: _history_baskets(study))
+    bought = study.rows("history").select(F.lit("t2").alias("cutoff_name"), "customer_id", "stock_code")
+    test_customers = study.rows("test").select("customer_id").distinct()
+    return CandidateLinks.build(*baskets, candidates).of_customers(test_customers, bought, "t2")
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Attach all 29 features to the pairs bought in validation and test, each as of its window's start."""
     study = PurchaseStudy.read(spark, data_dir, settings)
-    starts = {"validation": study.split.t1, "test": study.split.t2}
-
-    def matrix(window: str) -> DataFrame:
-        pairs = study.rows(window).select("customer_id", "stock_code").distinct()
-        return features.with_features(pairs, study.log, starts[window])
-
-    return tagged_union(for_each(spark, starts, matrix), "split_name")
+    start = F.when(study.split.within("test"), "t2").otherwise("t1").alias("cutoff_name")
+    bought = study.log.where(~study.split.within("train")).select(start, "customer_id", "stock_code").distinct()
+    bought, tables = together(spark, lambda: materialise(bought), lambda: FeatureTables.of(study.log, study.cutoffs))
+    window = by_cutoff_name({"t1": "'validation'", "t2": "'test'"})
+    return tables.attach(bought).selectExpr(f"{window} AS split_name", "customer_id", "stock_code", *FEATURES)
 
 
 def scoring_grid_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the full scoring input: all 29 features of every test customer with every candidate."""
-    study = PurchaseStudy.read(spark, data_dir, settings)
+    study = PurchaseStudy.read(spark, data_dir, settings).with_features_at("t2")
     return study.scoring_features.grid(study.rows("test").select("customer_id").distinct()).drop("cand_rank")
 
 

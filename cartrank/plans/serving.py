@@ -37,7 +37,7 @@ class RecommendationService:
     @classmethod
     def load(cls, run: RunFolder, settings: Settings = DEFAULTS) -> RecommendationService:
         """Serve from a finished run. Raises ``MissingArtifact`` if its purchases or forest are absent."""
-        return cls.for_study(run, artifacts.load_study(run, settings))
+        return cls.for_study(run, artifacts.load_study(run, settings).with_features_at("t2"))
 
     @classmethod
     def prepare(cls, run: RunFolder, data_dir: str, settings: Settings = DEFAULTS) -> RecommendationService:
@@ -79,7 +79,8 @@ class RecommendationService:
 
     def _lists(self, customers: DataFrame) -> DataFrame:
         summary = (F.col(feature).alias(name) for name, feature in _SUMMARY_OF.items())
-        histories = self.ranker.features.customers.select("customer_id", "bought_ranks", *summary)
+        bought_ranks = F.col("bought.cand_rank").alias("bought_ranks")
+        histories = self.ranker.features.profiles.select("customer_id", bought_ranks, *summary)
         # Only the few customers who ask for a long list need all their scores shuffled and sorted.
         is_short = F.col("longest") <= SHORT_LIST_LENGTH
         ranked = self.ranker.recommend(customers.where(is_short), SHORT_LIST_LENGTH).unionByName(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartrank.functions.frames import array_literal, tagged_union
+from cartrank.functions.frames import array_literal, tagged_union, with_entries
 from cartrank.functions.values import total
 from cartrank.operators import sampling
 from cartrank.operators.candidates import Candidates, candidate_recall
@@ -121,7 +121,7 @@ def _draws(study: Study, window: str, policy: str) -> DataFrame:
     pools = study.labeled(window, policy=policy).withColumns(
         {"pool_size": (len(weights) - F.size("positives")).cast("bigint"), "pool_weight": pool_weight}
     )
-    return pools.select("*", F.posexplode("negatives").alias("place", "cand_rank")).select(
+    return with_entries(pools, "negatives", "cand_rank").select(
         "customer_id",
         (F.col("place") + 1).alias("draw"),
         study.candidates.code_at(F.col("cand_rank")).alias("stock_code"),

@@ -6,6 +6,7 @@ Everything is computed on first use and then kept, so a job pays once for each p
 from __future__ import annotations
 
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,10 @@ from cartrank.models.networks import FactorInteraction, TwoTower
 from cartrank.models.popularity import Popularity
 from cartrank.models.svd import TruncatedSvd
 from cartrank.operators import sampling
+from cartrank.operators.candidate_features import CandidateFeatures
 from cartrank.operators.candidates import Candidates
 from cartrank.operators.cleaning import clean_invoice_lines
-from cartrank.operators.features import FEATURES, CandidateFeatures
+from cartrank.operators.features import FEATURES, FeatureTables
 from cartrank.operators.footprints import customer_footprints
 from cartrank.operators.ranking_metrics import DEPTHS
 from cartrank.operators.windows import TimeSplit
@@ -85,6 +87,9 @@ class Study:
 class PurchaseStudy(Study):
     """A study of invoices, whose baskets and amounts also allow the 29 features and the forest."""
 
+    # The cutoffs whose features are computed, all in the same passes over the log.
+    feature_cutoffs: tuple[str, ...] = ("t1", "t2")
+
     @classmethod
     def of_purchases(cls, purchases: DataFrame, settings: Settings = DEFAULTS) -> PurchaseStudy:
         return cls(purchases, TimeSplit.of_timestamps(purchases, "invoice_date", settings.split_quantiles), settings)
@@ -98,14 +103,25 @@ class PurchaseStudy(Study):
         return {"t1": self.split.t1, "t2": self.split.t2}
 
     @computed_once
+    def _features(self) -> dict[str, CandidateFeatures]:
+        cutoffs = {name: self.cutoffs[name] for name in self.feature_cutoffs}
+        tables, candidates = together(self.spark, lambda: FeatureTables.of(self.log, cutoffs), lambda: self.candidates)
+        return CandidateFeatures.per_cutoff(tables, candidates)
+
+    @property
     def training_features(self) -> CandidateFeatures:
         """Features as of ``t1``, for the train and validation pairs."""
-        return CandidateFeatures(self.log, self.split.t1, self.candidates)
+        return self._features["t1"]
 
-    @computed_once
+    @property
     def scoring_features(self) -> CandidateFeatures:
         """Features as of ``t2``, for the test pairs and for recommending."""
-        return CandidateFeatures(self.log, self.split.t2, self.candidates)
+        return self._features["t2"]
+
+    def with_features_at(self, cutoff_name: str) -> Self:
+        """Spare a job that only trains, or only scores, the features at the other cutoff. Call before using any."""
+        self.feature_cutoffs = (cutoff_name,)
+        return self
 
     def matrix(self, window: str, negatives: int | None = None, policy: str = sampling.UNIFORM) -> DataFrame:
         """A window's labelled pairs with their features, stored for repeated use."""

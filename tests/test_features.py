@@ -5,11 +5,15 @@ from collections import Counter, defaultdict
 from itertools import permutations, product
 
 import pytest
+from pyspark.sql import functions as F
 
-from cartrank.functions.frames import small_frame
-from cartrank.operators import affinity, features
+from cartrank.functions.frames import small_frame, tagged_union
+from cartrank.operators import features
+from cartrank.operators.candidate_features import CandidateFeatures
 from cartrank.operators.candidates import Candidates
 from cartrank.operators.core_filter import active_core
+from cartrank.operators.features import FeatureTables
+from cartrank.operators.links import LINK_FEATURE, CandidateLinks, strongest_links
 from cartrank.operators.pair_store import PairFeatureStore
 from cartrank.plans.feature_tables import feature_schema
 from cartrank.sources.run_folder import RunFolder
@@ -43,31 +47,59 @@ def expected_links(lines):
     }
 
 
+def _with_features(pairs, log, cutoff):
+    tables = FeatureTables.of(log, {"only": cutoff})
+    return tables.attach(pairs.withColumn("cutoff_name", F.lit("only"))).drop("cutoff_name")
+
+
 def test_links_of_arbitrary_pairs_equal_brute_force(spark, lines, expected_links):
     pairs = small_frame(spark, expected_links, "customer_id string, stock_code string")
-    found = features.with_features(pairs, purchases(spark, lines), day(10)).collect()
-    assert {(row.customer_id, row.stock_code): row[affinity.FEATURE] for row in found} == pytest.approx(expected_links)
+    found = _with_features(pairs, purchases(spark, lines), day(10)).collect()
+    assert {(row.customer_id, row.stock_code): row[LINK_FEATURE] for row in found} == pytest.approx(expected_links)
+
+
+@pytest.mark.parametrize("hubs", [1, 20])
+def test_links_of_arbitrary_pairs_are_exact_when_most_items_are_rare(spark, lines, expected_links, hubs):
+    tables = FeatureTables.of(purchases(spark, lines), {"early": day(4), "late": day(10)})
+    pairs = small_frame(spark, expected_links, "customer_id string, stock_code string")
+    wanted = pairs.withColumn("cutoff_name", F.lit("late"))
+    links = strongest_links(wanted, tables.pairs, tables.invoice_items, tables.item_totals, tables.cutoffs, hubs)
+    found = {(row.customer_id, row.stock_code): row[LINK_FEATURE] for row in links.collect()}
+    assert found == pytest.approx({pair: link for pair, link in expected_links.items() if link})
 
 
 @pytest.mark.parametrize("hub_cells", [0, 12 * 30, 10**6], ids=["few_hubs", "mixed", "all_hubs"])
 def test_links_to_candidates_are_exact_however_many_items_are_hubs(spark, lines, expected_links, hub_cells):
     history = purchases(spark, lines)
     candidates = Candidates.most_frequent(history.where("invoice_no <> 'bulk'"), 12)
-    links = affinity.CandidateLinks.build(history, candidates, hub_cells)
-    customers = links.per_customer(history.select("customer_id", "stock_code").distinct())
-    found = dict(customers.select("customer_id", links.strongest(candidates.all_ranks())).collect())
-    for customer in {customer for customer, _ in expected_links}:
-        expected = [expected_links[customer, code] for code in candidates.codes]
-        assert found.get(customer, [0] * 12) == pytest.approx(expected)
+    tables = FeatureTables.of(history, {"early": day(4), "late": day(10)}, store=False)
+    links = CandidateLinks.build(tables.invoice_items, tables.item_totals, tables.cutoffs, candidates, hub_cells)
+    bought = tables.pairs.where("cutoff_name = 'late'")
+    rows = links.of_customers(history.select("customer_id").distinct(), bought, "late").collect()
+    found = {(customer, item): link for customer, item, link in rows}
+    expected = {pair: link for pair, link in expected_links.items() if link and pair[1] in candidates.codes}
+    assert found == pytest.approx(expected)
+
+
+def test_cutoffs_that_share_their_passes_give_the_features_of_each_alone(spark, lines):
+    # This invoice is a basket at the first cutoff and too large at the second, and two customers share it.
+    growing = [("growing", f"c{item % 2}", f"i{item % 55}", item / 8) for item in range(70)]
+    log, cutoffs = purchases(spark, lines + growing), {"early": day(5), "late": day(9)}
+    pairs = log.select("customer_id", "stock_code").distinct()
+    shared = FeatureTables.of(log, cutoffs).attach(tagged_union(dict.fromkeys(cutoffs, pairs), "cutoff_name"))
+    alone = {name: _with_features(pairs, log, cutoff) for name, cutoff in cutoffs.items()}
+    assert_same_rows(shared, tagged_union(alone, "cutoff_name"))
 
 
 def test_purchases_from_the_cutoff_on_change_no_feature(spark, lines):
     earlier = [line for line in lines if line[3] < 6]
     candidates = Candidates.most_frequent(purchases(spark, earlier), 12)
     customers = small_frame(spark, zip(["c1", "c7", "wholesale", "stranger"]), "customer_id string")
-    grid = features.CandidateFeatures(purchases(spark, lines), day(6), candidates).grid(customers).drop("cand_rank")
+    tables = FeatureTables.of(purchases(spark, lines), {"early": day(6), "late": day(10)})
+    early = CandidateFeatures.per_cutoff(tables, candidates, hub_cells=12 * 30)["early"]
+    grid = early.grid(customers).drop("cand_rank")
     pairs = grid.select("customer_id", "stock_code")
-    assert_same_rows(grid, features.with_features(pairs, purchases(spark, earlier), day(6)))
+    assert_same_rows(grid, _with_features(pairs, purchases(spark, earlier), day(6)))
 
     stranger = grid.where("customer_id = 'stranger'").first()
     personal = [name for name in features.FEATURES if name.startswith(("cust", "pair"))]
@@ -77,7 +109,7 @@ def test_purchases_from_the_cutoff_on_change_no_feature(spark, lines):
 def test_the_training_matrix_has_the_features_of_its_pairs(study):
     matrix = study.validation_matrix
     keys = matrix.drop(*features.FEATURES)
-    assert_same_rows(matrix, features.with_features(keys, study.log, study.split.t1))
+    assert_same_rows(matrix, _with_features(keys, study.log, study.split.t1))
 
 
 def test_feature_schema_lists_the_model_inputs_in_order(spark, odd_dir, study):
@@ -102,7 +134,7 @@ def test_a_refresh_that_stops_or_repeats_counts_nothing_twice(spark, lines, run,
     for cutoff in (6, 6, 9, 3):
         store.advance(log, day(cutoff))
     assert store.cutoffs() == [day(3), day(6), day(9)]
-    expected = features.pair_features(log, day(9)).drop("pair_has_prior_purchase")
+    expected = features.pair_features(log, {"last": day(9)}).drop("cutoff_name", "pair_has_prior_purchase")
     assert_same_rows(store.read().drop("change_kind"), expected)
 
 

@@ -52,7 +52,7 @@ def test_scores_and_importances_equal_those_of_spark_ml(spark, matrix, grown):
     groves, forest = grown
     models = [RandomForestClassificationModel.load(grove.path) for grove in groves]
     sizes = [model.getNumTrees for model in models]
-    vectors = matrix.withColumn("features", array_to_vector(F.array(*model_inputs(INPUTS))))
+    vectors = matrix.withColumn("features", array_to_vector(model_inputs(INPUTS)))
     scores = [model.transform(vectors).select(vector_to_array("probability")[1]).toPandas() for model in models]
     importances = [model.featureImportances.toArray() for model in models]
 

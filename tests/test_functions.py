@@ -50,8 +50,9 @@ def test_best_columns_equal_a_stable_sort(scores, k):
     assert blocks.best_columns(scores, k).tolist() == np.argsort(-scores, kind="stable")[:, :k].tolist()
 
 
-def test_block_sums_cover_all_tasks_blocks_and_stripes(spark):
-    shape = (3, blocks.STRIPE_CELLS + 1)
+@pytest.mark.parametrize("width", [7, blocks.UNMERGED_CELLS], ids=["collected", "merged"])
+def test_block_sums_cover_all_tasks_and_blocks(spark, width):
+    shape = (3, width)
 
     def count_cells(sums, ids):
         np.add.at(sums, (ids.to_numpy() % 2 * 2, ids.to_numpy() % 7), 1)
