@@ -67,6 +67,13 @@ def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
     return np.take_along_axis(columns, order, axis=1).astype(np.int32)
 
 
+def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+    """A task's columns, at most ``BLOCK_ROWS`` rows at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BLOCK_ROWS):
+            yield batch.slice(start, BLOCK_ROWS).columns
+
+
 def block_udf(kernel: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
     """An Arrow UDF that hands ``kernel`` at most ``BLOCK_ROWS`` rows at a time, to bound its memory."""
 
@@ -82,9 +89,8 @@ def _partial_sums(frame: DataFrame, add_block: Callable[..., None], shape: tuple
 
     def add_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
-        for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK_ROWS):
-                add_block(sums, *batch.slice(start, BLOCK_ROWS).columns)
+        for columns in blocks_of(batches):
+            add_block(sums, *columns)
         filled, codec = np.flatnonzero(sums.any(axis=1)), pa.Codec("lz4_raw")
         cells = pa.array((codec.compress(sums[row_no], asbytes=True) for row_no in filled), pa.binary())
         yield pa.record_batch({"row_no": filled, "cells": cells})

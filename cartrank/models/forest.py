@@ -117,6 +117,10 @@ class Forest:
             scored = materialise(scored).withColumn(name, F.col(name) + trees.summed_column())
         return scored.withColumn(name, F.col(name) / len(self.tree_sizes))
 
+    def scored_pairs(self, matrix: DataFrame) -> DataFrame:
+        """The ``customer_id``, ``cand_rank``, ``label`` and ``score`` of labelled pairs, stored for repeated use."""
+        return materialise(self.score(matrix).select("customer_id", "cand_rank", "label", "score"))
+
     def differences(self, other: Forest, matrix: DataFrame) -> DataFrame:
         """Per row, the absolute ``difference`` between two forests' scores."""
         both = other.score(self.score(matrix), "other_score")

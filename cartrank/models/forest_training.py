@@ -11,11 +11,13 @@ import time
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from math import ceil
+from threading import Semaphore
 from typing import Self
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartrank.functions.concurrency import for_each
@@ -26,7 +28,7 @@ from cartrank.sources.scratch import session_folder
 
 DEEPEST_TREE = 30
 PAIRS_PER_TASK = 200_000
-PARALLEL_GROVES = 10
+MAX_CONCURRENT_FITS = 10
 SHALLOW_GROVE_TREES = 200
 SHALLOW_MIN_TASKS = 8
 DEEP_GROVE_TREES = 25
@@ -51,6 +53,25 @@ _NODE_COLUMNS = (
 )
 
 
+class _GroveModel(RandomForestClassificationModel):
+    """PySpark builds a Python object for every tree of a fitted forest, which can take longer than the fit."""
+
+    trees = ()
+
+    def depth(self) -> int:
+        return max(tree.depth() for tree in self._call_java("trees"))
+
+
+class _GroveClassifier(RandomForestClassifier):
+    def _create_model(self, java_model: object) -> _GroveModel:
+        return _GroveModel(java_model)
+
+
+def concurrent_fits(spark: SparkSession, pairs: int) -> int:
+    """How many fits on that many pairs to run at once. Each caches up to a kilobyte per pair while it runs."""
+    return min(MAX_CONCURRENT_FITS, ceil(2 * spark.sparkContext.defaultParallelism * PAIRS_PER_TASK / max(pairs, 1)))
+
+
 @dataclass(frozen=True)
 class Grove:
     """One Spark ML model, saved at ``path``."""
@@ -80,6 +101,7 @@ class TrainingSet:
         spans = ", ".join(f"array(float(min({name})), float(max({name})))" for name in features)
         labels = matrix.groupBy("label").agg(F.count("*").alias("pairs"), F.expr(f"array({spans}) AS spans")).collect()
         self.label_counts = {row.label: row.pairs for row in labels}
+        self._fit_slots = Semaphore(concurrent_fits(self._spark, self.pairs))
         # If one feature tells the labels apart, trees stay tiny and the work lies in scanning the pairs.
         # Otherwise it lies in the nodes, whose statistics every task has to send, so tasks should be few.
         self._is_shallow = len(labels) < 2 or any(
@@ -118,7 +140,7 @@ class TrainingSet:
         def grove(first_tree: int) -> Grove:
             return self._grove(replace(spec, trees=min(size, spec.trees - first_tree)), seed, first_tree)
 
-        return tuple(for_each(self._spark, range(0, spec.trees, size), grove, PARALLEL_GROVES).values())
+        return tuple(for_each(self._spark, range(0, spec.trees, size), grove, MAX_CONCURRENT_FITS).values())
 
     def forest_of(self, groves: Sequence[Grove], spec: ForestSpec) -> Forest:
         saved = self._spark.read.parquet(*(files.join(grove.path, "data") for grove in groves))
@@ -136,7 +158,7 @@ class TrainingSet:
         for grove in alike:
             if grove.suits(depth_limit):
                 return grove
-        classifier = RandomForestClassifier(
+        classifier = _GroveClassifier(
             numTrees=spec.trees,
             maxDepth=depth_limit,
             minInstancesPerNode=spec.min_leaf,
@@ -145,12 +167,13 @@ class TrainingSet:
             cacheNodeIds=not self._is_shallow,
             seed=seed + first_tree * _SEED_STRIDE,
         )
-        started = time.perf_counter()
-        model = classifier.fit(self._vectors.withColumn("weight", self._weight(spec)))
-        seconds = time.perf_counter() - started
+        with self._fit_slots:
+            started = time.perf_counter()
+            model = classifier.fit(self._vectors.withColumn("weight", self._weight(spec)))
+            seconds = time.perf_counter() - started
         path = files.join(session_folder(self._spark, "grove"), f"from-tree-{first_tree}")
         model.write().session(self._spark).save(path)
-        alike.append(Grove(path, depth_limit, max(tree.depth for tree in model.trees), seconds))
+        alike.append(Grove(path, depth_limit, model.depth(), seconds))
         return alike[-1]
 
     def _weight(self, spec: ForestSpec) -> Column:

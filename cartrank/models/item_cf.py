@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartrank.functions.blocks import block_udf, summed_matrix, to_dense, to_lists
+from cartrank.functions.blocks import blocks_of, cell_positions, summed_matrix, to_dense, to_lists
 from cartrank.functions.frames import spread
 from cartrank.models.gram import block_gram, candidate_vectors, history_gram
 from cartrank.models.lists import lists_from_blocks
@@ -69,11 +70,23 @@ class ItemCF:
             fallback_score=0.0,
         )
 
-    def all_scores(self) -> Column:
-        """On a footprint, the score of every candidate in rank order."""
+    def score_counts(self, footprints: DataFrame) -> DataFrame:
+        """Over all these customers and all candidates: each ``score`` with its ``pairs`` and test ``positives``.
+
+        Equal scores are counted within a block of customers, so the same score can still come in several rows.
+        """
         similarity = self.similarity
-        score = block_udf(lambda bought: to_lists(_score_block(bought, similarity.value)), "array<double>")
-        return score("history_ranks")
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for bought, bought_later in blocks_of(batches):
+                scores = _score_block(bought, similarity.value)
+                distinct, pairs = np.unique(scores, return_counts=True)
+                places = np.searchsorted(distinct, scores[cell_positions(bought_later)])
+                positives = np.bincount(places, minlength=len(distinct))
+                yield pa.record_batch({"score": distinct, "pairs": pairs, "positives": positives})
+
+        customers = spread(footprints, "customer_id").select("history_ranks", "test_ranks")
+        return customers.mapInArrow(count, "score double, pairs bigint, positives bigint")
 
     def parameters(self, spark: SparkSession) -> DataFrame:
         return candidate_vectors(spark, self.similarity.value)

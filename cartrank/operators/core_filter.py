@@ -2,36 +2,56 @@
 
 from __future__ import annotations
 
-from itertools import cycle
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartrank.functions.concurrency import for_each
+from cartrank.functions.concurrency import together
 from cartrank.operators.skew import HotKeys
 from cartrank.sources.scratch import materialise
 
 
-def _without_inactive(lines: DataFrame, entity: HotKeys, evidence: str, minimum: int) -> DataFrame:
-    activity = lines.groupBy(entity.column).agg(F.countDistinct(evidence).alias("seen"))
-    return entity.join(lines, activity.where(F.col("seen") < minimum), "left_anti")
+class _Dropped:
+    """The customers, or the items, that have fallen short so far."""
+
+    def __init__(self, purchases: DataFrame, column: str) -> None:
+        self._keys = HotKeys.find(purchases, column)
+        self._listed: DataFrame | None = None
+        self._count = 0
+
+    def removed_from(self, rows: DataFrame) -> DataFrame:
+        return rows if self._listed is None else self._keys.join(rows, self._listed, "left_anti")
+
+    def extend(self, rows: DataFrame, activity: Column, minimum: int) -> bool:
+        """Also drop those whose ``activity`` over the rows is below the minimum. Returns whether any are new."""
+        measured = rows.groupBy(self._keys.column).agg(activity.alias("activity"))
+        short = measured.where(F.col("activity") < minimum).drop("activity")
+        self._listed = materialise(short if self._listed is None else short.union(self._listed).distinct())
+        earlier, self._count = self._count, self._listed.count()
+        return self._count > earlier
 
 
 def active_core(purchases: DataFrame, min_invoices: int, min_buyers: int) -> DataFrame:
     """The customer-item pairs of the largest sub-log in which everyone meets their minimum.
 
-    Dropping an item can disqualify a customer and the reverse, so they are peeled off in turn until a pass removes
-    nothing. Each pass is stored, which keeps the plan flat and the progress safe from lost executors.
+    Dropping an item can disqualify a customer and the reverse, so they are peeled off in turn until a pass drops
+    nobody. A pass stores only the list of those dropped, which keeps the plan flat and the progress safe from
+    lost executors without copying the log.
     """
-    lines = materialise(purchases.groupBy("customer_id", "stock_code", "invoice_no").agg(F.count("*").alias("rows")))
-    hot = for_each(lines.sparkSession, ("stock_code", "customer_id"), lambda column: HotKeys.find(lines, column))
-    rules = ((hot["customer_id"], "invoice_no", min_invoices), (hot["stock_code"], "customer_id", min_buyers))
-    size = lines.count()
-    for step, rule in enumerate(cycle(rules)):
-        lines = materialise(_without_inactive(lines, *rule))
-        previous_size, size = size, lines.count()
-        if step and size == previous_size:
-            break
-    return lines.groupBy("customer_id", "stock_code").agg(
-        F.sum("rows").alias("purchases"), F.count("*").alias("invoices")
+    counts = F.count("*").alias("purchases"), F.countDistinct("invoice_no").alias("invoices")
+    pairs, customers, items = together(
+        purchases.sparkSession,
+        lambda: materialise(purchases.groupBy("customer_id", "stock_code").agg(*counts)),
+        lambda: _Dropped(purchases, "customer_id"),
+        lambda: _Dropped(purchases, "stock_code"),
     )
+
+    def drop_customers() -> bool:
+        return customers.extend(items.removed_from(purchases), F.countDistinct("invoice_no"), min_invoices)
+
+    def drop_items() -> bool:
+        return items.extend(customers.removed_from(pairs), F.count("*"), min_buyers)
+
+    drop_customers()
+    while drop_items() and drop_customers():
+        pass
+    return items.removed_from(customers.removed_from(pairs)).select(pairs.columns)

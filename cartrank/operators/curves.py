@@ -2,39 +2,67 @@
 
 from __future__ import annotations
 
+from collections.abc import Hashable, Mapping
+from math import inf
+from typing import NamedTuple, TypeVar
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartrank.functions.frames import small_frame
+from cartrank.functions.frames import small_frame, tagged_union
 from cartrank.functions.values import ratio_or_zero
 from cartrank.operators.ordering import with_running_totals
 
-
-def curve_areas(scored: DataFrame) -> DataFrame:
-    """``pairs``, ``positives``, ``roc_auc`` and ``pr_auc`` of rows with a ``score`` and a 0/1 ``label``."""
-    return curve_areas_of_counts(scored.withColumns({"pairs": F.lit(1), "positives": F.col("label")}))
+Key = TypeVar("Key", bound=Hashable)
 
 
-def curve_areas_of_counts(counts: DataFrame) -> DataFrame:
-    """The same for rows that each stand for several ``pairs`` of one ``score``, some of them ``positives``.
+class CurveAreas(NamedTuple):
+    """How well scores separate the ``positives`` from the other ``pairs``.
 
     Ties count half in the ROC area, which is 0.5 if only one class occurs. The precision-recall area is the
     step-wise average precision; Spark ML's evaluator bins scores and interpolates, which overstates it.
     """
-    pairs, positives, reached = F.col("pairs"), F.col("positives"), F.col("reached")
-    # Both curves only rise where there are positives. An empty last step carries the total number of pairs.
-    last_step = small_frame(counts.sparkSession, [(None, 0, 0)], "score double, pairs bigint, positives bigint")
-    by_score = counts.select(last_step.columns).union(last_step).groupBy("score")
-    steps = by_score.agg(F.sum(pairs).alias("pairs"), F.sum(positives).alias("positives"))
-    curve = with_running_totals(
-        steps, [F.desc("score")], {"reached": pairs, "found": positives}, wanted=(positives > 0) | F.isnull("score")
+
+    pairs: int
+    positives: int
+    roc_auc: float
+    pr_auc: float
+
+
+def curve_areas(scored: Mapping[Key, DataFrame]) -> dict[Key, CurveAreas]:
+    """The areas of several tables whose rows each have a finite ``score`` and a 0/1 ``label``."""
+    counts = {key: rows.selectExpr("score", "1 AS pairs", "label AS positives") for key, rows in scored.items()}
+    return curve_areas_of_counts(counts)
+
+
+def curve_areas_of_counts(counts: Mapping[Key, DataFrame]) -> dict[Key, CurveAreas]:
+    """The same for rows that each stand for several ``pairs`` of one ``score``, some of them ``positives``.
+
+    All curves are laid end to end and summed in one distributed pass, however many there are.
+    """
+    stacked = tagged_union(dict(enumerate(counts.values())), "curve")
+    # Curves only rise where there are positives. Empty steps at both ends of each carry its running totals.
+    ends = [(curve, score, 0, 0) for curve in range(len(counts)) for score in (inf, -inf)]
+    ends = small_frame(stacked.sparkSession, ends, "curve int, score double, pairs bigint, positives bigint")
+    steps = stacked.unionByName(ends).groupBy("curve", "score").sum("pairs", "positives").toDF(*ends.columns)
+    pairs, positives, reached, found = map(F.col, ("pairs", "positives", "reached", "found"))
+    running = with_running_totals(
+        steps,
+        [F.col("curve"), F.desc("score")],
+        {"reached": pairs, "found": positives},
+        wanted=(positives > 0) | (F.abs("score") == inf),
+    )
+    starts = running.where(F.col("score") == inf).select("curve", F.struct("reached", "found").alias("start"))
+    curves = running.join(F.broadcast(starts), "curve").withColumns(
+        {"reached": reached - F.col("start.reached"), "found": found - F.col("start.found")}
     )
 
-    negatives_ahead = reached - F.col("found") - (pairs - positives) / 2
+    negatives_ahead = reached - found - (pairs - positives) / 2
     duels = F.sum(positives).cast("double") * (F.max(reached) - F.sum(positives))
-    return curve.agg(
-        F.max(reached).alias("pairs"),
-        F.sum(positives).alias("positives"),
-        F.coalesce(1 - F.try_divide(F.sum(positives * negatives_ahead), duels), F.lit(0.5)).alias("roc_auc"),
-        ratio_or_zero(F.sum(positives * F.try_divide("found", reached)), F.sum(positives)).alias("pr_auc"),
+    areas = curves.groupBy("curve").agg(
+        F.max(reached),
+        F.sum(positives),
+        F.coalesce(1 - F.try_divide(F.sum(positives * negatives_ahead), duels), F.lit(0.5)),
+        ratio_or_zero(F.sum(positives * F.try_divide(found, reached)), F.sum(positives)),
     )
+    return {key: CurveAreas(*row[1:]) for key, row in zip(counts, sorted(areas.collect()), strict=True)}

@@ -24,23 +24,20 @@ def customer_footprints(log: DataFrame, split: TimeSplit, candidates: Candidates
     In addition, ``repeat_items`` counts the test items that are also in the history.
     """
     pairs = log.groupBy("customer_id", "stock_code").agg(
-        *(F.count_if(split.within(period)).alias(period) for period in _PERIODS)
+        *(F.count_if(split.within(window)).alias(window) for window in WINDOWS)
     )
-    cell = F.when(F.col("cand_rank").isNotNull(), F.struct("cand_rank", *_PERIODS))
-    customers = (
-        candidates.with_rank(pairs, "left")
-        .groupBy("customer_id")
-        .agg(
-            *(F.count_if(F.col(period) > 0).alias(f"{period}_items") for period in _PERIODS),
-            F.count_if((F.col("test") > 0) & (F.col("history") > 0)).alias("repeat_items"),
-            F.sort_array(F.collect_list(cell)).alias("cells"),
-        )
+    ranked = candidates.with_rank(pairs.withColumn("history", F.expr("train + validation")), "left")
+    cell = f"if(cand_rank IS NULL, NULL, struct(cand_rank, {', '.join(_PERIODS)}))"
+    customers = ranked.groupBy("customer_id").agg(
+        *(F.expr(f"count_if({period} > 0) AS {period}_items") for period in _PERIODS),
+        F.expr("count_if(test > 0 AND history > 0) AS repeat_items"),
+        F.expr(f"sort_array(collect_list({cell})) AS cells"),
     )
-    arrays = {}
+    arrays = []
     for period in _PERIODS:
-        touched = F.expr(f"filter(cells, cell -> cell.{period} > 0)")
-        arrays |= {f"{period}_ranks": touched["cand_rank"], f"{period}_counts": touched[period]}
-    return customers.withColumns(arrays).drop("cells")
+        touched = f"filter(cells, cell -> cell.{period} > 0)"
+        arrays += [f"{touched}.cand_rank AS {period}_ranks", f"{touched}.{period} AS {period}_counts"]
+    return customers.selectExpr("* EXCEPT (cells)", *arrays)
 
 
 def count_at(period: str, rank: str = "cand_rank") -> Column:

@@ -145,7 +145,9 @@ def first_rows(frame: DataFrame, ascending: Sequence[Column], count: int, name:
     return listed.select(F.posexplode("rows.row")).select((F.col("pos") + 1).alias(name), "col.*")
 
 
-def first_per_group(frame: DataFrame, group: str, order: Sequence[Column], count: int, name: str) -> DataFrame:
+def first_per_group(
+    frame: DataFrame, group: str | list[str], order: Sequence[Column], count: int, name: str
+) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1.
 
     Spark applies the limit in every task before the shuffle, so a hot group arrives already cut down.

@@ -8,38 +8,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartrank.functions.clock import time_literal
+from cartrank.functions.concurrency import together
+from cartrank.functions.frames import small_frame
 from cartrank.operators.features import pair_recency_columns
-from cartrank.sources.change_log import VERSION, ChangeLog
+from cartrank.sources.change_log import ChangeLog
 from cartrank.sources.run_folder import RunFolder
-
-_PAIR = ("customer_id", "stock_code")
-_LINE = (*_PAIR, "invoice_no")
-_SUMS = "pair_qty bigint, pair_spend double, last_purchase timestamp_ntz"
+from cartrank.sources.scratch import materialise
+
+_PAIR = ["customer_id", "stock_code"]
+_LINE = [*_PAIR, "invoice_no"]
+_SUMS = ("pair_purchases", "pair_qty", "pair_spend")
+_STORED_COLUMNS = (
+    "customer_id string, stock_code string, pair_purchases bigint, pair_qty bigint, pair_spend double, "
+    "last_purchase timestamp_ntz, change_kind string"
+)
+
+
+def _pair_totals(purchases: DataFrame) -> DataFrame:
+    return purchases.groupBy(_PAIR).agg(
+        F.countDistinct("invoice_no").alias("pair_purchases"),
+        F.sum("quantity").alias("pair_qty"),
+        F.sum("amount").alias("pair_spend"),
+        F.max("invoice_date").alias("last_purchase"),
+    )
+
+
+def _counted_twice(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The lines that stand on both sides of a cutoff. Their few invoices are found first, which is far cheaper."""
+    straddling = materialise(arrived.select("invoice_no").distinct().intersect(earlier.select("invoice_no").distinct()))
+    new, old = (lines.join(straddling, "invoice_no").select(_LINE).distinct() for lines in (arrived, earlier))
+    return new.intersect(old)
+
+
+def _merged(stored: DataFrame, added: DataFrame, counted_twice: DataFrame) -> DataFrame:
+    parts = (
+        stored.withColumn("is_stored", F.lit(True))
+        .unionByName(added.withColumn("is_stored", F.lit(False)), allowMissingColumns=True)
+        .unionByName(counted_twice.select(*_PAIR, F.lit(-1).alias("pair_purchases")), allowMissingColumns=True)
+    )
+    change_kind = F.when(F.bool_and("is_stored"), "aged").when(F.bool_or("is_stored"), "updated").otherwise("inserted")
+    return parts.groupBy(_PAIR).agg(
+        *(F.sum(name).alias(name) for name in _SUMS),
+        F.max("last_purchase").alias("last_purchase"),
+        change_kind.alias("change_kind"),
+    )
 
 
 class PairFeatureStore:
     """Running totals per customer and item, with the cutoffs that they have reached.
 
     Beside the totals it keeps each pair's invoices, so that an invoice with lines on both sides of a cutoff
-    counts once. A refresh writes only the pairs that changed and takes effect when its cutoff is recorded:
+    counts once. The totals alternate between two folders, and a refresh takes effect when its cutoff is recorded:
     one that stops earlier leaves the table as it was and can simply be run again.
     """
 
     def __init__(self, run: RunFolder, name: str = "pair_features") -> None:
         self._run = run
-        self._records = f"{name}_cutoffs"
-        pair = "customer_id string, stock_code string"
-        self._totals = ChangeLog(
-            run.spark, run.path("tables", name), f"{pair}, pair_purchases bigint, {_SUMS}, is_new boolean", _PAIR
-        )
-        self._invoices = ChangeLog(
-            run.spark, run.path("tables", f"{name}_invoices"), f"{pair}, invoice_no string, {_SUMS}"
-        )
+        self._name = name
+        line_columns = ", ".join(f"{column} string" for column in _LINE)
+        self._lines = ChangeLog(run.spark, run.path("tables", name, "lines"), line_columns)
 
     def cutoffs(self) -> list[datetime]:
         """The cutoff of every finished refresh, oldest first."""
         reached = []
-        while record := self._run.find_document(f"{self._records}/{len(reached)}"):
+        while record := self._run.find_document(self._record(len(reached))):
             reached.append(datetime.fromisoformat(record["cutoff"]))
         return reached
 
@@ -52,26 +84,16 @@ class PairFeatureStore:
         arrived = purchases.where(time < time_literal(cutoff))
         if reached:
             arrived = arrived.where(time >= time_literal(reached[-1]))
-
-        names = {"quantity": "pair_qty", "amount": "pair_spend", "invoice_date": "last_purchase"}
-        sums = [fold(name).alias(name) for fold, name in zip((F.sum, F.sum, F.max), names.values())]
-        self._invoices.write(version, arrived.withColumnsRenamed(names).groupBy(*_LINE).agg(*sums))
-
-        counted = self._invoices.read(before=version).select(*_LINE, F.lit(0).alias("pair_purchases")).distinct()
-        lines = self._invoices.read_last_changes(before=version + 1)
-        added = lines.join(counted, list(_LINE), "left").fillna(1, ["pair_purchases"])
-        changes = added.groupBy(*_PAIR).agg(F.sum("pair_purchases").alias("pair_purchases"), *sums)
-        self._totals.write(version, self._merged(changes, self._totals.read(before=version)))
-        self._run.write_document(f"{self._records}/{version}", {"cutoff": cutoff})
-
-    @staticmethod
-    def _merged(changes: DataFrame, stored: DataFrame) -> DataFrame:
-        both = changes.join(stored.select(*_PAIR, F.struct("*").alias("old")), list(_PAIR), "left")
-        added = {
-            name: F.col(name) + F.coalesce(F.col("old")[name], F.lit(0))
-            for name in ("pair_purchases", "pair_qty", "pair_spend")
-        }
-        return both.withColumns({**added, "is_new": F.col("old").isNull()}).drop("old")
+            overlap = _counted_twice(arrived, self._lines.read(before=version))
+            totals = _merged(self._totals(version - 1), _pair_totals(arrived), overlap)
+        else:
+            totals = _pair_totals(arrived).withColumn("change_kind", F.lit("aged"))
+        together(
+            self._run.spark,
+            lambda: self._run.write_table(self._table(version), totals),
+            lambda: self._lines.write(version, arrived.select(_LINE)),
+        )
+        self._run.write_document(self._record(version), {"cutoff": cutoff, "table": self._table(version)})
 
     def read(self) -> DataFrame:
         """The features as of the last cutoff, each pair marked 'inserted', 'updated' or 'aged' by that refresh.
@@ -79,13 +101,16 @@ class PairFeatureStore:
         The first load is not a refresh, so until there is one all pairs are 'aged'.
         """
         reached = self.cutoffs()
-        change_kind = F.when(F.col(VERSION) < max(len(reached) - 1, 1), "aged").when(F.col("is_new"), "inserted")
         recency = pair_recency_columns(time_literal(reached[-1] if reached else None))
-        return self._totals.read_versioned(before=len(reached)).select(
-            *_PAIR,
-            "pair_purchases",
-            "pair_qty",
-            "pair_spend",
-            *(column.alias(name) for name, column in recency.items()),
-            change_kind.otherwise("updated").alias("change_kind"),
-        )
+        return self._totals(len(reached) - 1).withColumns(recency).select(*_PAIR, *_SUMS, *recency, "change_kind")
+
+    def _record(self, version: int) -> str:
+        return f"{self._name}_cutoffs/{version}"
+
+    def _table(self, version: int) -> str:
+        return f"{self._name}/totals-{version % 2}"
+
+    def _totals(self, version: int) -> DataFrame:
+        if version < 0:
+            return small_frame(self._run.spark, [], _STORED_COLUMNS)
+        return self._run.read_table(self._table(version))

@@ -140,9 +140,10 @@ def _comparison_table(hits: Mapping[str, DataFrame], pair_scores: Mapping[str, D
         *means_at(10, "precision", "recall", "hit_rate", "ap", "ndcg"),
         *means_at(20, "precision", "recall"),
     )
-    areas = for_each(means.sparkSession, pair_scores, lambda model: curve_areas(pair_scores[model]).select("pr_auc"))
+    areas = {model: measured.pr_auc for model, measured in curve_areas(pair_scores).items()}
     areas["forest_sampled"] = areas["forest"]
-    return means.join(tagged_union(areas, "model"), "model", "left").withColumnRenamed("ap_10", "map_10")
+    listed = small_frame(means.sparkSession, areas.items(), "model string, pr_auc double")
+    return means.join(listed, "model", "left").withColumnRenamed("ap_10", "map_10")
 
 
 def _chart_tables(
@@ -169,7 +170,7 @@ def publish_evaluation(run: RunFolder, study: PurchaseStudy) -> DataFrame:
     forest_lists, forest_scores, _ = together(
         spark,
         lambda: materialise(study.forest_lists(forest)),
-        lambda: materialise(forest.score(study.test_matrix).select("customer_id", "cand_rank", "label", "score")),
+        lambda: forest.scored_pairs(study.test_matrix),
         lambda: publish_seed_benchmark(run, trials),
     )
     hits = {name: trials.get(name).hits for name in ("popularity", "item_cf", "two_tower")}

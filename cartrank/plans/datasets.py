@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartrank.functions.clock import to_micros
+from cartrank.functions.concurrency import for_each
 from cartrank.operators import cleaning
 from cartrank.sources import tables
+from cartrank.sources.scratch import materialise
 from cartrank.sources.tables import SourceTable
 
 
@@ -96,6 +98,15 @@ LEDGER = Dataset(
 DATASETS = {"D1": INVOICES, "D2": WEB_EVENTS, "D3": GROCERY, "D4": LEDGER}
 
 
-def read_interactions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Every dataset in the common form, straight from its raw tables."""
-    return {name: dataset.interactions(dataset.cleaned(spark, data_dir)) for name, dataset in DATASETS.items()}
+def read_interactions(spark: SparkSession, data_dir: str, single_pass: bool = False) -> dict[str, DataFrame]:
+    """Every dataset in the common form, from its raw tables.
+
+    One that takes a join is stored, so that the join is paid once, unless the caller makes only a ``single_pass``.
+    """
+
+    def read(name: str) -> DataFrame:
+        dataset = DATASETS[name]
+        log = dataset.interactions(dataset.cleaned(spark, data_dir))
+        return materialise(log) if dataset.lookups and not single_pass else log
+
+    return for_each(spark, DATASETS, read)

@@ -26,7 +26,7 @@ def approx_time_cutoffs(spark: SparkSession, data_dir: str, settings: Settings =
     """Estimate each dataset's two split cutoffs in a single pass."""
     cutoffs = F.percentile_approx("time_value", list(settings.split_quantiles), QUANTILE_ACCURACY)
     summary = F.count("*").alias("interactions"), cutoffs[0].alias("t1"), cutoffs[1].alias("t2")
-    logs = read_interactions(spark, data_dir)
+    logs = read_interactions(spark, data_dir, single_pass=True)
     wide = tagged_union({name: log.agg(*summary) for name, log in logs.items()}, "dataset_id")
     long = wide.unpivot(["dataset_id", "interactions"], ["t1", "t2"], "cutoff_name", "cutoff")
     return long.select("dataset_id", "cutoff_name", "interactions", "cutoff")
@@ -40,7 +40,7 @@ def approx_dataset_cards(spark: SparkSession, data_dir: str) -> DataFrame:
         _estimated_distinct(DATASET_SKETCH_BITS, "stock_code").alias("approx_items"),
         _estimated_distinct(DATASET_SKETCH_BITS, "customer_id", "stock_code").alias("approx_pairs"),
     )
-    logs = read_interactions(spark, data_dir)
+    logs = read_interactions(spark, data_dir, single_pass=True)
     return tagged_union({name: log.agg(*card) for name, log in logs.items()}, "dataset_id")
 
 

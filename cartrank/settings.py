@@ -99,7 +99,6 @@ class Settings:
     bootstrap_resamples: int = 1000
     bootstrap_confidence: float = 0.95
     svd_components: int = 24
-    parallel_fits: int = 4
     candidates: CandidatePolicy = CandidatePolicy()
     negatives: NegativeCounts = NegativeCounts()
     forest: ForestSpec = ForestSpec()

@@ -37,13 +37,9 @@ class ChangeLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a version was written."""
-        return self.read_versioned(before).drop(VERSION)
-
-    def read_versioned(self, before: int | None = None) -> DataFrame:
-        """Like ``read``, with the version that last changed each row."""
         versions = self._live_versions(before)
         rows = self._scan(versions)
-        return self._latest(rows) if self.key and len(versions) > 1 else rows
+        return (self._latest(rows) if self.key and len(versions) > 1 else rows).drop(VERSION)
 
     def read_last_changes(self, before: int | None = None) -> DataFrame:
         """Only the rows that the newest version added or changed."""
@@ -73,4 +69,5 @@ class ChangeLog:
         return self.spark.read.schema(schema).parquet(*map(self._folder, versions))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.key).agg(F.max_by(F.struct(*rows.columns), VERSION).alias("row")).select("row.*")
+        values = (F.max_by(name, VERSION).alias(name) for name in rows.columns if name not in self.key)
+        return rows.groupBy(*self.key).agg(*values).select(rows.columns)

@@ -15,9 +15,10 @@ from cartrank.models.forest_training import DEEP_GROVE_TREES, TrainingSet, fit_f
 from cartrank.models.frequency_forest import FrequencyRanker, frequency_features
 from cartrank.models.lists import lists_from_scores
 from cartrank.models.popularity import Popularity
+from cartrank.operators.pair_quality import PairQuality
 from cartrank.plans import forest_reports
 from cartrank.plans.replication import fit_frequency_forest
-from cartrank.plans.training import PairQuality, best_config
+from cartrank.plans.training import best_config
 from cartrank.settings import ForestGrid, ForestSpec
 from tests.builders import QUICK, grouped
 from tests.compare import assert_same_rows

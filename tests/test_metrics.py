@@ -12,7 +12,9 @@ from cartrank.operators.bootstrap import bootstrap_means, draws_in_block
 from cartrank.operators.candidates import Candidates
 from cartrank.operators.curves import curve_areas
 from cartrank.operators.exposure import concentration
-from cartrank.operators.ranking_metrics import customer_metrics, table_hits
+from cartrank.operators.pair_quality import ranking_means
+from cartrank.operators.ranking_metrics import customer_metrics, list_hits, means_at, table_hits
+from cartrank.operators.sampling import pair_rows
 from cartrank.plans import estimates, evaluation
 from cartrank.plans.datasets import read_interactions
 from cartrank.plans.evaluation_sql import CUSTOMER_RANKING_METRICS
@@ -44,7 +46,22 @@ def test_concentration_counts_candidates_that_nobody_sees(spark, shown, coverage
 
 
 def _areas(spark, scores, labels):
-    return curve_areas(small_frame(spark, zip(scores, labels), "score double, label int")).first()
+    """The areas of one curve, computed between two others that must not affect it."""
+    columns = "score double, label int"
+    neighbour, own = small_frame(spark, [(0.5, 1), (0.7, 0)], columns), small_frame(spark, zip(scores, labels), columns)
+    areas = curve_areas({"before": neighbour, "own": own, "after": neighbour})
+    assert areas["before"] == areas["after"] == (2, 1, 0, 0.5)
+    return areas["own"]
+
+
+def test_models_measured_together_get_the_means_of_their_own_lists(study):
+    pairs, customers = pair_rows(study.labeled("validation")), study.customers("validation")
+    scores = {"tied": "0D", "mixed": "double(hash(customer_id, cand_rank) % 5)", "backwards": "double(-label)"}
+    keys = ("customer_id", "cand_rank", "label")
+    scored = {name: pairs.selectExpr(*keys, f"{score} AS score") for name, score in scores.items()}
+    for name, means in ranking_means(scored, customers, "validation").items():
+        hits = list_hits(study.sampled_lists(scored[name], "validation"), "validation")
+        assert tuple(means.values()) == pytest.approx(hits.agg(*means_at(10, *means)).first())
 
 
 def test_curve_areas_equal_their_definitions(spark, uncoalesced):
