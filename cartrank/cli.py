@@ -31,6 +31,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder with the raw tables")
     run.add_argument("--output", help="run folder for tables, artifacts, models and results")
     run.add_argument("--config", type=Path, help="TOML file that overrides settings")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="such as forest.trees=100")
     run.add_argument("--seed", type=int, help="overrides the configured seed")
     run.add_argument("--no-tuning", dest="tuning", action="store_false", help="retrain with the default forest")
     run.add_argument("--show", type=int, default=40, metavar="ROWS", help="how many result rows to print")
@@ -44,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _settings(arguments: argparse.Namespace) -> Settings:
     settings = Settings.from_toml(arguments.config.read_text()) if arguments.config else DEFAULTS
+    settings = settings.overridden("\n".join(arguments.set))
     return settings if arguments.seed is None else replace(settings, seed=arguments.seed)
 
 

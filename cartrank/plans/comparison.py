@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartrank.functions.concurrency import for_each, together
-from cartrank.functions.frames import small_frame, tagged_union
+from cartrank.functions.frames import small_frame, tagged_union, with_entries
 from cartrank.models.embeddings import EmbeddingScorer
-from cartrank.models.forest import Forest
+from cartrank.models.forest import Forest, ForestRanker
 from cartrank.models.lists import StorableRecommender
 from cartrank.operators import exposure, sampling
 from cartrank.operators.bootstrap import bootstrap_means
@@ -243,3 +243,28 @@ def latent_model_comparison(spark: SparkSession, data_dir: str, settings: Settin
     quality = hits.groupBy("model").agg(F.count("*").alias("customers"), *means_at(PRIMARY_DEPTH, *MEASURES))
     reach = exposure.concentration(hits, study.candidates).select("model", "coverage_10", "gini_10")
     return quality.join(reach, "model").withColumnRenamed("ap_10", "map_10")
+
+
+def side_by_side_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show what the forest, popularity, item-item CF and the two-tower network each offer a test customer.
+
+    One row per customer and ``rec_rank`` up to 10 names every model's item and says whether it was then bought,
+    so that a dashboard can show where the models agree and which of them was right.
+    """
+    run = RunFolder.at(spark, output_dir)
+    study = trained_study(run, data_dir, settings)
+    fits = {
+        "forest": lambda: ForestRanker(artifacts.load_forest(run), study.scoring_features),
+        "popularity": study.fit_popularity,
+        "item_cf": study.fit_item_cf,
+        "two_tower": lambda: study.fit_two_tower(settings.seed),
+    }
+    customers, columns = study.customers("test"), ["customer_id", "place + 1 AS rec_rank"]
+    for name, model in for_each(spark, fits, lambda name: fits[name]()).items():
+        lists = model.recommend(customers, PRIMARY_DEPTH)
+        customers = lists.select(*customers.columns, F.col("ranks").alias(name))
+        columns += [f"{name}_item", f"array_contains(test_ranks, {name}[place]) AS {name}_hit"]
+    items = {f"{name}_item": study.candidates.code_at(F.expr(f"{name}[place]")) for name in fits}
+    return with_entries(customers, "popularity", "cand_rank").withColumns(items).selectExpr(*columns)

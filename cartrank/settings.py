@@ -116,8 +116,12 @@ class Settings:
 
     @classmethod
     def from_toml(cls, text: str) -> Settings:
-        """The defaults, overridden by a TOML document whose tables and keys are named like the fields."""
-        return _overridden(cls(), tomllib.loads(text))
+        """The defaults, overridden by a TOML document."""
+        return cls().overridden(text)
+
+    def overridden(self, toml: str) -> Settings:
+        """These settings, changed by a TOML document whose tables and keys are named like the fields."""
+        return _overridden(self, tomllib.loads(toml))
 
 
 def _overridden(section: Any, overrides: dict[str, Any]) -> Any:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,18 +34,18 @@ class ChangeLog:
     def write(self, version: int, changes: DataFrame) -> None:
         rows = changes.withColumn(VERSION, F.lit(version).cast("bigint"))
         if self._is_snapshot(version):
-            rows = self._latest(rows.unionByName(self._scan(self._live_versions(before=version))))
+            rows = self._latest(rows.unionByName(self._scan(list(self._live_versions(before=version)))))
         rows.write.mode("overwrite").parquet(self._folder(version))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a version was written."""
-        versions = self._live_versions(before)
+        versions = list(self._live_versions(before))
         rows = self._scan(versions)
         return (self._latest(rows) if self.key and len(versions) > 1 else rows).drop(VERSION)
 
     def read_last_changes(self, before: int | None = None) -> DataFrame:
         """Only the rows that the newest version added or changed."""
-        newest = self._live_versions(before)[:1]
+        newest = list(islice(self._live_versions(before), 1))
         return self._scan(newest).where(F.col(VERSION).isin(newest)).drop(VERSION)
 
     def _folder(self, version: int) -> str:
@@ -52,15 +54,14 @@ class ChangeLog:
     def _is_snapshot(self, version: int) -> bool:
         return bool(self.key) and version > 0 and version % self.snapshot_every == 0
 
-    def _live_versions(self, before: int | None) -> list[int]:
+    def _live_versions(self, before: int | None) -> Iterator[int]:
+        """The finished versions back to the last snapshot, newest first."""
         names = [name for name in files.child_names(self.spark, self.path) if name.startswith(_FOLDER_PREFIX)]
-        live = []
         for version in sorted((int(name.removeprefix(_FOLDER_PREFIX)) for name in names), reverse=True):
             if (before is None or version < before) and files.is_finished(self.spark, self._folder(version)):
-                live.append(version)
+                yield version
                 if self._is_snapshot(version):
-                    break
-        return live
+                    return
 
     def _scan(self, versions: list[int]) -> DataFrame:
         schema = f"{self.columns}, {VERSION} bigint"

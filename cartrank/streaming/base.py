@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from typing import Any, ClassVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,6 +38,20 @@ def stream_table(run: RunFolder, data_dir: str, table: SourceTable, batches: int
     return table.conform(reader.parquet(path))
 
 
+def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
+def first_sightings(rows: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Each distinct row of a stream, or one per ``key``, in the batch in which it first arrives.
+
+    Streaming deduplication has no partial step, so copies are first thinned out in their own task. Otherwise a
+    row that is repeated very often would flood the one task that holds its state.
+    """
+    return rows.mapInArrow(_distinct_within_batches, rows.schema).dropDuplicates(key)
+
+
 class StreamJob(ABC):
     """A streaming query that maintains tables in a run folder, exactly once.
 

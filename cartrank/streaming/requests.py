@@ -8,7 +8,7 @@ from cartrank.plans.serving import ANSWER_COLUMNS, RecommendationService
 from cartrank.settings import DEFAULTS, Settings
 from cartrank.sources.run_folder import RunFolder
 from cartrank.sources.tables import RECOMMENDATION_REQUESTS
-from cartrank.streaming.base import StreamJob, stream_table
+from cartrank.streaming.base import StreamJob, first_sightings, stream_table
 
 
 class RequestServing(StreamJob):
@@ -27,7 +27,7 @@ class RequestServing(StreamJob):
         )
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return source.dropDuplicates(["request_id"])
+        return first_sightings(source, ["request_id"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self._accepted.write(batch_no, batch)

@@ -6,9 +6,6 @@ or customer, never by a set of them, and so spreads over the cluster even when o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,22 +15,15 @@ from cartrank.operators.ordering import first_rows
 from cartrank.settings import DEFAULTS, Settings
 from cartrank.sources.run_folder import RunFolder
 from cartrank.sources.tables import INVOICE_LINES, VISITOR_EVENTS
-from cartrank.streaming.base import StreamJob, stream_table
-
-
-def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+from cartrank.streaming.base import StreamJob, first_sightings, stream_table
 
 
 def _with_first_sightings(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     """The rows, plus one marker row each time that a ``key`` shows a new value in one of ``columns``.
 
-    Streams have no exact distinct count; counting these markers is one. Streaming deduplication also lacks
-    a partial step, so copies are thinned out in their own task first and a hot value cannot flood another.
+    Streams have no exact distinct count; counting these markers is one.
     """
-    values = rows.unpivot(key, list(columns), "first_of", "value")
-    markers = values.mapInArrow(_distinct_within_batches, values.schema).dropDuplicates().drop("value")
+    markers = first_sightings(rows.unpivot(key, list(columns), "first_of", "value")).drop("value")
     return rows.drop(*columns).unionByName(markers, allowMissingColumns=True)
 
 

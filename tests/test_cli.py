@@ -20,6 +20,15 @@ def test_a_query_runs_with_configured_settings_and_is_stored(odd_dir, run, tmp_p
     assert run.read_table("svd_spectrum").count() == 3
 
 
+def test_single_settings_override_the_configuration_file(spark, odd_dir, run, tmp_path):
+    config = tmp_path / "settings.toml"
+    config.write_text("[candidates]\nsize = 600\nversion = '2.0'\n")
+    options = ["--data", odd_dir, "--output", run.root, "--config", str(config), "--set", "candidates.size=550"]
+    assert main(["run", "candidate_universe", *options]) == 0
+    policy = run.read_document("candidate_policy")
+    assert (policy["size"], policy["version"]) == (550, "2.0")
+
+
 def test_failed_checks_and_missing_input_set_the_exit_status(spark, odd_dir, tmp_path, capsys):
     assert main(["run", "verify_file_checksums", "--data", odd_dir]) == 1
     assert main(["run", "top_items", "--data", str(tmp_path)]) == 1

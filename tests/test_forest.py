@@ -10,11 +10,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from cartrank.functions.frames import small_frame
-from cartrank.models.forest import Forest, model_inputs
+from cartrank.models.forest import Forest, ForestRanker, model_inputs
 from cartrank.models.forest_training import DEEP_GROVE_TREES, TrainingSet, fit_forest
 from cartrank.models.frequency_forest import FrequencyRanker, frequency_features
 from cartrank.models.lists import lists_from_scores
 from cartrank.models.popularity import Popularity
+from cartrank.models.trees import SMALL_TREE_NODES
+from cartrank.operators.features import FEATURES
 from cartrank.operators.pair_quality import PairQuality
 from cartrank.plans import forest_reports
 from cartrank.plans.replication import fit_frequency_forest
@@ -122,6 +124,28 @@ def test_the_frequency_ranker_equals_scoring_every_combination(study):
     assert_same_rows(FrequencyRanker(forest, counts).recommend(customers, 10), lists_from_scores(customers, scored, 10))
 
 
+def test_deep_trees_score_like_spark_ml(matrix):
+    spec = ForestSpec(trees=4, max_depth=9, min_leaf=1)
+    with TrainingSet(matrix, INPUTS) as pairs:
+        (grove,) = pairs.grow(spec, seed=1)
+    forest, model = pairs.forest_of([grove], spec), RandomForestClassificationModel.load(grove.path)
+    assert max(forest.tree_sizes.values()) > SMALL_TREE_NODES
+    both = model.transform(forest.score(matrix).withColumn("features", array_to_vector(model_inputs(INPUTS))))
+    ours, theirs = zip(*both.select("score", vector_to_array("probability")[1]).collect())
+    assert ours == pytest.approx(theirs)
+
+
+@pytest.mark.parametrize("passes", [1, 2])
+def test_ranking_with_deep_trees_equals_scoring_the_listed_grid(study, passes):
+    forest = fit_forest(study.validation_matrix, FEATURES, ForestSpec(trees=4, max_depth=9, min_leaf=1), seed=1)
+    sizes, features = forest.tree_sizes.values(), study.scoring_features
+    forest = replace(forest, nodes_per_pass=sum(sizes) // passes + 1)
+    assert len(forest.passes) == passes and max(sizes) > SMALL_TREE_NODES
+    customers = study.customers("test").select("customer_id")
+    expected = lists_from_scores(customers, forest.score(features.grid(customers)), 20)
+    assert_same_rows(ForestRanker(forest, features).recommend(customers, 20), expected)
+
+
 def test_forest_queries_agree_with_scoring_by_hand(spark, odd_dir, study):
     forest = study.fit_forest()
     scored = grouped(forest.score(study.scoring_features.grid(study.customers("test"))), "customer_id", "cand_rank")

@@ -137,6 +137,17 @@ def test_als_on_every_dataset_covers_the_same_users_as_item_cf(spark, odd_dir):
     assert set(replication.cross_dataset_als(spark, odd_dir, QUICK).select(columns).collect()) == expected
 
 
+def test_the_two_tower_network_on_invoices_is_the_same_among_all_datasets(spark, odd_dir, study):
+    rows = replication.cross_dataset_two_tower(spark, odd_dir, QUICK).collect()
+    expected = run_sql(odd_dir, CROSS_DATASET_ITEM_CF).select(["dataset_id", "k", "test_users"]).to_pylist()
+    assert {row[:3] for row in rows} == {tuple(row.values()) for row in expected}
+
+    (invoices,) = [row for row in rows if row[:2] == ("D1", 10)]
+    hits = list_hits(study.fit_two_tower(QUICK.seed).recommend(study.customers("test"), 10))
+    assert invoices.recall_at_k == pytest.approx(hits.agg(*means_at(10, "recall")).first()[0])
+    assert invoices.fallback_users == len(set(item_sets(study, "test")) - set(item_sets(study, "train")))
+
+
 @pytest.fixture(scope="module")
 def large_study(spark, data_root):
     return PurchaseStudy.read(spark, str(data_root / "sf0.01"), Settings(forest=ForestSpec(trees=40, max_depth=10)))

@@ -3,7 +3,8 @@ from __future__ import annotations
 import pytest
 
 from cartrank.cli import main
-from cartrank.plans import ingestion, reports_sql, serving
+from cartrank.plans import comparison, ingestion, reports_sql, serving
+from cartrank.plans.recommenders_sql import ITEM_CF_TOPK, POPULARITY_TOPK
 from cartrank.plans.serving import ANSWER_COLUMNS, RecommendationService
 from cartrank.sources.run_folder import MissingArtifact, RunFolder
 from cartrank.sources.scratch import materialise
@@ -68,6 +69,20 @@ def test_the_dashboard_marks_what_returning_customers_bought(spark, odd_dir, stu
         assert [row.is_hit for row in rows] == [row.stock_code in future[customer] for row in rows]
 
 
+def test_side_by_side_columns_are_each_models_own_list(spark, odd_dir, study, trained, answers):
+    table = materialise(comparison.side_by_side_recommendations(spark, odd_dir, trained.root, QUICK))
+    for model, sql in {"popularity": POPULARITY_TOPK, "item_cf": ITEM_CF_TOPK}.items():
+        expected = run_sql(odd_dir, f"SELECT customer_id, rec_rank, stock_code FROM ({sql}) WHERE rec_rank <= 10")
+        assert_same_rows(table.selectExpr("customer_id", "rec_rank", f"{model}_item AS stock_code"), expected)
+
+    lists, future = grouped(table, "customer_id", "rec_rank"), item_sets(study, "test")
+    served = grouped(answers, "request_id", "rec_rank")[9_000_001]
+    assert [row.forest_item for row in lists["7"]] == [row.stock_code for row in served]
+    for row in table.collect():
+        for item, is_hit in zip(row[2::2], row[3::2], strict=True):
+            assert item in study.candidates.codes and is_hit == (item in future[row.customer_id])
+
+
 def test_one_customer_from_the_command_line(trained, answers, capsys):
     assert main(["recommend", "7", "--output", trained.root, "--top-k", "3"]) == 0
     lines = [line.split("|") for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
