@@ -21,6 +21,7 @@ UNMERGED_CELLS = 1_000_000
 
 
 def lengths(lists: pa.ListArray) -> np.ndarray:
+    """The length of each list, 0 for null."""
     return lists.value_lengths().fill_null(0).to_numpy()
 
 
@@ -47,11 +48,13 @@ def to_matrix(lists: pa.ListArray) -> np.ndarray:
 
 
 def ragged_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
+    """Consecutive values cut into lists of the given sizes."""
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values)
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as lists."""
     return ragged_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 

@@ -43,8 +43,8 @@ def tagged_union(frames: Mapping[Any, DataFrame], tag: str) -> DataFrame:
 
 
 def cluster_width(spark: SparkSession) -> int:
-    """How many tasks a stage needs to keep the cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks keep the cluster busy: its cores, or the shuffle partitions if someone has asked for more."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
 
 
 def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:

@@ -73,6 +73,7 @@ class ImplicitAls:
 
     @classmethod
     def fit(cls, footprints: DataFrame, candidates: Candidates, spec: AlsSpec, seed: int) -> ImplicitAls:
+        """Factorise who bought which candidate in the history, from a random start."""
         buyers = footprints.where("size(history_ranks) > 0")
         # Customers who bought the same set of candidates get the same factors and are solved once.
         histories = buyers.groupBy("history_ranks").count()
@@ -84,6 +85,7 @@ class ImplicitAls:
         return cls(buyers, candidates, spec, current, previous)
 
     def recommend(self, footprints: DataFrame, k: int) -> DataFrame:
+        """Lists by dot product. A customer's factors are solved from their footprint, so nothing is joined."""
         spec, items, previous = self.spec, self.item_factors, self.previous_item_factors
 
         def score(ranks: pa.ListArray) -> np.ndarray:

@@ -48,6 +48,7 @@ class ScoringPass:
 
     @classmethod
     def of(cls, nodes: DataFrame, features: tuple[str, ...]) -> ScoringPass:
+        """Broadcast the trees of a node table."""
         trees = distinct_trees(nodes.drop("decrease").toArrow())
         # Plain tuples can be unpickled on executors that do not have this package installed.
         return cls(nodes.sparkSession.sparkContext.broadcast(list(map(tuple, trees))), features)
@@ -90,6 +91,7 @@ class Forest:
         return files.is_finished(spark, path) and files.exists(spark, files.join(path, _CARD))
 
     def save(self, path: str) -> None:
+        """Write the nodes and then the card that describes them, without which the forest counts as unsaved."""
         self.nodes.write.mode("overwrite").parquet(path)
         card = {"features": self.features, "classes": self.classes, "spec": asdict(self.spec)}
         files.write_text(self.nodes.sparkSession, files.join(path, _CARD), json.dumps(card, indent=2))

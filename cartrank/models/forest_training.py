@@ -143,6 +143,7 @@ class TrainingSet:
         return tuple(for_each(self._spark, range(0, spec.trees, size), grove, MAX_CONCURRENT_FITS).values())
 
     def forest_of(self, groves: Sequence[Grove], spec: ForestSpec) -> Forest:
+        """The forest that the groves make up together."""
         saved = self._spark.read.parquet(*(files.join(grove.path, "data") for grove in groves))
         return Forest(saved.selectExpr(*_NODE_COLUMNS), self._features, tuple(sorted(self.label_counts)), spec)
 

@@ -10,6 +10,7 @@ from cartrank.functions.blocks import summed_matrix, to_dense, to_lists
 
 
 def block_gram(ranks: pa.ListArray, width: int, counts: pa.ListArray | None = None) -> np.ndarray:
+    """One block's share of the Gram matrix. Without ``counts``, its cells count common buyers."""
     block = to_dense(ranks, width, counts)
     return block.T @ block
 

@@ -17,11 +17,15 @@ from cartrank.operators.ordering import first_per_group
 
 
 class Recommender(Protocol):
+    """Anything that can attach top-k lists to footprints."""
+
     def recommend(self, footprints: DataFrame, k: int) -> DataFrame:
         """The given rows with ``ranks``, ``scores`` and ``is_fallback``."""
 
 
 class StorableRecommender(Recommender, Protocol):
+    """A recommender whose size can be measured by storing it."""
+
     def parameters(self, spark: SparkSession) -> DataFrame:
         """Everything that the model has learned, as a table."""
 

@@ -61,22 +61,23 @@ class TwoTower:
         return weights
 
     def gradients(self, weights: Weights, rows: Weights, labels: np.ndarray, random: np.random.Generator) -> Weights:
-        hidden, outputs = {}, {}
+        hidden, boost = {}, 1 / (1 - self.dropout)
         for side in rows:
-            kept = random.random((len(labels), self.hidden_units), np.float32) >= self.dropout
-            hidden[side] = self._hidden(weights, side, rows[side]) * kept / (1 - self.dropout)
-            outputs[side] = self._outputs(weights, side, hidden[side])
-        log_odds = weights["constant"] + sum(outputs[side] @ weights[f"{side}_head"] for side in rows)
+            hidden[side] = self._hidden(weights, side, rows[side])
+            hidden[side] *= random.random(hidden[side].shape, np.float32) >= self.dropout
+            hidden[side] *= boost
+        log_odds = weights["constant"] + sum(self._term(weights, side, hidden[side]) for side in rows)
         error = (sigmoid(log_odds) - labels) / len(labels)
 
         gradients = {"constant": error.sum(keepdims=True)}
         for side in rows:
-            output_error = np.outer(error, weights[f"{side}_head"])
-            hidden_error = output_error @ weights[f"{side}_out"].T * (hidden[side] > 0) / (1 - self.dropout)
+            out, head, pooled = weights[f"{side}_out"], weights[f"{side}_head"], error @ hidden[side]
+            hidden_error = np.outer(error, out @ head * boost)
+            hidden_error *= hidden[side] > 0
             gradients |= {
-                f"{side}_head": outputs[side].T @ error,
-                f"{side}_out": hidden[side].T @ output_error,
-                f"{side}_out_bias": output_error.sum(axis=0),
+                f"{side}_head": pooled @ out + error.sum() * weights[f"{side}_out_bias"],
+                f"{side}_out": np.outer(pooled, head),
+                f"{side}_out_bias": error.sum() * head,
                 f"{side}_in": rows[side].T @ hidden_error,
                 f"{side}_in_bias": hidden_error.sum(axis=0),
                 side: hidden_error @ weights[f"{side}_in"].T,
@@ -84,16 +85,17 @@ class TwoTower:
         return gradients
 
     def vectors(self, weights: Weights, side: str, rows: np.ndarray) -> np.ndarray:
-        outputs = self._outputs(weights, side, self._hidden(weights, side, rows))
-        return _with_term(side, outputs @ weights[f"{side}_head"], weights)
+        return _with_term(side, self._term(weights, side, self._hidden(weights, side, rows)), weights)
 
     @staticmethod
     def _hidden(weights: Weights, side: str, rows: np.ndarray) -> np.ndarray:
         return np.maximum(rows @ weights[f"{side}_in"] + weights[f"{side}_in_bias"], 0)
 
     @staticmethod
-    def _outputs(weights: Weights, side: str, hidden: np.ndarray) -> np.ndarray:
-        return hidden @ weights[f"{side}_out"] + weights[f"{side}_out_bias"]
+    def _term(weights: Weights, side: str, hidden: np.ndarray) -> np.ndarray:
+        """A side's share of the log-odds. Output layer and head are both linear, so they are multiplied first."""
+        head = weights[f"{side}_head"]
+        return hidden @ (weights[f"{side}_out"] @ head) + weights[f"{side}_out_bias"] @ head
 
 
 @dataclass(frozen=True)

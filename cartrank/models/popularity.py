@@ -39,6 +39,7 @@ class Popularity:
         return cls(tuple(scores.get(rank, 0) for rank in range(1, len(candidates) + 1)))
 
     def unseen_only(self) -> Popularity:
+        """The same baseline without the candidates in a customer's history."""
         return replace(self, skips_seen=True)
 
     def order(self) -> Column:
@@ -46,6 +47,7 @@ class Popularity:
         return array_literal(sorted(range(1, len(self.scores) + 1), key=lambda rank: -self.scores[rank - 1]), "int")
 
     def score_at(self, rank: Column) -> Column:
+        """The score of the candidate with that rank."""
         return F.element_at(array_literal(self.scores, "bigint"), rank)
 
     def recommend(self, footprints: DataFrame, k: int) -> DataFrame:

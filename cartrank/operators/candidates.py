@@ -33,6 +33,7 @@ class Candidates:
 
     @classmethod
     def from_counts(cls, counts: DataFrame, size: int) -> Candidates:
+        """The ``size`` items with the highest ``train_purchases``, ties by code."""
         if size > CANDIDATE_CEILING:
             raise ValueError(f"at most {CANDIDATE_CEILING} candidates are supported, not {size}")
         rows = counts.orderBy(F.desc("train_purchases"), "stock_code").limit(size).collect()
@@ -52,6 +53,7 @@ class Candidates:
         return rows.join(F.broadcast(self.frame(rows.sparkSession, {})), "stock_code", how)
 
     def code_at(self, rank: Column) -> Column:
+        """The ``stock_code`` of the candidate with that rank, without a join."""
         return F.element_at(array_literal(self.codes, "string"), rank)
 
     def all_ranks(self) -> Column:

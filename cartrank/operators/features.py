@@ -22,6 +22,7 @@ from cartrank.operators.as_of import (
     purchase_totals,
 )
 from cartrank.operators.links import strongest_links
+from cartrank.operators.skew import HotKeys
 from cartrank.sources.scratch import materialise
 
 # The feature columns by group, in the order in which models take them.
@@ -198,16 +199,15 @@ class FeatureTables:
 
     def attach(self, wanted: DataFrame) -> DataFrame:
         """Add all features to any rows of ``cutoff_name``, ``customer_id`` and ``stock_code``, candidates or not."""
-        items, links = together(
+        items, links, hot_customers, hot_items = together(
             wanted.sparkSession,
             self.items,
             lambda: strongest_links(wanted, self.pairs, self.invoice_items, self.item_totals, self.cutoffs),
+            lambda: HotKeys.find(wanted, "customer_id"),
+            lambda: HotKeys.find(wanted, "stock_code"),
         )
-        joined = (
-            self.with_cutoff(wanted)
-            .join(self.pairs.select(*PAIR_KEY, F.struct(*OWN_PAIR_FEATURES).alias("pair")), PAIR_KEY, "left")
-            .join(links, PAIR_KEY, "left")
-            .join(self.customers(), CUSTOMER_KEY, "left")
-            .join(items, ITEM_KEY, "left")
-        )
+        joined = hot_customers.join(self.with_cutoff(wanted), self.customers(), "left", on=CUSTOMER_KEY)
+        joined = hot_items.join(joined, items, "left", on=ITEM_KEY)
+        own = self.pairs.select(*PAIR_KEY, F.struct(*OWN_PAIR_FEATURES).alias("pair"))
+        joined = joined.join(own, PAIR_KEY, "left").join(links, PAIR_KEY, "left")
         return joined.selectExpr(*wanted.columns, *filled_features(FEATURES))

@@ -29,6 +29,7 @@ from cartrank.functions.frames import small_frame, spread, union_all, with_entri
 from cartrank.operators.affinity import baskets, counted_edges
 from cartrank.operators.as_of import CUSTOMER_KEY, ITEM_KEY, PAIR_KEY, Cutoffs
 from cartrank.operators.candidates import Candidates
+from cartrank.operators.skew import HotKeys
 from cartrank.settings import CANDIDATE_CEILING
 from cartrank.sources.scratch import materialise
 
@@ -183,15 +184,19 @@ def _links_with_a_rare_end(links: CandidateLinks, wanted: DataFrame, bought: Dat
     That is either the customer's items or the item's neighbours, so neither a wholesale customer nor a best seller
     multiplies the work. For a wanted hub, only the customer's rare items are in question.
     """
-    edges = materialise(_rare_edges(links))
+    edges, hot_customers, hot_items = together(
+        wanted.sparkSession,
+        lambda: materialise(_rare_edges(links)),
+        lambda: HotKeys.find(wanted, "customer_id"),
+        lambda: HotKeys.find(wanted, "stock_code"),
+    )
     owner = [*CUSTOMER_KEY, "for_hub"]
     owned = bought.selectExpr(*CUSTOMER_KEY, "stock_code AS partner", "hub")
     in_question = owned.selectExpr("*", "explode(if(hub IS NULL, array(false, true), array(false))) AS for_hub")
-    sized = (
-        wanted.selectExpr(*PAIR_KEY, "hub IS NOT NULL AS for_hub")
-        .join(in_question.groupBy(owner).agg(F.count("*").alias("owned")), owner)
-        .join(edges.groupBy(ITEM_KEY).agg(F.count("*").alias("neighbours")), ITEM_KEY)
-    )
+    sized = wanted.selectExpr(*PAIR_KEY, "hub IS NOT NULL AS for_hub")
+    sized = hot_customers.join(sized, in_question.groupBy(owner).agg(F.count("*").alias("owned")), on=owner)
+    sized = hot_items.join(sized, edges.groupBy(ITEM_KEY).agg(F.count("*").alias("neighbours")), on=ITEM_KEY)
+    # With both sides stored, adaptive execution can split a skewed key in the joins below.
     sized = materialise(spread(sized, *PAIR_KEY))
     by_customer = sized.where("owned <= neighbours").join(in_question, owner).join(edges, [*ITEM_KEY, "partner"])
     by_item = sized.where("owned > neighbours").join(edges, ITEM_KEY).join(owned, [*CUSTOMER_KEY, "partner"])

@@ -36,8 +36,10 @@ def _pair_totals(purchases: DataFrame) -> DataFrame:
 def _counted_twice(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """The lines that stand on both sides of a cutoff. Their few invoices are found first, which is far cheaper."""
     straddling = materialise(arrived.select("invoice_no").distinct().intersect(earlier.select("invoice_no").distinct()))
-    new, old = (lines.join(straddling, "invoice_no").select(_LINE).distinct() for lines in (arrived, earlier))
-    return new.intersect(old)
+    if straddling.isEmpty():
+        return earlier.limit(0)
+    new, old = (HotKeys.find(lines, "invoice_no").join(lines, straddling) for lines in (arrived, earlier))
+    return new.select(_LINE).distinct().intersect(old.select(_LINE).distinct())
 
 
 def _merged(stored: DataFrame, added: DataFrame, counted_twice: DataFrame) -> DataFrame:

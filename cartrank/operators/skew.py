@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,12 +28,15 @@ class HotKeys:
         """One scan of the column without a shuffle. It misses no hot value, and a false alarm does no harm."""
         return cls(column, tuple(rows.freqItems([column], HOT_SHARE).first()[0]))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join on the column. A hot value's rows stay as divided as their tasks are, and its lookup row is copied."""
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", on: Sequence[str] = ()) -> DataFrame:
+        """Join on the column, or ``on`` several that include it.
+
+        A hot value's rows stay as divided as their tasks are, and its lookup rows are copied.
+        """
         is_hot, width = F.col(self.column).isin(list(self.values)), cluster_width(rows.sparkSession)
         salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % width).otherwise(0))
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))))
-        return salted.join(copied, [self.column, "_salt"], how).drop("_salt")
+        return salted.join(copied, [*(on or [self.column]), "_salt"], how).drop("_salt")
 
 
 def salted_lookup(

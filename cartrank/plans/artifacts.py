@@ -43,12 +43,14 @@ def save_split(run: RunFolder, study: PurchaseStudy) -> DataFrame:
 
 
 def load_split(run: RunFolder) -> TimeSplit:
+    """The cutoffs that the run's manifest has frozen."""
     manifest = run.read_document(SPLIT_MANIFEST)
     cutoffs = (manifest[name] and datetime.fromisoformat(manifest[name]) for name in ("cutoff_t1", "cutoff_t2"))
     return TimeSplit(INVOICES.time, *cutoffs)
 
 
 def require_candidates_in_bounds(study: PurchaseStudy) -> None:
+    """Fail if the candidates are too few or too many, which points to broken input."""
     policy, size = study.settings.candidates, len(study.candidates)
     if not policy.allows(size):
         raise CheckFailed(f"found {size} candidates; the policy needs {policy.minimum} to {policy.maximum}")
@@ -70,6 +72,7 @@ def save_candidates(run: RunFolder, study: PurchaseStudy) -> DataFrame:
 
 
 def save_feature_schema(run: RunFolder, study: PurchaseStudy) -> None:
+    """Store the order and groups of the features, and the cutoff that training used."""
     document = {
         "feature_count": len(FEATURES),
         "feature_names": FEATURES,
@@ -80,6 +83,7 @@ def save_feature_schema(run: RunFolder, study: PurchaseStudy) -> None:
 
 
 def save_study(run: RunFolder, study: PurchaseStudy) -> None:
+    """Store everything but the forest that serving needs in order to rebuild its inputs."""
     together(run.spark, lambda: save_split(run, study), lambda: save_candidates(run, study))
     save_feature_schema(run, study)
 

@@ -58,6 +58,7 @@ class Trials:
         self._done: dict[tuple, Trial] = {}
 
     def get(self, name: str, seed: int | None = None) -> Trial:
+        """A model's trial, by default under the configured seed. It is run if this is its first use."""
         key = self._key(name, self.study.settings.seed if seed is None else seed)
         if key not in self._done:
             self._done[key] = self._run(*key)
@@ -103,6 +104,7 @@ def publish_efficiency(run: RunFolder, trials: Trials) -> DataFrame:
 
 
 def publish_seed_benchmark(run: RunFolder, trials: Trials) -> DataFrame:
+    """Store each model's quality per seed, its spread over the seeds and an interval for its recall."""
     settings = trials.study.settings
     hits = trials.for_seeds(settings.benchmark_seeds)
     means = means_at(PRIMARY_DEPTH, "recall", "ndcg", "precision", "hit_rate")
@@ -213,7 +215,10 @@ def evaluate_models(
 def multi_seed_benchmark(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Report each recommender's test quality across three seeds, with a bootstrap interval for its recall."""
+    """Report each recommender's test quality across three seeds, with a bootstrap interval for its recall.
+
+    One row per ``model``. ALS and the two-tower network are trained afresh per seed; the others have no randomness.
+    """
     trials = Trials(PurchaseStudy.read(spark, data_dir, settings))
     return publish_seed_benchmark(RunFolder.at(spark, output_dir), trials)
 
@@ -221,12 +226,18 @@ def multi_seed_benchmark(
 def model_efficiency(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Tabulate each recommender's training time, scoring time per customer, stored size and catalog coverage."""
+    """Tabulate each recommender's training time, scoring time per customer, stored size and catalog coverage.
+
+    One row per ``model``. Times are wall-clock seconds on this cluster and leave out the shared preparation.
+    """
     return publish_efficiency(RunFolder.at(spark, output_dir), Trials(PurchaseStudy.read(spark, data_dir, settings)))
 
 
 def latent_model_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Set the four latent models against popularity, by quality at 10 and by how they spread exposure."""
+    """Set the four latent models against popularity, by quality at 10 and by how they spread exposure.
+
+    One row per ``model``: SVD, ALS, the two-tower network, the factor model and the baseline.
+    """
     study = PurchaseStudy.read(spark, data_dir, settings)
     fits = {
         "popularity": study.fit_popularity,

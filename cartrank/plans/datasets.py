@@ -44,9 +44,11 @@ class Dataset:
         return [source.path(spark, data_dir) for source in self.parts + self.lookups]
 
     def raw(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The stacked parts, typed but not yet cleaned."""
         return self.stack(*(part.read(spark, data_dir) for part in self.parts))
 
     def cleaned(self, spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> DataFrame:
+        """The cleaned rows, from ``raw`` if those are already at hand."""
         raw = self.raw(spark, data_dir) if raw is None else raw
         return self.clean(raw, *(lookup.read(spark, data_dir) for lookup in self.lookups))
 

@@ -23,7 +23,10 @@ def _estimated_distinct(bits: int, *columns: str) -> Column:
 
 
 def approx_time_cutoffs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate each dataset's two split cutoffs in a single pass."""
+    """Estimate each dataset's two split cutoffs in a single pass.
+
+    One row per ``dataset_id`` and ``cutoff_name``. A cutoff is a time that occurs, within 0.025% of the exact rank.
+    """
     cutoffs = F.percentile_approx("time_value", list(settings.split_quantiles), QUANTILE_ACCURACY)
     summary = F.count("*").alias("interactions"), cutoffs[0].alias("t1"), cutoffs[1].alias("t2")
     logs = read_interactions(spark, data_dir, single_pass=True)
@@ -33,7 +36,10 @@ def approx_time_cutoffs(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def approx_dataset_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each dataset's distinct users, items and user-item pairs without shuffling its rows."""
+    """Estimate each dataset's distinct users, items and user-item pairs without shuffling its rows.
+
+    One row per ``dataset_id``. The number of ``interactions`` is exact.
+    """
     card = (
         F.count("*").alias("interactions"),
         _estimated_distinct(DATASET_SKETCH_BITS, "customer_id").alias("approx_users"),
@@ -45,7 +51,10 @@ def approx_dataset_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_item_reach(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate every history item's distinct invoices and buyers, shuffling only one sketch per item and task."""
+    """Estimate every history item's distinct invoices and buyers, shuffling only one sketch per item and task.
+
+    One row per item. The number of ``purchases`` is exact, and neither estimate exceeds it.
+    """
     history = PurchaseStudy.read(spark, data_dir, settings).rows("history")
     return history.groupBy("stock_code").agg(
         F.count("*").alias("purchases"),

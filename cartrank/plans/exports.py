@@ -18,7 +18,11 @@ logger = logging.getLogger(__name__)
 
 
 def ingest_invoice_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse each export's latest usable delivery, quarantine malformed records and store the purchases."""
+    """Parse each export's latest usable delivery, quarantine malformed records and store the purchases.
+
+    One row per purchase, with the ``file_path`` it came from. A broken record never stops the job; it goes to
+    ``export_quarantine`` with its line number and raw text.
+    """
     run = RunFolder.at(spark, output_dir)
     deliveries = invoice_exports.latest_usable(INVOICE_FILES.read(spark, data_dir))
     records = materialise(invoice_exports.parse_records(deliveries))
@@ -32,7 +36,10 @@ def ingest_invoice_files(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def invoice_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each export path, count the records that were malformed, dropped by each rule or kept."""
+    """For each export path, count the records that were malformed, dropped by each rule or kept.
+
+    This shows which branches send poor data. A path whose transfers all failed has no ``file_id`` and zero counts.
+    """
     deliveries = INVOICE_FILES.read(spark, data_dir)
     usable_arrival = F.when(F.col("csv_text").isNotNull(), invoice_exports.arrival())
     paths = deliveries.groupBy("file_path").agg(F.max(usable_arrival)["file_id"].alias("file_id"))
@@ -51,7 +58,10 @@ def invoice_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_checksums(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the size and SHA-256 digest of every delivery as a JSON manifest."""
+    """Store the size and SHA-256 digest of every delivery as a JSON manifest.
+
+    One row per ``file_id``. The bytes are the text in UTF-8, unchanged; a failed transfer has neither value.
+    """
     checksums = invoice_exports.with_checksums(INVOICE_FILES.read(spark, data_dir)).drop("delivered_at")
     return RunFolder.at(spark, output_dir).write_manifest("file_checksums", checksums)
 
@@ -59,6 +69,8 @@ def file_checksums(spark: SparkSession, data_dir: str, output_dir: str | None =
 def verify_file_checksums(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check each path's last delivery against the digest recorded when the file was first received.
 
+    One row per ``file_path``, whose ``status`` is 'match', 'mismatch' or, if the last transfer failed, 'missing'.
+
     Failing files do not stop the job. The overall result is logged and stored as the job's status.
     """
     run = RunFolder.at(spark, output_dir)

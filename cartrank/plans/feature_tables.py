@@ -19,19 +19,28 @@ from cartrank.sources.scratch import materialise
 
 
 def customer_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compute each customer's recency, frequency and spend, strictly before each of the two cutoffs."""
+    """Compute each customer's recency, frequency and spend, strictly before each of the two cutoffs.
+
+    One row per ``cutoff_name``, 't1' or 't2', and customer who had bought by then. Days are fractional.
+    """
     study = PurchaseStudy.read(spark, data_dir, settings)
     return features.customer_features(study.log, study.cutoffs)
 
 
 def item_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compute each item's demand, price, repeat rate and popularity rank, strictly before each cutoff."""
+    """Compute each item's demand, price, repeat rate and popularity rank, strictly before each cutoff.
+
+    One row per ``cutoff_name`` and item, candidate or not. Items on equally many invoices share a rank.
+    """
     study = PurchaseStudy.read(spark, data_dir, settings)
     return FeatureTables.of(study.log, study.cutoffs, store=False).items()
 
 
 def pair_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Summarise each customer's own history with each item, strictly before each cutoff."""
+    """Summarise each customer's own history with each item, strictly before each cutoff.
+
+    One row per ``cutoff_name``, customer and item. ``pair_purchases`` counts invoices, not lines.
+    """
     study = PurchaseStudy.read(spark, data_dir, settings)
     return features.pair_features(study.log, study.cutoffs)
 
@@ -44,13 +53,19 @@ def _history_baskets(study: PurchaseStudy) -> tuple[DataFrame, DataFrame, Cutoff
 
 
 def co_purchase_affinity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the baskets that two items share in the history and normalise the count into an affinity."""
+    """Count the baskets that two items share in the history and normalise the count into an affinity.
+
+    One row per pair of items, however rare, with ``item_a`` the smaller code. The affinity holds both ways.
+    """
     study = PurchaseStudy.read(spark, data_dir, settings)
     return affinity.co_purchase_edges(*_history_baskets(study)).drop("cutoff_name")
 
 
 def pair_affinity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give each test customer's strongest co-purchase link to every candidate that has one."""
+    """Give each test customer's strongest co-purchase link to every candidate that has one.
+
+    This is the only pair feature that can speak for an item that the customer has never bought.
+    """
     study = PurchaseStudy.read(spark, data_dir, settings)
     candidates, baskets = together(spark, lambda: study.candidates, lambda: _history_baskets(study))
     bought = study.rows("history").select(F.lit("t2").alias("cutoff_name"), "customer_id", "stock_code")
@@ -59,7 +74,11 @@ def pair_affinity(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Attach all 29 features to the pairs bought in validation and test, each as of its window's start."""
+    """Attach all 29 features to the pairs bought in validation and test, each as of its window's start.
+
+    One row per window, customer and item, candidate or not. A customer, item or pair without history gets zeros,
+    except that a pair's recency is then 999 days.
+    """
     study = PurchaseStudy.read(spark, data_dir, settings)
     start = F.when(study.split.within("test"), "t2").otherwise("t1").alias("cutoff_name")
     bought = study.log.where(~study.split.within("train")).select(start, "customer_id", "stock_code").distinct()
@@ -69,7 +88,11 @@ def feature_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def scoring_grid_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Build the full scoring input: all 29 features of every test customer with every candidate."""
+    """Build the full scoring input: all 29 features of every test customer with every candidate.
+
+    Features are as of ``t2``. The table is for outside models; the forest scores the same cells without listing
+    them.
+    """
     study = PurchaseStudy.read(spark, data_dir, settings).with_features_at("t2")
     return study.scoring_features.grid(study.rows("test").select("customer_id").distinct()).drop("cand_rank")
 
@@ -77,7 +100,10 @@ def scoring_grid_features(spark: SparkSession, data_dir: str, settings: Settings
 def feature_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Register the ordered feature list, its groups and the training cutoff, and read them back as rows."""
+    """Register the ordered feature list, its groups and the training cutoff, and read them back as rows.
+
+    A saved forest is loaded only if its inputs are these features in this order.
+    """
     run = RunFolder.at(spark, output_dir)
     artifacts.save_feature_schema(run, PurchaseStudy.read(spark, data_dir, settings))
     document = run.document_frame(
@@ -94,7 +120,10 @@ def feature_schema(
 
 
 def interaction_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Build the sparse customer-by-candidate matrix of history purchases."""
+    """Build the sparse customer-by-candidate matrix of history purchases.
+
+    One row per cell that is not zero; ``purchases`` counts log rows. The collaborative models learn from this.
+    """
     study = PurchaseStudy.read(spark, data_dir, settings)
     cells = study.candidates.with_rank(study.rows("history")).groupBy("customer_id", "stock_code", "cand_rank")
     return cells.agg(F.count("*").alias("purchases"))
@@ -103,7 +132,11 @@ def interaction_matrix(spark: SparkSession, data_dir: str, settings: Settings =
 def refresh_pair_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store the pair features as of the first cutoff, then merge in the purchases up to the second."""
+    """Store the pair features as of the first cutoff, then merge in the purchases up to the second.
+
+    The result equals the pair features at ``t2``, and ``change_kind`` says what the refresh did to each pair.
+    Running it again on the same folder changes nothing.
+    """
     study = PurchaseStudy.read(spark, data_dir, settings)
     store = PairFeatureStore(RunFolder.at(spark, output_dir))
     for cutoff in study.cutoffs.values():

@@ -61,22 +61,35 @@ def stored_purchases(run: RunFolder, data_dir: str) -> DataFrame:
 
 
 def ingest_invoices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean raw invoice lines into the purchase table: no guests, cancellations or invalid amounts."""
+    """Clean raw invoice lines into the purchase table: no guests, cancellations or invalid amounts.
+
+    One row per purchase, repeated lines included, with a text ``customer_id``, a trimmed ``stock_code`` and its
+    ``amount``. The table is stored in time order, and the lines that each rule dropped are counted beside it.
+    """
     return ingest(RunFolder.at(spark, output_dir), data_dir, INVOICES)
 
 
 def ingest_visitor_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean the web event log into timed interactions that each name a visitor and an item."""
+    """Clean the web event log into timed interactions that each name a visitor and an item.
+
+    Views, cart additions and checkouts all count as interest, so every event type stays. ``event_time`` is UTC.
+    """
     return ingest(RunFolder.at(spark, output_dir), data_dir, WEB_EVENTS)
 
 
 def ingest_grocery_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every grocery order line with its shopper and place in their order sequence."""
+    """Store every grocery order line with its shopper and place in their order sequence.
+
+    These orders have no dates; later jobs use ``order_number`` as time. Lines of unknown orders are left out.
+    """
     return ingest(RunFolder.at(spark, output_dir), data_dir, GROCERY)
 
 
 def ingest_ledger_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Combine the two yearly ledger sheets by column name and clean them like invoices."""
+    """Combine the two yearly ledger sheets by column name and clean them like invoices.
+
+    The sheets overlap, and lines that stand in both are kept twice. Only the second sheet has a ``country``.
+    """
     return ingest(RunFolder.at(spark, output_dir), data_dir, LEDGER)
 
 
@@ -106,7 +119,11 @@ def _ingest_with_card(run: RunFolder, data_dir: str, dataset_id: str) -> dict[st
 
 
 def ingest_all_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ingest all four datasets and publish a card for each, as a table and as a manifest with checksums."""
+    """Ingest all four datasets and publish a card for each, as a table and as a manifest with checksums.
+
+    One row per ``dataset_id`` says how many rows came in, which rules removed how many, how many customers and
+    items remain and which days they span. The checksums let a later check tell whether the files have changed.
+    """
     run = RunFolder.at(spark, output_dir)
     cards = for_each(spark, DATASETS, lambda dataset_id: _ingest_with_card(run, data_dir, dataset_id))
     manifest = {name: {**card, "raw_paths": DATASETS[name].raw_paths(spark, data_dir)} for name, card in cards.items()}
@@ -116,7 +133,10 @@ def ingest_all_datasets(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the raw lines of both invoice datasets by the first cleaning rule they fail."""
+    """Count the raw lines of both invoice datasets by the first cleaning rule they fail.
+
+    One row per ``dataset_id`` and ``outcome``. Each line counts once, so a dataset's rows add up to its raw size.
+    """
 
     def audit(dataset: Dataset) -> DataFrame:
         counts = dataset.raw(spark, data_dir).agg(*outcome_counts(dataset.outcome()))

@@ -45,6 +45,7 @@ class RecommendationService:
 
     @classmethod
     def for_study(cls, run: RunFolder, study: PurchaseStudy) -> RecommendationService:
+        """Serve the run's saved forest with the study's features as of ``t2``."""
         forest = artifacts.load_forest(run)
         features, descriptions = together(
             run.spark,
@@ -89,7 +90,12 @@ class RecommendationService:
 def recommend_for_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Answer the request table with ranked items, their scores, repeat flags, descriptions and a customer summary."""
+    """Answer the request table with ranked items, their scores, repeat flags, descriptions and a customer summary.
+
+    One row per ``request_id`` and ``rec_rank``. A request without ``top_k`` gets 10 items; one without a customer,
+    or for fewer than one item, gets none. Ids are matched exactly as typed. If ``output_dir`` holds no forest, the
+    default one is trained and saved first.
+    """
     service = RecommendationService.prepare(RunFolder.at(spark, output_dir), data_dir, settings)
     return service.answer(RECOMMENDATION_REQUESTS.read(spark, data_dir))
 

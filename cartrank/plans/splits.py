@@ -33,20 +33,28 @@ COHORTS = {
 def split_manifest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Freeze the two time cutoffs in a manifest and summarise the train, validation and test windows."""
+    """Freeze the two time cutoffs in a manifest and summarise the train, validation and test windows.
+
+    One row per window with its purchases, time span, customers and items. Splitting by time rather than at random
+    keeps later purchases out of training, and the manifest lets other jobs use the very same windows.
+    """
     return artifacts.save_split(RunFolder.at(spark, output_dir), PurchaseStudy.read(spark, data_dir, settings))
 
 
 def candidate_universe(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Choose and store the most frequent training items; fails if their number breaks the policy's bounds."""
+    """Choose and store the most frequent training items; fails if their number breaks the policy's bounds.
+
+    One row per candidate. ``cand_rank`` orders them by training rows, then by code, and breaks all later ties.
+    """
     study = PurchaseStudy.read(spark, data_dir, settings)
     artifacts.require_candidates_in_bounds(study)
     return artifacts.save_candidates(RunFolder.at(spark, output_dir), study)
 
 
 def publish_recall_audit(run: RunFolder, study: Study) -> DataFrame:
+    """Store the candidates' reach in validation and test as a result table."""
     size = len(study.candidates)
     audit = candidate_recall(study.footprints, FUTURE_WINDOWS, [size], size).drop("top_n")
     return run.write_summary("candidate_recall_audit", audit)
@@ -55,12 +63,19 @@ def publish_recall_audit(run: RunFolder, study: Study) -> DataFrame:
 def candidate_recall_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Measure how much validation and test demand the candidates reach, the ceiling for every ranker."""
+    """Measure how much validation and test demand the candidates reach, the ceiling for every ranker.
+
+    One row per window: its distinct customer-item pairs, how many of them name a candidate, that share overall and
+    per customer, and how many customers bought nothing but candidates.
+    """
     return publish_recall_audit(RunFolder.at(spark, output_dir), PurchaseStudy.read(spark, data_dir, settings))
 
 
 def candidate_recall_by_size(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show the reach of the smallest, the configured and the largest candidate set that the policy allows."""
+    """Show the reach of the smallest, the configured and the largest candidate set that the policy allows.
+
+    One row per size and window. Scoring cost grows with the size, and this shows what it buys.
+    """
     study, policy = PurchaseStudy.read(spark, data_dir, settings), settings.candidates
     widest = Candidates.most_frequent(study.rows("train"), policy.maximum)
     sizes = sorted({policy.minimum, policy.size, policy.maximum})
@@ -90,7 +105,10 @@ def customer_item_sets(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def evaluation_cohorts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Pick the fixed first-N customer samples for quick training, evaluation and dashboard runs."""
+    """Pick the fixed first-N customer samples for quick training, evaluation and dashboard runs.
+
+    One row per ``cohort`` and ``cohort_rank``; ``COHORTS`` holds the rules. No other job is limited to them.
+    """
     study = PurchaseStudy.read(spark, data_dir, settings)
     first_times = (
         F.min(F.when(study.split.within(period), F.col("invoice_date"))).alias(period)
@@ -105,7 +123,11 @@ def evaluation_cohorts(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def active_core_filter(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Reduce training history to customers with enough invoices and items with enough buyers."""
+    """Reduce training history to customers with enough invoices and items with enough buyers.
+
+    One row per remaining customer and item, with their purchase rows and invoices. The minimums are met within the
+    result itself, so filtering it again removes nothing.
+    """
     train = PurchaseStudy.read(spark, data_dir, settings).rows("train")
     return active_core(train, settings.min_customer_invoices, settings.min_item_buyers)
 
@@ -131,17 +153,28 @@ def _draws(study: Study, window: str, policy: str) -> DataFrame:
 
 
 def negatives_uniform(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Draw uniform negatives for every test customer from the candidates they did not buy in that window."""
+    """Draw uniform negatives for every test customer from the candidates they did not buy in that window.
+
+    One row per customer and ``draw``, without replacement. The same seed gives the same rows on any cluster.
+    """
     return _draws(PurchaseStudy.read(spark, data_dir, settings), "test", sampling.UNIFORM).drop("pool_weight")
 
 
 def negatives_popularity_biased(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Draw hard negatives for every train customer, in proportion to each candidate's training purchases."""
+    """Draw hard negatives for every train customer, in proportion to each candidate's training purchases.
+
+    Best sellers that a customer passed over teach a model more than obscure items do. One row per customer and
+    ``draw``, with the size and weight of the pool drawn from.
+    """
     return _draws(PurchaseStudy.read(spark, data_dir, settings), "train", sampling.POPULARITY_BIASED)
 
 
 def labeled_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Build each window's labelled pairs: the candidates a customer bought in it, then their negatives."""
+    """Build each window's labelled pairs: the candidates a customer bought in it, then their negatives.
+
+    One row per window, customer and ``pair_no``. The number of negatives is per customer, and validation covers
+    only customers who are known from training.
+    """
     study = PurchaseStudy.read(spark, data_dir, settings)
     pairs = sampling.pair_rows(tagged_union({window: study.labeled(window) for window in WINDOWS}, "split_name"))
     code = study.candidates.code_at(F.col("cand_rank")).alias("stock_code")
@@ -165,5 +198,8 @@ def label_balance(study: Study) -> DataFrame:
 
 
 def class_balance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the positive and negative labelled pairs of each window."""
+    """Count the positive and negative labelled pairs of each window.
+
+    One row per window. The share of positives is the precision that blind guessing would reach on its pairs.
+    """
     return label_balance(PurchaseStudy.read(spark, data_dir, settings))

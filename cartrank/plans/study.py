@@ -37,6 +37,7 @@ LIST_LENGTH = max(DEPTHS)
 
 
 def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned invoice lines, straight from the raw table."""
     return clean_invoice_lines(INVOICE_LINES.read(spark, data_dir))
 
 
@@ -54,14 +55,17 @@ class Study:
             self.candidates = candidates
 
     def rows(self, window: str) -> DataFrame:
+        """The log's rows in 'train', 'validation', 'test' or 'history'."""
         return self.log.where(self.split.within(window))
 
     @computed_once
     def candidates(self) -> Candidates:
+        """The most frequent train items."""
         return Candidates.most_frequent(self.rows("train"), self.settings.candidates.size)
 
     @computed_once
     def footprints(self) -> DataFrame:
+        """Every customer's candidates per window, stored for all the models and metrics that read them."""
         return materialise(customer_footprints(self.log, self.split, self.candidates))
 
     def customers(self, window: str) -> DataFrame:
@@ -80,19 +84,24 @@ class Study:
         return materialise(self.labeled("train").select("customer_id", "positives", "negatives"))
 
     def fit_item_cf(self) -> ItemCF:
+        """Item similarities from the history."""
         return ItemCF.fit(self.footprints, self.candidates)
 
     def fit_svd(self) -> TruncatedSvd:
+        """The low-rank decomposition of the history."""
         return TruncatedSvd.fit(self.footprints, self.candidates, self.settings.svd_components)
 
     def fit_als(self, seed: int) -> ImplicitAls:
+        """Implicit factors from the history."""
         return ImplicitAls.fit(self.footprints, self.candidates, self.settings.als, seed)
 
     def fit_two_tower(self, seed: int) -> EmbeddingScorer:
+        """The two-tower network, trained on the train pairs."""
         spec = self.settings.two_tower
         return EmbeddingScorer.fit(self.train_labels, len(self.candidates), TwoTower(spec.width), spec, seed)
 
     def fit_factor_model(self, seed: int) -> EmbeddingScorer:
+        """Interacting embeddings, trained on the train pairs."""
         spec = self.settings.factor_model
         return EmbeddingScorer.fit(self.train_labels, len(self.candidates), FactorInteraction(spec.width), spec, seed)
 
@@ -105,10 +114,12 @@ class PurchaseStudy(Study):
 
     @classmethod
     def of_purchases(cls, purchases: DataFrame, settings: Settings = DEFAULTS) -> PurchaseStudy:
+        """Split cleaned purchases at the configured quantiles of their times."""
         return cls(purchases, TimeSplit.of_timestamps(purchases, "invoice_date", settings.split_quantiles), settings)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> PurchaseStudy:
+        """The study of the invoice lines in a data folder."""
         return cls.of_purchases(read_purchases(spark, data_dir), settings)
 
     @property
@@ -147,14 +158,17 @@ class PurchaseStudy(Study):
 
     @computed_once
     def train_matrix(self) -> DataFrame:
+        """The train pairs with features as of ``t1``."""
         return self.matrix("train")
 
     @computed_once
     def validation_matrix(self) -> DataFrame:
+        """The validation pairs with features as of ``t1``."""
         return self.matrix("validation")
 
     @computed_once
     def test_matrix(self) -> DataFrame:
+        """The test pairs with features as of ``t2``."""
         return self.matrix("test")
 
     @computed_once
@@ -163,6 +177,7 @@ class PurchaseStudy(Study):
         return self.fit_popularity()
 
     def fit_popularity(self) -> Popularity:
+        """Count each candidate's history invoices."""
         return Popularity.by_invoices(self.rows("history"), self.candidates)
 
     def fit_forest(self) -> Forest:

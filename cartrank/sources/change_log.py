@@ -32,6 +32,7 @@ class ChangeLog:
     snapshot_every: int = 32
 
     def write(self, version: int, changes: DataFrame) -> None:
+        """Store the changes of one version. Versions are written in ascending order."""
         rows = changes.withColumn(VERSION, F.lit(version).cast("bigint"))
         if self._is_snapshot(version):
             rows = self._latest(rows.unionByName(self._scan(list(self._live_versions(before=version)))))

@@ -36,6 +36,7 @@ class SourceTable:
         return StructType.fromDDL(self.columns)
 
     def path(self, spark: SparkSession, data_dir: str) -> str:
+        """Where the table lies in a data folder; Parquet is preferred to CSV."""
         for suffix in ("parquet", "csv"):
             path = files.join(data_dir, f"{self.name}.{suffix}")
             if files.exists(spark, path):
@@ -43,6 +44,7 @@ class SourceTable:
         raise FileNotFoundError(f"{data_dir} holds neither {self.name}.parquet nor {self.name}.csv")
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table under its declared names and types."""
         path = self.path(spark, data_dir)
         if path.endswith(".parquet"):
             return self.conform(spark.read.parquet(path))

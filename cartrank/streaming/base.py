@@ -94,4 +94,5 @@ class StreamJob(ABC):
         return self.table()
 
     def change_log(self, name: str, columns: str, key: tuple[str, ...] = ()) -> ChangeLog:
+        """One of the job's own tables, kept beside its checkpoint."""
         return ChangeLog(self.run.spark, self.run.path("streams", self.name, name), columns, key)

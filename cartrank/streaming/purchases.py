@@ -72,12 +72,20 @@ class ExportUpsert(StreamJob):
 
 
 def stream_ingest_invoices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean invoice lines as they arrive and append each purchase to the stored table exactly once."""
+    """Clean invoice lines as they arrive and append each purchase to the stored table exactly once.
+
+    However the lines are batched and wherever the job stops, the table ends up equal to that of
+    ``ingest_invoices``.
+    """
     run = RunFolder.at(spark, output_dir)
     return InvoiceIngestion(run).catch_up(stream_table(run, data_dir, INVOICE_LINES))
 
 
 def stream_invoice_file_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a purchase table current as CSV exports arrive, replacing a file's rows when it comes again."""
+    """Keep a purchase table current as CSV exports arrive, replacing a file's rows when it comes again.
+
+    Rows carry the ``file_id`` of the delivery in force. A failed transfer, or an older one that comes late, changes
+    nothing.
+    """
     run = RunFolder.at(spark, output_dir)
     return ExportUpsert(run).catch_up(stream_table(run, data_dir, INVOICE_FILES))

@@ -41,7 +41,10 @@ class RequestServing(StreamJob):
 def stream_recommendation_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Answer a stream of requests from the saved forest, which is trained first if there is none."""
+    """Answer a stream of requests from the saved forest, which is trained first if there is none.
+
+    The answers are those of ``recommend_for_requests``, without the customer summary.
+    """
     run = RunFolder.at(spark, output_dir)
     service = RecommendationService.prepare(run, data_dir, settings)
     return RequestServing(run, service).catch_up(stream_table(run, data_dir, RECOMMENDATION_REQUESTS))

@@ -113,13 +113,19 @@ class LiveCandidates(StreamJob):
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Maintain each customer's running recency, frequency and spend inputs as invoice lines arrive."""
+    """Maintain each customer's running recency, frequency and spend inputs as invoice lines arrive.
+
+    One row per customer over all their purchases. An invoice or item seen in several batches counts once.
+    """
     run = RunFolder.at(spark, output_dir)
     return CustomerTotals(run).catch_up(stream_table(run, data_dir, INVOICE_LINES))
 
 
 def stream_weekly_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep weekly invoice counts current, correcting past weeks when late lines arrive."""
+    """Keep weekly invoice counts current, correcting past weeks when late lines arrive.
+
+    One row per ``week_ending`` that has a purchase.
+    """
     run = RunFolder.at(spark, output_dir)
     return WeeklyVolume(run).catch_up(stream_table(run, data_dir, INVOICE_LINES))
 
@@ -127,6 +133,9 @@ def stream_weekly_volume(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_visitor_popularity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep the most frequent items of the web event stream as a live candidate list."""
+    """Keep the most frequent items of the web event stream as a live candidate list.
+
+    One row per ``cand_rank``. Counts are exact, also for an item that enters the list late.
+    """
     run = RunFolder.at(spark, output_dir)
     return LiveCandidates(run, settings.candidates.size).catch_up(stream_table(run, data_dir, VISITOR_EVENTS))

@@ -38,6 +38,8 @@ def test_query_equals_its_sql(spark, odd_dir, query):
         ("popularity_topk_unseen", 20),
         ("class_balance", 20),
         ("rfm_histograms", 3),
+        ("scoring_grid_features", 3),
+        *((name, 0) for name in ("feature_matrix", "scoring_grid_features", "item_similarity", "item_cf_topk")),
         *((name, 0) for name in ("split_manifest", "candidate_recall_audit", "five_case_audit", "rfm_histograms")),
     ],
 )
