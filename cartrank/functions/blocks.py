@@ -35,6 +35,11 @@ def cell_positions(ranks: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(ranks)), lengths(ranks)), ranks.flatten().to_numpy() - 1
 
 
+def indices_per_row(ranks: pa.ListArray) -> list[np.ndarray]:
+    """Each row's 1-based ranks as an array of indices."""
+    return np.split(ranks.flatten().to_numpy() - 1, np.cumsum(lengths(ranks))[:-1])
+
+
 def to_dense(ranks: pa.ListArray, width: int, values: pa.ListArray | None = None) -> np.ndarray:
     """A block that holds ``values``, or ones, at the given ranks and zeros elsewhere."""
     block = np.zeros((len(ranks), width))

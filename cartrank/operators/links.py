@@ -8,6 +8,7 @@ items are rare, and only their few links are joined. The result is the exact max
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from cartrank.functions.blocks import (
     block_udf,
     cell_positions,
     field_lists,
+    indices_per_row,
     lengths,
     ragged_lists,
     summed_matrix,
@@ -53,24 +55,31 @@ class HubLinks:
 
     counts: Broadcast
 
-    def strongest(self, hubs: pa.ListArray, rare_links: pa.ListArray | None = None) -> np.ndarray:
-        """Inside a task: a block of customers' strongest link to every candidate, 0 where there is none."""
+    def strongest(
+        self, hubs: pa.ListArray, rare_links: pa.ListArray | None = None, wanted: pa.ListArray | None = None
+    ) -> np.ndarray:
+        """Inside a task: a block of customers' strongest link to every candidate, 0 where there is none.
+
+        If only some ranks are ``wanted`` for each customer, the other cells are left unfinished.
+        """
         shared, rows = self.counts.value
         width, scale = shared.shape[1], 1 / np.sqrt(np.maximum(rows, 1))
         if rare_links is None:
-            pulls = np.zeros((len(hubs), width))
+            links = np.zeros((len(hubs), width))
         else:
-            pulls = to_dense(field_lists(rare_links, "cand_rank"), width, field_lists(rare_links, "pull"))
-        for best, own in zip(pulls, np.split(hubs.flatten().to_numpy() - 1, np.cumsum(lengths(hubs)))):
-            np.maximum(best, (shared[own] * scale[own, None]).max(axis=0, initial=0.0), out=best)
-            np.minimum(best * scale[:width], 1.0, out=best)
-        return pulls
+            links = to_dense(field_lists(rare_links, "cand_rank"), width, field_lists(rare_links, "pull"))
+        targets = repeat(np.arange(width)) if wanted is None else indices_per_row(wanted)
+        for row, own, columns in zip(links, indices_per_row(hubs), targets):
+            counts = shared[own].take(columns, axis=1) if len(columns) > width // 4 else shared[own[:, None], columns]
+            pulls = np.maximum(row[columns], (counts * scale[own, None]).max(axis=0, initial=0.0))
+            row[columns] = np.minimum(pulls * scale[columns], 1.0)
+        return links
 
     def strongest_to(self, ranks: Column | str, *history: str) -> Column:
         """The link to each of ``ranks``. ``history`` names the row's hubs and, if it has them, its rare links."""
 
         def look_up(wanted: pa.ListArray, *own: pa.ListArray) -> pa.ListArray:
-            return ragged_lists(self.strongest(*own)[cell_positions(wanted)], lengths(wanted))
+            return ragged_lists(self.strongest(*own, wanted=wanted)[cell_positions(wanted)], lengths(wanted))
 
         return block_udf(look_up, "array<double>")(ranks, *history)
 
@@ -162,7 +171,7 @@ class CandidateLinks:
 
 def _links_among_hubs(links: CandidateLinks, wanted: DataFrame, bought: DataFrame, cutoff_name: str) -> DataFrame:
     sides = wanted.withColumnRenamed("hub", "target").unionByName(bought, allowMissingColumns=True)
-    lists = F.collect_set("target").alias("wanted"), F.collect_set("hub").alias("hubs")
+    lists = F.collect_set("target").alias("wanted"), F.collect_list("hub").alias("hubs")
     customers = sides.where(F.col("cutoff_name") == cutoff_name).groupBy("customer_id").agg(*lists)
     listed = links.listed(customers.where("size(wanted) > 0"), cutoff_name, "hubs")
     return listed.withColumn("cutoff_name", F.lit(cutoff_name))
@@ -213,7 +222,7 @@ def strongest_links(
 ) -> DataFrame:
     """The strongest link of each ``wanted`` cutoff, customer and item that has one, candidate or not.
 
-    ``bought`` has the same three columns, and the other inputs are those of ``co_purchase_edges``.
+    ``bought`` has distinct rows of the same three columns, and the other inputs are those of ``co_purchase_edges``.
     """
     spark, sizes = wanted.sparkSession, item_rows.groupBy("stock_code").agg(F.max("rows").alias("train_purchases"))
     links = CandidateLinks.build(lines, item_rows, cutoffs, Candidates.from_counts(sizes, hubs), hub_cells=0)

@@ -5,6 +5,7 @@ Everything is computed on first use and then kept, so a job pays once for each p
 
 from __future__ import annotations
 
+from copy import copy
 from datetime import datetime
 from typing import Self
 
@@ -143,9 +144,10 @@ class PurchaseStudy(Study):
         return self._features["t2"]
 
     def with_features_at(self, cutoff_name: str) -> Self:
-        """Spare a job that only trains, or only scores, the features at the other cutoff. Call before using any."""
-        self.feature_cutoffs = (cutoff_name,)
-        return self
+        """The same study for a job that only trains, or only scores, and so needs features at just one cutoff."""
+        narrowed = copy(self)
+        narrowed.feature_cutoffs = (cutoff_name,)
+        return narrowed
 
     def matrix(self, window: str, negatives: int | None = None, policy: str = sampling.UNIFORM) -> DataFrame:
         """A window's labelled pairs with their features, stored for repeated use."""

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from cartrank.plans.study import PurchaseStudy
 from cartrank.session import build_session
+from cartrank.settings import DEFAULTS, Settings
 from cartrank.sources.run_folder import RunFolder
 from tests.builders import QUICK
 from tests.odd_tables import write_odd_tables
@@ -20,8 +22,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     config = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
-        # On tables this small, the JVM's optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "1500",
@@ -39,11 +39,21 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
-    """The smallest tables, with odd rows added."""
+def odd_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> Iterator[str]:
+    """The smallest tables, with odd rows added.
+
+    They never change, so all queries on them share one study per settings rather than each preparing its own.
+    """
     folder = tmp_path_factory.mktemp("tables")
     write_odd_tables(data_root / "sf0.001", folder)
-    return str(folder)
+    read_anew, read_once = PurchaseStudy.read, cache(PurchaseStudy.read)
+
+    def read(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> PurchaseStudy:
+        return (read_once if data_dir == str(folder) else read_anew)(spark, data_dir, settings)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(PurchaseStudy, "read", staticmethod(read))
+        yield str(folder)
 
 
 @pytest.fixture(scope="session")
