@@ -49,9 +49,21 @@ def _settings(arguments: argparse.Namespace) -> Settings:
     return settings if arguments.seed is None else replace(settings, seed=arguments.seed)
 
 
+def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
+    """The arguments, with unsound settings refused before any Spark session starts."""
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if arguments.command == "run":
+        try:
+            arguments.settings = _settings(arguments)
+        except (OSError, ValueError) as error:
+            parser.error(f"cannot use these settings: {error}")
+    return arguments
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     query, run = all_queries()[arguments.query], RunFolder.at(spark, arguments.output)
-    offered = {"output_dir": run.root, "settings": _settings(arguments), "tuning": arguments.tuning}
+    offered = {"output_dir": run.root, "settings": arguments.settings, "tuning": arguments.tuning}
     options = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
     result = query(spark, arguments.data, **options)
     if arguments.output and "output_dir" not in options:
@@ -68,7 +80,7 @@ def _recommend(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Returns the exit status: 1 if input is missing or unfit, or if one of the job's checks failed."""
-    arguments = _parser().parse_args(argv)
+    arguments = _parse(argv)
     if arguments.command == "list":
         for name, query in all_queries().items():
             print(f"{name:32}{purpose(query)}")

@@ -112,13 +112,15 @@ def _add_partial_sums(sums: np.ndarray, row_numbers: pa.Array, rows: pa.Array) -
         sums[row_no] += np.frombuffer(codec.decompress(cells, sums[row_no].nbytes))
 
 
-def summed_matrix(frame: DataFrame, add_block: Callable[..., None], shape: tuple[int, int]) -> np.ndarray:
+def summed_matrix(
+    frame: DataFrame, add_block: Callable[..., None], shape: tuple[int, int], tasks: int | None = None
+) -> np.ndarray:
     """A matrix of bounded ``shape`` summed over all blocks of the frame; zeros for an empty frame.
 
-    ``add_block(sums, *columns)`` adds one block's share in place. Each core shuffles a single partial sum, however
-    large the frame is, and those are merged row by row across the cluster.
+    ``add_block(sums, *columns)`` adds one block's share in place. Each of the ``tasks``, by default one per core,
+    shuffles a single partial sum however large the frame is, and those are merged row by row across the cluster.
     """
-    tasks = cluster_width(frame.sparkSession)
+    tasks = tasks or cluster_width(frame.sparkSession)
     partials = _partial_sums(frame.coalesce(tasks), add_block, shape)
     if tasks * shape[0] * shape[1] > UNMERGED_CELLS:
         partials = _partial_sums(partials.repartition("row_no"), _add_partial_sums, shape)

@@ -47,7 +47,7 @@ def _customer_factors(bought: np.ndarray, item_factors: np.ndarray, spec: AlsSpe
     return _least_squares(bought @ moments, moments.sum(axis=0), spec)
 
 
-def _sweep(histories: DataFrame, item_factors: np.ndarray, spec: AlsSpec) -> np.ndarray:
+def _sweep(histories: DataFrame, item_factors: np.ndarray, spec: AlsSpec, tasks: int) -> np.ndarray:
     """Solve all customers against the items, then the items against those customers."""
 
     def add_buyers(sums: np.ndarray, ranks: pa.ListArray, customers: pa.Array) -> None:
@@ -57,7 +57,7 @@ def _sweep(histories: DataFrame, item_factors: np.ndarray, spec: AlsSpec) -> np.
         sums[-1] += moments.sum(axis=0)
 
     items, moment_count = _moments(item_factors).shape
-    sums = summed_matrix(histories, add_buyers, (items + 1, moment_count))
+    sums = summed_matrix(histories, add_buyers, (items + 1, moment_count), tasks)
     return _least_squares(sums[:-1], sums[-1], spec)
 
 
@@ -81,7 +81,7 @@ class ImplicitAls:
         previous = current = np.random.default_rng(seed).normal(0, START_SCALE, (len(candidates), spec.factors))
         with cached(histories.repartition(tasks, "history_ranks")) as histories:
             for _ in range(spec.sweeps):
-                previous, current = current, _sweep(histories, current, spec)
+                previous, current = current, _sweep(histories, current, spec, tasks)
         return cls(buyers, candidates, spec, current, previous)
 
     def recommend(self, footprints: DataFrame, k: int) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -17,8 +17,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartrank.functions.blocks import block_udf, to_lists, to_matrix
 from cartrank.functions.concurrency import computed_once
-from cartrank.models.lists import lists_from_blocks, lists_from_scores
+from cartrank.models.lists import lists_from_blocks
 from cartrank.models.trees import Tree, distinct_trees, summed_probability
 from cartrank.operators.candidate_features import CandidateFeatures, FeatureArrays
 from cartrank.settings import ForestSpec
@@ -146,10 +147,25 @@ class ForestRanker:
 
     def recommend(self, footprints: DataFrame, k: int) -> DataFrame:
         """Lists for any rows with a ``customer_id``. Customers without history are scored on default features."""
-        trees, *further_passes = self.forest.passes
-        if further_passes:
-            return lists_from_scores(footprints, self.forest.score(self.features.grid(footprints)), k)
-        tree_count, length = len(self.forest.tree_sizes), min(k, len(self.features.candidates))
-        score_block = self.features.grid_scorer(lambda values: trees.summed(values) / tree_count)
-        customers = self.features.with_grid_input(footprints, "profile")
-        return lists_from_blocks(customers, ["profile"], score_block, length, is_known=F.lit(True)).drop("profile")
+        *earlier_passes, last_pass = self.forest.passes
+        customers, inputs = self.features.with_grid_input(footprints, "profile"), ["profile"]
+        for trees in earlier_passes:
+            customers = materialise(customers.withColumn("so_far", self._sums_column(trees, inputs)))
+            inputs = ["profile", "so_far"]
+        add_trees, tree_count = self._adding(last_pass), len(self.forest.tree_sizes)
+        length = min(k, len(self.features.candidates))
+        lists = lists_from_blocks(customers, inputs, lambda *own: add_trees(*own) / tree_count, length, F.lit(True))
+        return lists.drop(*inputs)
+
+    def _adding(self, trees: ScoringPass) -> Callable[..., np.ndarray]:
+        """A function for tasks that adds one pass's trees to a block of customers' sums of the passes before."""
+        score_block = self.features.grid_scorer(trees.summed)
+
+        def add_trees(profiles: pa.StructArray, so_far: pa.ListArray | None = None) -> np.ndarray:
+            return score_block(profiles) + (0.0 if so_far is None else to_matrix(so_far))
+
+        return add_trees
+
+    def _sums_column(self, trees: ScoringPass, inputs: Sequence[str]) -> Column:
+        add_trees = self._adding(trees)
+        return block_udf(lambda *own: to_lists(add_trees(*own)), "array<double>")(*inputs)

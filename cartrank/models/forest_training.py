@@ -26,9 +26,11 @@ from cartrank.settings import ForestSpec
 from cartrank.sources import files
 from cartrank.sources.scratch import session_folder
 
+# Spark ML's own limit, at which an unlimited depth stops.
 DEEPEST_TREE = 30
 PAIRS_PER_TASK = 200_000
-MAX_CONCURRENT_FITS = 10
+MAX_CONCURRENT_FITS = 12
+# Small trees share their scans in large groves. A grove of deep trees is bounded by the nodes that it may hold.
 SHALLOW_GROVE_TREES = 200
 SHALLOW_MIN_TASKS = 8
 DEEP_GROVE_TREES = 25
@@ -108,13 +110,12 @@ class TrainingSet:
             max(first[0], second[0]) > min(first[1], second[1]) for first, second in zip(*(row.spans for row in labels))
         )
         tasks = max(SHALLOW_MIN_TASKS if self._is_shallow else 1, self.pairs // PAIRS_PER_TASK)
+        key = ("customer_id", "cand_rank")
         self._vectors = (
-            matrix.repartition(tasks, "customer_id", "cand_rank")
-            .sortWithinPartitions("customer_id", "cand_rank")
-            .select(
-                array_to_vector(model_inputs(features)).alias("features"),
-                F.col("label").alias("label", metadata=_BINARY_LABEL),
-            )
+            matrix.select(*key, "label", model_inputs(features).alias("inputs"))
+            .repartition(tasks, *key)
+            .sortWithinPartitions(*key)
+            .select(array_to_vector("inputs").alias("features"), F.col("label").alias("label", metadata=_BINARY_LABEL))
         )
 
     def __enter__(self) -> Self:

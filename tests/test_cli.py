@@ -29,6 +29,12 @@ def test_single_settings_override_the_configuration_file(spark, odd_dir, run, tm
     assert (policy["size"], policy["version"]) == (550, "2.0")
 
 
+def test_a_misspelt_setting_is_a_usage_error(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "top_items", "--data", "unread", "--set", "forest.tress=5"])
+    assert "tress" in capsys.readouterr().err
+
+
 def test_failed_checks_and_missing_input_set_the_exit_status(spark, odd_dir, tmp_path, capsys):
     assert main(["run", "verify_file_checksums", "--data", odd_dir]) == 1
     assert main(["run", "top_items", "--data", str(tmp_path)]) == 1

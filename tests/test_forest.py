@@ -135,7 +135,7 @@ def test_deep_trees_score_like_spark_ml(matrix):
     assert ours == pytest.approx(theirs)
 
 
-@pytest.mark.parametrize("passes", [1, 2])
+@pytest.mark.parametrize("passes", [1, 3])
 def test_ranking_with_deep_trees_equals_scoring_the_listed_grid(study, passes):
     forest = fit_forest(study.validation_matrix, FEATURES, ForestSpec(trees=4, max_depth=9, min_leaf=1), seed=1)
     sizes, features = forest.tree_sizes.values(), study.scoring_features
