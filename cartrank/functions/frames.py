@@ -51,6 +51,8 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash rows over the whole cluster before a step that does much work per row.
 
     Adaptive execution sizes tasks by their input bytes and would give such a step too few of them.
+    After a join or aggregation on the same key, pass a hash of that key: Spark would drop the shuffle as
+    redundant and then merge the earlier one's partitions after all.
     """
     return frame.repartition(cluster_width(frame.sparkSession), *keys)
 

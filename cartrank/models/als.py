@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartrank.functions.blocks import BLOCK_ROWS, block_udf, summed_matrix, to_dense, to_lists
+from cartrank.functions.blocks import block_udf, summed_matrix, to_dense, to_lists
 from cartrank.functions.frames import cached, cluster_width
 from cartrank.models.gram import candidate_vectors
 from cartrank.models.lists import lists_from_blocks
@@ -24,6 +24,8 @@ from cartrank.operators.footprints import matrix_cells
 from cartrank.settings import AlsSpec
 
 START_SCALE = 0.1
+# Each task sends a few megabytes of sums per sweep, which fewer customers than this are not worth.
+MIN_TASK_CUSTOMERS = 3000
 
 
 def _moments(factors: np.ndarray) -> np.ndarray:
@@ -77,7 +79,7 @@ class ImplicitAls:
         buyers = footprints.where("size(history_ranks) > 0")
         # Customers who bought the same set of candidates get the same factors and are solved once.
         histories = buyers.groupBy("history_ranks").count()
-        tasks = min(cluster_width(footprints.sparkSession), footprints.count() // BLOCK_ROWS + 1)
+        tasks = min(cluster_width(footprints.sparkSession), footprints.count() // MIN_TASK_CUSTOMERS + 1)
         previous = current = np.random.default_rng(seed).normal(0, START_SCALE, (len(candidates), spec.factors))
         with cached(histories.repartition(tasks, "history_ranks")) as histories:
             for _ in range(spec.sweeps):

@@ -94,16 +94,14 @@ class CandidateFeatures:
         }
 
     def _with_profiles(self, customers: DataFrame) -> DataFrame:
-        return spread(customers, "customer_id").join(self.profiles.drop("cutoff_name"), "customer_id", "left")
+        known = customers.join(self.profiles.drop("cutoff_name"), "customer_id", "left")
+        return spread(known, F.xxhash64("customer_id"))
 
     def expand(self, customers: DataFrame, ranks: Column, keep: Sequence[str] = ()) -> DataFrame:
         """One row per customer and entry of ``ranks``, numbered by ``pair_no``, with the item and all features."""
-        known = self._with_profiles(customers.select("customer_id", *keep, ranks.alias("wanted"))).withColumns(
-            {
-                "affinities": self.links.strongest_to("wanted", "hubs", "rare_links"),
-                "bought_ranks": F.col("bought.cand_rank"),
-            }
-        )
+        known = self._with_profiles(customers.select("customer_id", *keep, ranks.alias("wanted")))
+        affinities = self.links.strongest_to("wanted", "hubs", "rare_links")
+        known = known.withColumns({"affinities": affinities, "bought_ranks": F.col("bought.cand_rank")})
         pairs = with_entries(known, "wanted", "cand_rank").selectExpr(
             "*",
             "place + 1 AS pair_no",

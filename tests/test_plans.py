@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartrank.functions.frames import cluster_width
 from cartrank.models.forest import ForestRanker
 from cartrank.models.lists import list_rows
 from cartrank.operators import affinity, features
 from cartrank.operators.ordering import SortedValues
 from cartrank.operators.windows import TimeSplit
-from cartrank.plans import recommenders, splits
+from cartrank.plans import feature_tables, recommenders, splits
 
 
 @pytest.fixture
@@ -76,3 +77,8 @@ def test_the_forest_ranks_all_candidates_without_listing_the_grid(study, plan_of
     lists = ForestRanker(study.fit_forest(), study.scoring_features).recommend(study.customers("test"), 20)
     assert _steps(plan_of(lists), "Generate") == 0
     assert _steps(plan_of(list_rows(lists, study.candidates)), "ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("query", [feature_tables.scoring_grid_features, feature_tables.pair_affinity])
+def test_a_few_customer_rows_that_expand_to_a_grid_use_the_whole_cluster(spark, odd_dir, query):
+    assert query(spark, odd_dir).rdd.getNumPartitions() == cluster_width(spark)
