@@ -16,13 +16,12 @@ from math import log, log10
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartrank.llm.corpus import row_with, whole_row
-from cartrank.llm.texts import bounds_of, per_text, sliced, to_bytes
+from cartrank.llm.texts import bounds_of, lowered, per_text, sliced, to_bytes
 from cartrank.sources.scratch import materialise
 
 ORDERS = (0, 1, 2, 3, 4, 5)
@@ -61,7 +60,7 @@ class Contexts:
 
     def windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The window of every byte and of each text's end, newest byte lowest, and each text's bounds in them."""
-        data, bounds = to_bytes(pc.ascii_lower(texts))
+        data, bounds = to_bytes(lowered(texts))
         order, gap = self.orders[-1], 7
         frame = np.tile(np.array([_END] + [_START] * gap, np.uint8), len(bounds))
         framed = np.insert(data, np.repeat(bounds, gap + 1), frame)[1:]
@@ -122,7 +121,7 @@ class ContextMixingModel:
         def code_length(texts: pa.Array) -> pa.Array:
             windows, bounds = contexts.windows(texts)
             encoded = pa.array(windows).dictionary_encode()
-            nats = [_window_nats(contexts, counts.value, mixer, block) for block in _blocks(encoded.dictionary)]
+            nats = [window_nats(contexts, counts.value, mixer, block) for block in _blocks(encoded.dictionary)]
             return pa.array(np.add.reduceat(np.concatenate(nats)[encoded.indices.to_numpy()], bounds[:-1]) / log(2))
 
         coded_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
@@ -157,7 +156,8 @@ def _evidence(counts: np.ndarray, slots: np.ndarray, own: np.ndarray | None = No
     return np.log((ones + _PRIOR) / (zeros + _PRIOR)), (seen > 0).sum(axis=0) * _CONFIDENCE_LEVELS + confidence
 
 
-def _window_nats(contexts: Contexts, counts: np.ndarray, mixer: Mixer, windows: np.ndarray) -> np.ndarray:
+def window_nats(contexts: Contexts, counts: np.ndarray, mixer: Mixer, windows: np.ndarray) -> np.ndarray:
+    """The cost of each window's newest byte: the negative natural logarithm of its probability."""
     slots, partial, bits = contexts.locate(windows)
     logits, _, _ = mixer.refine(mixer.mix(*_evidence(counts, slots)), partial)
     return np.log1p(np.exp(logits.clip(-30, 30) * (1.0 - 2 * bits))).reshape(-1, 8).sum(axis=1)

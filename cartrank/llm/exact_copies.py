@@ -12,14 +12,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartrank.functions.frames import union_all
 from cartrank.llm.corpus import IDENTITY, identified, kept_rows
 from cartrank.llm.joins import salted_join
-from cartrank.llm.texts import lists, per_text, to_bytes
+from cartrank.llm.texts import lists, lowered, per_text, to_bytes
 from cartrank.sources.scratch import materialise
 
 # Primes below 2**29 and chunks of at most 2**16 bytes keep a chunk's dot product exact in double precision.
@@ -71,13 +70,9 @@ def fingerprints(texts: DataFrame, chunk_bytes: int = CHUNK_BYTES, primes: Seque
     return sums.select("document", "rows", F.struct("length", *residues).alias("fingerprint"))
 
 
-def _lower_bytes(values: pa.Array) -> pa.Array:
-    return pc.ascii_lower(values.cast(pa.large_binary()).view(pa.large_string())).cast(pa.binary())
-
-
 def normalised(text: Column | str) -> Column:
     """The bytes by which texts are compared: A-Z lowered, and none for null."""
-    return F.coalesce(per_text(_lower_bytes, "binary")(text), F.lit(b""))
+    return per_text(lambda values: lowered(values).cast(pa.binary()), "binary")(text)
 
 
 def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
@@ -96,7 +91,7 @@ def _terms(primes: Sequence[int]) -> Column:
     def hash_chunks(chunks: pa.Array, offsets: pa.Array) -> pa.Array:
         moduli = np.array(primes)
         powers = np.ones((len(primes), 1), np.int64)
-        data, bounds = to_bytes(_lower_bytes(chunks))
+        data, bounds = to_bytes(lowered(chunks))
         while powers.shape[1] < np.diff(bounds).max(initial=0):
             stride = np.array([pow(POINT, powers.shape[1], prime) for prime in primes])
             powers = np.hstack([powers, powers * stride[:, None] % moduli[:, None]])

@@ -11,14 +11,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from cartrank.llm.corpus import IDENTITY, identified, join_decisions, row_with
 from cartrank.llm.joins import salted_join
-from cartrank.llm.texts import Words, owners_of, sliced
+from cartrank.llm.texts import Words, lowered, owners_of, sliced
 from cartrank.sources.scratch import materialise
 
 SPAN_WORDS = 25
@@ -55,7 +54,7 @@ def sentence_spans(docs: DataFrame, span_words: int = SPAN_WORDS) -> DataFrame:
 
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            words = Words.of(pc.ascii_lower(batch["text"]))
+            words = Words.of(lowered(batch["text"]))
             firsts, stops, owners = _span_words(words, span_words)
             hashes = np.frombuffer(b"".join(map(xxh3_128_digest, words.phrases(firsts, stops))), np.int64)
             origins, text_ends = words.byte_bounds[owners], words.byte_bounds[owners + 1]

@@ -13,7 +13,6 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -22,7 +21,7 @@ from cartrank.functions.frames import array_literal, union_all
 from cartrank.llm.components import component_roots
 from cartrank.llm.corpus import IDENTITY, identified, kept_rows
 from cartrank.llm.joins import salted_join
-from cartrank.llm.texts import Words, bounds_of, owners_of, per_text
+from cartrank.llm.texts import Words, bounds_of, lowered, owners_of, per_text
 from cartrank.sources.scratch import materialise
 
 HASH_SEED = 42
@@ -66,7 +65,7 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     """
 
     def fingerprint(texts: pa.Array) -> pa.Array:
-        words = Words.of(pc.ascii_lower(texts))
+        words = Words.of(lowered(texts))
         sizes = np.diff(words.bounds)
         shingles = np.maximum(sizes - shingle_words + 1, sizes > 0)
         bounds = bounds_of(shingles)

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 
 
 def slices(texts: pa.Array) -> list[slice]:
@@ -62,6 +62,21 @@ def from_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
 
 
+def lowered(texts: pa.Array) -> pa.Array:
+    """Text or binary values with A-Z lowered; null is empty. Arrow's kernel needs bounds that start at 0."""
+    return pc.ascii_lower(from_bytes(*to_bytes(texts)))
+
+
+def well_formed(texts: pa.Array) -> pa.Array:
+    """The texts, with any bytes that are not UTF-8 replaced by U+FFFD."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        stored = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in stored], pa.large_string())
+    return texts
+
+
 def records(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

@@ -7,12 +7,11 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartrank.llm.corpus import row_with, whole_row
-from cartrank.llm.texts import Words, distinct_per_text, lists, owners_of, per_text, places_in, records, sliced
+from cartrank.llm.texts import Words, distinct_per_text, lists, lowered, owners_of, per_text, places_in, records, sliced
 from cartrank.sources.scratch import materialise
 
 COMMON_WORDS = 1 << 19
@@ -60,7 +59,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            words = Words.of(pc.ascii_lower(batch["text"]))
+            words = Words.of(lowered(batch["text"]))
             vocabulary, codes = words.vocabulary()
             trains = np.repeat(batch["trains"].to_numpy(zero_copy_only=False), np.diff(words.bounds))
             counts = [np.bincount(part, minlength=len(vocabulary)) for part in (codes, codes[trains])]
@@ -75,7 +74,7 @@ def _common_part(docs: DataFrame, common: pa.Table, smoothing: float) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def look_up(texts: pa.Array) -> pa.Array:
-        words, table = Words.of(pc.ascii_lower(texts)), shared.value
+        words, table = Words.of(lowered(texts)), shared.value
         vocabulary, codes = words.vocabulary()
         entries, owners = places_in(vocabulary, table["word"].combine_chunks()), owners_of(words.bounds)
         trained, is_rare = np.append(table["trained"].to_numpy(), 0)[entries], (entries == len(table))[codes]
