@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cartrank.llm.chain import ChainPosterior
 from cartrank.llm.corpus import row_with, whole_row
-from cartrank.llm.texts import Words, bounds_of, lists, owners_of, per_text, places_in, records, to_bytes
+from cartrank.llm.texts import Words, bounds_of, lists, owners_of, per_text, places_in, records, to_bytes, well_formed
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -57,11 +57,11 @@ class LanguageModel:
 
     def _prediction(self) -> Column:
         schema = "struct<lang_pred string, score double, lang_spans array<struct<lang string, start int, stop int>>>"
-        return per_text(self.predict, schema)(F.make_valid_utf8("text"))
+        return per_text(self.predict, schema)("text")
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The columns of ``label`` for one batch."""
-        words = Words.of(texts)
+        words = Words.of(well_formed(texts))
         vocabulary, codes = words.vocabulary()
         lettered = np.flatnonzero(_has_letter(vocabulary)[codes] & bool(self.languages))
         bounds = np.searchsorted(lettered, words.bounds)
@@ -96,7 +96,7 @@ def fit_language_model(
     """
     sample = _sample_passages(docs, passages_per_language, seed)
     languages, passage_labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    words = Words.of(sample["passage"].combine_chunks())
+    words = Words.of(well_formed(sample["passage"].combine_chunks()))
     vocabulary, codes = words.vocabulary()
     lettered = _has_letter(vocabulary)[codes]
     codes, passages = codes[lettered], owners_of(words.bounds)[lettered]
@@ -113,8 +113,7 @@ def fit_language_model(
 
 
 def _sample_passages(docs: DataFrame, per_language: int, seed: int) -> pa.Table:
-    labelled = docs.select("lang", F.make_valid_utf8("text").alias("text"))
-    labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
+    labelled = docs.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     chosen = drawn.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= per_language)

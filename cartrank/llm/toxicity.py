@@ -36,7 +36,7 @@ class ToxicityModel:
         """
         if self.trees is None:
             return docs.withColumn("score", F.lit(self.toxic_share))
-        features = self.lexicon.features(F.make_valid_utf8("text"), F.lit(None))
+        features = self.lexicon.features("text", F.lit(None))
         scored = self.calibration.transform(_with_raw(self.trees, docs.select(whole_row(), features.alias("features"))))
         score = (1 - TIE_BREAK) * F.col("calibrated") + TIE_BREAK * F.col("raw")
         return row_with(scored.withColumn("score", score), "score")
@@ -59,7 +59,7 @@ def fit_toxicity(
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     sample = materialise(known.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_examples))
-    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"), F.xxhash64("text").alias("draw"))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("draw"))
     copies = texts.join(F.broadcast(sample), "doc_id").groupBy("draw", "label").agg(F.min("doc_id").alias("doc_id"))
     firsts = materialise(copies.orderBy("draw", "label").limit(max_examples))
     toxic_share = firsts.agg(F.avg("label")).first()[0] or 0.0

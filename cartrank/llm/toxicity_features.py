@@ -23,6 +23,7 @@ from cartrank.llm.texts import (
     places_in,
     sliced,
     to_bytes,
+    well_formed,
 )
 
 # Common insults in English, German, French and Spanish. The labels add to them whatever marks this corpus.
@@ -88,7 +89,7 @@ class Lexicon:
 
         def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in sliced(batches):
-                words, is_toxic = Words.of(batch["text"]), batch["label"].to_numpy() == 1
+                words, is_toxic = Words.of(well_formed(batch["text"])), batch["label"].to_numpy() == 1
                 vocabulary, codes = words.vocabulary()
                 for form, terms in enumerate(_term_forms(_plain_words(vocabulary)[0])):
                     encoded = terms.cast(pa.string()).dictionary_encode()
@@ -116,7 +117,7 @@ class Lexicon:
 
     def measure(self, texts: pa.Array, own_labels: np.ndarray) -> dict[str, np.ndarray]:
         """The features of one batch by name. All are 0 for a text without words."""
-        words = Words.of(texts)
+        words = Words.of(well_formed(texts))
         vocabulary, codes = words.vocabulary()
         plain, is_disguised = _plain_words(vocabulary)
         owners, sizes = owners_of(words.bounds), np.diff(words.bounds)
