@@ -10,8 +10,9 @@ the whole corpus, fills the context tables from them, and trains mixer and map o
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from math import log, log10
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartrank.llm.corpus import row_with, whole_row
-from cartrank.llm.texts import bounds_of, lowered, per_text, sliced, to_bytes
+from cartrank.llm.texts import bounds_of, hashed, lowered, per_text, sliced, to_bytes
 from cartrank.sources.scratch import materialise
 
 ORDERS = (0, 1, 2, 3, 4, 5)
@@ -33,7 +34,9 @@ _START, _END = 0xFE, 0xFF
 _PRIOR = 0.25
 _CONFIDENCE_LEVELS = 8
 _MAP_POINTS, _MAP_LIMIT = 25, 12.0
-_HELD_WINDOWS, _BLOCK_WINDOWS, _STEP_WINDOWS = 1 << 21, 1 << 12, 1 << 8
+# How many windows a task counts before it emits them, looks up at once, predicts at once, and learns from per step.
+_HELD_WINDOWS, _LOOKUP_WINDOWS, _BLOCK_WINDOWS, _STEP_WINDOWS = 1 << 21, 1 << 17, 1 << 12, 1 << 8
+_MEMO_BITS = 21
 _STRIPE_CELLS = 1 << 17
 _LEARNING_RATE = 0.06
 
@@ -76,8 +79,7 @@ class Contexts:
         marked, shifts = (windows[:, None] & 0xFF) | 0x100, np.arange(8, 0, -1)
         partial, slots = marked >> shifts, np.empty((len(self.orders), len(windows), 8), np.int64)
         for row, order, bits, start in zip(slots, self.orders, self.bits, self.bounds):
-            context = (windows >> 8 & 256**order - 1).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            np.add((context >> np.uint64(64 - bits)).view(np.int64)[:, None] + start, partial, out=row)
+            np.add(hashed(windows >> 8 & 256**order - 1, bits)[:, None] + start, partial, out=row)
         return slots.reshape(len(self.orders), -1), partial.ravel(), (marked >> shifts - 1 & 1).ravel()
 
 
@@ -104,8 +106,30 @@ class Mixer:
         return mixed + self.corrections[points] * (1 - share) + self.corrections[points + 1] * share, points, share
 
 
+class _Memo:
+    """A function of windows, with its latest results in a direct-mapped cache that each task fills for itself."""
+
+    def __init__(self, compute: Callable[[np.ndarray], np.ndarray]) -> None:
+        self._compute = compute
+
+    @cached_property
+    def _entries(self) -> np.ndarray:
+        return np.full(1 << _MEMO_BITS, -1, [("window", np.int64), ("value", float)])
+
+    def __call__(self, windows: np.ndarray) -> np.ndarray:
+        found = self._entries.take(hashed(windows, _MEMO_BITS))
+        missed = np.flatnonzero(found["window"] != windows)
+        new, places = np.unique(windows[missed], return_inverse=True)
+        values = np.concatenate([self._compute(block) for block in _blocks(new)])
+        self._entries[hashed(new, _MEMO_BITS)] = np.rec.fromarrays([new, values], self._entries.dtype)
+        found["value"][missed] = values[places]
+        return found["value"].copy()
+
+
 @dataclass(frozen=True)
 class ContextMixingModel:
+    """The layout of the hash tables, their ``counts``, and the trained ``mixer``."""
+
     contexts: Contexts
     counts: Broadcast
     mixer: Mixer
@@ -117,12 +141,12 @@ class ContextMixingModel:
         text scores the same wherever it lies. Columns of the new names are replaced.
         """
         contexts, counts, mixer = self.contexts, self.counts, self.mixer
+        nats = _Memo(lambda windows: window_nats(contexts, counts.value, mixer, windows))
 
         def code_length(texts: pa.Array) -> pa.Array:
             windows, bounds = contexts.windows(texts)
-            encoded = pa.array(windows).dictionary_encode()
-            nats = [window_nats(contexts, counts.value, mixer, block) for block in _blocks(encoded.dictionary)]
-            return pa.array(np.add.reduceat(np.concatenate(nats)[encoded.indices.to_numpy()], bounds[:-1]) / log(2))
+            costs = np.concatenate([nats(block) for block in _blocks(windows, _LOOKUP_WINDOWS)])
+            return pa.array(np.add.reduceat(costs, bounds[:-1]) / log(2))
 
         coded_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
         coded = docs.select(whole_row(), per_text(code_length, "double")("text").alias("bits"), coded_bytes.alias("n"))
@@ -141,8 +165,8 @@ def fit_context_mixing(docs: DataFrame, contexts: Contexts = Contexts(), seed: i
     return ContextMixingModel(contexts, counts, _train_mixer(windows, contexts, counts, seed))
 
 
-def _blocks(values: pa.Array | np.ndarray, size: int = _BLOCK_WINDOWS) -> list[np.ndarray]:
-    return np.split(np.asarray(values), range(size, len(values), size))
+def _blocks(values: np.ndarray, size: int = _BLOCK_WINDOWS) -> list[np.ndarray]:
+    return np.split(values, range(size, len(values), size))
 
 
 def _evidence(counts: np.ndarray, slots: np.ndarray, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,18 @@ from pyspark.sql import functions as F
 
 from cartrank.llm.chain import ChainPosterior
 from cartrank.llm.corpus import row_with, whole_row
-from cartrank.llm.texts import Words, bounds_of, lists, owners_of, per_text, places_in, records, to_bytes, well_formed
+from cartrank.llm.texts import (
+    Words,
+    bounds_of,
+    hashed,
+    lists,
+    owners_of,
+    per_text,
+    places_in,
+    records,
+    to_bytes,
+    well_formed,
+)
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -138,8 +149,7 @@ def _bare(words: pa.Array) -> pa.Array:
 
 def _slots(values: np.ndarray, kind: int) -> np.ndarray:
     """Hash features of up to seven bytes. Slot 0 means no feature, and its weight stays 0."""
-    mixed = (values | np.uint64(kind << 56)) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+    return hashed(values | np.uint64(kind << 56), _SLOT_BITS)
 
 
 @dataclass(frozen=True)

@@ -49,6 +49,11 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def hashed(values: np.ndarray, bits: int) -> np.ndarray:
+    """Slots of that many bits for 64-bit values, by multiplying with 2**64 over the golden ratio."""
+    return (values.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).view(np.int64)
+
+
 def to_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts in a row, and each text's bounds in them. Null is empty."""
     flat = texts.cast(pa.large_binary()).fill_null(b"")

@@ -76,8 +76,9 @@ def _common_part(docs: DataFrame, common: pa.Table, smoothing: float) -> Column:
     def look_up(texts: pa.Array) -> pa.Array:
         words, table = Words.of(lowered(texts)), shared.value
         vocabulary, codes = words.vocabulary()
-        entries, owners = places_in(vocabulary, table["word"].combine_chunks()), owners_of(words.bounds)
-        trained, is_rare = np.append(table["trained"].to_numpy(), 0)[entries], (entries == len(table))[codes]
+        counts, owners = np.full(len(vocabulary) + 1, -1), owners_of(words.bounds)
+        counts[places_in(table["word"], vocabulary)] = table["trained"].to_numpy()
+        trained, is_rare = counts.clip(0), (counts < 0)[codes]
         holders, rare, times = distinct_per_text(owners[is_rare], codes[is_rare])
         return records(
             words=np.diff(words.bounds),
