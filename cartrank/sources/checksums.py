@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartrank.sources import files
 
-WHOLE_FILE_BYTES = 256 * 2**20
 _HEX_DIGITS_PER_WORD = 16
 
 
@@ -18,22 +18,45 @@ def listing_stamp(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[i
     return {path: [files.stored_bytes(spark, path), files.modified_at(spark, path)] for path in paths}
 
 
-def files_sha256(spark: SparkSession, paths: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> str:
+def short_name(*parts: object) -> str:
+    """A folder name that stands for these values."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+
+
+def _combined(*also: str) -> Column:
+    """An aggregate that digests the values of ``digest``, in any order, and the named grouping columns."""
+    word_sums = (
+        F.sum(F.conv(F.substring("digest", start, _HEX_DIGITS_PER_WORD), 16, 10).cast("decimal(38, 0)"))
+        for start in range(1, 65, _HEX_DIGITS_PER_WORD)
+    )
+    return F.sha2(F.concat_ws(":", *also, F.count("*"), *word_sums), 256).alias("digest")
+
+
+def files_match(spark: SparkSession, paths: Sequence[str], sha256: str) -> bool:
+    """Whether the files still have this digest. Missing or unreadable ones do not."""
+    return all(files.exists(spark, path) for path in paths) and files_sha256(spark, paths, skip_damaged=True) == sha256
+
+
+def files_sha256(spark: SparkSession, paths: Sequence[str], skip_damaged: bool = False) -> str:
     """One digest of the contents of all data files at ``paths``, whatever their names or listing order.
 
-    Files up to ``whole_file_bytes`` are hashed whole. Larger ones would not fit a task, so they are read in
-    splits and hashed in the pieces between their line-feed bytes. The pieces' digests are then added up.
+    Every file, small or large, is read in Spark's splits as the pieces between its line-feed bytes. A piece is hashed
+    with its number in the file, and a file with its length. So any changed, moved or lost byte changes the digest,
+    while the size of the splits does not. Only one row per split is shuffled.
     """
-    stored = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    split = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-    pieces = (
-        stored.where(F.col("length") <= whole_file_bytes)
-        .select("content")
-        .union(split.where(F.col("_metadata.file_size") > whole_file_bytes).select(F.col("value").cast("binary")))
+    reader = spark.read.option("ignoreCorruptFiles", skip_damaged)
+    pieces = reader.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
+        "_metadata.file_path",
+        "_metadata.file_size",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").cast("binary"),
     )
-    word_sums = [
-        F.sum(F.conv(F.substring("digest", start, _HEX_DIGITS_PER_WORD), 16, 10).cast("decimal(38, 0)"))
-        for start in range(1, 65, _HEX_DIGITS_PER_WORD)
-    ]
-    digests = pieces.select(F.sha2("content", 256).alias("digest"))
-    return digests.agg(F.sha2(F.concat_ws(":", F.count("*"), *word_sums), 256)).first()[0]
+    split = ["file_path", "file_block_start"]
+    splits = pieces.groupBy(split).agg(F.count("*").alias("pieces"), F.max("place").alias("last"))
+    pieces_so_far = F.sum("pieces").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    # This is no larger than the list of splits that Spark itself holds in order to plan the scan.
+    shifts = F.broadcast(splits.select(*split, (pieces_so_far - F.col("last")).alias("shift")))
+    number = F.concat((F.col("place") + F.col("shift")).cast("string"), F.lit(":")).cast("binary")
+    hashed = pieces.join(shifts, split).withColumn("digest", F.sha2(F.concat(number, "value"), 256))
+    return hashed.groupBy("file_path", "file_size").agg(_combined("file_size")).agg(_combined()).first()[0]
