@@ -12,14 +12,20 @@ from cartrank.settings import DEFAULTS, Settings
 
 # A cutoff's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 4000
-# HyperLogLog sizes, as powers of two: standard errors of 0.4% for whole datasets and 1.2% per item.
-DATASET_SKETCH_BITS = 16
+# The relative standard error of a whole dataset's counts.
+DATASET_ERROR = 0.01
+# The HyperLogLog size per item, as a power of two: a standard error of 1.2%.
 ITEM_SKETCH_BITS = 13
 
 
-def _estimated_distinct(bits: int, *columns: str) -> Column:
-    """Never more than the rows. Hashing first lets empty text and pairs count like any other value."""
-    return F.least(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), bits)), F.count("*"))
+def _distinct_in_dataset(*columns: str) -> Column:
+    """An estimate that depends only on the set of values, not on their repeats, order or partitioning."""
+    return F.approx_count_distinct(F.xxhash64(*columns), DATASET_ERROR)
+
+
+def _distinct_per_item(column: str) -> Column:
+    """Never more than the rows. This sketch stays small for rare items, and hashing first lets empty text count."""
+    return F.least(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(column), ITEM_SKETCH_BITS)), F.count("*"))
 
 
 def approx_time_cutoffs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -38,13 +44,13 @@ def approx_time_cutoffs(spark: SparkSession, data_dir: str, settings: Settings =
 def approx_dataset_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each dataset's distinct users, items and user-item pairs without shuffling its rows.
 
-    One row per ``dataset_id``. The number of ``interactions`` is exact.
+    One row per ``dataset_id``. The number of ``interactions`` is exact, and repeated rows change no estimate.
     """
     card = (
         F.count("*").alias("interactions"),
-        _estimated_distinct(DATASET_SKETCH_BITS, "customer_id").alias("approx_users"),
-        _estimated_distinct(DATASET_SKETCH_BITS, "stock_code").alias("approx_items"),
-        _estimated_distinct(DATASET_SKETCH_BITS, "customer_id", "stock_code").alias("approx_pairs"),
+        _distinct_in_dataset("customer_id").alias("approx_users"),
+        _distinct_in_dataset("stock_code").alias("approx_items"),
+        _distinct_in_dataset("customer_id", "stock_code").alias("approx_pairs"),
     )
     logs = read_interactions(spark, data_dir, single_pass=True)
     return tagged_union({name: log.agg(*card) for name, log in logs.items()}, "dataset_id")
@@ -58,6 +64,6 @@ def approx_item_reach(spark: SparkSession, data_dir: str, settings: Settings = D
     history = PurchaseStudy.read(spark, data_dir, settings).rows("history")
     return history.groupBy("stock_code").agg(
         F.count("*").alias("purchases"),
-        _estimated_distinct(ITEM_SKETCH_BITS, "invoice_no").alias("approx_invoices"),
-        _estimated_distinct(ITEM_SKETCH_BITS, "customer_id").alias("approx_buyers"),
+        _distinct_per_item("invoice_no").alias("approx_invoices"),
+        _distinct_per_item("customer_id").alias("approx_buyers"),
     )
