@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,21 +22,28 @@ class ChangeLog:
     """One folder per version; writing a version again replaces it, which makes replays harmless.
 
     Without a ``key`` the table is the union of its versions. With one, each key's latest row counts, so an
-    upsert costs only as much as the rows that change. Every ``snapshot_every``-th version of a keyed table
-    is written in full, and readers ignore the folders before it.
+    upsert costs only as much as the rows that change.
+
+    Versions are compacted in tiers. With ``fan_in`` 32, version 32 also holds the rows of the 31 before it, version
+    1024 those of the 1023 before it, and so on. A row is thus rewritten once per tier, and a reader opens fewer than
+    ``fan_in`` folders per tier. Compaction passes the earlier rows through ``still_needed``, if that is given.
     """
 
     spark: SparkSession
     path: str
     columns: str
     key: tuple[str, ...] = ()
-    snapshot_every: int = 32
+    fan_in: int = 32
+    still_needed: Callable[[DataFrame, int], DataFrame] | None = None
 
     def write(self, version: int, changes: DataFrame) -> None:
         """Store the changes of one version. Versions are written in ascending order."""
         rows = changes.withColumn(VERSION, F.lit(version).cast("bigint"))
-        if self._is_snapshot(version):
-            rows = self._latest(rows.unionByName(self._scan(list(self._live_versions(before=version)))))
+        absorbed = list(self._live_versions(before=version, start=self._first_held(version)))
+        if absorbed:
+            earlier = self._scan(absorbed)
+            rows = rows.unionByName(self.still_needed(earlier, version) if self.still_needed else earlier)
+            rows = (self._latest(rows) if self.key else rows).hint("rebalance")
         rows.write.mode("overwrite").parquet(self._folder(version))
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -52,17 +60,21 @@ class ChangeLog:
     def _folder(self, version: int) -> str:
         return files.join(self.path, f"{_FOLDER_PREFIX}{version:08d}")
 
-    def _is_snapshot(self, version: int) -> bool:
-        return bool(self.key) and version > 0 and version % self.snapshot_every == 0
+    def _first_held(self, version: int) -> int:
+        """The earliest version whose rows this one's folder holds."""
+        span = 1
+        while version and version % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return 0 if version == span > 1 else version - span + 1
 
-    def _live_versions(self, before: int | None) -> Iterator[int]:
-        """The finished versions back to the last snapshot, newest first."""
+    def _live_versions(self, before: int | None, start: int = 0) -> Iterator[int]:
+        """The finished versions whose folders together hold all from ``start`` on, newest first."""
         names = [name for name in files.child_names(self.spark, self.path) if name.startswith(_FOLDER_PREFIX)]
+        before = inf if before is None else before
         for version in sorted((int(name.removeprefix(_FOLDER_PREFIX)) for name in names), reverse=True):
-            if (before is None or version < before) and files.is_finished(self.spark, self._folder(version)):
+            if start <= version < before and files.is_finished(self.spark, self._folder(version)):
                 yield version
-                if self._is_snapshot(version):
-                    return
+                before = self._first_held(version)
 
     def _scan(self, versions: list[int]) -> DataFrame:
         schema = f"{self.columns}, {VERSION} bigint"

@@ -35,21 +35,30 @@ class SourceTable:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    def find(self, spark: SparkSession, data_dir: str) -> str | None:
+        """Where the table lies in a data folder, if it does; Parquet is preferred to CSV."""
+        paths = (files.join(data_dir, f"{self.name}.{suffix}") for suffix in ("parquet", "csv"))
+        return next((files.qualified(spark, path) for path in paths if files.exists(spark, path)), None)
+
     def path(self, spark: SparkSession, data_dir: str) -> str:
-        """Where the table lies in a data folder; Parquet is preferred to CSV."""
-        for suffix in ("parquet", "csv"):
-            path = files.join(data_dir, f"{self.name}.{suffix}")
-            if files.exists(spark, path):
-                return files.qualified(spark, path)
+        """Like ``find``, for a table that must be there."""
+        if path := self.find(spark, data_dir):
+            return path
         raise FileNotFoundError(f"{data_dir} holds neither {self.name}.parquet nor {self.name}.csv")
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table under its declared names and types."""
+        """The table under its declared names and types. A CSV row with too many or too few fields fails the job."""
         path = self.path(spark, data_dir)
+        return self.conform(spark.read.load(path, **self.reader_options(path)))
+
+    def reader_options(self, path: str) -> dict[str, str | bool]:
+        """How a batch or streaming reader must load the table at this path."""
         if path.endswith(".parquet"):
-            return self.conform(spark.read.parquet(path))
+            return {"format": "parquet"}
+        # Spark counts a row's fields only if it parses them all, and checks each file's header only if asked to.
+        strict = {"mode": "FAILFAST", "columnPruning": False, "enforceSchema": False}
         # Quoted line breaks keep a file from being split, so they are allowed only where text can hold them.
-        return self.conform(spark.read.csv(path, header=True, escape='"', multiLine=self.has_free_text))
+        return {"format": "csv", "header": True, "escape": '"', "multiLine": self.has_free_text, **strict}
 
     def conform(self, stored: DataFrame) -> DataFrame:
         """Give a batch or streaming frame the declared names and types; fail if it lacks a column."""

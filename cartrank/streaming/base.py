@@ -10,32 +10,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cartrank.functions.frames import cluster_width
 from cartrank.sources import files
 from cartrank.sources.change_log import ChangeLog
+from cartrank.sources.checksums import listing_stamp
 from cartrank.sources.run_folder import RunFolder
-from cartrank.sources.tables import SourceTable
+from cartrank.sources.tables import SourceError, SourceTable
 
 BACKFILL_BATCHES = 3
+BATCH_BYTES_PER_TASK = 1 << 28
 # By default Spark skips a file that is dated over a week before the newest one it has seen.
 _ANY_AGE = "36500d"
 
 
 def stream_table(run: RunFolder, data_dir: str, table: SourceTable, batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """Read a stored table as a stream of about ``batches`` micro-batches, under its declared schema.
+    """Read a stored table as a stream, under its declared schema.
 
-    A folder of Parquet files is streamed where it lies, and files added later are picked up. Spark cannot
-    divide a single file between batches, so any other table is first cut into files in the run folder, once.
+    What is there comes in about ``batches`` micro-batches, or in as many more as keep each within the cluster's
+    ``BATCH_BYTES_PER_TASK``. A folder of Parquet or CSV files is streamed where it lies, and files added later are
+    picked up. A single file is streamed from a copy and must not change afterwards.
     """
     spark, path = run.spark, table.path(run.spark, data_dir)
-    if not (path.endswith(".parquet") and files.is_folder(spark, path)):
-        path = run.path("landing", table.name)
-        if not files.is_finished(spark, path):
-            rows = table.read(spark, data_dir)
-            rows.write.mode("overwrite").option("maxRecordsPerFile", -(-rows.count() // batches)).parquet(path)
-    stored = spark.read.parquet(path)
+    if not files.is_folder(spark, path):
+        path = _landed_copy(run, data_dir, table)
+    options = table.reader_options(path)
+    stored = spark.read.load(path, **options)
+    batches = max(batches, files.stored_bytes(spark, path) / (BATCH_BYTES_PER_TASK * cluster_width(spark)))
     files_per_batch = max(round(len(stored.inputFiles()) / batches), 1)
     reader = spark.readStream.schema(stored.schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-    return table.conform(reader.parquet(path))
+    return table.conform(reader.load(path, **options))
+
+
+def _landed_copy(run: RunFolder, data_dir: str, table: SourceTable) -> str:
+    """Spark cannot divide one file between batches, so it is cut into several in the run folder, once."""
+    spark, source = run.spark, table.path(run.spark, data_dir)
+    path, record = run.path("landing", f"{table.name}.parquet"), f"landing/{table.name}"
+    stamp = listing_stamp(spark, [source])
+    if not files.is_finished(spark, path):
+        rows = table.read(spark, data_dir)
+        run.write_document(record, stamp)
+        rows.write.mode("overwrite").option("maxRecordsPerFile", -(-rows.count() // BACKFILL_BATCHES)).parquet(path)
+    elif run.find_document(record) != stamp:
+        raise SourceError(
+            f"{source} has changed since {run.root} began to stream it; "
+            "deliver new rows as further files of a folder, or use a new run folder"
+        )
+    return path
 
 
 def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,6 +113,6 @@ class StreamJob(ABC):
         self.start(source).awaitTermination()
         return self.table()
 
-    def change_log(self, name: str, columns: str, key: tuple[str, ...] = ()) -> ChangeLog:
+    def change_log(self, name: str, columns: str, **options: Any) -> ChangeLog:
         """One of the job's own tables, kept beside its checkpoint."""
-        return ChangeLog(self.run.spark, self.run.path("streams", self.name, name), columns, key)
+        return ChangeLog(self.run.spark, self.run.path("streams", self.name, name), columns, **options)

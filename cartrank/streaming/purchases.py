@@ -41,7 +41,7 @@ class ExportUpsert(StreamJob):
 
     A register names the delivery that is in force for each path, and the table is the rows of those deliveries.
     A batch stores its rows first and updates the register last. That one write swaps all rows of a path, even
-    for none, and costs nothing for the paths that did not change.
+    for none, and costs nothing for the paths that did not change. Replaced rows are dropped when the log is compacted.
     """
 
     name = "export_upsert"
@@ -50,7 +50,7 @@ class ExportUpsert(StreamJob):
         super().__init__(run)
         file = "file_id bigint, file_path string"
         self._register = self.change_log("register", f"{file}, delivered_at timestamp_ntz", key=("file_path",))
-        self._purchases = self.change_log("purchases", f"{file}, {PURCHASE_COLUMNS}")
+        self._purchases = self.change_log("purchases", f"{file}, {PURCHASE_COLUMNS}", still_needed=self._in_force)
         self._quarantine = self.change_log("quarantine", f"{file}, line_no int, raw_line string")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
@@ -64,7 +64,10 @@ class ExportUpsert(StreamJob):
         self._register.write(batch_no, later.select("file_id", "file_path", "delivered_at"))
 
     def table(self) -> DataFrame:
-        return self._purchases.read().join(self._register.read(), "file_id", "left_semi")
+        return self._in_force(self._purchases.read())
+
+    def _in_force(self, purchases: DataFrame, before: int | None = None) -> DataFrame:
+        return purchases.join(self._register.read(before), "file_id", "left_semi")
 
     def quarantine(self) -> DataFrame:
         """The malformed records of every delivery that was ever in force."""

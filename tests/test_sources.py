@@ -49,20 +49,43 @@ def test_unfinished_outputs_count_as_missing(spark, run):
             read("cut")
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10, 10_000])
-def test_dataset_checksum_follows_content_not_names(spark, tmp_path, whole_file_bytes):
-    def digest(folder: str, **contents: bytes) -> str:
-        (tmp_path / folder).mkdir()
-        for name, content in contents.items():
-            (tmp_path / folder / name).write_bytes(content)
-        return files_sha256(spark, [str(tmp_path / folder)], whole_file_bytes)
+@pytest.fixture
+def digest(spark, tmp_path_factory):
+    def of_files(*contents: bytes, split_bytes: int = 64) -> str:
+        folder = tmp_path_factory.mktemp("files")
+        for number, content in enumerate(contents):
+            (folder / f"part-{number}").write_bytes(content)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        return files_sha256(spark, [str(folder)])
 
+    yield of_files
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_dataset_checksum_follows_content_not_names_or_splits(digest):
     large = bytes(range(256)) * 4
-    original = digest("original", a=large, b=b"tiny")
+    original = digest(large, b"tiny")
     assert len(original) == 64
-    assert original == digest("renamed", y=b"tiny", z=large)
-    assert original != digest("one_byte", a=large[:-1] + b"\xfe", b=b"tiny")
-    assert original != digest("doubled", a=large, b=b"tiny", c=b"tiny")
+    assert original == digest(b"tiny", large) == digest(large, b"tiny", split_bytes=10_000)
+    assert original != digest(large[:-1] + b"\xfe", b"tiny")
+    assert original != digest(large, b"tiny", b"tiny")
+
+
+def test_dataset_checksum_notices_moved_lines_and_a_lost_line_feed(digest):
+    lines = [b"row %03d\n" % number for number in range(32)]
+    orders = [lines, [lines[1], lines[0], *lines[2:]], [*lines[:9], *lines[17:25], *lines[9:17], *lines[25:]]]
+    digests = [digest(b"".join(order)) for order in orders] + [digest(b"".join(lines)[:-1])]
+    digests += [digest(b"a\nb\n", b"c\nd\n"), digest(b"a\nd\n", b"c\nb\n")]
+    assert len(set(digests)) == len(digests)
+
+
+@pytest.mark.parametrize("table", [tables.GROCERY_ORDER_LINES, tables.INVOICE_FILES], ids=lambda table: table.name)
+@pytest.mark.parametrize("broken", ["1,2,,,5", "1,2"])
+def test_a_csv_row_with_the_wrong_number_of_fields_is_refused(spark, tmp_path, table, broken):
+    # The broken rows are made up for the test.
+    (tmp_path / f"{table.name}.csv").write_text(f"{','.join(table.schema.names)}\n1,2,,\n{broken}\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        table.read(spark, str(tmp_path)).select(table.schema.names[0]).collect()
 
 
 def test_listing_stamp_notices_a_new_file(spark, tmp_path):
@@ -73,7 +96,7 @@ def test_listing_stamp_notices_a_new_file(spark, tmp_path):
 
 def test_change_log_upserts_replays_and_compacts(spark, tmp_path):
     columns = "name string, value bigint"
-    log = ChangeLog(spark, str(tmp_path), columns, key=("name",), snapshot_every=2)
+    log = ChangeLog(spark, str(tmp_path), columns, key=("name",), fan_in=2)
     assert log.read().collect() == []
     for version, rows in [(0, [("a", 0), ("b", 0)]), (1, [("a", 99), ("x", 99)]), (1, [("a", 1)]), (2, [("c", 2)])]:
         log.write(version, small_frame(spark, rows, columns))
@@ -85,6 +108,18 @@ def test_change_log_upserts_replays_and_compacts(spark, tmp_path):
     assert len({Path(file).parent for file in log.read().inputFiles()}) == 2
 
 
+def test_an_appended_log_is_compacted_in_tiers_without_the_rows_that_are_no_longer_needed(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), "id bigint", fan_in=3, still_needed=lambda rows, _: rows.where("id != 4"))
+    folders = []
+    for version in range(14):
+        log.write(version, spark.range(version, version + 1, numPartitions=1))
+        expected = [number for number in range(version + 1) if number != 4 or version < 6]
+        assert sorted(row.id for row in log.read().collect()) == expected
+        folders.append(len({Path(file).parent for file in log.read().inputFiles()}))
+    assert folders == [1, 2, 3, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3]
+    assert log.read_last_changes(before=10).collect() == [(9,)]
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     stored = scratch.materialise(spark.range(3))
     assert stored.count() == 3

@@ -3,14 +3,16 @@ from __future__ import annotations
 from pathlib import Path
 
 import numpy as np
+import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from cartrank.plans.ingestion_sql import CLEANING_AUDIT
+from cartrank.plans.study import read_purchases
 from cartrank.sources import tables
-from cartrank.sources.tables import SourceTable
+from cartrank.sources.tables import SourceError, SourceTable
 from cartrank.streaming import purchases_sql, totals_sql
 from cartrank.streaming.base import StreamJob, stream_table
 from cartrank.streaming.purchases import ExportUpsert, InvoiceIngestion
@@ -48,6 +50,37 @@ def test_ingestion_loses_and_doubles_nothing(odd_dir, run, tmp_path):
     assert job.outcomes().first().asDict() == {row["outcome"]: row["row_count"] for row in audit}
 
 
+def test_a_single_file_that_changes_under_a_stream_is_refused(odd_dir, run, tmp_path):
+    lines, job = pq.read_table(f"{odd_dir}/invoice_lines.parquet"), InvoiceIngestion(run)
+    pq.write_table(lines[:100], tmp_path / "invoice_lines.parquet")
+    first, again = (job.catch_up(stream_table(run, str(tmp_path), tables.INVOICE_LINES)).count() for _ in range(2))
+    assert first == again > 0
+    pq.write_table(lines, tmp_path / "invoice_lines.parquet")
+    with pytest.raises(SourceError, match="has changed"):
+        stream_table(run, str(tmp_path), tables.INVOICE_LINES)
+
+
+def test_a_csv_folder_is_streamed_where_it_lies(spark, odd_dir, run, tmp_path):
+    lines, job = pq.read_table(f"{odd_dir}/invoice_lines.parquet"), InvoiceIngestion(run)
+    (tmp_path / "invoice_lines.csv").mkdir()
+    for number, part in enumerate([lines[:100], lines[100:300]]):
+        pyarrow.csv.write_csv(part, tmp_path / "invoice_lines.csv" / f"{number}.csv")
+        streamed = job.catch_up(stream_table(run, str(tmp_path), tables.INVOICE_LINES))
+        assert_same_rows(streamed, read_purchases(spark, str(tmp_path)))
+
+
+def test_compaction_drops_the_rows_of_replaced_deliveries(spark, odd_dir, run):
+    job, deliveries = ExportUpsert(run), tables.INVOICE_FILES.read(spark, odd_dir)
+    first, second = deliveries.where("file_path = 'emptied.csv'").orderBy("delivered_at").collect()
+    job.store(deliveries.where(f"file_id = {first.file_id} OR file_path = 'mixed.csv'"), 30)
+    job.store(deliveries.where(f"file_id = {second.file_id}"), 31)
+    in_force = job.table().toArrow()
+    job.store(deliveries.limit(0), 32)
+    compacted = spark.read.parquet(run.path("streams", job.name, "purchases", "changes-00000032"))
+    assert_same_rows(compacted.drop("version"), in_force)
+    assert_same_rows(job.table(), in_force)
+
+
 def test_exports_end_at_their_latest_delivery_in_any_order(odd_dir, run, tmp_path):
     job = ExportUpsert(run)
     stored = run_with_interruptions(job, tables.INVOICE_FILES, odd_dir, tmp_path)
