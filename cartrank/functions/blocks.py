@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartrank.functions.frames import cluster_width
+from cartrank.functions.frames import task_count
 
 BLOCK_ROWS = 1024
 # Partial sums are merged by a shuffle unless all of them together have at most this many cells.
@@ -117,10 +117,10 @@ def summed_matrix(
 ) -> np.ndarray:
     """A matrix of bounded ``shape`` summed over all blocks of the frame; zeros for an empty frame.
 
-    ``add_block(sums, *columns)`` adds one block's share in place. Each of the ``tasks``, by default one per core,
-    shuffles a single partial sum however large the frame is, and those are merged row by row across the cluster.
+    ``add_block(sums, *columns)`` adds one block's share in place. Each of the ``tasks``, by default ``task_count``,
+    shuffles a single partial sum, and those are merged row by row across the cluster.
     """
-    tasks = tasks or cluster_width(frame.sparkSession)
+    tasks = tasks or task_count(frame)
     partials = _partial_sums(frame.coalesce(tasks), add_block, shape)
     if tasks * shape[0] * shape[1] > UNMERGED_CELLS:
         partials = _partial_sums(partials.repartition("row_no"), _add_partial_sums, shape)

@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+HEAVY_TASK_BYTES = 1 << 25
+MAX_TASKS = 200_000
+# The size that Spark reports for a source that cannot tell its own.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few rows. Going through Arrow gives it a known size and needs no Python worker."""
@@ -47,6 +52,14 @@ def cluster_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
 
 
+def task_count(frame: DataFrame) -> int:
+    """How many tasks a heavy step on this frame gets: ``cluster_width``, or more if the files behind it are large."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    largest = max({scan.relation().sizeInBytes() for scan in scans} - {_UNKNOWN_BYTES}, default=0)
+    return max(cluster_width(frame.sparkSession), min(largest // HEAVY_TASK_BYTES, MAX_TASKS))
+
+
 def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash rows over the whole cluster before a step that does much work per row.
 
@@ -54,7 +67,7 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     After a join or aggregation on the same key, pass a hash of that key: Spark would drop the shuffle as
     redundant and then merge the earlier one's partitions after all.
     """
-    return frame.repartition(cluster_width(frame.sparkSession), *keys)
+    return frame.repartition(task_count(frame), *keys)
 
 
 @contextmanager

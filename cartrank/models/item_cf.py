@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,11 +10,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartrank.functions.blocks import blocks_of, cell_positions, summed_matrix, to_dense, to_lists
+from cartrank.functions.blocks import cell_positions, summed_matrix, to_dense, to_lists
 from cartrank.functions.frames import spread
 from cartrank.models.gram import block_gram, candidate_vectors, history_gram
 from cartrank.models.lists import lists_from_blocks
 from cartrank.operators.candidates import Candidates
+from cartrank.operators.curves import grid_counts
 
 # Scores are cut to this many decimals, so that the order of additions cannot decide a ranking.
 SCORE_DECIMALS = 9
@@ -71,22 +71,14 @@ class ItemCF:
         )
 
     def score_counts(self, footprints: DataFrame) -> DataFrame:
-        """Over all these customers and all candidates: each ``score`` with its ``pairs`` and test ``positives``.
-
-        Equal scores are counted within a block of customers, so the same score can still come in several rows.
-        """
+        """The ``grid_counts`` of all these customers with all candidates, against their test purchases."""
         similarity = self.similarity
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for bought, bought_later in blocks_of(batches):
-                scores = _score_block(bought, similarity.value)
-                distinct, pairs = np.unique(scores, return_counts=True)
-                places = np.searchsorted(distinct, scores[cell_positions(bought_later)])
-                positives = np.bincount(places, minlength=len(distinct))
-                yield pa.record_batch({"score": distinct, "pairs": pairs, "positives": positives})
+        def score(bought: pa.ListArray, bought_later: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+            scores = _score_block(bought, similarity.value)
+            return scores, scores[cell_positions(bought_later)]
 
-        customers = spread(footprints, "customer_id").select("history_ranks", "test_ranks")
-        return customers.mapInArrow(count, "score double, pairs bigint, positives bigint")
+        return grid_counts(spread(footprints, "customer_id").select("history_ranks", "test_ranks"), score)
 
     def parameters(self, spark: SparkSession) -> DataFrame:
         return candidate_vectors(spark, self.similarity.value)

@@ -10,48 +10,50 @@ from cartrank.operators.skew import HotKeys
 from cartrank.sources.scratch import materialise
 
 
-class _Dropped:
-    """The customers, or the items, that have fallen short so far."""
-
-    def __init__(self, purchases: DataFrame, column: str) -> None:
-        self._keys = HotKeys.find(purchases, column)
-        self._listed: DataFrame | None = None
-        self._count = 0
-
-    def removed_from(self, rows: DataFrame) -> DataFrame:
-        return rows if self._listed is None else self._keys.join(rows, self._listed, "left_anti")
-
-    def extend(self, rows: DataFrame, activity: Column, minimum: int) -> bool:
-        """Also drop those whose ``activity`` over the rows is below the minimum. Returns whether any are new."""
-        measured = rows.groupBy(self._keys.column).agg(activity.alias("activity"))
-        short = measured.where(F.col("activity") < minimum).drop("activity")
-        self._listed = materialise(short if self._listed is None else short.union(self._listed).distinct())
-        earlier, self._count = self._count, self._listed.count()
-        return self._count > earlier
+class _Side:
+    """The customers, or the items: what they must reach, and which of them have fallen short so far."""
+
+    def __init__(self, lines: DataFrame, column: str, activity: Column, minimum: int) -> None:
+        self._keys = HotKeys.find(lines, column)
+        self._falls_short = activity < minimum
+        self._dropped: DataFrame | None = None
+
+    def remaining(self, rows: DataFrame) -> DataFrame:
+        return rows if self._dropped is None else self._keys.join(rows, self._dropped, "left_anti")
+
+    def peel(self, lines: DataFrame, other: _Side) -> bool:
+        """Drop those who fall short without the other side's dropped. Returns whether there were any.
+
+        After the first time, only those are counted again who shared a line with the other side's latest.
+        """
+        column, rows = self._keys.column, lines
+        if self._dropped is not None:
+            touched = other._keys.join(lines, other._dropped.where("is_latest"), "left_semi").select(column).distinct()
+            rows = self._keys.join(lines, materialise(self.remaining(touched)), "left_semi")
+        counted = other.remaining(rows).groupBy(column).agg(self._falls_short.alias("is_latest"))
+        dropped = counted.where("is_latest")
+        if self._dropped is not None:
+            dropped = dropped.union(self._dropped.withColumn("is_latest", F.lit(False)))
+        self._dropped = materialise(dropped)
+        return not self._dropped.where("is_latest").isEmpty()
 
 
 def active_core(purchases: DataFrame, min_invoices: int, min_buyers: int) -> DataFrame:
     """The customer-item pairs of the largest sub-log in which everyone meets their minimum.
 
     Dropping an item can disqualify a customer and the reverse, so they are peeled off in turn until a pass drops
-    nobody. A pass stores only the list of those dropped, which keeps the plan flat and the progress safe from
-    lost executors without copying the log.
+    nobody. The log is read once, into its distinct lines. A pass stores only the list of those dropped, which keeps
+    the plan flat and the progress safe from lost executors.
     """
-    counts = F.count("*").alias("purchases"), F.countDistinct("invoice_no").alias("invoices")
-    pairs, customers, items = together(
+    pair = ["customer_id", "stock_code"]
+    lines = materialise(purchases.groupBy(*pair, "invoice_no").agg(F.count("*").alias("purchases")))
+    customers, items = together(
         purchases.sparkSession,
-        lambda: materialise(purchases.groupBy("customer_id", "stock_code").agg(*counts)),
-        lambda: _Dropped(purchases, "customer_id"),
-        lambda: _Dropped(purchases, "stock_code"),
+        lambda: _Side(lines, "customer_id", F.countDistinct("invoice_no"), min_invoices),
+        lambda: _Side(lines, "stock_code", F.countDistinct("customer_id"), min_buyers),
     )
-
-    def drop_customers() -> bool:
-        return customers.extend(items.removed_from(purchases), F.countDistinct("invoice_no"), min_invoices)
-
-    def drop_items() -> bool:
-        return items.extend(customers.removed_from(pairs), F.count("*"), min_buyers)
-
-    drop_customers()
-    while drop_items() and drop_customers():
+    customers.peel(lines, items)
+    while items.peel(lines, customers) and customers.peel(lines, items):
         pass
-    return items.removed_from(customers.removed_from(pairs)).select(pairs.columns)
+    pairs = lines.groupBy(pair).agg(F.sum("purchases").alias("purchases"), F.count("invoice_no").alias("invoices"))
+    return items.remaining(customers.remaining(pairs)).select(pairs.columns)

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
+from itertools import groupby
 from math import inf
+from operator import itemgetter
 from typing import NamedTuple, TypeVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartrank.functions.frames import small_frame, tagged_union
+from cartrank.functions.blocks import blocks_of
+from cartrank.functions.frames import small_frame, tagged_union, task_count
 from cartrank.functions.values import ratio_or_zero
 from cartrank.operators.ordering import with_running_totals
 
 Key = TypeVar("Key", bound=Hashable)
 
+MAX_SCORE_RANGES = 4096
+_TALLY = np.dtype([("score", "<f8"), ("count", "<i4")])
+
 
 class CurveAreas(NamedTuple):
     """How well scores separate the ``positives`` from the other ``pairs``.
@@ -66,3 +74,52 @@ def curve_areas_of_counts(counts: Mapping[Key, DataFrame]) -> dict[Key, CurveAre
         ratio_or_zero(F.sum(positives * F.try_divide(found, reached)), F.sum(positives)),
     )
     return {key: CurveAreas(*row[1:]) for key, row in zip(counts, sorted(areas.collect()), strict=True)}
+
+
+def grid_counts(rows: DataFrame, score_block: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Input for ``curve_areas_of_counts`` from a grid of scores that is too large to list.
+
+    ``score_block`` gives the scores of a block of ``rows``: all of them, and those of the positives. The curves only
+    turn at a positive's score, so the pairs between two such scores can be counted as one row. Each block's tallies are
+    shuffled once, as packed arrays, into ranges that hold equally many positives.
+    """
+    ranges = min(task_count(rows), MAX_SCORE_RANGES)
+
+    def list_positives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"score": score_block(*columns)[1]}) for columns in blocks_of(batches))
+
+    levels = [number / ranges for number in range(1, ranges + 1)]
+    edges = np.unique(rows.mapInArrow(list_positives, "score double").approxQuantile("score", levels, 0.1 / ranges))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in blocks_of(batches):
+            for are_positives, scores in zip((False, True), score_block(*columns)):
+                tally = np.rec.fromarrays(np.unique(scores, return_counts=True), _TALLY)
+                parts = [part.tobytes() for part in np.split(tally, np.searchsorted(tally["score"], edges))]
+                yield pa.record_batch(
+                    {"range": np.arange(len(parts)), "are_positives": [are_positives] * len(parts), "tally": parts}
+                )
+
+    packed = rows.mapInArrow(pack, "range bigint, are_positives boolean, tally binary")
+    ranged = packed.repartitionById(len(edges) + 1, F.col("range").cast("int"))
+    positives_first = ranged.sortWithinPartitions("range", F.desc("are_positives"))
+    return positives_first.mapInArrow(_count_ranges, "score double, pairs bigint, positives bigint")
+
+
+def _count_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per range, a row for each score of a positive, and one for each gap around those under its highest score."""
+    packets = (packet for batch in batches for packet in zip(*batch.to_pydict().values()))
+    for _, own in groupby(packets, itemgetter(0)):
+        kinds = groupby(own, itemgetter(1))
+        found = np.concatenate([np.frombuffer(tally, _TALLY) for *_, tally in next(kinds)[1]])
+        turns, places = np.unique(found["score"], return_inverse=True)
+        # Row 2i + 1 is the score of the i-th positive, and the even rows are the gaps.
+        starts = np.column_stack([turns, np.nextafter(turns, inf)]).ravel()
+        scores, (pairs, positives) = np.full(len(starts) + 1, -inf), np.zeros((2, len(starts) + 1), np.int64)
+        np.add.at(positives, 2 * places + 1, found["count"])
+        for *_, packed in next(kinds)[1]:
+            tally = np.frombuffer(packed, _TALLY)
+            places = np.searchsorted(starts, tally["score"], "right")
+            np.add.at(pairs, places, tally["count"].astype(np.int64))
+            np.maximum.at(scores, places, tally["score"].copy())
+        yield pa.record_batch({"score": scores, "pairs": pairs, "positives": positives}).filter(pairs > 0)

@@ -185,11 +185,11 @@ class FeatureTables:
             F.count("*").alias("item_buyers"), F.avg("pair_repeat_indicator").alias("item_repeat_rate")
         )
         items = materialise(self.item_totals.join(invoices, ITEM_KEY).join(buyers, ITEM_KEY))
-        # Only the distinct counts are ranked and broadcast. Counts that add up to n take fewer than sqrt(2n)
+        # Only the distinct counts are ranked. Counts that add up to n take fewer than sqrt(2n)
         # different values: 1.5 million for a trillion purchases.
         rank = F.row_number().over(Window.partitionBy("cutoff_name").orderBy(F.desc("item_txns"))).cast("bigint")
         ranks = items.select("cutoff_name", "item_txns").distinct().withColumn("item_popularity_rank", rank)
-        ranked = items.join(F.broadcast(ranks), ["cutoff_name", "item_txns"])
+        ranked = items.join(ranks, ["cutoff_name", "item_txns"])
         return ranked.selectExpr(*ITEM_KEY, *FEATURE_GROUPS["item_popularity"])
 
     def with_cutoff(self, rows: DataFrame) -> DataFrame:

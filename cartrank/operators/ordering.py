@@ -18,6 +18,8 @@ from cartrank.functions.frames import small_frame
 from cartrank.sources.scratch import materialise
 
 HISTOGRAM_BITS = 14
+# ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
+_IDS_PER_PARTITION = 1 << 33
 
 
 class _Bucket(NamedTuple):
@@ -123,18 +125,26 @@ def with_running_totals(
     summed = ranged.mapInArrow(sum_range, ranged.withColumn("_ends_batch", F.lit(True)).schema)
     summed = materialise(summed.withColumn("_range", F.spark_partition_id()).where(wanted | F.col("_ends_batch")))
 
-    offsets, before = [], [0] * len(names)
-    for number, *totals in sorted(summed.groupBy("_range").max(*names).collect()):
-        offsets.append((number, before))
-        before = [earlier + own for earlier, own in zip(before, totals)]
-    per_range = F.broadcast(small_frame(frame.sparkSession, offsets, "_range int, _before array<bigint>"))
-    running = ((F.col(name) + F.col("_before")[place]).alias(name) for place, name in enumerate(names))
-    return summed.where(wanted).join(per_range, "_range").select(*frame.columns, *running)
+    return _with_earlier_ranges(summed, wanted, names).select(*frame.columns, *names)
 
 
 def with_row_numbers(frame: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows from 1 in a unique order."""
-    return with_running_totals(frame, order, {name: F.lit(1)})
+    ranged = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id() % _IDS_PER_PARTITION + 1
+    numbered = materialise(ranged.withColumns({"_range": F.spark_partition_id(), name: place}))
+    return _with_earlier_ranges(numbered, F.lit(True), [name]).select(*frame.columns, name)
+
+
+def _with_earlier_ranges(summed: DataFrame, wanted: Column, names: Sequence[str]) -> DataFrame:
+    """The ``wanted`` rows, with the totals of the earlier values of ``_range`` added to their running sums."""
+    offsets, before = [], [0] * len(names)
+    for number, *totals in sorted(summed.groupBy("_range").max(*names).collect()):
+        offsets.append((number, before))
+        before = [earlier + own for earlier, own in zip(before, totals)]
+    per_range = F.broadcast(small_frame(summed.sparkSession, offsets, "_range int, _before array<bigint>"))
+    running = {name: F.col(name) + F.col("_before")[place] for place, name in enumerate(names)}
+    return summed.where(wanted).join(per_range, "_range").withColumns(running)
 
 
 def first_rows(frame: DataFrame, ascending: Sequence[Column], count: int, name: str) -> DataFrame:

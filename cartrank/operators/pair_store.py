@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartrank.functions.clock import time_literal
-from cartrank.functions.concurrency import together
 from cartrank.functions.frames import small_frame
 from cartrank.operators.features import pair_recency_columns
-from cartrank.operators.skew import HotKeys
 from cartrank.sources.change_log import ChangeLog
 from cartrank.sources.run_folder import RunFolder
 from cartrank.sources.scratch import materialise
 
+# As 8-byte hashes, about 100 MB in a hash table.
+BROADCAST_INVOICES = 2_000_000
+
 _PAIR = ["customer_id", "stock_code"]
 _LINE = [*_PAIR, "invoice_no"]
 _SUMS = ("pair_purchases", "pair_qty", "pair_spend")
@@ -35,12 +36,15 @@ def _pair_totals(purchases: DataFrame) -> DataFrame:
 
 
 def _counted_twice(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The lines that stand on both sides of a cutoff. Their few invoices are found first, which is far cheaper."""
-    straddling = materialise(arrived.select("invoice_no").distinct().intersect(earlier.select("invoice_no").distinct()))
-    if straddling.isEmpty():
-        return earlier.limit(0)
-    new, old = (HotKeys.find(lines, "invoice_no").join(lines, straddling) for lines in (arrived, earlier))
-    return new.select(_LINE).distinct().intersect(old.select(_LINE).distinct())
+    """The distinct lines that stand on both sides of a cutoff.
+
+    The earlier lines are read once. If the arriving invoices are few enough to broadcast, they filter that scan and
+    nothing else of the history is shuffled.
+    """
+    invoices = materialise(arrived.select(F.xxhash64("invoice_no").alias("invoice")).distinct())
+    if invoices.count() <= BROADCAST_INVOICES:
+        earlier = earlier.join(F.broadcast(invoices), F.xxhash64("invoice_no") == F.col("invoice"), "left_semi")
+    return arrived.join(earlier, _LINE, "left_semi")
 
 
 def _merged(stored: DataFrame, added: DataFrame, counted_twice: DataFrame) -> DataFrame:
@@ -87,15 +91,13 @@ class PairFeatureStore:
         arrived = purchases.where(time < time_literal(cutoff))
         if reached:
             arrived = arrived.where(time >= time_literal(reached[-1]))
-            overlap = _counted_twice(arrived, self._lines.read(before=version))
+        self._lines.write(version, arrived.select(_LINE).distinct())
+        if reached:
+            overlap = _counted_twice(self._lines.read_last_changes(version + 1), self._lines.read(before=version))
             totals = _merged(self._totals(version - 1), _pair_totals(arrived), overlap)
         else:
             totals = _pair_totals(arrived).withColumn("change_kind", F.lit("aged"))
-        together(
-            self._run.spark,
-            lambda: self._run.write_table(self._table(version), totals),
-            lambda: self._lines.write(version, arrived.select(_LINE)),
-        )
+        self._run.write_table(self._table(version), totals)
         self._run.write_document(self._record(version), {"cutoff": cutoff, "table": self._table(version)})
 
     def read(self) -> DataFrame:

@@ -31,10 +31,10 @@ class HotKeys:
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", on: Sequence[str] = ()) -> DataFrame:
         """Join on the column, or ``on`` several that include it.
 
-        A hot value's rows stay as divided as their tasks are, and its lookup rows are copied.
+        A hot value's rows are dealt out by a hash of all their columns, and its lookup rows are copied.
         """
         is_hot, width = F.col(self.column).isin(list(self.values)), cluster_width(rows.sparkSession)
-        salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % width).otherwise(0))
+        salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(width))).otherwise(0))
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))))
         return salted.join(copied, [*(on or [self.column]), "_salt"], how).drop("_salt")
 

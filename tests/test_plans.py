@@ -8,13 +8,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartrank.functions.frames import cluster_width
+from cartrank.functions import frames
+from cartrank.functions.frames import cluster_width, task_count
 from cartrank.models.forest import ForestRanker
 from cartrank.models.lists import list_rows
-from cartrank.operators import affinity, features
+from cartrank.operators import affinity, core_filter, features, pair_store
 from cartrank.operators.ordering import SortedValues
 from cartrank.operators.windows import TimeSplit
 from cartrank.plans import feature_tables, recommenders, splits
+from cartrank.sources.scratch import materialise
+from cartrank.sources.tables import INVOICE_LINES
+from cartrank.streaming import base
+from cartrank.streaming.purchases import InvoiceIngestion
 
 
 @pytest.fixture
@@ -82,3 +87,39 @@ def test_the_forest_ranks_all_candidates_without_listing_the_grid(study, plan_of
 @pytest.mark.parametrize("query", [feature_tables.scoring_grid_features, feature_tables.pair_affinity])
 def test_a_few_customer_rows_that_expand_to_a_grid_use_the_whole_cluster(spark, odd_dir, query):
     assert query(spark, odd_dir).rdd.getNumPartitions() == cluster_width(spark)
+
+
+def test_heavy_steps_get_more_tasks_on_larger_files(spark, study, monkeypatch):
+    assert task_count(study.log) == task_count(spark.range(10**12)) == cluster_width(spark)
+    monkeypatch.setattr(frames, "HEAVY_TASK_BYTES", 1000)
+    assert task_count(study.log.join(study.log, "customer_id")) == task_count(study.log) > 4 * cluster_width(spark)
+
+
+def test_a_large_backlog_is_streamed_in_more_batches(spark, odd_dir, run, tmp_path, monkeypatch):
+    INVOICE_LINES.read(spark, odd_dir).repartition(6).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    monkeypatch.setattr(base, "BATCH_BYTES_PER_TASK", 1)
+    query = InvoiceIngestion(run).start(base.stream_table(run, str(tmp_path), INVOICE_LINES))
+    query.awaitTermination()
+    assert len(query.recentProgress) == 6
+
+
+def test_the_grid_of_scores_is_shuffled_once_and_shrinks_to_the_scores_of_positives(spark, study, plan_of):
+    customers = study.customers("test")
+    counts = study.fit_item_cf().score_counts(customers)
+    rows, pairs, positives = counts.agg(F.count("*"), F.sum("pairs"), F.sum("positives")).first()
+    assert _steps(plan_of(counts), "Exchange") == 2
+    assert pairs == customers.count() * len(study.candidates) and rows <= 2 * positives + cluster_width(spark) + 1
+
+
+def test_a_refresh_filters_its_one_scan_of_the_earlier_lines(study, plan_of):
+    lines = materialise(study.log.select("customer_id", "stock_code", "invoice_no").distinct())
+    plan = plan_of(pair_store._counted_twice(materialise(lines.limit(5)), lines))
+    assert plan.count(lines.inputFiles()[0].split("/")[-2]) == 1
+    assert re.search(r"BroadcastHashJoin\nLeft keys \[1\]: \[xxhash64\(invoice_no", plan)
+
+
+def test_peeling_the_core_reads_the_log_once(study, monkeypatch):
+    read = []
+    monkeypatch.setattr(core_filter, "materialise", lambda rows: read.append(rows.inputFiles()) or materialise(rows))
+    read.append(core_filter.active_core(study.rows("train"), 3, 4).inputFiles())
+    assert len(read) > 4 and [any("invoice_lines" in name for name in names) for names in read].count(True) == 1
