@@ -16,7 +16,7 @@ from cartrank.catalog import all_queries, purpose
 from cartrank.plans.artifacts import CheckFailed
 from cartrank.plans.serving import DEFAULT_LIST_LENGTH, RecommendationService
 from cartrank.session import build_session
-from cartrank.settings import DEFAULTS, Settings
+from cartrank.settings import CANDIDATE_CEILING, DEFAULTS, Settings
 from cartrank.sources.run_folder import RunFolder
 from cartrank.sources.tables import SourceError
 
@@ -28,7 +28,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run one query or job")
     run.add_argument("query", choices=all_queries(), metavar="QUERY", help="a name from 'cartrank list'")
-    run.add_argument("--data", required=True, help="folder with the raw tables")
+    run.add_argument("--data", required=True, help="folder with the raw tables, or a run folder with purchases")
     run.add_argument("--output", help="run folder for tables, artifacts, models and results")
     run.add_argument("--config", type=Path, help="TOML file that overrides settings")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="such as forest.trees=100")
@@ -74,7 +74,9 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _recommend(spark: SparkSession, arguments: argparse.Namespace) -> int:
     service = RecommendationService.load(RunFolder.at(spark, arguments.output))
-    service.answer_one(arguments.customer_id, arguments.top_k).show(arguments.top_k, truncate=60)
+    for title, table in service.report(arguments.customer_id, arguments.top_k)._asdict().items():
+        print(title.replace("_", " ").capitalize())
+        table.show(CANDIDATE_CEILING, truncate=60)
     return 0
 
 

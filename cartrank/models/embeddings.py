@@ -1,6 +1,6 @@
 """Data-parallel training of embedding scorers by iterative parameter mixing (McDonald, Hall and Mann, 2010).
 
-Customers are hashed into shards of bounded size, and a customer's embedding never leaves its shard's row.
+Customers are hashed into several shards of bounded size, and a customer's embedding never leaves its shard's row.
 Only the item embeddings and network weights are shared. In every pass each shard trains its own copy of
 those on its pairs, and the copies are then averaged. Shards depend on the data alone, so a seed gives the
 same model on any cluster, and each pass is stored, so a lost executor repeats one shard of one pass.
@@ -25,7 +25,7 @@ from cartrank.functions.blocks import (
     to_lists,
     to_matrix,
 )
-from cartrank.functions.frames import cluster_width
+from cartrank.functions.frames import task_count
 from cartrank.functions.values import total
 from cartrank.models.gram import candidate_vectors
 from cartrank.models.lists import lists_from_blocks
@@ -56,7 +56,7 @@ def _descend(
     """One pass of mini-batch Adam. ``pairs`` gives each pair's row in the 'customer' and 'item' embeddings."""
     weights = {name: value.astype(np.float32) for name, value in start.items()}
     means, squares = ({name: np.zeros_like(value) for name, value in weights.items()} for _ in range(2))
-    batches = np.array_split(random.permutation(len(labels)), -(-len(labels) // spec.batch_size))
+    batches = np.array_split(random.permutation(len(labels)), min(spec.steps, len(labels)))
     for step, batch in enumerate(batches, start=1):
         rows = {side: weights[side][index[batch]] for side, index in pairs.items()}
         rate = spec.learning_rate * (1 - SQUARE_DECAY**step) ** 0.5 / (1 - MEAN_DECAY**step)
@@ -109,7 +109,7 @@ def _untrained_shards(labeled: DataFrame, count: int) -> DataFrame:
     members = F.sort_array(F.collect_list(F.struct("customer_id", "positives", "negatives"))).alias("members")
     grouped = labeled.where("size(positives) + size(negatives) > 0").groupBy(shard).agg(members)
     blanks = {"embeddings": F.lit(None).cast("array<array<float>>"), "update": F.lit(None).cast("array<double>")}
-    return grouped.repartitionById(min(count, cluster_width(labeled.sparkSession)), "shard").withColumns(blanks)
+    return grouped.repartitionById(min(count, task_count(labeled)), "shard").withColumns(blanks)
 
 
 @dataclass(frozen=True)
@@ -125,7 +125,7 @@ class EmbeddingScorer:
         pairs = labeled.agg(total(F.size("positives") + F.size("negatives"))).first()[0]
         random = np.random.default_rng(seed)
         shared = {**network.initial_weights(random), "item": random.normal(0, START_SCALE, (items, network.row_width))}
-        shards = _untrained_shards(labeled, pairs // spec.shard_pairs + 1)
+        shards = _untrained_shards(labeled, max(pairs // spec.shard_pairs + 1, spec.min_shards))
         for number in range(spec.passes):
             shards = checkpoint(_train_shards(shards, network, shared, spec, [seed, number]))
             shared = _mix(shards, shared, max(pairs, 1))

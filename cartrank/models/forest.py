@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -103,26 +103,40 @@ class Forest:
         return dict(sorted(self.nodes.groupBy("tree").count().collect()))
 
     @computed_once
-    def passes(self) -> list[ScoringPass]:
-        """The trees, divided so that no broadcast is much larger than ``nodes_per_pass``."""
+    def passes(self) -> list[DataFrame]:
+        """The nodes, divided between whole trees so that no broadcast is much larger than ``nodes_per_pass``."""
         shares, nodes_before = defaultdict(list), 0
         for tree, size in self.tree_sizes.items():
             shares[nodes_before // self.nodes_per_pass].append(tree)
             nodes_before += size
-        parts = (self.nodes.where(F.col("tree").between(trees[0], trees[-1])) for trees in shares.values())
-        return [ScoringPass.of(nodes, self.features) for nodes in parts]
+        return [self.nodes.where(F.col("tree").between(trees[0], trees[-1])) for trees in shares.values()]
+
+    def earlier_passes(self) -> Iterator[ScoringPass]:
+        """All passes but the last. Each is released when the next is asked for, so store its result by then."""
+        for nodes in self.passes[:-1]:
+            current = ScoringPass.of(nodes, self.features)
+            try:
+                yield current
+            finally:
+                current.trees.destroy()
+
+    @computed_once
+    def last_pass(self) -> ScoringPass:
+        """The one broadcast that is kept, because the frames that are returned use it."""
+        return ScoringPass.of(self.passes[-1], self.features)
 
     def score(self, matrix: DataFrame, name: str = "score") -> DataFrame:
         """Add each row's probability of label 1: the mean over the trees."""
-        first, *others = self.passes
-        scored = matrix.withColumn(name, first.summed_column())
-        for trees in others:
-            scored = materialise(scored).withColumn(name, F.col(name) + trees.summed_column())
-        return scored.withColumn(name, F.col(name) / len(self.tree_sizes))
+        scored = matrix.withColumn(name, F.lit(0.0))
+        for trees in self.earlier_passes():
+            scored = materialise(scored.withColumn(name, F.col(name) + trees.summed_column()))
+        return scored.withColumn(name, (F.col(name) + self.last_pass.summed_column()) / len(self.tree_sizes))
 
     def scored_pairs(self, matrix: DataFrame) -> DataFrame:
         """The ``customer_id``, ``cand_rank``, ``label`` and ``score`` of labelled pairs, stored for repeated use."""
-        return materialise(self.score(matrix).select("customer_id", "cand_rank", "label", "score"))
+        scored = materialise(self.score(matrix).select("customer_id", "cand_rank", "label", "score"))
+        self.last_pass.trees.unpersist()
+        return scored
 
     def differences(self, other: Forest, matrix: DataFrame) -> DataFrame:
         """Per row, the absolute ``difference`` between two forests' scores."""
@@ -147,15 +161,18 @@ class ForestRanker:
 
     def recommend(self, footprints: DataFrame, k: int) -> DataFrame:
         """Lists for any rows with a ``customer_id``. Customers without history are scored on default features."""
-        *earlier_passes, last_pass = self.forest.passes
-        customers, inputs = self.features.with_grid_input(footprints, "profile"), ["profile"]
-        for trees in earlier_passes:
+        return self.profiled_lists(footprints, k).drop("profile")
+
+    def profiled_lists(self, customers: DataFrame, k: int | Column) -> DataFrame:
+        """The same with the ``profile`` that each customer was scored on, and optionally a length of their own."""
+        customers, inputs = self.features.with_grid_input(customers, "profile"), ["profile"]
+        for trees in self.forest.earlier_passes():
             customers = materialise(customers.withColumn("so_far", self._sums_column(trees, inputs)))
             inputs = ["profile", "so_far"]
-        add_trees, tree_count = self._adding(last_pass), len(self.forest.tree_sizes)
-        length = min(k, len(self.features.candidates))
+        add_trees, tree_count = self._adding(self.forest.last_pass), len(self.forest.tree_sizes)
+        length = F.least(F.lit(k), F.lit(len(self.features.candidates)))
         lists = lists_from_blocks(customers, inputs, lambda *own: add_trees(*own) / tree_count, length, F.lit(True))
-        return lists.drop(*inputs)
+        return lists.drop("so_far")
 
     def _adding(self, trees: ScoringPass) -> Callable[..., np.ndarray]:
         """A function for tasks that adds one pass's trees to a block of customers' sums of the passes before."""

@@ -7,14 +7,11 @@ the pairs, and each is written to shared storage and released as soon as it is d
 
 from __future__ import annotations
 
-import time
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 from math import ceil
-from threading import Semaphore
 from typing import Self
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,19 +19,17 @@ from pyspark.sql import functions as F
 
 from cartrank.functions.concurrency import for_each
 from cartrank.models.forest import Forest, model_inputs
+from cartrank.operators.ordering import SortedValues
 from cartrank.settings import ForestSpec
 from cartrank.sources import files
 from cartrank.sources.scratch import session_folder
 
 # Spark ML's own limit, at which an unlimited depth stops.
 DEEPEST_TREE = 30
+# Every task sends statistics for every node, so tasks are few and large.
 PAIRS_PER_TASK = 200_000
-MAX_CONCURRENT_FITS = 12
-# Small trees share their scans in large groves. A grove of deep trees is bounded by the nodes that it may hold.
-SHALLOW_GROVE_TREES = 200
-SHALLOW_MIN_TASKS = 8
-DEEP_GROVE_TREES = 25
-DEEP_GROVE_NODES = 1_000_000
+MIN_TASKS = 2
+MAX_CONCURRENT_FITS = 8
 
 # Class weights are multiples of this, so their sums are exact and no split depends on the order of additions.
 _WEIGHT_STEP = 2**-16
@@ -60,9 +55,6 @@ class _GroveModel(RandomForestClassificationModel):
 
     trees = ()
 
-    def depth(self) -> int:
-        return max(tree.depth() for tree in self._call_java("trees"))
-
 
 class _GroveClassifier(RandomForestClassifier):
     def _create_model(self, java_model: object) -> _GroveModel:
@@ -74,46 +66,35 @@ def concurrent_fits(spark: SparkSession, pairs: int) -> int:
     return min(MAX_CONCURRENT_FITS, ceil(2 * spark.sparkContext.defaultParallelism * PAIRS_PER_TASK / max(pairs, 1)))
 
 
-@dataclass(frozen=True)
-class Grove:
-    """One Spark ML model, saved at ``path``."""
+def _label_counts(matrix: DataFrame) -> dict[int, int]:
+    return dict(matrix.groupBy("label").count().collect())
 
-    path: str
-    depth_limit: int
-    depth_reached: int
-    fit_seconds: float
 
-    def suits(self, depth_limit: int) -> bool:
-        """A limit that no tree reaches has no effect, so the same grove serves all such limits."""
-        return depth_limit == self.depth_limit or self.depth_reached < min(depth_limit, self.depth_limit)
+def _drawn_customers(matrix: DataFrame, max_pairs: int, seed: int) -> DataFrame:
+    """All pairs of as many customers, in the order of a seeded hash, as have at most ``max_pairs`` together."""
+    draw = F.shiftrightunsigned(F.xxhash64("customer_id", F.lit(seed)), 16)
+    return matrix.where(draw < SortedValues(matrix, draw).at([max_pairs])[max_pairs])
 
 
 class TrainingSet:
-    """Labelled pairs, cached as vectors within a ``with`` block, from which any number of forests are grown.
+    """At most ``max_pairs`` labelled pairs, cached within a ``with`` block, from which forests are grown.
 
     Spark seeds its bootstrap per partition. The partitions and their order are therefore derived from the data
     alone, which makes a seed grow the same forest on any cluster.
     """
 
-    def __init__(self, matrix: DataFrame, features: Sequence[str]) -> None:
+    def __init__(self, matrix: DataFrame, features: Sequence[str], max_pairs: int, seed: int) -> None:
         self._spark = matrix.sparkSession
         self._features = tuple(features)
-        self._grown: dict[tuple, list[Grove]] = defaultdict(list)
-
-        spans = ", ".join(f"array(float(min({name})), float(max({name})))" for name in features)
-        labels = matrix.groupBy("label").agg(F.count("*").alias("pairs"), F.expr(f"array({spans}) AS spans")).collect()
-        self.label_counts = {row.label: row.pairs for row in labels}
-        self._fit_slots = Semaphore(concurrent_fits(self._spark, self.pairs))
-        # If one feature tells the labels apart, trees stay tiny and the work lies in scanning the pairs.
-        # Otherwise it lies in the nodes, whose statistics every task has to send, so tasks should be few.
-        self._is_shallow = len(labels) < 2 or any(
-            max(first[0], second[0]) > min(first[1], second[1]) for first, second in zip(*(row.spans for row in labels))
-        )
-        tasks = max(SHALLOW_MIN_TASKS if self._is_shallow else 1, self.pairs // PAIRS_PER_TASK)
+        self._seed = seed
+        self.label_counts = _label_counts(matrix)
+        if self.pairs > max_pairs:
+            matrix = _drawn_customers(matrix, max_pairs, seed)
+            self.label_counts = _label_counts(matrix)
         key = ("customer_id", "cand_rank")
         self._vectors = (
             matrix.select(*key, "label", model_inputs(features).alias("inputs"))
-            .repartition(tasks, *key)
+            .repartition(max(MIN_TASKS, ceil(self.pairs / PAIRS_PER_TASK)), *key)
             .sortWithinPartitions(*key)
             .select(array_to_vector("inputs").alias("features"), F.col("label").alias("label", metadata=_BINARY_LABEL))
         )
@@ -129,54 +110,36 @@ class TrainingSet:
     def pairs(self) -> int:
         return sum(self.label_counts.values())
 
-    def fit(self, spec: ForestSpec, seed: int) -> Forest:
-        return self.forest_of(self.grow(spec, seed), spec)
+    def fit(self, spec: ForestSpec) -> Forest:
+        return self.forest_of(self.grow(spec), spec)
 
-    def grow(self, spec: ForestSpec, seed: int) -> tuple[Grove, ...]:
-        """The groves of a forest. Those that it shares with an earlier forest are not grown again."""
+    def grow(self, spec: ForestSpec) -> list[str]:
+        """Fit a forest's groves, whose number follows from ``spec`` alone, and return where they are saved."""
         if not self.pairs:
             raise ValueError("there are no labelled pairs to train a forest on")
-        size = self._trees_per_grove(spec)
-
-        def grove(first_tree: int) -> Grove:
-            return self._grove(replace(spec, trees=min(size, spec.trees - first_tree)), seed, first_tree)
-
-        return tuple(for_each(self._spark, range(0, spec.trees, size), grove, MAX_CONCURRENT_FITS).values())
-
-    def forest_of(self, groves: Sequence[Grove], spec: ForestSpec) -> Forest:
-        """The forest that the groves make up together."""
-        saved = self._spark.read.parquet(*(files.join(grove.path, "data") for grove in groves))
-        return Forest(saved.selectExpr(*_NODE_COLUMNS), self._features, tuple(sorted(self.label_counts)), spec)
-
-    def _trees_per_grove(self, spec: ForestSpec) -> int:
-        if self._is_shallow:
-            return SHALLOW_GROVE_TREES
-        nodes_per_tree = min(2 ** (_depth_limit(spec) + 1), self.pairs // (2 * spec.min_leaf) + 1)
-        return min(DEEP_GROVE_TREES, DEEP_GROVE_NODES // nodes_per_tree + 1)
-
-    def _grove(self, spec: ForestSpec, seed: int, first_tree: int) -> Grove:
-        depth_limit = _depth_limit(spec)
-        alike = self._grown[replace(spec, max_depth=None), seed, first_tree]
-        for grove in alike:
-            if grove.suits(depth_limit):
-                return grove
+        first_trees, at_once = range(0, spec.trees, spec.grove_trees), concurrent_fits(self._spark, self.pairs)
+        return list(for_each(self._spark, first_trees, lambda first: self._grove(spec, first), at_once).values())
+
+    def forest_of(self, groves: Sequence[str], spec: ForestSpec) -> Forest:
+        """The forest that the saved groves make up together."""
+        try:
+            nodes = self._spark.read.parquet(*(files.join(path, "data") for path in groves)).selectExpr(*_NODE_COLUMNS)
+        except AnalysisException as error:
+            raise RuntimeError(f"Spark {self._spark.version} saves forests in an unknown layout") from error
+        return Forest(nodes, self._features, tuple(sorted(self.label_counts)), spec)
+
+    def _grove(self, spec: ForestSpec, first_tree: int) -> str:
         classifier = _GroveClassifier(
-            numTrees=spec.trees,
-            maxDepth=depth_limit,
+            numTrees=min(spec.grove_trees, spec.trees - first_tree),
+            maxDepth=min(spec.max_depth or DEEPEST_TREE, DEEPEST_TREE),
             minInstancesPerNode=spec.min_leaf,
             featureSubsetStrategy=spec.max_features,
             weightCol="weight",
-            cacheNodeIds=not self._is_shallow,
-            seed=seed + first_tree * _SEED_STRIDE,
+            seed=self._seed + first_tree * _SEED_STRIDE,
         )
-        with self._fit_slots:
-            started = time.perf_counter()
-            model = classifier.fit(self._vectors.withColumn("weight", self._weight(spec)))
-            seconds = time.perf_counter() - started
         path = files.join(session_folder(self._spark, "grove"), f"from-tree-{first_tree}")
-        model.write().session(self._spark).save(path)
-        alike.append(Grove(path, depth_limit, model.depth(), seconds))
-        return alike[-1]
+        classifier.fit(self._vectors.withColumn("weight", self._weight(spec))).write().session(self._spark).save(path)
+        return path
 
     def _weight(self, spec: ForestSpec) -> Column:
         """1, or for a balanced forest the weight that gives each label half of the total."""
@@ -187,11 +150,7 @@ class TrainingSet:
         return F.when(F.col("label") == 1, positive).otherwise(negative)
 
 
-def _depth_limit(spec: ForestSpec) -> int:
-    return min(spec.max_depth or DEEPEST_TREE, DEEPEST_TREE)
-
-
 def fit_forest(matrix: DataFrame, features: Sequence[str], spec: ForestSpec, seed: int) -> Forest:
     """One forest on rows of ``customer_id``, ``cand_rank``, a 0/1 ``label`` and the ``features``."""
-    with TrainingSet(matrix, features) as pairs:
-        return pairs.fit(spec, seed)
+    with TrainingSet(matrix, features, spec.max_pairs, seed) as pairs:
+        return pairs.fit(spec)

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartrank.functions.blocks import best_columns, block_udf, to_lists
-from cartrank.functions.frames import array_literal, with_entries
+from cartrank.functions.blocks import best_columns, block_udf, ragged_lists
+from cartrank.functions.frames import with_entries
 from cartrank.operators.candidates import Candidates
 from cartrank.operators.ordering import first_per_group
 
@@ -34,7 +34,7 @@ def lists_from_blocks(
     customers: DataFrame,
     inputs: Sequence[str],
     score_block: Callable[..., np.ndarray],
-    k: int,
+    k: int | Column,
     is_known: Column | None = None,
     fallback_score: float | None = None,
 ) -> DataFrame:
@@ -44,18 +44,23 @@ def lists_from_blocks(
     to the model fall back to the first ``k`` candidates; by default, those whose first input is null or empty.
     """
 
-    def best(known: pa.BooleanArray, *columns: pa.Array) -> pa.StructArray:
-        rows = np.flatnonzero(known)
-        top, top_scores = np.tile(np.arange(k, dtype=np.int32), (len(known), 1)), np.zeros((len(known), k))
-        if len(rows):
-            scores = score_block(*(column.take(rows) for column in columns))
-            top[rows] = best_columns(scores, k)
-            top_scores[rows] = np.take_along_axis(scores, top[rows], axis=1)
-        return pa.StructArray.from_arrays([to_lists(top + 1), to_lists(top_scores)], ["ranks", "scores"])
+    def best(known: pa.BooleanArray, wanted: pa.Array, *columns: pa.Array) -> pa.StructArray:
+        rows, sizes = np.flatnonzero(known), wanted.to_numpy()
+        top = np.tile(np.arange(sizes.max(), dtype=np.int32), (len(known), 1))
+        top_scores, is_listed = np.zeros(top.shape), top < sizes[:, None]
+        scores = score_block(*(column.take(rows) for column in columns)) if len(rows) else None
+        for size in np.unique(sizes[rows]):
+            alike = sizes[rows] == size
+            top[rows[alike], :size] = chosen = best_columns(scores[alike], size)
+            top_scores[rows[alike], :size] = scores[np.flatnonzero(alike)[:, None], chosen]
+        lists = [ragged_lists(values[is_listed], sizes) for values in (top + 1, top_scores)]
+        return pa.StructArray.from_arrays(lists, ["ranks", "scores"])
 
     is_known = F.expr(f"coalesce(array_size({inputs[0]}), 0) > 0") if is_known is None else is_known
-    top_list = block_udf(best, "struct<ranks: array<int>, scores: array<double>>")(is_known, *inputs)
-    scores = F.when(is_known, F.col("list.scores")).otherwise(array_literal([fallback_score] * k, "double"))
+    length = F.lit(k).cast("int")
+    top_list = block_udf(best, "struct<ranks: array<int>, scores: array<double>>")(is_known, length, *inputs)
+    fallback_scores = F.array_repeat(F.lit(fallback_score).cast("double"), length)
+    scores = F.when(is_known, F.col("list.scores")).otherwise(fallback_scores)
     columns = {"ranks": F.col("list.ranks"), "scores": scores, "is_fallback": ~is_known}
     return customers.withColumn("list", top_list).withColumns(columns).drop("list")
 

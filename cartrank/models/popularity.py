@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartrank.functions.frames import array_literal, small_frame
 from cartrank.operators.candidates import Candidates
 from cartrank.operators.footprints import matrix_cells
+from cartrank.operators.windows import TimeSplit
 
 
 def invoices_per_item(purchases: DataFrame, item: str = "stock_code") -> DataFrame:
@@ -28,6 +29,15 @@ class Popularity:
         """Score each candidate by the distinct invoices it was bought on."""
         return cls._of(invoices_per_item(candidates.with_rank(history), "cand_rank"), candidates)
 
+    @classmethod
+    def with_candidates(cls, purchases: DataFrame, split: TimeSplit, size: int) -> tuple[Popularity, Candidates]:
+        """``by_invoices`` and the ``size`` most frequent train items themselves, from a single scan."""
+        counts = F.count_if(split.within("train")).alias("rows"), F.countDistinct("invoice_no").alias("invoices")
+        items = purchases.where(split.within("history")).groupBy("stock_code").agg(*counts).where("rows > 0")
+        best = items.orderBy(F.desc("rows"), "stock_code").limit(size).collect()
+        codes, rows, invoices = (tuple(item[name] for item in best) for name in items.columns)
+        return cls(invoices), Candidates(codes, rows)
+
     @classmethod
     def by_interactions(cls, footprints: DataFrame, candidates: Candidates) -> Popularity:
         """Score each candidate by its history rows, for logs that have no invoices."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,16 @@ from cartrank.operators.features import (
 )
 from cartrank.operators.links import HUB_CELLS, LINK_FEATURE, CandidateLinks, HubLinks
 from cartrank.operators.sampling import label_of
+from cartrank.sources import files
+from cartrank.sources.run_folder import RunFolder
 from cartrank.sources.scratch import materialise
 
+LISTED_CUSTOMERS = 20_000
+
 # Each feature's values, in arrays that broadcast against each other.
 FeatureArrays = Mapping[str, np.ndarray | float]
 
+_ARRAYS = "item_features.npz"
 _CUSTOMER_FEATURES = FEATURE_GROUPS["customer_rfm"]
 _PERSONAL_FEATURES = _CUSTOMER_FEATURES + FEATURE_GROUPS["pair_history"]
 _SHARED_FEATURES = FEATURE_GROUPS["item_popularity"] + FEATURE_GROUPS["context"]
@@ -93,6 +99,30 @@ class CandidateFeatures:
             for name in cutoffs
         }
 
+    def save(self, folder: RunFolder) -> None:
+        """Store the features, with the profiles in the order of their ids so that a few can be read alone."""
+        folder.write_table("profiles", self.profiles, order_by="customer_id")
+        (hub_counts, hub_rows), arrays = self.links.counts.value, BytesIO()
+        np.savez_compressed(arrays, hub_counts=hub_counts, hub_rows=hub_rows, **self.shared)
+        files.write_bytes(folder.spark, folder.path(_ARRAYS), arrays.getvalue())
+
+    @classmethod
+    def load(cls, folder: RunFolder, candidates: Candidates) -> CandidateFeatures:
+        arrays = dict(np.load(BytesIO(files.read_bytes(folder.spark, folder.path(_ARRAYS)))))
+        links = HubLinks(folder.spark.sparkContext.broadcast((arrays.pop("hub_counts"), arrays.pop("hub_rows"))))
+        return cls(candidates, folder.read_table("profiles"), arrays, links)
+
+    def narrowed_to(self, customers: DataFrame) -> CandidateFeatures:
+        """The same features for just these customers.
+
+        Up to ``LISTED_CUSTOMERS`` ids become a filter on the scan of the profiles. More are left to the join.
+        """
+        ids = customers.select(F.hex("customer_id")).dropna().distinct().limit(LISTED_CUSTOMERS + 1).collect()
+        if len(ids) > LISTED_CUSTOMERS:
+            return self
+        listed = ", ".join(f"string(x'{digits}')" for (digits,) in ids)
+        return replace(self, profiles=self.profiles.where(f"customer_id IN ({listed or 'NULL'})"))
+
     def _with_profiles(self, customers: DataFrame) -> DataFrame:
         known = customers.join(self.profiles.drop("cutoff_name"), "customer_id", "left")
         return spread(known, F.xxhash64("customer_id"))

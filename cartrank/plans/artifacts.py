@@ -1,9 +1,7 @@
-"""Storing and restoring what a trained forest depends on: cutoffs, candidates and the feature order."""
+"""Releasing and restoring a trained forest with what it depends on: cutoffs, candidates and the feature order."""
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +12,18 @@ from cartrank.operators.candidates import Candidates
 from cartrank.operators.features import FEATURE_GROUPS, FEATURES
 from cartrank.operators.windows import TimeSplit, window_summary
 from cartrank.plans.datasets import INVOICES
-from cartrank.plans.study import PurchaseStudy
+from cartrank.plans.study import SPLIT_MANIFEST, PurchaseStudy, split_basis, split_of
 from cartrank.settings import CANDIDATE_CEILING, Settings
+from cartrank.sources import files
 from cartrank.sources.run_folder import MissingArtifact, RunFolder
 
-SPLIT_MANIFEST = "split_manifest"
 CANDIDATE_POLICY = "candidate_policy"
 CANDIDATE_TABLE = "candidates"
 FEATURE_SCHEMA = "feature_schema"
 
+_FOREST = ("models", "forest")
+_VERIFIED = "verified"
+
 
 class CheckFailed(RuntimeError):
     """A job found its own output unfit to publish."""
@@ -36,7 +37,8 @@ def save_split(run: RunFolder, study: PurchaseStudy) -> DataFrame:
     summary = run.write_summary(SPLIT_MANIFEST, summary.select("split_name", *cutoff_columns, *summary.columns[1:]))
     windows = {row.split_name: {name: row[name] for name in summary.columns[3:]} for row in summary.collect()}
     quantiles = dict(zip(("quantile_t1", "quantile_t2"), study.settings.split_quantiles))
-    run.write_document(SPLIT_MANIFEST, {**quantiles, **cutoffs, "windows": windows})
+    basis = split_basis(study.log, study.settings)
+    run.write_document(SPLIT_MANIFEST, {**quantiles, **cutoffs, "windows": windows, "basis": basis})
     if load_split(run) != study.split:
         raise CheckFailed("the stored cutoffs would not give the same windows")
     return summary
@@ -44,9 +46,7 @@ def save_split(run: RunFolder, study: PurchaseStudy) -> DataFrame:
 
 def load_split(run: RunFolder) -> TimeSplit:
     """The cutoffs that the run's manifest has frozen."""
-    manifest = run.read_document(SPLIT_MANIFEST)
-    cutoffs = (manifest[name] and datetime.fromisoformat(manifest[name]) for name in ("cutoff_t1", "cutoff_t2"))
-    return TimeSplit(INVOICES.time, *cutoffs)
+    return split_of(run.read_document(SPLIT_MANIFEST))
 
 
 def require_candidates_in_bounds(study: PurchaseStudy) -> None:
@@ -88,45 +88,70 @@ def save_study(run: RunFolder, study: PurchaseStudy) -> None:
     save_feature_schema(run, study)
 
 
-def load_study(run: RunFolder, settings: Settings) -> PurchaseStudy:
-    """The stored purchases, under the cutoffs and candidates that the saved forest was trained with."""
-    purchases = run.read_table(INVOICES.table)
-    _require_forest(run)
-    candidates = Candidates.from_counts(run.read_table(CANDIDATE_TABLE), CANDIDATE_CEILING)
-    return PurchaseStudy(purchases, load_split(run), settings, candidates)
+def save_forest(folder: RunFolder, forest: Forest) -> Forest:
+    """Save the forest beside a saved study and return it as loaded again."""
+    forest.save(folder.path(*_FOREST))
+    return _forest_in(folder)
 
 
-def _forest_path(run: RunFolder) -> str:
-    return run.path("models", "forest")
+def release_forest(run: RunFolder, study: PurchaseStudy, forest: Forest, matrix: DataFrame) -> float:
+    """Put a forest in service if its reloaded copy scores ``matrix`` alike; returns the largest difference.
+
+    The forest and its study go into a new, numbered folder under ``releases/``. The last write there marks it as
+    verified, and until then the release before it serves unchanged.
+    """
+    release = _release(run, max(_release_numbers(run), default=0) + 1)
+    save_study(release, study)
+    difference = forest.differences(save_forest(release, forest), matrix).agg(F.max("difference")).first()[0] or 0.0
+    if not difference < RELOAD_TOLERANCE:
+        raise CheckFailed(f"the reloaded forest's scores differ by up to {difference}")
+    release.write_document(_VERIFIED, {"reload_max_diff": difference})
+    for name in (SPLIT_MANIFEST, CANDIDATE_POLICY, FEATURE_SCHEMA):
+        run.write_document(name, release.read_document(name))
+    return difference
 
 
 def has_forest(run: RunFolder) -> bool:
-    return Forest.is_saved(run.spark, _forest_path(run)) and run.find_document(FEATURE_SCHEMA) is not None
+    return _find_release(run) is not None
 
 
-def _require_forest(run: RunFolder) -> None:
-    if not has_forest(run):
+def current_release(run: RunFolder) -> RunFolder:
+    """The folder of the newest verified forest."""
+    release = _find_release(run)
+    if release is None:
         raise MissingArtifact(f"{run.root} holds no saved forest with its feature schema; run retrain_forest first")
+    return release
 
 
-def save_forest(run: RunFolder, forest: Forest) -> Forest:
-    """Save the forest and return it as loaded again."""
-    forest.save(_forest_path(run))
-    return load_forest(run)
+def load_forest(run: RunFolder, release: RunFolder | None = None) -> Forest:
+    """The forest of a release, by default the current one."""
+    return _forest_in(release or current_release(run))
 
 
-def save_verified_forest(run: RunFolder, forest: Forest, matrix: DataFrame) -> float:
-    """Save the forest and fail unless its reloaded copy scores ``matrix`` alike; returns the largest difference."""
-    difference = forest.differences(save_forest(run, forest), matrix).agg(F.max("difference")).first()[0] or 0.0
-    if not difference < RELOAD_TOLERANCE:
-        raise CheckFailed(f"the reloaded forest's scores differ by up to {difference}")
-    return difference
+def load_study(run: RunFolder, settings: Settings, release: RunFolder | None = None) -> PurchaseStudy:
+    """The stored purchases, under the cutoffs and candidates of a release, by default the current one."""
+    purchases, release = run.read_table(INVOICES.table), release or current_release(run)
+    candidates = Candidates.from_counts(release.read_table(CANDIDATE_TABLE), CANDIDATE_CEILING)
+    return PurchaseStudy(purchases, load_split(release), settings, candidates)
+
+
+def _release(run: RunFolder, number: int) -> RunFolder:
+    return RunFolder(run.spark, run.path("releases", f"{number:06d}"))
+
+
+def _release_numbers(run: RunFolder) -> list[int]:
+    return [int(name) for name in files.child_names(run.spark, run.path("releases")) if name.isdigit()]
+
+
+def _find_release(run: RunFolder) -> RunFolder | None:
+    releases = (_release(run, number) for number in sorted(_release_numbers(run), reverse=True))
+    newest = next((release for release in releases if release.find_document(_VERIFIED)), None)
+    return newest if newest and Forest.is_saved(run.spark, newest.path(*_FOREST)) else None
 
 
-def load_forest(run: RunFolder) -> Forest:
+def _forest_in(folder: RunFolder) -> Forest:
     """The saved forest, provided that it takes its features in the order of the stored schema."""
-    _require_forest(run)
-    forest = Forest.load(run.spark, _forest_path(run))
-    if list(forest.features) != run.read_document(FEATURE_SCHEMA)["feature_names"]:
+    forest = Forest.load(folder.spark, folder.path(*_FOREST))
+    if list(forest.features) != folder.read_document(FEATURE_SCHEMA)["feature_names"]:
         raise CheckFailed("the saved forest was not trained on the features of the stored schema")
     return forest

@@ -34,6 +34,11 @@ from cartrank.sources.scratch import materialise
 DETERMINISTIC_MODELS = {"popularity": PurchaseStudy.fit_popularity, "item_cf": PurchaseStudy.fit_item_cf}
 SEEDED_MODELS = {"als": PurchaseStudy.fit_als, "two_tower": PurchaseStudy.fit_two_tower}
 MODELS = (*DETERMINISTIC_MODELS, *SEEDED_MODELS)
+RIVALS = ("forest", "popularity", "item_cf", "two_tower")
+
+
+def _longest_list(study: PurchaseStudy) -> int:
+    return max(LIST_LENGTH, *study.settings.depths)
 
 
 def _stored_hits(lists: DataFrame) -> DataFrame:
@@ -80,7 +85,7 @@ class Trials:
         started = time.perf_counter()
         model = (SEEDED_MODELS | DETERMINISTIC_MODELS)[name](study, *seed)
         trained = time.perf_counter()
-        hits = _stored_hits(model.recommend(study.customers("test"), LIST_LENGTH))
+        hits = _stored_hits(model.recommend(study.customers("test"), _longest_list(study)))
         return Trial(model, hits, trained - started, time.perf_counter() - trained)
 
 
@@ -151,7 +156,7 @@ def _comparison_table(hits: Mapping[str, DataFrame], pair_scores: Mapping[str, D
 def _chart_tables(
     study: PurchaseStudy, forest: Forest, forest_scores: DataFrame, hits: Mapping[str, DataFrame]
 ) -> dict[str, Callable[[], DataFrame]]:
-    activity = reports.train_activity(study)
+    activity, rivals = reports.train_activity(study), {name: hits[name] for name in ("popularity", "forest")}
     return {
         "weekly_invoice_volume": lambda: reports.weekly_invoices(study.log),
         "top_items": lambda: reports.best_sellers(study.rows("train")),
@@ -159,7 +164,7 @@ def _chart_tables(
         "rfm_histograms": lambda: reports.rfm_distributions(activity),
         "class_balance": lambda: label_balance(study),
         "forest_feature_importance": lambda: importance_table(forest),
-        "quality_by_depth": lambda: metrics_by_depth({name: hits[name] for name in ("popularity", "forest")}),
+        "quality_by_depth": lambda: metrics_by_depth(rivals, study.settings.depths),
         "forest_score_distribution": lambda: score_distribution(forest_scores),
         "exposure_lorenz_curve": lambda: exposure.lorenz_curve(tagged_union(hits, "model"), study.candidates),
     }
@@ -171,7 +176,7 @@ def publish_evaluation(run: RunFolder, study: PurchaseStudy) -> DataFrame:
     publish_efficiency(run, trials)
     forest_lists, forest_scores, _ = together(
         spark,
-        lambda: materialise(study.forest_lists(forest)),
+        lambda: materialise(study.forest_lists(forest, _longest_list(study))),
         lambda: forest.scored_pairs(study.test_matrix),
         lambda: publish_seed_benchmark(run, trials),
     )
@@ -256,6 +261,20 @@ def latent_model_comparison(spark: SparkSession, data_dir: str, settings: Settin
     return quality.join(reach, "model").withColumnRenamed("ap_10", "map_10")
 
 
+def _rival_lists(run: RunFolder, study: PurchaseStudy, k: int) -> DataFrame:
+    """The test customers' footprints, with the ranks of each of the ``RIVALS`` in a column of its name."""
+    fits = {
+        "forest": lambda: ForestRanker(artifacts.load_forest(run), study.scoring_features),
+        "popularity": study.fit_popularity,
+        "item_cf": study.fit_item_cf,
+        "two_tower": lambda: study.fit_two_tower(study.settings.seed),
+    }
+    customers = study.customers("test")
+    for name, model in for_each(run.spark, RIVALS, lambda name: fits[name]()).items():
+        customers = model.recommend(customers, k).select(*customers.columns, F.col("ranks").alias(name))
+    return customers
+
+
 def side_by_side_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -266,16 +285,35 @@ def side_by_side_recommendations(
     """
     run = RunFolder.at(spark, output_dir)
     study = trained_study(run, data_dir, settings)
-    fits = {
-        "forest": lambda: ForestRanker(artifacts.load_forest(run), study.scoring_features),
-        "popularity": study.fit_popularity,
-        "item_cf": study.fit_item_cf,
-        "two_tower": lambda: study.fit_two_tower(settings.seed),
-    }
-    customers, columns = study.customers("test"), ["customer_id", "place + 1 AS rec_rank"]
-    for name, model in for_each(spark, fits, lambda name: fits[name]()).items():
-        lists = model.recommend(customers, PRIMARY_DEPTH)
-        customers = lists.select(*customers.columns, F.col("ranks").alias(name))
+    lists, columns = _rival_lists(run, study, settings.top_k or PRIMARY_DEPTH), ["customer_id", "place + 1 AS rec_rank"]
+    for name in RIVALS:
         columns += [f"{name}_item", f"array_contains(test_ranks, {name}[place]) AS {name}_hit"]
-    items = {f"{name}_item": study.candidates.code_at(F.expr(f"{name}[place]")) for name in fits}
-    return with_entries(customers, "popularity", "cand_rank").withColumns(items).selectExpr(*columns)
+    items = {f"{name}_item": study.candidates.code_at(F.expr(f"{name}[place]")) for name in RIVALS}
+    return with_entries(lists, "popularity", "cand_rank").withColumns(items).selectExpr(*columns)
+
+
+def item_exclusion_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Set every item's real demand against what each recommender shows of it, to find those that are left out.
+
+    One row per item that was ever bought, with its ``cand_rank`` if it has one and its distinct buyers before and in
+    the test window. Per model, ``exposure`` counts the test customers who have the item in their first 10, and ``hits``
+    those of them who bought it. Niche and new items show as demand without exposure.
+    """
+    run = RunFolder.at(spark, output_dir)
+    study, models = trained_study(run, data_dir, settings), ("popularity", "item_cf", "forest", "two_tower")
+    buyers = study.log.select("stock_code", "customer_id", study.split.within("test").alias("is_test")).distinct()
+    demand = buyers.groupBy("stock_code").agg(
+        F.count_if(~F.col("is_test")).alias("history_buyers"), F.count_if("is_test").alias("test_buyers")
+    )
+    lists = _rival_lists(run, study, PRIMARY_DEPTH).unpivot("test_ranks", list(models), "model", "ranks")
+    counts = {}
+    for name in models:
+        is_shown = F.col("model") == name
+        counts[f"{name}_exposure"] = is_shown
+        counts[f"{name}_hits"] = is_shown & F.array_contains("test_ranks", F.col("cand_rank"))
+    by_rank = with_entries(lists, "ranks", "cand_rank").groupBy("cand_rank")
+    shown = by_rank.agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+    audit = study.candidates.with_rank(demand, "left").join(F.broadcast(shown), "cand_rank", "left")
+    return audit.fillna(0, list(counts)).select("stock_code", "cand_rank", *demand.columns[1:], *counts)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cartrank.functions.clock import to_micros
 from cartrank.functions.concurrency import for_each
 from cartrank.operators import cleaning
+from cartrank.settings import DATASET_IDS
 from cartrank.sources import tables
 from cartrank.sources.scratch import materialise
 from cartrank.sources.tables import SourceTable
@@ -25,8 +26,11 @@ class Dataset:
     names the column that orders the whole log instead.
     """
 
+    title: str
     table: str
     parts: tuple[SourceTable, ...]
+    cancellation_policy: str
+    missing_id_policy: str
     clean: Callable[..., DataFrame]
     outcome: Callable[[], Column]
     user: str
@@ -40,8 +44,12 @@ class Dataset:
     def has_clock(self) -> bool:
         return self.sequence is None
 
+    @property
+    def sources(self) -> tuple[SourceTable, ...]:
+        return self.parts + self.lookups
+
     def raw_paths(self, spark: SparkSession, data_dir: str) -> list[str]:
-        return [source.path(spark, data_dir) for source in self.parts + self.lookups]
+        return [source.path(spark, data_dir) for source in self.sources]
 
     def raw(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The stacked parts, typed but not yet cleaned."""
@@ -64,16 +72,21 @@ class Dataset:
 
 
 _INVOICE_RULES = {
+    "cancellation_policy": "Lines whose invoice number begins with a capital C are dropped.",
+    "missing_id_policy": "Lines without a customer are dropped.",
     "clean": cleaning.clean_invoice_lines,
     "outcome": cleaning.invoice_outcome,
     "user": "customer_id",
     "item": "stock_code",
     "time": "invoice_date",
 }
-INVOICES = Dataset("purchases", (tables.INVOICE_LINES,), **_INVOICE_RULES)
+INVOICES = Dataset("Gift shop invoices", "purchases", (tables.INVOICE_LINES,), **_INVOICE_RULES)
 WEB_EVENTS = Dataset(
+    "Web shop events",
     "visitor_events",
     (tables.VISITOR_EVENTS,),
+    cancellation_policy="The log has no cancellations; events of every type are kept.",
+    missing_id_policy="Events without a visitor or without an item are dropped.",
     clean=cleaning.clean_visitor_events,
     outcome=cleaning.event_outcome,
     user="visitorid",
@@ -81,8 +94,11 @@ WEB_EVENTS = Dataset(
     time="event_time",
 )
 GROCERY = Dataset(
+    "Grocery orders",
     "grocery_lines",
     (tables.GROCERY_ORDER_LINES,),
+    cancellation_policy="The orders have no cancellations; no line is dropped as one.",
+    missing_id_policy="Lines of unknown orders have no shopper and are dropped.",
     lookups=(tables.GROCERY_ORDERS,),
     clean=cleaning.attach_grocery_orders,
     outcome=lambda: F.lit("kept"),
@@ -92,16 +108,19 @@ GROCERY = Dataset(
     sequence="order_id",
 )
 LEDGER = Dataset(
+    "Two-year ledger",
     "ledger_purchases",
     (tables.LEDGER_YEAR_ONE, tables.LEDGER_YEAR_TWO),
     stack=cleaning.combine_ledger_sheets,
     **_INVOICE_RULES,
 )
-DATASETS = {"D1": INVOICES, "D2": WEB_EVENTS, "D3": GROCERY, "D4": LEDGER}
+DATASETS = dict(zip(DATASET_IDS, (INVOICES, WEB_EVENTS, GROCERY, LEDGER), strict=True))
 
 
-def read_interactions(spark: SparkSession, data_dir: str, single_pass: bool = False) -> dict[str, DataFrame]:
-    """Every dataset in the common form, from its raw tables.
+def read_interactions(
+    spark: SparkSession, data_dir: str, names: Sequence[str] = DATASET_IDS, single_pass: bool = False
+) -> dict[str, DataFrame]:
+    """The named datasets in the common form, from their raw tables.
 
     One that takes a join is stored, so that the join is paid once, unless the caller makes only a ``single_pass``.
     """
@@ -111,4 +130,4 @@ def read_interactions(spark: SparkSession, data_dir: str, single_pass: bool = Fa
         log = dataset.interactions(dataset.cleaned(spark, data_dir))
         return materialise(log) if dataset.lookups and not single_pass else log
 
-    return for_each(spark, DATASETS, read)
+    return for_each(spark, names, read)

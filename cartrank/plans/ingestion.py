@@ -6,12 +6,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartrank.functions.concurrency import for_each, together
 from cartrank.functions.frames import small_frame, tagged_union
 from cartrank.operators.cleaning import OUTCOMES, outcome_counts
 from cartrank.plans.datasets import DATASETS, GROCERY, INVOICES, LEDGER, WEB_EVENTS, Dataset
-from cartrank.sources.checksums import files_sha256, listing_stamp
+from cartrank.sources import files
+from cartrank.sources.checksums import files_match, files_sha256, listing_stamp
 from cartrank.sources.run_folder import RunFolder
 
 DATASET_MANIFEST = "dataset_manifest"
@@ -20,6 +22,10 @@ _CARD_COLUMNS = (
     "cancellations_removed bigint, invalid_qty_price_removed bigint, unique_customers bigint, unique_items bigint, "
     "first_date date, last_date date, raw_sha256 string, cleaned_sha256 string"
 )
+_ORIGIN_COLUMNS = (
+    "dataset_name string, source_tables array<string>, cancellation_policy string, missing_id_policy string, "
+    "cleaned_path string"
+)
 
 
 def _raw_rows(run: RunFolder, data_dir: str, dataset: Dataset) -> DataFrame:
@@ -103,11 +109,12 @@ def _ingest_with_card(run: RunFolder, data_dir: str, dataset_id: str) -> dict[st
         F.min(day).alias("first_date"),
         F.max(day).alias("last_date"),
     )
+    cleaned_path = files.qualified(spark, run.path("tables", dataset.table))
     measured, raw_sha256, cleaned_sha256 = together(
         spark,
         extent.first,
         lambda: files_sha256(spark, dataset.raw_paths(spark, data_dir)),
-        lambda: files_sha256(spark, [run.path("tables", dataset.table)]),
+        lambda: files_sha256(spark, [cleaned_path]),
     )
     return {
         "dataset_id": dataset_id,
@@ -115,6 +122,11 @@ def _ingest_with_card(run: RunFolder, data_dir: str, dataset_id: str) -> dict[st
         **measured.asDict(),
         "raw_sha256": raw_sha256,
         "cleaned_sha256": cleaned_sha256,
+        "dataset_name": dataset.title,
+        "source_tables": [source.name for source in dataset.sources],
+        "cancellation_policy": dataset.cancellation_policy,
+        "missing_id_policy": dataset.missing_id_policy,
+        "cleaned_path": cleaned_path,
     }
 
 
@@ -123,13 +135,38 @@ def ingest_all_datasets(spark: SparkSession, data_dir: str, output_dir: str | No
 
     One row per ``dataset_id`` says how many rows came in, which rules removed how many, how many customers and
     items remain and which days they span. The checksums let a later check tell whether the files have changed.
+    The stored cards also have the origin that ``dataset_provenance`` reports.
     """
     run = RunFolder.at(spark, output_dir)
     cards = for_each(spark, DATASETS, lambda dataset_id: _ingest_with_card(run, data_dir, dataset_id))
     manifest = {name: {**card, "raw_paths": DATASETS[name].raw_paths(spark, data_dir)} for name, card in cards.items()}
     run.write_document(DATASET_MANIFEST, manifest)
-    table = small_frame(spark, (card.values() for card in cards.values()), _CARD_COLUMNS)
-    return run.write_summary("ingest_all_datasets", table)
+    table = small_frame(spark, (card.values() for card in cards.values()), f"{_CARD_COLUMNS}, {_ORIGIN_COLUMNS}")
+    table = table.withColumn("source_tables", F.array_join("source_tables", " "))
+    return run.write_summary("ingest_all_datasets", table).select(StructType.fromDDL(_CARD_COLUMNS).names)
+
+
+def dataset_provenance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Say where each dataset came from and how it was cleaned, and check that the record leads to its cleaned table.
+
+    One row per ``dataset_id`` of the stored manifest; if there is none, the datasets are ingested first. The table at
+    ``cleaned_path`` is counted and checksummed. One that is missing has 0 rows and no match, and is not rebuilt.
+    """
+    run = RunFolder.at(spark, output_dir)
+    if run.find_document(DATASET_MANIFEST) is None:
+        ingest_all_datasets(spark, data_dir, run.root)
+    manifest, origin = run.read_document(DATASET_MANIFEST), StructType.fromDDL(_ORIGIN_COLUMNS).names
+
+    def trace(dataset_id: str) -> tuple:
+        card, rows, matches = manifest[dataset_id], 0, False
+        if files.exists(spark, path := card["cleaned_path"]):
+            # With a declared schema and damaged files skipped, an emptied or corrupted table is reported too.
+            rows = spark.read.schema("unread int").option("ignoreCorruptFiles", True).parquet(path).count()
+            matches = files_match(spark, [path], card["cleaned_sha256"])
+        return dataset_id, *(card[name] for name in origin), rows, matches
+
+    columns = f"dataset_id string, {_ORIGIN_COLUMNS}, stored_rows bigint, checksum_matches boolean"
+    return small_frame(spark, for_each(spark, manifest, trace).values(), columns)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

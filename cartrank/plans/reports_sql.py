@@ -83,3 +83,10 @@ CUSTOMER_FUTURE_ITEMS = f"""
 WITH {STUDY}
 SELECT customer_id, stock_code, {_FIRST_DESCRIPTION} AS description, sum(quantity)::BIGINT AS total_qty
 FROM log WHERE split_name = 'test' GROUP BY customer_id, stock_code"""
+
+CUSTOMER_FIRST_PURCHASES = f"""
+WITH {STUDY},
+firsts AS (SELECT customer_id, stock_code, min(invoice_date) AS first_bought FROM history GROUP BY ALL)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY first_bought, stock_code)::INT AS item_no,
+    stock_code, first_bought, description, item_no <= 5 AS in_report
+FROM firsts JOIN ({ITEM_DESCRIPTIONS}) USING (stock_code)"""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,80 +12,116 @@ from cartrank.functions.concurrency import together
 from cartrank.functions.frames import small_frame
 from cartrank.models.forest import ForestRanker
 from cartrank.models.lists import list_rows
+from cartrank.operators.candidate_features import CandidateFeatures
 from cartrank.operators.skew import salted_lookup
 from cartrank.plans import artifacts
-from cartrank.plans.reports import display_descriptions
+from cartrank.plans.datasets import INVOICES
+from cartrank.plans.reports import display_descriptions, sample_histories
 from cartrank.plans.study import PurchaseStudy
 from cartrank.plans.training import trained_study
 from cartrank.settings import DEFAULTS, Settings
+from cartrank.sources.checksums import short_name
 from cartrank.sources.run_folder import RunFolder
 from cartrank.sources.scratch import materialise
 from cartrank.sources.tables import RECOMMENDATION_REQUESTS
 
 DEFAULT_LIST_LENGTH = 10
 ANSWER_COLUMNS = ("request_id", "rec_rank", "customer_id", "stock_code", "score", "is_repeat", "description")
-_SUMMARY_OF = {"history_invoices": "cust_txns", "history_items": "cust_items", "history_spend": "cust_spend"}
+_SUMMARY_OF = {
+    "history_invoices": "bigint(profile.cust_txns)",
+    "history_items": "bigint(profile.cust_items)",
+    "history_spend": "profile.cust_spend",
+}
+_COMPLETE = "complete"
+
+
+class CustomerReport(NamedTuple):
+    """What is shown for one customer: their totals, the items they bought first, and their list."""
+
+    totals: DataFrame
+    sample_history: DataFrame
+    recommendations: DataFrame
+
+
+def _stored_inputs(release: RunFolder, study: PurchaseStudy) -> RunFolder:
+    """The folder in a release with all that serving needs from the purchases. It is built once for each ingestion."""
+    inputs = RunFolder(release.spark, release.path("serving", short_name(sorted(study.log.inputFiles()))))
+
+    def store_descriptions() -> None:
+        descriptions = materialise(display_descriptions(study.log))
+        inputs.write_table("descriptions", study.candidates.with_rank(descriptions).drop("cand_rank"))
+        inputs.write_table("histories", sample_histories(study.rows("history"), descriptions), order_by="customer_id")
+
+    if inputs.find_document(_COMPLETE) is None:
+        together(release.spark, lambda: study.scoring_features.save(inputs), store_descriptions)
+        inputs.write_document(_COMPLETE, {"features_as_of": study.split.t2})
+    return inputs
 
 
 @dataclass(frozen=True)
 class RecommendationService:
-    """The saved forest with the features and descriptions it needs, prepared once for any number of requests."""
+    """The released forest with the features stored beside it. Answering costs what the requests ask for."""
 
     ranker: ForestRanker
     descriptions: DataFrame
+    histories: DataFrame
 
     @classmethod
     def load(cls, run: RunFolder, settings: Settings = DEFAULTS) -> RecommendationService:
         """Serve from a finished run. Raises ``MissingArtifact`` if its purchases or forest are absent."""
-        return cls.for_study(run, artifacts.load_study(run, settings).with_features_at("t2"))
+        run.finished_path("tables", INVOICES.table)
+        release = artifacts.current_release(run)
+        return cls._of(run, release, artifacts.load_study(run, settings, release).with_features_at("t2"))
 
     @classmethod
     def prepare(cls, run: RunFolder, data_dir: str, settings: Settings = DEFAULTS) -> RecommendationService:
-        """Like ``load``, but first ingest the purchases and save the default forest if they are absent."""
+        """Like ``load``, but first ingest the purchases and release the default forest if they are absent."""
         return cls.for_study(run, trained_study(run, data_dir, settings))
 
     @classmethod
     def for_study(cls, run: RunFolder, study: PurchaseStudy) -> RecommendationService:
-        """Serve the run's saved forest with the study's features as of ``t2``."""
-        forest = artifacts.load_forest(run)
-        features, descriptions = together(
-            run.spark,
-            lambda: study.scoring_features,
-            lambda: materialise(display_descriptions(study.candidates.with_rank(study.log))),
-        )
-        return cls(ForestRanker(forest, features), descriptions)
+        """Serve the run's current forest, given the study behind it."""
+        return cls._of(run, artifacts.current_release(run), study)
+
+    @classmethod
+    def _of(cls, run: RunFolder, release: RunFolder, study: PurchaseStudy) -> RecommendationService:
+        inputs = _stored_inputs(release, study)
+        ranker = ForestRanker(artifacts.load_forest(run, release), CandidateFeatures.load(inputs, study.candidates))
+        return cls(ranker, inputs.read_table("descriptions"), inputs.read_table("histories"))
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """One row per ``request_id`` and rank. Retries count once; unknown customers have no history.
 
-        Each customer is scored once, however often they ask, and their requests take what they need of that list.
+        Only the profiles of those who ask are read. Each is scored once, to the longest length that they ask for,
+        and their requests take what they need of that list.
         """
         wanted = (
             requests.select("request_id", "customer_id", F.coalesce("top_k", F.lit(DEFAULT_LIST_LENGTH)).alias("k"))
             .where("customer_id IS NOT NULL AND k >= 1")
             .distinct()
         )
-        answered = salted_lookup(wanted, "customer_id", "request_id", self._lists, F.max("k").alias("longest"))
+        ranker = replace(self.ranker, features=self.ranker.features.narrowed_to(wanted))
+
+        def lists_of(customers: DataFrame) -> DataFrame:
+            facts = {name: F.expr(value) for name, value in _SUMMARY_OF.items()}
+            lists = ranker.profiled_lists(customers, F.col("longest"))
+            return lists.withColumns({**facts, "bought_ranks": F.col("profile.bought.cand_rank")}).drop("profile")
+
+        answered = salted_lookup(wanted, "customer_id", "request_id", lists_of, F.max("k").alias("longest"))
         lists = answered.withColumn("ranks", F.slice("ranks", 1, F.least("k", F.size("ranks"))))
-        entries = list_rows(lists, self.ranker.features.candidates)
+        entries = list_rows(lists, ranker.features.candidates)
         is_repeat = F.coalesce(F.array_contains("bought_ranks", F.col("cand_rank")), F.lit(False))
         described = entries.withColumn("is_repeat", is_repeat).join(F.broadcast(self.descriptions), "stock_code")
         return described.select(*ANSWER_COLUMNS, *_SUMMARY_OF)
 
-    def answer_one(self, customer_id: str, k: int = DEFAULT_LIST_LENGTH) -> DataFrame:
-        """The list of a single customer, best first."""
-        columns = "request_id bigint, customer_id string, top_k int"
-        request = small_frame(self.descriptions.sparkSession, [(0, customer_id, k)], columns)
-        return self.answer(request).drop("request_id").orderBy("rec_rank").limit(max(k, 0))
-
-    def _lists(self, customers: DataFrame) -> DataFrame:
-        summary = (F.col(feature).alias(name) for name, feature in _SUMMARY_OF.items())
-        bought_ranks = F.col("bought.cand_rank").alias("bought_ranks")
-        histories = self.ranker.features.profiles.select("customer_id", bought_ranks, *summary)
-        ranked = self.ranker.recommend(customers, len(self.ranker.features.candidates))
-        length = F.least("longest", F.size("ranks"))
-        lists = ranked.withColumns({name: F.slice(name, 1, length) for name in ("ranks", "scores")})
-        return lists.join(histories, "customer_id", "left").fillna(0, list(_SUMMARY_OF))
+    def report(self, customer_id: str, k: int = DEFAULT_LIST_LENGTH) -> CustomerReport:
+        """The report on a single customer, with their ``k`` best items. An unknown one has totals of 0."""
+        spark, columns = self.descriptions.sparkSession, "request_id bigint, customer_id string, top_k int"
+        answer = self.answer(small_frame(spark, [(0, customer_id, max(k, 1))], columns))
+        answer = small_frame(spark, sorted(answer.collect()), answer.schema)
+        history = self.histories.where(F.col("customer_id") == customer_id).drop("customer_id").orderBy("item_no")
+        totals = answer.select("customer_id", *_SUMMARY_OF).limit(1)
+        return CustomerReport(totals, history, answer.select(*ANSWER_COLUMNS[1:]).limit(max(k, 0)))
 
 
 def recommend_for_requests(
@@ -107,7 +144,8 @@ def dashboard_recommendations(
     run = RunFolder.at(spark, output_dir)
     study = trained_study(run, data_dir, settings)
     service = RecommendationService.for_study(run, study)
-    lists = service.ranker.recommend(study.customers("test").where("history_items > 0"), DEFAULT_LIST_LENGTH)
+    returning = study.customers("test").where("history_items > 0")
+    lists = service.ranker.recommend(returning, settings.top_k or DEFAULT_LIST_LENGTH)
     entries = list_rows(lists, study.candidates).join(F.broadcast(service.descriptions), "stock_code")
     rank = F.col("cand_rank")
     flags = {"is_repeat": F.array_contains("history_ranks", rank), "is_hit": F.array_contains("test_ranks", rank)}

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from copy import copy
 from datetime import datetime
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,21 +25,41 @@ from cartrank.models.svd import TruncatedSvd
 from cartrank.operators import sampling
 from cartrank.operators.candidate_features import CandidateFeatures
 from cartrank.operators.candidates import Candidates
-from cartrank.operators.cleaning import clean_invoice_lines
 from cartrank.operators.features import FEATURES, FeatureTables
 from cartrank.operators.footprints import customer_footprints
 from cartrank.operators.ranking_metrics import DEPTHS
 from cartrank.operators.windows import TimeSplit
+from cartrank.plans.datasets import INVOICES
 from cartrank.settings import DEFAULTS, Settings
+from cartrank.sources.checksums import short_name
+from cartrank.sources.run_folder import RunFolder
 from cartrank.sources.scratch import materialise
 from cartrank.sources.tables import INVOICE_LINES
 
 LIST_LENGTH = max(DEPTHS)
+SPLIT_MANIFEST = "split_manifest"
 
 
 def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned invoice lines, straight from the raw table."""
-    return clean_invoice_lines(INVOICE_LINES.read(spark, data_dir))
+    """The cleaned invoice lines: from the raw table, or as they are stored if ``data_dir`` is a run folder."""
+    run = RunFolder(spark, data_dir)
+    return run.read_table(INVOICES.table) if _is_run_folder(run) else INVOICES.cleaned(spark, data_dir)
+
+
+def _is_run_folder(folder: RunFolder) -> bool:
+    """A folder that also holds the raw table does not count, since that may be newer."""
+    return folder.has_table(INVOICES.table) and INVOICE_LINES.find(folder.spark, folder.root) is None
+
+
+def split_of(manifest: dict[str, Any]) -> TimeSplit:
+    """The cutoffs that a split manifest has frozen."""
+    cutoffs = (manifest[name] and datetime.fromisoformat(manifest[name]) for name in ("cutoff_t1", "cutoff_t2"))
+    return TimeSplit(INVOICES.time, *cutoffs)
+
+
+def split_basis(purchases: DataFrame, settings: Settings) -> str:
+    """What cutoffs were derived from. Spark names its files anew with every write."""
+    return short_name(sorted(purchases.inputFiles()), settings.split_quantiles)
 
 
 class Study:
@@ -120,8 +140,16 @@ class PurchaseStudy(Study):
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> PurchaseStudy:
-        """The study of the invoice lines in a data folder."""
-        return cls.of_purchases(read_purchases(spark, data_dir), settings)
+        """The study of the invoice lines in a data folder.
+
+        Given a run folder, it reads the time-ordered purchases there, so that a window skips the files of the others,
+        and takes the cutoffs from the manifest as long as that describes these purchases and quantiles.
+        """
+        purchases, run = read_purchases(spark, data_dir), RunFolder(spark, data_dir)
+        manifest = run.find_document(SPLIT_MANIFEST) if _is_run_folder(run) else None
+        if manifest and manifest.get("basis") == split_basis(purchases, settings):
+            return cls(purchases, split_of(manifest), settings)
+        return cls.of_purchases(purchases, settings)
 
     @property
     def cutoffs(self) -> dict[str, datetime | None]:

@@ -1,4 +1,4 @@
-"""Every tunable number of the library, with the defaults that the documented results use."""
+"""What a user may configure, with the defaults that the documented results use."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from typing import Any
 
 # Candidate lists, and matrices of that width, are broadcast; no configuration may exceed this size.
 CANDIDATE_CEILING = 4096
+DATASET_IDS = ("D1", "D2", "D3", "D4")
 
 
 @dataclass(frozen=True)
@@ -39,13 +40,19 @@ class NegativeCounts:
 
 @dataclass(frozen=True)
 class ForestSpec:
-    """One random forest. ``max_features`` is 'sqrt' or a fraction; a ``max_depth`` of None is unlimited."""
+    """One random forest. ``max_features`` is 'sqrt' or a fraction; a ``max_depth`` of None is unlimited.
+
+    It is grown in fits of ``grove_trees`` trees. ``max_pairs`` bounds the labelled pairs that it learns from, and so
+    its nodes: beyond that, whole customers are drawn by a hash of their id and the seed. Scoring still covers all.
+    """
 
     trees: int = 300
     max_depth: int | None = 20
     min_leaf: int = 2
     max_features: str = "sqrt"
     balanced: bool = True
+    grove_trees: int = 50
+    max_pairs: int = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -57,11 +64,11 @@ class ForestGrid:
     min_leaf: tuple[int, ...] = (1, 2, 5)
     trees: tuple[int, ...] = (200, 400)
 
-    def specs(self) -> dict[int, ForestSpec]:
-        """All combinations, numbered from 1 with the tree count varying fastest."""
+    def specs(self, base: ForestSpec = ForestSpec()) -> dict[int, ForestSpec]:
+        """All combinations, numbered from 1 with the tree count varying fastest, and otherwise like ``base``."""
         combinations = product(self.max_depth, self.max_features, self.min_leaf, self.trees)
         return {
-            number: ForestSpec(trees, depth or None, leaf, str(features))
+            number: replace(base, trees=trees, max_depth=depth or None, min_leaf=leaf, max_features=str(features))
             for number, (depth, features, leaf, trees) in enumerate(combinations, start=1)
         }
 
@@ -78,22 +85,34 @@ class AlsSpec:
 
 @dataclass(frozen=True)
 class EmbeddingSpec:
-    """Mini-batch training of an embedding scorer; one task trains on about ``shard_pairs`` pairs at a time."""
+    """Mini-batch training of an embedding scorer.
+
+    The pairs are always divided into at least ``min_shards`` shards, of at most about ``shard_pairs`` pairs. In each
+    pass a shard takes ``steps`` steps, however many pairs it has.
+    """
 
     width: int = 24
     passes: int = 8
-    batch_size: int = 512
+    steps: int = 75
     learning_rate: float = 0.003
     shard_pairs: int = 40_000
+    min_shards: int = 4
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The whole configuration of a run."""
+    """The whole configuration of a run.
+
+    ``depths`` are the list lengths of the tables that have a row per ``k``, and ``replication_depths`` those of the
+    comparisons across ``datasets``. ``top_k`` sets the length of recommendation lists and dashboards; without it, each
+    query has its own, 10 or 20.
+    """
 
     seed: int = 42
     benchmark_seeds: tuple[int, ...] = (42, 101, 2024)
     split_quantiles: tuple[float, float] = (0.70, 0.85)
+    depths: tuple[int, ...] = (5, 10, 20)
+    top_k: int | None = None
     min_customer_invoices: int = 2
     min_item_buyers: int = 5
     bootstrap_resamples: int = 1000
@@ -103,6 +122,8 @@ class Settings:
     negatives: NegativeCounts = NegativeCounts()
     forest: ForestSpec = ForestSpec()
     forest_grid: ForestGrid = ForestGrid()
+    datasets: tuple[str, ...] = DATASET_IDS
+    replication_depths: tuple[int, ...] = (5, 10)
     replication_forest: ForestSpec = ForestSpec(trees=100, max_depth=12, balanced=False)
     replication_negatives: int = 25
     als: AlsSpec = AlsSpec()
@@ -113,6 +134,11 @@ class Settings:
         first, second = self.split_quantiles
         if not 0 <= first <= second <= 1:
             raise ValueError(f"split quantiles must ascend within [0, 1], got {self.split_quantiles}")
+        for lengths in (self.depths, self.replication_depths, [1 if self.top_k is None else self.top_k]):
+            if min(lengths, default=0) < 1:
+                raise ValueError(f"list lengths must be positive, got {lengths}")
+        if not self.datasets or not set(self.datasets) <= set(DATASET_IDS):
+            raise ValueError(f"datasets must be some of {DATASET_IDS}, got {self.datasets}")
 
     @classmethod
     def from_toml(cls, text: str) -> Settings:

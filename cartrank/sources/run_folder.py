@@ -93,8 +93,14 @@ class RunFolder:
         """Record the overall result of a job that reports failures instead of raising them."""
         self.write_document(f"{job}_status", {"passed": passed, **details})
 
+    def has_passed(self, job: str) -> bool:
+        return self._outcome(job) is True
+
     def has_failed(self, job: str) -> bool:
-        return (self.find_document(f"{job}_status") or {}).get("passed") is False
+        return self._outcome(job) is False
+
+    def _outcome(self, job: str) -> bool | None:
+        return (self.find_document(f"{job}_status") or {}).get("passed")
 
     def write_manifest(self, name: str, entries: DataFrame) -> DataFrame:
         """Store a manifest that grows with the data as a folder of JSON lines, and return it as read back."""

@@ -47,7 +47,10 @@ def test_settings_override_only_what_they_name():
     assert (settings.replication_forest.max_depth, settings.als) == (12, DEFAULTS.als)
 
 
-@pytest.mark.parametrize("text", ["sead = 1", "split_quantiles = [0.9, 0.1]", "[candidates]\nmaximum = 100000"])
+@pytest.mark.parametrize(
+    "text",
+    ["sead = 1", "split_quantiles = [0.9, 0.1]", "[candidates]\nmaximum = 100000", "top_k = 0", "datasets = ['D9']"],
+)
 def test_unsound_settings_are_refused(text):
     with pytest.raises(ValueError):
         Settings.from_toml(text)

@@ -5,13 +5,14 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from cartrank.functions.frames import small_frame
 from cartrank.models.forest import Forest, ForestRanker, model_inputs
-from cartrank.models.forest_training import DEEP_GROVE_TREES, TrainingSet, fit_forest
+from cartrank.models.forest_training import TrainingSet, fit_forest
 from cartrank.models.frequency_forest import FrequencyRanker, frequency_features
 from cartrank.models.lists import lists_from_scores
 from cartrank.models.popularity import Popularity
@@ -26,7 +27,7 @@ from tests.builders import QUICK, grouped
 from tests.compare import assert_same_rows
 
 INPUTS = ("signal", "noise", "constant")
-SPEC = ForestSpec(trees=DEEP_GROVE_TREES + 5, max_depth=4)
+SPEC = ForestSpec(trees=30, max_depth=4, grove_trees=25)
 
 
 @pytest.fixture(scope="module")
@@ -42,8 +43,8 @@ def matrix(spark):
 
 @pytest.fixture(scope="module")
 def grown(matrix):
-    with TrainingSet(matrix, INPUTS) as pairs:
-        groves = pairs.grow(SPEC, seed=1)
+    with TrainingSet(matrix, INPUTS, SPEC.max_pairs, seed=1) as pairs:
+        groves = pairs.grow(SPEC)
         return groves, pairs.forest_of(groves, SPEC)
 
 
@@ -53,7 +54,7 @@ def _largest_difference(first: Forest, second: Forest, matrix) -> float:
 
 def test_scores_and_importances_equal_those_of_spark_ml(spark, matrix, grown):
     groves, forest = grown
-    models = [RandomForestClassificationModel.load(grove.path) for grove in groves]
+    models = [RandomForestClassificationModel.load(grove) for grove in groves]
     sizes = [model.getNumTrees for model in models]
     vectors = matrix.withColumn("features", array_to_vector(model_inputs(INPUTS)))
     scores = [model.transform(vectors).select(vector_to_array("probability")[1]).toPandas() for model in models]
@@ -65,10 +66,18 @@ def test_scores_and_importances_equal_those_of_spark_ml(spark, matrix, grown):
     assert forest.importances()["signal"] > 0.6 and forest.importances()["constant"] == 0
 
 
-def test_scoring_in_several_passes_changes_nothing(matrix, grown):
-    forest = grown[1]
-    piecemeal = replace(forest, nodes_per_pass=sum(forest.tree_sizes.values()) // 3)
-    assert _largest_difference(forest, piecemeal, matrix) < 1e-12
+def test_scoring_in_several_passes_changes_nothing_and_holds_one_broadcast_at_a_time(matrix, grown, monkeypatch):
+    forest, broadcast, made = grown[1], SparkContext.broadcast, []
+
+    def after_the_others_are_released(*arguments):
+        assert not any(earlier._jbroadcast.isValid() for earlier in made)
+        made.append(broadcast(*arguments))
+        return made[-1]
+
+    expected = forest.score(matrix)
+    monkeypatch.setattr(SparkContext, "broadcast", after_the_others_are_released)
+    assert_same_rows(replace(forest, nodes_per_pass=sum(forest.tree_sizes.values()) // 3).score(matrix), expected)
+    assert len(made) == 3
 
 
 def test_a_saved_forest_scores_alike(spark, matrix, grown, tmp_path):
@@ -91,16 +100,24 @@ def test_balancing_gives_both_labels_equal_weight(matrix, balanced, prior):
     assert blind.score(matrix).first().score == pytest.approx(prior, abs=0.05)
 
 
-def test_a_grove_is_shared_only_between_depth_limits_that_it_never_reaches(matrix):
+def test_the_number_of_fits_does_not_depend_on_the_data(matrix, grown):
     separable = matrix.withColumn("signal", F.col("label").cast("double"))
-    spec = ForestSpec(trees=10, max_depth=None)
-    with TrainingSet(separable, INPUTS) as pairs:
-        unlimited = pairs.grow(spec, seed=1)
-        assert 1 < unlimited[0].depth_reached < 25
-        assert pairs.grow(replace(spec, max_depth=25), seed=1) == unlimited
-        assert pairs.grow(replace(spec, max_depth=1), seed=1) != unlimited
-        shared = pairs.forest_of(unlimited, spec)
-    assert _largest_difference(shared, fit_forest(separable, INPUTS, replace(spec, max_depth=25), seed=1), matrix) == 0
+    larger = matrix.withColumn("customer_id", F.explode(F.expr("transform(sequence(1, 40), n -> string(n))")))
+    for other in (separable, larger, matrix.limit(5)):
+        with TrainingSet(other, INPUTS, SPEC.max_pairs, seed=1) as pairs:
+            assert len(pairs.grow(SPEC)) == len(grown[0]) == 2
+
+
+@pytest.mark.parametrize(("max_pairs", "used"), [(600, 600), (599, 585), (100, 90)])
+def test_the_bound_on_pairs_keeps_whole_customers_however_the_rows_lie(matrix, max_pairs, used):
+    one, other = (TrainingSet(rows, INPUTS, max_pairs, seed=1) for rows in (matrix, matrix.repartition(7)))
+    assert one.pairs == used and one.label_counts == other.label_counts
+
+
+def test_an_unknown_model_layout_fails_clearly(spark, matrix, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "data"))
+    with pytest.raises(RuntimeError, match="unknown layout"):
+        TrainingSet(matrix, INPUTS, SPEC.max_pairs, seed=1).forest_of([str(tmp_path)], SPEC)
 
 
 def test_the_grid_is_numbered_with_trees_varying_fastest():
@@ -126,9 +143,9 @@ def test_the_frequency_ranker_equals_scoring_every_combination(study):
 
 def test_deep_trees_score_like_spark_ml(matrix):
     spec = ForestSpec(trees=4, max_depth=9, min_leaf=1)
-    with TrainingSet(matrix, INPUTS) as pairs:
-        (grove,) = pairs.grow(spec, seed=1)
-    forest, model = pairs.forest_of([grove], spec), RandomForestClassificationModel.load(grove.path)
+    with TrainingSet(matrix, INPUTS, SPEC.max_pairs, seed=1) as pairs:
+        (grove,) = pairs.grow(spec)
+    forest, model = pairs.forest_of([grove], spec), RandomForestClassificationModel.load(grove)
     assert max(forest.tree_sizes.values()) > SMALL_TREE_NODES
     both = model.transform(forest.score(matrix).withColumn("features", array_to_vector(model_inputs(INPUTS))))
     ours, theirs = zip(*both.select("score", vector_to_array("probability")[1]).collect())

@@ -8,10 +8,13 @@ import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 
-from cartrank.plans import exports, ingestion
+from cartrank.plans import estimates, exports, ingestion, recommenders, splits
+from cartrank.plans.recommenders_sql import POPULARITY_TOPK
+from cartrank.plans.study import PurchaseStudy
+from cartrank.settings import Settings
 from cartrank.sources import invoice_exports
 from cartrank.sources.tables import INVOICE_FILES
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.odd_tables import MALFORMED_RECORDS, WELL_FORMED_RECORDS
 
 
@@ -66,3 +69,46 @@ def test_checksum_failures_are_reported_without_stopping(spark, odd_dir, run):
     status = dict(exports.verify_file_checksums(spark, odd_dir, run.root).select("file_path", "status").collect())
     assert [status[f"{name}.csv"] for name in ("restored", "emptied", "tied")] == ["match", "mismatch", "missing"]
     assert run.has_failed("verify_file_checksums")
+
+
+def test_provenance_leads_to_each_cleaned_table_and_reports_a_lost_or_changed_one(spark, odd_dir, run, tmp_path):
+    rows = {row.dataset_id: row for row in ingestion.dataset_provenance(spark, odd_dir, run.root).collect()}
+    cards = {card.dataset_id: card for card in run.read_result("ingest_all_datasets").collect()}
+    assert rows["D3"].source_tables == ["grocery_order_lines", "grocery_orders"] == cards["D3"].source_tables.split()
+    assert len({row.dataset_name for row in rows.values()}) == len({row.cleaned_path for row in rows.values()}) == 4
+    assert all(all(row) and row.stored_rows == cards[name].filtered_rows for name, row in rows.items())
+
+    # The damage is made up for the test: one table is not where it was, one has a file twice, one is overwritten.
+    manifest = run.read_document("dataset_manifest")
+    run.write_document("dataset_manifest", manifest | {"D1": manifest["D1"] | {"cleaned_path": str(tmp_path / "lost")}})
+    part = next(Path(run.path("tables", "visitor_events")).glob("part-*"))
+    shutil.copy(part, part.with_name("part-copy.parquet"))
+    next(Path(run.path("tables", "grocery_lines")).glob("part-*")).write_bytes(b"not a Parquet file")
+    after = {row.dataset_id: row[-2:] for row in ingestion.dataset_provenance(spark, odd_dir, run.root).collect()}
+    assert after["D1"] == (0, False) and not (tmp_path / "lost").exists()
+    assert after["D2"] == (rows["D2"].stored_rows + pq.read_metadata(part).num_rows, False)
+    assert after["D3"] < (rows["D3"].stored_rows,) and not after["D3"][1] and after["D4"] == rows["D4"][-2:]
+
+
+def test_repeating_and_reordering_rows_changes_no_estimate(spark, odd_dir, tmp_path):
+    events = spark.range(50_000).selectExpr(
+        "id AS timestamp_ms", "id AS visitorid", "'view' AS event_type", "-id AS itemid", "id AS transactionid"
+    )
+    cards = []
+    for name, rows in {"once": events, "twice": events.union(events).repartition(5)}.items():
+        data = shutil.copytree(odd_dir, tmp_path / name, ignore=shutil.ignore_patterns("visitor_events*"))
+        rows.write.parquet(str(data / "visitor_events.parquet"))
+        cards.append(estimates.approx_dataset_cards(spark, str(data)).where("dataset_id = 'D2'").first())
+    assert [card.interactions for card in cards] == [50_000, 100_000]
+    assert cards[0][2:] == cards[1][2:] == pytest.approx([50_000] * 3, rel=0.05)
+
+
+def test_queries_on_a_run_folder_use_its_purchases_and_current_cutoffs(spark, odd_dir, study, run, monkeypatch):
+    ingestion.ingest_invoices(spark, odd_dir, run.root)
+    splits.split_manifest(spark, run.root, run.root)
+    monkeypatch.setattr(PurchaseStudy, "of_purchases", lambda *_: "split anew")
+    assert PurchaseStudy.read(spark, run.root).split == study.split
+    assert_same_rows(recommenders.popularity_topk(spark, run.root), run_sql(odd_dir, POPULARITY_TOPK))
+    assert PurchaseStudy.read(spark, run.root, Settings(split_quantiles=(0.5, 0.9))) == "split anew"
+    ingestion.ingest_invoices(spark, odd_dir, run.root)
+    assert PurchaseStudy.read(spark, run.root) == "split anew"

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -90,7 +92,7 @@ def test_gradients_equal_finite_differences_of_the_scoring_loss(network):
 
 
 def test_sharded_training_learns_and_ignores_the_layout(study):
-    spec = EmbeddingSpec(passes=3, batch_size=64, shard_pairs=1000)
+    spec = EmbeddingSpec(passes=3, shard_pairs=1000)
 
     def scores(labels):
         scorer = EmbeddingScorer.fit(labels, len(study.candidates), TwoTower(spec.width), spec, seed=1)
@@ -137,6 +139,30 @@ def test_als_on_every_dataset_covers_the_same_users_as_item_cf(spark, odd_dir):
     assert set(replication.cross_dataset_als(spark, odd_dir, QUICK).select(columns).collect()) == expected
 
 
+def test_the_comparison_of_all_models_agrees_with_each_ones_own_query(spark, odd_dir, run):
+    settings = replace(QUICK, datasets=("D2", "D3"), replication_depths=(25, 10))
+    table = replication.cross_dataset_model_comparison(spark, odd_dir, run.root, settings)
+    rows = {row[:3]: row[3:] for row in table.collect()}
+    assert len(rows) == table.count() == 2 * 5 * 2
+    for row in replication.cross_dataset_als(spark, odd_dir, settings).collect():
+        assert rows[row.dataset_id, "als", 10] == pytest.approx((row.test_users, *row[-4:]))
+    for row in replication.cross_dataset_replication(spark, odd_dir, settings=settings).collect():
+        assert rows[row.dataset_id, "popularity", 10][2] == pytest.approx(row.pop_recall_10)
+        assert rows[row.dataset_id, "forest", 10][2] == pytest.approx(row.forest_recall_10)
+    (exact,) = run_sql(odd_dir, f"FROM ({CROSS_DATASET_ITEM_CF}) WHERE dataset_id = 'D3' AND k = 10").to_pylist()
+    assert rows["D3", "item_cf", 10][1:] == pytest.approx(tuple(exact.values())[-4:])
+
+    lines = run.read_result("cross_dataset_model_comparison").collect()
+    assert len(lines) == 10 and all(line.ndcg_25 == rows[*line[:2], 25][-1] for line in lines)
+    assert all(line.recall_25 > line.recall_10 for line in lines if line.dataset_id == "D3")
+
+
+def test_a_forest_without_both_labels_is_listed_without_measures(spark, odd_dir):
+    settings = replace(QUICK, datasets=("D3",), replication_negatives=0)
+    rows = replication.cross_dataset_model_comparison(spark, odd_dir, settings=settings).collect()
+    assert len(rows) == 10 and all((row.recall_at_k is None) == (row.model == "forest") for row in rows)
+
+
 def test_the_two_tower_network_on_invoices_is_the_same_among_all_datasets(spark, odd_dir, study):
     rows = replication.cross_dataset_two_tower(spark, odd_dir, QUICK).collect()
     expected = run_sql(odd_dir, CROSS_DATASET_ITEM_CF).select(["dataset_id", "k", "test_users"]).to_pylist()

@@ -1,15 +1,26 @@
 from __future__ import annotations
 
+import re
+import shutil
+from collections import Counter
+from dataclasses import replace
+from itertools import chain
+
 import pytest
 
 from cartrank.cli import main
-from cartrank.plans import comparison, ingestion, reports_sql, serving
+from cartrank.functions.frames import small_frame
+from cartrank.models.forest import Forest
+from cartrank.operators import candidate_features
+from cartrank.operators.features import FeatureTables
+from cartrank.plans import artifacts, comparison, ingestion, reports_sql, serving
 from cartrank.plans.recommenders_sql import ITEM_CF_TOPK, POPULARITY_TOPK
 from cartrank.plans.serving import ANSWER_COLUMNS, RecommendationService
+from cartrank.plans.study import PurchaseStudy
 from cartrank.sources.run_folder import MissingArtifact, RunFolder
 from cartrank.sources.scratch import materialise
 from cartrank.sources.tables import RECOMMENDATION_REQUESTS
-from cartrank.streaming.requests import RequestServing
+from cartrank.streaming.requests import RequestServing, stream_recommendation_requests
 from tests.builders import QUICK, grouped, item_sets
 from tests.compare import assert_same_rows, run_sql
 from tests.test_streaming import run_with_interruptions
@@ -83,11 +94,59 @@ def test_side_by_side_columns_are_each_models_own_list(spark, odd_dir, study, tr
             assert item in study.candidates.codes and is_hit == (item in future[row.customer_id])
 
 
-def test_one_customer_from_the_command_line(trained, answers, capsys):
+def test_one_customer_from_the_command_line(odd_dir, trained, answers, capsys):
     assert main(["recommend", "7", "--output", trained.root, "--top-k", "3"]) == 0
-    lines = [line.split("|") for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    totals, history, listed = (
+        [[cell.strip() for cell in line.split("|")] for line in table.splitlines() if line.startswith("|")][1:]
+        for table in capsys.readouterr().out.strip().split("\n\n")
+    )
     served = grouped(answers, "request_id", "rec_rank")[9_000_001][:3]
-    assert [cells[3].strip() for cells in lines[1:]] == [row.stock_code for row in served]
+    shown = f"FROM ({reports_sql.CUSTOMER_FIRST_PURCHASES}) WHERE customer_id = '7' AND in_report ORDER BY item_no"
+    assert totals[0][1:4] == ["7", str(served[0].history_invoices), str(served[0].history_items)]
+    assert [cells[2] for cells in history] == run_sql(odd_dir, shown)["stock_code"].to_pylist()
+    assert [cells[3] for cells in listed] == [row.stock_code for row in served]
+
+
+def test_a_batch_reads_the_profiles_of_its_customers_once_and_no_purchases(spark, trained, answers, monkeypatch):
+    monkeypatch.delattr(FeatureTables, "of")
+    requests = small_frame(spark, [(1, "7", 3), (2, "it's", 3)], "request_id bigint, customer_id string, top_k int")
+    answer = RecommendationService.load(trained).answer(requests)
+    scans = re.findall(r"FileScan parquet .*", answer._jdf.queryExecution().executedPlan().toString())
+    (profiles,) = [scan for scan in scans if "description" not in scan]
+    assert len(scans) == 2 and "In(customer_id, [7,it's])" in profiles
+
+
+def test_more_customers_than_a_filter_lists_get_the_same_answers(spark, odd_dir, trained, answers, monkeypatch):
+    monkeypatch.setattr(candidate_features, "LISTED_CUSTOMERS", 2)
+    assert_same_rows(serving.recommend_for_requests(spark, odd_dir, trained.root, QUICK), answers)
+
+
+def test_the_stream_query_serves_a_copied_run(spark, odd_dir, trained, answers, tmp_path):
+    copy = shutil.copytree(trained.root, tmp_path / "copy", ignore=shutil.ignore_patterns("streams"))
+    assert_same_rows(stream_recommendation_requests(spark, odd_dir, str(copy), QUICK), answers.select(*ANSWER_COLUMNS))
+
+
+def test_a_forest_that_fails_verification_leaves_the_released_one_in_service(study, trained, answers, monkeypatch):
+    released, manifest = artifacts.current_release(trained), trained.read_document("split_manifest")
+    forest, save = artifacts.load_forest(trained), Forest.save
+    other_study = PurchaseStudy.of_purchases(study.log, replace(QUICK, split_quantiles=(0.5, 0.6)))
+    # The damage is made up for the test: all values are halved on their way to storage.
+    damaged = replace(forest, nodes=forest.nodes.withColumn("value", forest.nodes.value / 2))
+    monkeypatch.setattr(Forest, "save", lambda _, path: save(damaged, path))
+    with pytest.raises(artifacts.CheckFailed, match="differ"):
+        artifacts.release_forest(trained, other_study, forest, study.train_matrix)
+    assert artifacts.current_release(trained) == released and trained.read_document("split_manifest") == manifest
+    assert artifacts.load_study(trained, QUICK).split == study.split != other_study.split
+
+
+def test_the_exclusion_audit_counts_the_side_by_side_lists_for_every_item(spark, odd_dir, study, trained, answers):
+    lists = comparison.side_by_side_recommendations(spark, odd_dir, trained.root, QUICK).collect()
+    counts = [Counter(chain(*item_sets(study, window).values())) for window in ("history", "test")]
+    for model in ("popularity", "item_cf", "forest", "two_tower"):
+        counts += [Counter(row[f"{model}_item"] for row in lists if row[f"{model}_hit"] >= hit) for hit in (0, 1)]
+    ranks = {code: rank for rank, code in enumerate(study.candidates.codes, start=1)}
+    expected = [(code, ranks.get(code), *(count[code] for count in counts)) for code in counts[0] + counts[1]]
+    assert sorted(comparison.item_exclusion_audit(spark, odd_dir, trained.root, QUICK).collect()) == sorted(expected)
 
 
 def test_serving_fails_clearly_without_purchases_or_model(spark, odd_dir, run):
