@@ -58,7 +58,8 @@ def plan_mix(
     ranged = keyed.withColumn("range", F.shiftright("key", 64 - range_bits))
     range_sizes = materialise(ranged.groupBy("origin", "range").agg(F.sum("size").alias("size")))
     earlier = range_sizes.select("origin", "range", sum_before("size", ["origin"], ["range"]).alias("earlier"))
-    placed = ranged.join(earlier.join(_targets(range_sizes, weights, volume, max_epochs), "origin"), ["origin", "range"])
+    targets = _targets(range_sizes, weights, volume, max_epochs)
+    placed = ranged.join(earlier.join(targets, "origin"), ["origin", "range"])
 
     before = F.col("earlier") + sum_before("size", ["origin", "range"], ["key", "size"])
     last_epoch = F.least(F.greatest(F.col("remainder") - before, F.lit(0)), F.col("size"))

@@ -58,8 +58,8 @@ def pack_pieces(
         raise ValueError(f"{count - fitting} pieces do not have a length from 1 to {capacity}")
 
     def pack(items: pa.Table) -> pa.Table:
-        items = _longest_first(items)
-        return _certified(items, best_fit(items["length"].to_numpy(), capacity), items["partition"][0].as_py(), capacity)
+        items, partition = _longest_first(items), items["partition"][0].as_py()
+        return _certified(items, best_fit(items["length"].to_numpy(), capacity), partition, capacity)
 
     def exchange(items: pa.Table) -> pa.Table:
         return _exchange(_longest_first(items), capacity)

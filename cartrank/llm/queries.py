@@ -72,8 +72,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by context mixing and by word counts, both learned outside a held-out tenth."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", in_fold(*PERPLEXITY_FOLD).alias("held_out"), "text")
-    is_training = ~F.col("held_out")
+    is_training = ~in_fold(*PERPLEXITY_FOLD)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", (~is_training).alias("held_out"), "text")
     scored = unigram_scores(fit_context_mixing(docs.where(is_training)).score(docs), is_training)
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"

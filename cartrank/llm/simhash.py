@@ -48,9 +48,8 @@ def near_copy_classes(
     rooted = materialise(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     classes = rooted.groupBy("root").agg(F.min("first").alias("first"), F.count("*").alias("size"))
     labels = salted_join(rooted.select("root", "fingerprint"), classes, "root", ["fingerprint"])
-    return salted_join(prints, labels, "fingerprint", IDENTITY, sizes=nodes).select(
-        *IDENTITY, "fingerprint", F.col("first.doc_id").alias("component_id"), (document == F.col("first")).alias("kept")
-    )
+    answers = F.col("first.doc_id").alias("component_id"), (document == F.col("first")).alias("kept")
+    return salted_join(prints, labels, "fingerprint", IDENTITY, sizes=nodes).select(*IDENTITY, "fingerprint", *answers)
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

@@ -43,6 +43,7 @@ SECOND_PERSON = """
 # Digits and signs that are typed in place of letters, and those letters.
 DISGUISES = bytes.maketrans(b"013457@$!", b"oieastasi")
 
+COUNTED_SIGNS = {"capital": string.ascii_uppercase, "punctuation": string.punctuation, "outcry": "!?"}
 STEM_LETTERS = (5, 7)
 NEAR_WORDS = 5
 # A term joins a lexicon if its toxic share is, with some confidence, this far from the corpus's on the way to 1.
@@ -99,7 +100,8 @@ class Lexicon:
                     columns = [np.full(len(terms), form, np.int32), terms, counts[1::2], counts[0::2]]
                     yield pa.record_batch(columns, ["form", "term", "toxic", "clean"])
 
-        partial = examples.select("text", "label").mapInArrow(count_terms, "form int, term string, toxic long, clean long")
+        schema = "form int, term string, toxic long, clean long"
+        partial = examples.select("text", "label").mapInArrow(count_terms, schema)
         counts = partial.groupBy("form", "term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         # A term must also be known if it leans only once a clean text is left out of its counts.
         share = _lower_share(F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(0)))
@@ -149,10 +151,10 @@ class Lexicon:
         }
         found |= {f"{name}_rate": count(places) / sizes.clip(1) for name, places in rated.items()}
 
-        data, bounds = to_bytes(vocabulary)
-        for name, signs in {"capital": string.ascii_uppercase, "punctuation": string.punctuation, "outcry": "!?"}.items():
+        (data, bounds), lengths = to_bytes(vocabulary), np.diff(words.byte_bounds)
+        for name, signs in COUNTED_SIGNS.items():
             per_word = np.diff(bounds_of(np.isin(np.arange(256), list(signs.encode()))[data])[bounds])
-            found[f"{name}_rate"] = np.bincount(owners, per_word[codes], len(texts)) / np.diff(words.byte_bounds).clip(1)
+            found[f"{name}_rate"] = np.bincount(owners, per_word[codes], len(texts)) / lengths.clip(1)
         return found
 
     def _leaning(self, form: int, terms: pa.Array, codes: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -13,7 +13,11 @@ from cartrank.functions.frames import small_frame
 
 DOCUMENT_COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 # The syllables of three invented languages.
-SYLLABLES = {"aa": "ka ki ku ta to na mi".split(), "bb": "sch ung ber lich ü ei".split(), "cc": "é eau oi que ment".split()}
+SYLLABLES = {
+    "aa": "ka ki ku ta to na mi".split(),
+    "bb": "sch ung ber lich ü ei".split(),
+    "cc": "é eau oi que ment".split(),
+}
 # Names that the operators use themselves, and one that needs quoting.
 CLASHING = "row size rank range key count score kept fingerprint start length features _salt first a.b".split()
 

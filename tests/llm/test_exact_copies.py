@@ -10,7 +10,8 @@ from tests.llm.builders import documents, lowered, prose, with_clashing_columns
 
 HUGE = prose(Random(4), 40_000, "cc")
 ROWS = [
-    *enumerate([None, "", " ", "Abc", "aBC", "abc ", "É", "é", "a\x00", "a", HUGE, HUGE.replace("q", "Q"), HUGE[:-1] + "x"]),
+    *enumerate([None, "", " ", "Abc", "aBC", "abc ", "É", "é", "a\x00", "a"]),
+    *enumerate([HUGE, HUGE.replace("q", "Q"), HUGE[:-1] + "x"], start=10),
     *[(20, "twice"), (20, "twice"), (21, "one id"), (21, "two texts"), (None, "abc"), (None, "only null")],
     *((number, "A hot text") for number in range(100, 400)),
 ]

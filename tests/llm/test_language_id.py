@@ -39,8 +39,8 @@ def test_forward_backward_equals_summing_over_all_paths():
 
 
 def test_the_words_of_a_code_switched_text_are_labelled(spark, model):
-    random = Random(11)
-    parts = [(lang, prose(random, words, lang)) for lang, words in [("cc", 10), ("aa", 30_000), ("bb", 8), ("cc", 45_000)]]
+    random, runs = Random(11), [("cc", 10), ("aa", 30_000), ("bb", 8), ("cc", 45_000)]
+    parts = [(lang, prose(random, words, lang)) for lang, words in runs]
     text = " ".join(part for _, part in parts)
     row = model.label(documents(spark, [(1, text)])).first()
     assert [(span.lang, text.encode()[span.start : span.stop].decode()) for span in row.lang_spans] == parts
@@ -54,7 +54,8 @@ def test_odd_rows(spark, model):
     found = model.label(docs).collect()
     assert [row.lang_pred for row in found[:6]] == ["und", "und", "und", "bb", "aa", "aa"]
     assert found[6].lang_pred in model.languages == tuple(SYLLABLES)
-    assert all((row.score == 0) == (row.lang_pred == "und") and row.score <= 1 and row["a.b"] == "mine" for row in found)
+    assert all((row.score == 0) == (row.lang_pred == "und") and row.score <= 1 for row in found)
+    assert all(row["a.b"] == row.size == "mine" for row in found)
     assert [row.doc_id for row in model.keep_identified(docs).collect()] == [None, 5, 5]
 
 

@@ -19,7 +19,8 @@ SMALL = Contexts(table_bits=18)
 @pytest.fixture(scope="module")
 def model(spark):
     random = Random(14)
-    return fit_context_mixing(documents(spark, [(None, None), *((1, prose(random, 80, "bb")) for _ in range(300))]), SMALL)
+    rows = [(None, None), *((1, prose(random, 80, "bb")) for _ in range(300))]
+    return fit_context_mixing(documents(spark, rows), SMALL)
 
 
 @pytest.mark.parametrize("common_words", [0, 20, 10_000])
@@ -39,7 +40,8 @@ def test_unigram_scores_match_the_formula(spark, common_words):
 
 def test_windows_hold_each_byte_with_those_before_it():
     windows, bounds = Contexts(orders=(0, 2)).windows(pa.array(["Abc", None, "é"]))
-    expected = [b"\xfe\xfea", b"\xfeab", b"abc", b"bc\xff", b"\xfe\xfe\xff", b"\xfe\xfe\xc3", b"\xfe\xc3\xa9", b"\xc3\xa9\xff"]
+    expected = [b"\xfe\xfea", b"\xfeab", b"abc", b"bc\xff", b"\xfe\xfe\xff"]
+    expected += [b"\xfe\xfe\xc3", b"\xfe\xc3\xa9", b"\xc3\xa9\xff"]
     assert [window.to_bytes(3) for window in windows.tolist()] == expected
     assert bounds.tolist() == [0, 4, 5, 8]
 

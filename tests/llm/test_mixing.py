@@ -31,7 +31,7 @@ def targets_by_resharing(sizes):
 def test_every_source_gets_exactly_its_budget_however_the_rows_lie(spark, uncoalesced):
     random = Random(2)
     sources = [None, "", "Z", "a", "é", "\uffff", "😀", *(f"s{number}" for number in range(150))]
-    rows = [(number, random.choice(["hot", *random.sample(sources, 2)]), random.randint(0, 90)) for number in range(3000)]
+    rows = [(key, random.choice(["hot", *random.sample(sources, 2)]), random.randint(0, 90)) for key in range(3000)]
     rows += [rows[0], rows[0], (None, "a", 7), (None, "a", 7), (3001, "empty", None), (3002, "giant", 50_000)]
     docs = with_clashing_columns(small_frame(spark, rows, SIZED))
     plan = plan_mix(docs, cyclic_weights(docs, (5, 2, 1)))
@@ -43,7 +43,8 @@ def test_every_source_gets_exactly_its_budget_however_the_rows_lie(spark, uncoal
     targets = targets_by_resharing(sizes)
 
     assert len(found) == len(rows) and plan.columns == [*docs.columns, "source_size", "target", "taken"]
-    assert all(row.target == pytest.approx(targets[row.source]) and row.source_size == sizes[row.source] for row in found)
+    assert all(row.target == pytest.approx(targets[row.source]) for row in found)
+    assert all(row.source_size == sizes[row.source] for row in found)
     assert all(abs(taken[source] - target) <= 0.5 + 1e-6 for source, target in targets.items())
     assert all(0 <= row.taken <= 2 * (row.size or 0) for row in found)
     assert max(partial.values()) == 1
@@ -69,7 +70,8 @@ def test_the_mixed_texts_hold_the_planned_words(spark):
 def test_sources_without_weight_get_nothing_and_limits_hold_when_the_volume_is_out_of_reach(spark):
     docs = small_frame(spark, [(1, "a", 10), (2, "b", 10), (3, "c", 10)], SIZED)
     weights = small_frame(spark, [("a", 1.0), ("b", 0.0)], "source string, weight double")
-    assert dict(plan_mix(docs, weights, volume=5, max_epochs=3).select("doc_id", "taken").collect()) == {1: 30, 2: 0, 3: 0}
+    plan = plan_mix(docs, weights, volume=5, max_epochs=3)
+    assert dict(plan.select("doc_id", "taken").collect()) == {1: 30, 2: 0, 3: 0}
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):

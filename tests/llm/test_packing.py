@@ -67,17 +67,20 @@ def test_exchanges_save_sequences_and_leave_a_valid_packing(spark):
         assert [row.offset for row in members] == offsets and end <= 100
     certificates = exchanged.certificates.collect()
     assert all(row.bins >= row.lower_bound for row in certificates)
-    assert sum(row.bins for row in certificates) == len(sequences) < sum(row.bins for row in alone.certificates.collect())
+    assert sum(row.bins for row in certificates) == len(sequences)
+    assert len(sequences) < sum(row.bins for row in alone.certificates.collect())
 
 
 def test_documents_come_back_whole_from_the_sequences(spark):
     random, path = Random(19), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [None, "", "a " * 63, "a " * 64, prose(random, 20_000, "bb"), *(prose(random, size) for size in range(40))]
-    rows, tokenizer, expected = [*enumerate(texts), (5, texts[5]), (None, "no id")], Tokenizer.from_file(path), Counter()
+    rows = [*enumerate(texts), (5, texts[5]), (None, "no id")]
+    tokenizer, expected = Tokenizer.from_file(path), Counter()
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         expected.update((doc_id, *ids[start : start + 64]) for start in range(0, len(ids), 64))
-    packing, found = pack_pieces(token_pieces(with_clashing_columns(documents(spark, rows)), path, 64, 1), 64), Counter()
+    pieces = token_pieces(with_clashing_columns(documents(spark, rows)), path, 64, 1)
+    packing, found = pack_pieces(pieces, 64), Counter()
     for row in packing.sequences().collect():
         parts = np.split(np.frombuffer(row.token_ids, "<u4"), row.offsets[1:])
         found.update((doc_id, *part.tolist()) for doc_id, part in zip(row.doc_ids, parts))

@@ -31,7 +31,7 @@ def test_removal_matches_brute_force(spark, uncoalesced):
     random = Random(8)
     stock = [prose(random, random.randint(1, 9), "cc") + random.choice([".", "!", '?"', "\n", ","]) for _ in range(40)]
     stock += [sentence.title() for sentence in stock[:5]]
-    texts = [random.choice([" ", "  ", "\t"]).join(["", *random.choices(stock, k=random.randint(0, 14))]) for _ in range(300)]
+    texts = [gap.join(["", *random.choices(stock, k=random.randint(0, 14))]) for gap in [" ", "  ", "\t"] * 100]
     result = remove_repeated_spans(documents(spark, enumerate(texts)), span_words=7).orderBy("doc_id").collect()
     assert [row.text for row in result] == list(cleaned_one_by_one(texts, 7))
     for row, text in zip(result, texts):
@@ -47,7 +47,8 @@ def test_a_passage_pasted_into_a_sentence_goes_and_short_boilerplate_stays(spark
     clean = [f"{prose(random, 60)}.{footer}" for _ in range(50)] + [prose(random, 50_000)]
     result = remove_repeated_spans(documents(spark, enumerate(pasted + clean))).orderBy("doc_id").collect()
     assert [row.text for row in [result[0], *result[200:]]] == [pasted[0], *clean]
-    assert [row.text for row in result[1:200]] == [text.replace(passage.split(" ", 1)[1] + " ", "") for text in pasted[1:]]
+    last_fifty_words = passage.split(" ", 1)[1] + " "
+    assert [row.text for row in result[1:200]] == [text.replace(last_fifty_words, "") for text in pasted[1:]]
 
 
 def test_odd_rows(spark):
@@ -56,5 +57,6 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, rows))
     result = remove_repeated_spans(docs, span_words=4)
     assert result.columns == [*docs.columns, "removed", "removed_bytes"]
-    assert Counter(map(tuple, result.select("doc_id", "text").collect())) == Counter([(None, ""), *rows[1:5], (4, ""), rows[6]])
+    for layout in (result, remove_repeated_spans(docs.coalesce(1), span_words=4)):
+        assert Counter(row[:2] for row in layout.collect()) == Counter([(None, ""), *rows[1:5], (4, ""), rows[6]])
     assert remove_repeated_spans(documents(spark, [])).isEmpty()

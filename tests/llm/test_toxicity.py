@@ -26,7 +26,8 @@ def model(spark):
     rows = [(number, text(random, number % 5 == 0)) for number in range(400)]
     labels = [(number, int(number % 5 == 0)) for number in range(410)] + [(None, 1), (3, None), (5, 1), (5, 0)]
     docs = with_clashing_columns(documents(spark, [*rows, rows[0], (401, None), (402, ""), (None, "no id")]))
-    return fit_toxicity(docs, with_clashing_columns(small_frame(spark, labels, LABEL_COLUMNS)), trees=4, max_examples=350)
+    labels = with_clashing_columns(small_frame(spark, labels, LABEL_COLUMNS))
+    return fit_toxicity(docs, labels, trees=4, max_examples=350)
 
 
 def test_a_learned_slur_is_caught_in_new_texts_also_in_disguise(spark, model):
@@ -47,7 +48,8 @@ def test_odd_rows_get_a_score_and_keep_their_columns(spark, model):
 
 
 def test_features_measure_what_they_name(model):
-    texts = ["you are an IDIOT!", "an idiot a b c d e f you", "idiot", "you m.o.r.o.n stuuupid 2024", "x " * 9999 + "jerk"]
+    texts = ["you are an IDIOT!", "an idiot a b c d e f you", "idiot", "you m.o.r.o.n stuuupid 2024"]
+    texts.append("x " * 9999 + "jerk")
     found = replace(model.lexicon, terms=model.lexicon.terms[:0]).measure(pa.array(texts), np.full(5, -1))
     assert found["insult_density"].tolist() == [1 / 4, 1 / 9, 1, 2 / 4, 1e-4]
     assert found["aimed_hostility_rate"].tolist() == [1 / 4, 0, 0, 2 / 4, 0]

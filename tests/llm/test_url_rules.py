@@ -46,8 +46,9 @@ def test_deeply_nested_rules_and_a_hot_url_match_brute_force(spark):
 def test_odd_urls_and_repeated_rows(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/es/", "allow")]
     urls = [
-        *(None, "", "example.org/es/", "://", "http://example.org", "http://example.org?x=/es/", "x://EXAMPLE.Org/es/#y"),
-        *("http://notexample.org/es/", "http://example.org:80/es/", "http://example.org./es/", "http://example.org/ES/"),
+        *(None, "", "example.org/es/", "://", "http://example.org", "http://example.org?x=/es/"),
+        *("x://EXAMPLE.Org/es/#y", "http://notexample.org/es/", "http://example.org:80/es/"),
+        *("http://example.org./es/", "http://example.org/ES/"),
         *("a?b=c://example.org/es/://x", "http://É.org/\n", "http://w.example.org/es/" + "x" * 100_000),
     ]
     pages = [*enumerate(urls), (6, urls[6]), (None, urls[6]), (None, None)]
