@@ -9,52 +9,87 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cartrank.llm.texts import Words, bounds_of, from_bytes, owners_of, sliced, to_bytes
+from cartrank.llm.texts import Words, bounds_of, from_bytes, owners_of, sliced, to_bytes, well_formed
 
 REMEMBERED_WORDS = 800_000
 
 _ID = np.dtype("<u4")
-_CALL_TEXTS = 4096
-_SPACING_TEST = " It's a\ttest,\n\n of  12 34 -- spaces.\r\n\x0b\x0c"
+_CALL_TEXTS, _LINE_WORDS = 256, 64
+# Words of Latin-1 letters, and marks that may trail them.
+_PLAIN_WORD, _MARKS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$", ".,;:!?#$%&*"
+_TRIAL_TEXT = " It's a\ttest,\n\n of  12 34 -- Größe?! spaces.\r\n\x0b\x0c" + " ".join(f"a{mark}" for mark in _MARKS)
 
 
 class Encoder:
-    """A tokenizer that encodes each distinct word only once, if white space makes no difference to it."""
+    """A tokenizer that encodes each distinct word only once, if it marks word ends and ignores white space."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
-        whole, *words = self._encode([_SPACING_TEST, *_SPACING_TEST.split()])
-        self.goes_by_word = whole == b"".join(words)
+        self._remembered: dict[bytes, bytes] = {}
+        suffix, tokens = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self._ends_word[[number for token, number in tokens.items() if suffix and token.endswith(suffix)]] = True
+        trial = pa.array([_TRIAL_TEXT])
+        self.goes_by_word = bool(suffix) and self._by_word(trial).equals(self._whole(trial))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, without special tokens, and each text's bounds in them."""
-        if not self.goes_by_word:
-            data, bounds = to_bytes(pa.array(self._encode(texts.fill_null("").to_pylist()), pa.large_binary()))
-            return data.view(_ID), bounds // _ID.itemsize
+        data, bounds = to_bytes((self._by_word if self.goes_by_word else self._whole)(well_formed(texts)))
+        return data.view(_ID), bounds // _ID.itemsize
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        """Like the methods below, this gives each text's ids as one binary value."""
+        encoded, strings = [], texts.fill_null("").to_pylist()
+        for start in range(0, len(strings), _CALL_TEXTS):
+            batch = self._tokenizer.encode_batch_fast(strings[start : start + _CALL_TEXTS], add_special_tokens=False)
+            encoded += [array("I", encoding.ids).tobytes() for encoding in batch]
+        return pa.array(encoded, pa.large_binary())
+
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        """A plain word and its trailing marks are looked up apart, which leaves far fewer distinct parts."""
         words = Words.of(texts)
         vocabulary, codes = words.vocabulary()
-        data, bounds = to_bytes(pa.array(self._look_up(vocabulary.to_pylist()), pa.large_binary()).take(codes))
-        return data.view(_ID), bounds[words.bounds] // _ID.itemsize
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        known = list(map(self._remembered.get, words))
-        missing = [word for word, ids in zip(words, known) if ids is None]
-        encoded = list(self._encode(missing))
-        self._remembered.update(islice(zip(missing, encoded), REMEMBERED_WORDS - len(self._remembered)))
-        fresh = iter(encoded)
-        return [next(fresh) if ids is None else ids for ids in known]
-
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), _CALL_TEXTS):
-            batch = self._tokenizer.encode_batch_fast(texts[start : start + _CALL_TEXTS], add_special_tokens=False)
-            yield from [array("I", encoding.ids).tobytes() for encoding in batch]
+        (data, bounds), heads = to_bytes(vocabulary), pc.ascii_rtrim(vocabulary, _MARKS)
+        cuts = np.repeat(bounds, 2)[1:]
+        cuts[1::2] = np.where(_is_plain(heads), bounds[:-1] + pc.binary_length(heads).to_numpy(), bounds[1:])
+        parts = from_bytes(data, cuts).dictionary_encode()
+        word_ids = _joined(self._look_up(parts.dictionary).take(parts.indices), np.arange(0, len(cuts), 2))
+        return _joined(word_ids.take(codes), words.bounds)
+
+    def _look_up(self, parts: pa.Array) -> pa.Array:
+        keys = parts.view(pa.large_binary()).to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._remembered.get, keys), object, len(keys))
+        new = np.flatnonzero(np.equal(ids, None))
+        is_plain = _is_plain(parts.take(new))
+        for places, encode in ((new[is_plain], self._in_lines), (new[~is_plain], self._whole)):
+            ids[places] = encode(parts.take(places)).to_numpy(zero_copy_only=False)
+        self._remembered.update(islice(zip(keys[new], ids[new]), REMEMBERED_WORDS - len(self._remembered)))
+        return pa.array(ids, pa.large_binary())
+
+    def _in_lines(self, plain: pa.Array) -> pa.Array:
+        """Encode many plain words as one text, and cut its ids at the tokens that end a word."""
+        lines = pa.LargeListArray.from_arrays([*range(0, len(plain), _LINE_WORDS), len(plain)], plain.cast(pa.string()))
+        data, _ = to_bytes(self._whole(pc.binary_join(lines, " ")))
+        ends = np.flatnonzero(self._ends_word[data.view(_ID)]) + 1
+        if len(ends) != len(plain):
+            return self._whole(plain)
+        return from_bytes(data, np.append(0, ends * _ID.itemsize)).view(pa.large_binary())
+
+
+def _is_plain(words: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+
+
+def _joined(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """Each run of binary values as one, without copying them."""
+    data, byte_bounds = to_bytes(values)
+    return from_bytes(data, byte_bounds[bounds]).view(pa.large_binary())
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
@@ -89,4 +124,4 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
             yield pa.record_batch(columns)
 
     schema = f"{docs.select('doc_id').schema.toDDL()}, piece int, start long, length long, token_ids binary"
-    return docs.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(cut, schema)
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
