@@ -37,7 +37,7 @@ _MAP_POINTS, _MAP_LIMIT = 25, 12.0
 # How many windows a task counts before it emits them, looks up at once, predicts at once, and learns from per step.
 _HELD_WINDOWS, _LOOKUP_WINDOWS, _BLOCK_WINDOWS, _STEP_WINDOWS = 1 << 21, 1 << 17, 1 << 12, 1 << 8
 _MEMO_BITS = 21
-_STRIPE_CELLS = 1 << 17
+_STRIPE_CELLS, _CODEC = 1 << 17, "zstd"
 _LEARNING_RATE = 0.06
 
 
@@ -106,6 +106,22 @@ class Mixer:
         return mixed + self.corrections[points] * (1 - share) + self.corrections[points + 1] * share, points, share
 
 
+@dataclass(frozen=True)
+class CountTables:
+    """The zeros and ones that followed the contexts of each slot, broadcast as compressed stripes."""
+
+    stripes: Broadcast
+    slots: int
+
+    @cached_property
+    def value(self) -> np.ndarray:
+        """A row per slot. Each task unpacks its own copy when it first needs it."""
+        cells = np.zeros((-(-2 * self.slots // _STRIPE_CELLS), _STRIPE_CELLS), "<f4")
+        for stripe, packed in self.stripes.value.items():
+            cells[stripe] = np.frombuffer(pa.decompress(packed, cells[stripe].nbytes, _CODEC), cells.dtype)
+        return cells.reshape(-1, 2)
+
+
 class _Memo:
     """A function of windows, with its latest results in a direct-mapped cache that each task fills for itself."""
 
@@ -131,7 +147,7 @@ class ContextMixingModel:
     """The layout of the hash tables, their ``counts``, and the trained ``mixer``."""
 
     contexts: Contexts
-    counts: Broadcast
+    counts: CountTables
     mixer: Mixer
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -158,10 +174,10 @@ def fit_context_mixing(docs: DataFrame, contexts: Contexts = Contexts(), seed: i
     """Learn from every byte of ``text`` in every row of ``docs``. Without rows, each byte costs eight bits.
 
     The table of windows grows with the corpus and stays distributed. The hash tables are what is broadcast: their size
-    is set by ``contexts`` alone, 56 MB by default.
+    is set by ``contexts`` alone, by default 56 MB before compression.
     """
     windows = materialise(_count_windows(docs, contexts))
-    counts = docs.sparkSession.sparkContext.broadcast(_fill_tables(windows, contexts))
+    counts = _fill_tables(windows, contexts)
     return ContextMixingModel(contexts, counts, _train_mixer(windows, contexts, counts, seed))
 
 
@@ -207,10 +223,10 @@ def _count_windows(docs: DataFrame, contexts: Contexts) -> DataFrame:
     return partial.groupBy("window").agg(F.sum("times").alias("times"))
 
 
-def _fill_tables(windows: DataFrame, contexts: Contexts) -> np.ndarray:
-    """The zeros and ones that followed the contexts of each slot. Each stripe of the tables is summed by one task."""
-    cells = 2 * int(contexts.bounds[-1])
-    stripes = -(-cells // _STRIPE_CELLS)
+def _fill_tables(windows: DataFrame, contexts: Contexts) -> CountTables:
+    """Add every window's bits to their slots. Each stripe of the tables is summed by one task."""
+    size = int(contexts.bounds[-1])
+    stripes = -(-2 * size // _STRIPE_CELLS)
     entry = np.dtype([("cell", "<i4"), ("times", "<f8")])
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,16 +247,15 @@ def _fill_tables(windows: DataFrame, contexts: Contexts) -> np.ndarray:
             for packed in batch["entries"]:
                 entries = np.frombuffer(packed.as_buffer(), entry)
                 row[entries["cell"]] += entries["times"]
-        yield pa.record_batch({"stripe": [key[0].as_py()], "cells": [row.astype("<f4").tobytes()]})
+        cells = pa.compress(row.astype("<f4"), _CODEC, asbytes=True)
+        yield pa.record_batch({"stripe": [key[0].as_py()], "cells": [cells]})
 
     scattered = windows.mapInArrow(scatter, "stripe long, entries binary")
-    tables = np.zeros((stripes, _STRIPE_CELLS), np.float32)
-    for stripe, packed in scattered.groupBy("stripe").applyInArrow(gather, "stripe long, cells binary").collect():
-        tables[stripe] = np.frombuffer(packed, "<f4")
-    return tables.ravel()[:cells].reshape(-1, 2)
+    gathered = scattered.groupBy("stripe").applyInArrow(gather, "stripe long, cells binary").collect()
+    return CountTables(windows.sparkSession.sparkContext.broadcast(dict(gathered)), size)
 
 
-def _train_mixer(windows: DataFrame, contexts: Contexts, counts: Broadcast, seed: int) -> Mixer:
+def _train_mixer(windows: DataFrame, contexts: Contexts, counts: CountTables, seed: int) -> Mixer:
     """Run one online pass over each shard of the windows, and average each parameter by the evidence for it.
 
     A frequent window is visited several times with a part of its weight, so every shard resembles the corpus.
@@ -285,5 +300,5 @@ def _online_pass(contexts: Contexts, counts: np.ndarray, windows: np.ndarray, we
         for parameter, square, gradient in zip(parameters, squares, gradients):
             square += gradient**2
             parameter += _LEARNING_RATE * gradient / np.sqrt(square)
-    values, evidence = (np.concatenate([part.ravel() for part in parts], dtype=float) for parts in (parameters, squares))
+    values, evidence = (np.concatenate(parts, axis=None, dtype=float) for parts in (parameters, squares))
     return pa.table({"parameter": np.arange(len(values)), "value": values, "evidence": evidence})
