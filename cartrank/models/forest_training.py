@@ -135,6 +135,7 @@ class TrainingSet:
             minInstancesPerNode=spec.min_leaf,
             featureSubsetStrategy=spec.max_features,
             weightCol="weight",
+            cacheNodeIds=True,
             seed=self._seed + first_tree * _SEED_STRIDE,
         )
         path = files.join(session_folder(self._spark, "grove"), f"from-tree-{first_tree}")
