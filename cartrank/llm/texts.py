@@ -5,26 +5,29 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
 SLICE_BYTES = 1 << 21
 
 
-def slices(texts: pa.Array) -> list[slice]:
-    """Cut a batch between texts into parts of about ``SLICE_BYTES``. A kernel's memory follows one part."""
+def slices(texts: pa.Array, scale: int = 1) -> list[slice]:
+    """Cut a batch between texts into parts of about ``scale * SLICE_BYTES``. A kernel's memory follows one part."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // (scale * SLICE_BYTES))) + 1
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
-def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterable[pa.RecordBatch], scale: int = 1) -> Iterator[pa.RecordBatch]:
     """The batches, cut by the size of their ``text`` column."""
-    return (batch[part] for batch in batches for part in slices(batch["text"]))
+    return (batch[part] for batch in batches for part in slices(batch["text"], scale))
 
 
 def per_text(kernel: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
@@ -37,6 +40,21 @@ def per_text(kernel: Callable[..., pa.Array], result_type: str) -> Callable[...,
     return apply
 
 
+def per_worker(spark: SparkSession, payload: Any, build: Callable[[Any], Built]) -> Callable[[], Built]:
+    """A function for kernels that gives ``build(payload)``.
+
+    The payload is broadcast. A worker keeps a broadcast between its tasks, and so builds only once.
+    """
+    shared = spark.sparkContext.broadcast({"payload": payload})
+
+    def built() -> Built:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value.pop("payload"))
+        return shared.value["built"]
+
+    return built
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths begin, followed by the end of the last."""
     bounds = np.zeros(len(lengths) + 1, np.int64)

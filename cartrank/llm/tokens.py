@@ -13,9 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from cartrank.llm.texts import Words, bounds_of, from_bytes, owners_of, sliced, to_bytes, well_formed
+from cartrank.llm.texts import Words, bounds_of, from_bytes, owners_of, per_worker, sliced, to_bytes, well_formed
 
 REMEMBERED_WORDS = 800_000
+LONGEST_REMEMBERED_BYTES = 32
 
 _ID = np.dtype("<u4")
 _CALL_TEXTS, _LINE_WORDS = 256, 64
@@ -69,7 +70,8 @@ class Encoder:
         is_plain = _is_plain(parts.take(new))
         for places, encode in ((new[is_plain], self._in_lines), (new[~is_plain], self._whole)):
             ids[places] = encode(parts.take(places)).to_numpy(zero_copy_only=False)
-        self._remembered.update(islice(zip(keys[new], ids[new]), REMEMBERED_WORDS - len(self._remembered)))
+        short = new[pc.binary_length(parts).to_numpy()[new] <= LONGEST_REMEMBERED_BYTES]
+        self._remembered.update(islice(zip(keys[short], ids[short]), REMEMBERED_WORDS - len(self._remembered)))
         return pa.array(ids, pa.large_binary())
 
     def _in_lines(self, plain: pa.Array) -> pa.Array:
@@ -101,14 +103,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     a repeated or null id, and further columns are ignored. ``tokenizer_file`` is a local file of the ``tokenizers``
     library; it is sent to the executors.
     """
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
+    encoder = per_worker(docs.sparkSession, Path(tokenizer_file).read_text("utf-8"), Encoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A worker keeps a broadcast value between its tasks, and with it the words that it has encoded.
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = Encoder(shared.value["definition"])
         for batch in sliced(batches):
-            ids, bounds = shared.value["encoder"].encode(batch["text"])
+            ids, bounds = encoder().encode(batch["text"])
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             piece_bounds = bounds_of(-(-sizes // max_tokens))
             owners = owners_of(piece_bounds)

@@ -45,6 +45,7 @@ DISGUISES = bytes.maketrans(b"013457@$!", b"oieastasi")
 
 COUNTED_SIGNS = {"capital": string.ascii_uppercase, "punctuation": string.punctuation, "outcry": "!?"}
 STEM_LETTERS = (5, 7)
+LONGEST_TERM_BYTES = 64
 NEAR_WORDS = 5
 # A term joins a lexicon if its toxic share is, with some confidence, this far from the corpus's on the way to 1.
 STRENGTHS = (0.15, 0.35, 0.55)
@@ -105,7 +106,8 @@ class Lexicon:
         counts = partial.groupBy("form", "term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         # A term must also be known if it leans only once a clean text is left out of its counts.
         share = _lower_share(F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(0)))
-        leaning = counts.where(share >= toxic_share + min(STRENGTHS) * (1 - toxic_share))
+        least = toxic_share + min(STRENGTHS) * (1 - toxic_share)
+        leaning = counts.where((share >= least) & (F.octet_length("term") <= LONGEST_TERM_BYTES))
         return cls(leaning.orderBy(share.desc(), "form", "term").limit(size).toArrow(), toxic_share)
 
     def features(self, text: Column | str, own_label: Column) -> Column:
