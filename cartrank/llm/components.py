@@ -31,6 +31,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 
 def _small_stars(edges: DataFrame) -> DataFrame:
-    lowest = edges.groupBy("child").agg(F.min("parent").alias("lowest"))
+    lowest = edges.groupBy("child").agg(F.min("parent").alias("lowest"), F.count("*").alias("size"))
     handed = F.when(F.col("parent") == F.col("lowest"), F.col("child")).otherwise(F.col("parent"))
-    return edges.join(lowest, "child").select(handed.alias("child"), F.col("lowest").alias("parent")).distinct()
+    stars = salted_join(edges, lowest, "child", ["parent"])
+    return stars.select(handed.alias("child"), F.col("lowest").alias("parent")).distinct()
