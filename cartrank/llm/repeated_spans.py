@@ -3,6 +3,9 @@
 A span is a run of consecutive sentences that just reaches ``span_words`` words, so that a few short sentences that
 recur by chance do not count. Every sentence begins one span and ends one. All spans are hashed and joined across the
 corpus, and the sentences of every span that occurred before are removed.
+
+Like a partial aggregation, each task first settles the repeats among its own spans. Of a passage that a third of all
+documents share, only one occurrence per million spans is left to be compared with the others.
 """
 
 from __future__ import annotations
@@ -11,17 +14,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from cartrank.llm.corpus import IDENTITY, identified, join_decisions, row_with
-from cartrank.llm.joins import salted_join
 from cartrank.llm.texts import Words, lowered, owners_of, sliced
 from cartrank.sources.scratch import materialise
 
 SPAN_WORDS = 25
+COMBINED_SPANS = 1_000_000
 
+_BATCH_SPANS = 1 << 16
+_PLACE = (*IDENTITY, "start")
 # Marks that end a sentence, and marks that may follow them.
 _STOPS, _CLOSERS = list(b".!?"), list(b"\"')]")
 
@@ -38,38 +44,61 @@ def remove_repeated_spans(docs: DataFrame, span_words: int = SPAN_WORDS) -> Data
     cut, each with the white space after it, and ``removed_bytes``. All other bytes stay as they are. Null stays null,
     and texts shorter than a span are never changed. Repeated rows are one document and get the same answer.
     """
-    spans = materialise(sentence_spans(docs, span_words))
-    place = F.struct(F.isnull("doc_id").alias("lacks_id"), *IDENTITY, "start")
-    tally = spans.groupBy("digest", "check").agg(F.min(place).alias("first"), F.count("*").alias("size"))
-    repeated = materialise(tally.where("size > 1"))
-    sizes = repeated.groupBy("digest").agg(F.sum("size").alias("size"))
-    later = salted_join(spans, repeated, "digest", [*IDENTITY, "start"], sizes=sizes, also_on=["check"])
+    texts = identified(docs)
+
+    def find_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in sliced(batches):
+            held.append(_spans(batch, span_words))
+            if sum(map(len, held)) >= COMBINED_SPANS:
+                yield from _with_local_repeats(held)
+                held = []
+        yield from _with_local_repeats(held)
+
+    columns = "start int, stop int, digest long, check int, is_repeat boolean"
+    spans = texts.mapInArrow(find_spans, f"{texts.select(*IDENTITY).schema.toDDL()}, {columns}")
+    # Known repeats need not meet their first and are dealt out at random, so no span is a hot key.
+    key = F.when(F.col("is_repeat"), F.xxhash64(*_PLACE)).otherwise(F.col("digest"))
+    alike = Window.partitionBy("digest", "check", "is_repeat").orderBy(*map(F.asc_nulls_last, _PLACE))
+    numbered = spans.withColumn("digest", key).withColumn("occurrence", F.rank().over(alike))
     covered = F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("covered")
-    cuts = later.where(place != F.col("first")).groupBy(*IDENTITY).agg(covered)
+    cuts = numbered.where("is_repeat OR occurrence > 1").repartition(*IDENTITY).groupBy(*IDENTITY).agg(covered)
     return _cut(join_decisions(docs, materialise(_merged(cuts)), "left"))
 
 
-def sentence_spans(docs: DataFrame, span_words: int = SPAN_WORDS) -> DataFrame:
+def _spans(batch: pa.RecordBatch, span_words: int) -> pa.RecordBatch:
     """Every span: its document's ``IDENTITY``, its bytes ``start:stop``, and its hash as ``digest`` and ``check``."""
-
-    def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            words = Words.of(lowered(batch["text"]))
-            firsts, stops, owners = _span_words(words, span_words)
-            hashes = np.frombuffer(b"".join(map(xxh3_128_digest, words.phrases(firsts, stops))), np.int64)
-            origins, text_ends = words.byte_bounds[owners], words.byte_bounds[owners + 1]
-            followers = np.minimum(np.append(words.starts, len(words.data))[stops], text_ends)
-            found = {
-                "start": (words.starts[firsts] - origins).astype(np.int32),
-                "stop": (followers - origins).astype(np.int32),
-                "digest": hashes[0::2],
-                "check": hashes[1::2].astype(np.int32),
-            }
-            yield pa.record_batch({name: batch[name].take(owners) for name in IDENTITY} | found)
-
-    texts = identified(docs)
-    schema = f"{texts.select(*IDENTITY).schema.toDDL()}, start int, stop int, digest long, check int"
-    return texts.mapInArrow(hash_spans, schema)
+    words = Words.of(lowered(batch["text"]))
+    firsts, stops, owners = _span_words(words, span_words)
+    hashes = np.frombuffer(b"".join(map(xxh3_128_digest, words.phrases(firsts, stops))), np.int64)
+    origins, text_ends = words.byte_bounds[owners], words.byte_bounds[owners + 1]
+    followers = np.minimum(np.append(words.starts, len(words.data))[stops], text_ends)
+    found = {
+        "start": (words.starts[firsts] - origins).astype(np.int32),
+        "stop": (followers - origins).astype(np.int32),
+        "digest": hashes[0::2],
+        "check": hashes[1::2].astype(np.int32),
+    }
+    return pa.record_batch({name: batch[name].take(owners) for name in IDENTITY} | found)
+
+
+def _with_local_repeats(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """Mark as ``is_repeat`` all but the first occurrence of each span among these. Those of repeated rows go."""
+    if not held:
+        return []
+    spans = pa.Table.from_batches(held).combine_chunks()
+    spans = spans.sort_by([(name, "ascending") for name in ("digest", "check", *_PLACE)])
+    is_repeat = _as_in_row_above(spans, "digest", "check")
+    is_copy = is_repeat & _as_in_row_above(spans, *_PLACE)
+    return spans.append_column("is_repeat", pa.array(is_repeat)).filter(~is_copy).to_batches(_BATCH_SPANS)
+
+
+def _as_in_row_above(table: pa.Table, *names: str) -> np.ndarray:
+    is_same = np.arange(len(table)) > 0
+    for column in table.select(names).columns:
+        above, own = column[:-1], column[1:]
+        is_same[1:] &= pc.coalesce(pc.equal(above, own), pc.and_(above.is_null(), own.is_null())).to_numpy()
+    return is_same
 
 
 def _sentence_bounds(words: Words, longest: int) -> np.ndarray:
