@@ -18,6 +18,8 @@ from cartrank.functions.frames import task_count
 BLOCK_ROWS = 1024
 # Partial sums are merged by a shuffle unless all of them together have at most this many cells.
 UNMERGED_CELLS = 1_000_000
+# A task reads several times as much as its partial sum takes.
+INPUT_BYTES_PER_CELL = 32
 
 
 def lengths(lists: pa.ListArray) -> np.ndarray:
@@ -120,7 +122,7 @@ def summed_matrix(
     ``add_block(sums, *columns)`` adds one block's share in place. Each of the ``tasks``, by default ``task_count``,
     shuffles a single partial sum, and those are merged row by row across the cluster.
     """
-    tasks = tasks or task_count(frame)
+    tasks = tasks or task_count(frame, least_bytes=INPUT_BYTES_PER_CELL * shape[0] * shape[1])
     partials = _partial_sums(frame.coalesce(tasks), add_block, shape)
     if tasks * shape[0] * shape[1] > UNMERGED_CELLS:
         partials = _partial_sums(partials.repartition("row_no"), _add_partial_sums, shape)

@@ -52,12 +52,15 @@ def cluster_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
 
 
-def task_count(frame: DataFrame) -> int:
-    """How many tasks a heavy step on this frame gets: ``cluster_width``, or more if the files behind it are large."""
+def task_count(frame: DataFrame, least_bytes: int = 0) -> int:
+    """How many tasks a heavy step on this frame gets: ``cluster_width``, or more if the files behind it are large.
+
+    A step with a high fixed cost per task can ask that the further tasks each read ``least_bytes``.
+    """
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
     scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
     largest = max({scan.relation().sizeInBytes() for scan in scans} - {_UNKNOWN_BYTES}, default=0)
-    return max(cluster_width(frame.sparkSession), min(largest // HEAVY_TASK_BYTES, MAX_TASKS))
+    return max(cluster_width(frame.sparkSession), min(largest // max(HEAVY_TASK_BYTES, least_bytes), MAX_TASKS))
 
 
 def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:

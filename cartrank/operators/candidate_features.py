@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartrank.functions.blocks import cell_positions, field_lists
 from cartrank.functions.concurrency import for_each, together
-from cartrank.functions.frames import spread, with_entries
+from cartrank.functions.frames import task_count, with_entries
 from cartrank.operators.as_of import CUSTOMER_KEY
 from cartrank.operators.candidates import Candidates
 from cartrank.operators.features import (
@@ -124,8 +124,9 @@ class CandidateFeatures:
         return replace(self, profiles=self.profiles.where(f"customer_id IN ({listed or 'NULL'})"))
 
     def _with_profiles(self, customers: DataFrame) -> DataFrame:
+        """The joined rows, in as many tasks as these customers need, however many profiles there are."""
         known = customers.join(self.profiles.drop("cutoff_name"), "customer_id", "left")
-        return spread(known, F.xxhash64("customer_id"))
+        return known.repartition(task_count(customers), F.xxhash64("customer_id"))
 
     def expand(self, customers: DataFrame, ranks: Column, keep: Sequence[str] = ()) -> DataFrame:
         """One row per customer and entry of ``ranks``, numbered by ``pair_no``, with the item and all features."""

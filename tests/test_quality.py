@@ -44,6 +44,8 @@ def test_the_forest_on_forward_labels_clearly_beats_popularity(study):
 
 
 def test_the_pair_history_adds_recall(study, run, monkeypatch):
+    """Without it the trees grow very large, so both forests have one grove here."""
+    monkeypatch.setattr(study, "settings", DEFAULTS.overridden("forest.trees = 50"))
     monkeypatch.setattr(experiments, "ABLATED_GROUPS", ["pair_history"])
     artifacts.save_feature_schema(run, study)
     recalls = dict(experiments.publish_ablation(run, study).select("feature_set", "test_recall_10").collect())
