@@ -12,17 +12,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import chain
 from math import log, log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartrank.llm.corpus import row_with, whole_row
-from cartrank.llm.texts import bounds_of, hashed, lowered, per_text, sliced, to_bytes
+from cartrank.llm.texts import bounds_of, hashed, lowered, per_text, per_worker, sliced, to_bytes
 from cartrank.sources.scratch import materialise
 
 ORDERS = (0, 1, 2, 3, 4, 5)
@@ -35,8 +34,10 @@ _PRIOR = 0.25
 _CONFIDENCE_LEVELS = 8
 _MAP_POINTS, _MAP_LIMIT = 25, 12.0
 # How many windows a task counts before it emits them, looks up at once, predicts at once, and learns from per step.
-_HELD_WINDOWS, _LOOKUP_WINDOWS, _BLOCK_WINDOWS, _STEP_WINDOWS = 1 << 21, 1 << 17, 1 << 12, 1 << 8
-_MEMO_BITS = 21
+_HELD_WINDOWS, _LOOKUP_WINDOWS, _BLOCK_WINDOWS, _STEP_WINDOWS = 1 << 20, 1 << 16, 1 << 12, 1 << 8
+_MEMO_BITS, _MEMO_ENTRY = 21, np.dtype([("window", np.int64), ("cost", np.int64)])
+# Costs are whole multiples of this many nats, so their sums do not depend on where a batch is cut.
+_COST_UNIT = 2.0**-24
 _STRIPE_CELLS, _CODEC = 1 << 17, "zstd"
 _LEARNING_RATE = 0.06
 
@@ -55,24 +56,26 @@ class Contexts:
     @property
     def bits(self) -> list[int]:
         top = self.orders[-1]
-        return [min(max(self.table_bits + 1 - 2 * (top - order), 8), self.table_bits) for order in self.orders]
+        return [max(self.table_bits - 2 * (top - order), 8) for order in self.orders]
 
     @property
     def bounds(self) -> np.ndarray:
         return bounds_of([(1 << bits) + 256 for bits in self.bits])
 
-    def windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The window of every byte and of each text's end, newest byte lowest, and each text's bounds in them."""
+    def windows(self, texts: pa.Array, block: int) -> tuple[Iterator[np.ndarray], np.ndarray]:
+        """The window of every byte and of each text's end, newest byte lowest, and each text's bounds among them.
+
+        They come at most ``block`` at a time, however long a text is.
+        """
         data, bounds = to_bytes(lowered(texts))
-        order, gap = self.orders[-1], 7
+        mask, gap = 256 ** (self.orders[-1] + 1) - 1, 7
         frame = np.tile(np.array([_END] + [_START] * gap, np.uint8), len(bounds))
         framed = np.insert(data, np.repeat(bounds, gap + 1), frame)[1:]
         bounds = bounds + np.arange(len(bounds))
         is_coded = np.ones(len(framed) - gap, bool)
         is_coded[(bounds[1:] + gap * np.arange(len(texts)))[:, None] + np.arange(gap)] = False
-        windows = np.ndarray(len(is_coded), ">i8", framed, strides=1)[is_coded].astype(np.int64)
-        windows &= 256 ** (order + 1) - 1
-        return windows, bounds
+        parts = zip(_blocks(np.ndarray(len(is_coded), ">i8", framed, strides=1), block), _blocks(is_coded, block))
+        return (eights[coded] & mask for eights, coded in parts), bounds
 
     def locate(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For the eight bits of each window's newest byte: their slots by order, the bits before, and the bits."""
@@ -106,48 +109,12 @@ class Mixer:
         return mixed + self.corrections[points] * (1 - share) + self.corrections[points + 1] * share, points, share
 
 
-@dataclass(frozen=True)
-class CountTables:
-    """The zeros and ones that followed the contexts of each slot, broadcast as compressed stripes."""
-
-    stripes: Broadcast
-    slots: int
-
-    @cached_property
-    def value(self) -> np.ndarray:
-        """A row per slot. Each task unpacks its own copy when it first needs it."""
-        cells = np.zeros((-(-2 * self.slots // _STRIPE_CELLS), _STRIPE_CELLS), "<f4")
-        for stripe, packed in self.stripes.value.items():
-            cells[stripe] = np.frombuffer(pa.decompress(packed, cells[stripe].nbytes, _CODEC), cells.dtype)
-        return cells.reshape(-1, 2)
-
-
-class _Memo:
-    """A function of windows, with its latest results in a direct-mapped cache that each task fills for itself."""
-
-    def __init__(self, compute: Callable[[np.ndarray], np.ndarray]) -> None:
-        self._compute = compute
-
-    @cached_property
-    def _entries(self) -> np.ndarray:
-        return np.full(1 << _MEMO_BITS, -1, [("window", np.int64), ("value", float)])
-
-    def __call__(self, windows: np.ndarray) -> np.ndarray:
-        found = self._entries.take(hashed(windows, _MEMO_BITS))
-        missed = np.flatnonzero(found["window"] != windows)
-        new, places = np.unique(windows[missed], return_inverse=True)
-        values = np.concatenate([self._compute(block) for block in _blocks(new)])
-        self._entries[hashed(new, _MEMO_BITS)] = np.rec.fromarrays([new, values], self._entries.dtype)
-        found["value"][missed] = values[places]
-        return found["value"].copy()
-
-
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The layout of the hash tables, their ``counts``, and the trained ``mixer``."""
+    """The layout of the hash tables, a function for their ``counts``, and the trained ``mixer``."""
 
     contexts: Contexts
-    counts: CountTables
+    counts: Callable[[], np.ndarray]
     mixer: Mixer
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -157,12 +124,24 @@ class ContextMixingModel:
         text scores the same wherever it lies. Columns of the new names are replaced.
         """
         contexts, counts, mixer = self.contexts, self.counts, self.mixer
-        nats = _Memo(lambda windows: window_nats(contexts, counts.value, mixer, windows))
+        memo = per_worker(docs.sparkSession, 1 << _MEMO_BITS, lambda size: np.full(size, -1, _MEMO_ENTRY))
+
+        def costs(windows: np.ndarray) -> np.ndarray:
+            """Most windows have been seen lately, and their costs are found in a direct-mapped cache."""
+            found = memo().take(hashed(windows, _MEMO_BITS))
+            missed = np.flatnonzero(found["window"] != windows)
+            new, places = np.unique(windows[missed], return_inverse=True)
+            nats = np.concatenate([window_nats(contexts, counts(), mixer, block) for block in _blocks(new)])
+            entries = np.rec.fromarrays([new, np.ceil(nats / _COST_UNIT)], _MEMO_ENTRY)
+            memo()[hashed(new, _MEMO_BITS)], found[missed] = entries, entries[places]
+            return found["cost"]
 
         def code_length(texts: pa.Array) -> pa.Array:
-            windows, bounds = contexts.windows(texts)
-            costs = np.concatenate([nats(block) for block in _blocks(windows, _LOOKUP_WINDOWS)])
-            return pa.array(np.add.reduceat(costs, bounds[:-1]) / log(2))
+            (blocks, bounds), totals = contexts.windows(texts, _LOOKUP_WINDOWS), np.zeros(len(texts), np.int64)
+            for block in blocks:
+                totals += np.diff(bounds_of(costs(block))[bounds.clip(0, len(block))])
+                bounds = bounds - len(block)
+            return pa.array(totals * _COST_UNIT / log(2))
 
         coded_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
         coded = docs.select(whole_row(), per_text(code_length, "double")("text").alias("bits"), coded_bytes.alias("n"))
@@ -174,7 +153,7 @@ def fit_context_mixing(docs: DataFrame, contexts: Contexts = Contexts(), seed: i
     """Learn from every byte of ``text`` in every row of ``docs``. Without rows, each byte costs eight bits.
 
     The table of windows grows with the corpus and stays distributed. The hash tables are what is broadcast: their size
-    is set by ``contexts`` alone, by default 56 MB before compression.
+    is set by ``contexts`` alone, by default 45 MB before compression.
     """
     windows = materialise(_count_windows(docs, contexts))
     counts = _fill_tables(windows, contexts)
@@ -208,8 +187,9 @@ def _count_windows(docs: DataFrame, contexts: Contexts) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = times = nothing = np.empty(0, np.int64)
-        for batch in sliced(batches):
-            new, new_times = np.unique(contexts.windows(batch["text"])[0], return_counts=True)
+        blocks = (contexts.windows(batch["text"], 3 * _HELD_WINDOWS)[0] for batch in sliced(batches))
+        for block in chain.from_iterable(blocks):
+            new, new_times = np.unique(block, return_counts=True)
             held, times = np.concatenate([held, new]), np.concatenate([times, new_times])
             order = np.argsort(held, kind="stable")
             firsts = np.flatnonzero(np.diff(held[order], prepend=-1))
@@ -223,10 +203,9 @@ def _count_windows(docs: DataFrame, contexts: Contexts) -> DataFrame:
     return partial.groupBy("window").agg(F.sum("times").alias("times"))
 
 
-def _fill_tables(windows: DataFrame, contexts: Contexts) -> CountTables:
-    """Add every window's bits to their slots. Each stripe of the tables is summed by one task."""
-    size = int(contexts.bounds[-1])
-    stripes = -(-2 * size // _STRIPE_CELLS)
+def _fill_tables(windows: DataFrame, contexts: Contexts) -> Callable[[], np.ndarray]:
+    """The zeros and ones that followed the contexts of each slot. Each stripe is summed and compressed by one task."""
+    stripes = -(-2 * int(contexts.bounds[-1]) // _STRIPE_CELLS)
     entry = np.dtype([("cell", "<i4"), ("times", "<f8")])
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,12 +229,18 @@ def _fill_tables(windows: DataFrame, contexts: Contexts) -> CountTables:
         cells = pa.compress(row.astype("<f4"), _CODEC, asbytes=True)
         yield pa.record_batch({"stripe": [key[0].as_py()], "cells": [cells]})
 
+    def unpack(gathered: dict[int, bytes]) -> np.ndarray:
+        cells = np.zeros((stripes, _STRIPE_CELLS), "<f4")
+        for stripe, packed in gathered.items():
+            cells[stripe] = np.frombuffer(pa.decompress(packed, cells[stripe].nbytes, _CODEC), cells.dtype)
+        return cells.reshape(-1, 2)
+
     scattered = windows.mapInArrow(scatter, "stripe long, entries binary")
     gathered = scattered.groupBy("stripe").applyInArrow(gather, "stripe long, cells binary").collect()
-    return CountTables(windows.sparkSession.sparkContext.broadcast(dict(gathered)), size)
+    return per_worker(windows.sparkSession, dict(gathered), unpack)
 
 
-def _train_mixer(windows: DataFrame, contexts: Contexts, counts: CountTables, seed: int) -> Mixer:
+def _train_mixer(windows: DataFrame, contexts: Contexts, counts: Callable[[], np.ndarray], seed: int) -> Mixer:
     """Run one online pass over each shard of the windows, and average each parameter by the evidence for it.
 
     A frequent window is visited several times with a part of its weight, so every shard resembles the corpus.
@@ -274,7 +259,7 @@ def _train_mixer(windows: DataFrame, contexts: Contexts, counts: CountTables, se
 
     def learn(visited: pa.Table) -> pa.Table:
         ordered = visited.sort_by("draw")
-        return _online_pass(contexts, counts.value, ordered["window"].to_numpy(), ordered["weight"].to_numpy())
+        return _online_pass(contexts, counts(), ordered["window"].to_numpy(), ordered["weight"].to_numpy())
 
     learned = dealt.groupBy("shard").applyInArrow(learn, "parameter long, value double, evidence double")
     means = learned.groupBy("parameter").agg(F.expr("sum(value * evidence) / sum(evidence) AS value")).toArrow()

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from cartrank.llm.texts import Words, distinct_per_text, lists, lowered, owners_
 from cartrank.sources.scratch import materialise
 
 COMMON_WORDS = 1 << 19
+LONGEST_WORD_BYTES = 64
 
 
 def unigram_scores(
@@ -54,13 +57,21 @@ def unigram_scores(
     return row_with(whole.withColumns(scores), *scores)
 
 
+def _vocabulary(words: Words) -> tuple[pa.Array, np.ndarray]:
+    """A very long word goes by a space and its hash, so that a bound on words is also one on bytes."""
+    vocabulary, codes = words.vocabulary()
+    is_long = pc.greater(pc.binary_length(vocabulary), LONGEST_WORD_BYTES)
+    names = [f" {sha256(word.as_buffer()).hexdigest()}" for word in vocabulary.filter(is_long)]
+    return pc.replace_with_mask(vocabulary, is_long, pa.array(names, vocabulary.type)) if names else vocabulary, codes
+
+
 def _word_counts(texts: DataFrame) -> DataFrame:
     """How often each ``word`` is ``seen`` in all texts, and in those that are ``trained`` on."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, scale=4):
             words = Words.of(lowered(batch["text"]))
-            vocabulary, codes = words.vocabulary()
+            vocabulary, codes = _vocabulary(words)
             trains = np.repeat(batch["trains"].to_numpy(zero_copy_only=False), np.diff(words.bounds))
             counts = [np.bincount(part, minlength=len(vocabulary)) for part in (codes, codes[trains])]
             yield pa.record_batch([vocabulary.cast(pa.string()), *counts], ["word", "seen", "trained"])
@@ -75,7 +86,7 @@ def _common_part(docs: DataFrame, common: pa.Table, smoothing: float) -> Column:
 
     def look_up(texts: pa.Array) -> pa.Array:
         words, table = Words.of(lowered(texts)), shared.value
-        vocabulary, codes = words.vocabulary()
+        vocabulary, codes = _vocabulary(words)
         counts, owners = np.full(len(vocabulary) + 1, -1), owners_of(words.bounds)
         counts[places_in(table["word"], vocabulary)] = table["trained"].to_numpy()
         trained, is_rare = counts.clip(0), (counts < 0)[codes]

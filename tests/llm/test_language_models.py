@@ -27,6 +27,7 @@ def model(spark):
 def test_unigram_scores_match_the_formula(spark, common_words):
     random = Random(15)
     texts = [prose(random, random.randint(0, 40)) for _ in range(80)] + [None, "", "KA É\xa0é", prose(random, 20_000)]
+    texts += ["x" * 5000 + end for end in "aab"]
     rows = [*enumerate(texts), (1, texts[1]), (None, "ka ki unseen")]
     counts = Counter(token for doc_id, text in rows if (doc_id or 0) % 3 for token in [*words_of(text), None])
     docs = with_clashing_columns(documents(spark, rows)).withColumn("original", F.col("text"))
@@ -39,17 +40,17 @@ def test_unigram_scores_match_the_formula(spark, common_words):
 
 
 def test_windows_hold_each_byte_with_those_before_it():
-    windows, bounds = Contexts(orders=(0, 2)).windows(pa.array(["Abc", None, "é"]))
+    blocks, bounds = Contexts(orders=(0, 2)).windows(pa.array(["Abc", None, "é"]), block=3)
     expected = [b"\xfe\xfea", b"\xfeab", b"abc", b"bc\xff", b"\xfe\xfe\xff"]
     expected += [b"\xfe\xfe\xc3", b"\xfe\xc3\xa9", b"\xc3\xa9\xff"]
-    assert [window.to_bytes(3) for window in windows.tolist()] == expected
+    assert [window.to_bytes(3) for block in blocks for window in block.tolist()] == expected
     assert bounds.tolist() == [0, 4, 5, 8]
 
 
 @pytest.mark.parametrize("context", [b" lich", b"qqqqq", b"\xfe" * 5])
 def test_the_probabilities_of_all_next_bytes_sum_to_one(model, context):
     windows = (int.from_bytes(context) << 8) + np.arange(256)
-    assert np.exp(-window_nats(SMALL, model.counts.value, model.mixer, windows)).sum() == pytest.approx(1, abs=1e-4)
+    assert np.exp(-window_nats(SMALL, model.counts(), model.mixer, windows)).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_unseen_text_of_the_language_costs_least_and_training_the_mixer_helps(spark, model):
@@ -68,7 +69,7 @@ def test_odd_rows_score_alike_wherever_they_lie(spark, model):
     found = model.score(with_clashing_columns(documents(spark, rows))).collect()
     scores = [row.score for row in found]
     assert scores[0] == scores[1] < 0 and scores[2] == scores[3] and scores[4] > scores[5] + 1
-    assert [row.score for row in model.score(documents(spark, rows).coalesce(1)).collect()] == pytest.approx(scores)
+    assert [row.score for row in model.score(documents(spark, rows).coalesce(1)).collect()] == scores
 
 
 def test_without_training_text_every_byte_costs_eight_bits(spark):
