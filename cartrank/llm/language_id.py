@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartrank.llm.chain import ChainPosterior
@@ -37,6 +37,7 @@ MAX_LANGUAGES = 256
 _LETTER = r"\p{L}"
 _GRAM_BYTES, _AFFIX_BYTES = (1, 2, 3, 4), (1, 2, 3, 4, 5)
 _SLOT_BITS = 17
+_DRAWS = 1 << 62
 _PASSAGE_CHARACTERS = 400
 _MEAN_RUN_WORDS, _RUNS_PER_CHAIN = 30, 4
 _EPOCHS, _BATCHES, _LEARNING_RATE = 4, 8, 0.08
@@ -124,19 +125,21 @@ def fit_language_model(
 
 
 def _sample_passages(docs: DataFrame, per_language: int, seed: int) -> pa.Table:
+    """Passages of each language's texts with the lowest draws. A sketch tells how high those draws can be."""
     labelled = docs.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-    drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = drawn.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= per_language)
-    last_draws = chosen.groupBy("lang").agg(F.max("draw")).limit(MAX_LANGUAGES + 1).collect()
-    if len(last_draws) > MAX_LANGUAGES:
+    drawn = labelled.withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(_DRAWS)))
+    sizes = drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect()
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
 
-    last_draw = F.create_map(*(F.lit(value) for row in last_draws for value in row)).cast("map<string, long>")
+    ample = 2 * per_language + 50
+    entries = (F.lit(value) for lang, size in sizes for value in (lang, _DRAWS * ample // max(size, ample)))
+    sample = drawn.where(F.col("draw") < F.create_map(*entries).cast("map<string, long>")[F.col("lang")])
     start = F.pmod("draw", F.greatest(F.length("text") - _PASSAGE_CHARACTERS, F.lit(0)) + 1).cast("int") + 1
-    sample = drawn.where(F.col("draw") <= last_draw[F.col("lang")])
     passages = sample.select("lang", "draw", F.substring("text", start, _PASSAGE_CHARACTERS).alias("passage"))
-    return passages.distinct().toArrow().sort_by([("draw", "ascending"), ("lang", "ascending")])
+    found = passages.distinct().toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
+    langs = found["lang"].to_numpy()
+    return found.filter(np.arange(len(found)) - np.searchsorted(langs, langs) < per_language)
 
 
 def _has_letter(words: pa.Array) -> np.ndarray:
