@@ -58,7 +58,8 @@ def fit_toxicity(
     ignored. Copies of a text count as one example. A quarter of the examples is kept from the trees to calibrate them.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
-    sample = materialise(known.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_examples))
+    ticket = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(known.count() + 1))
+    sample = materialise(known.where(ticket < 2 * max_examples).orderBy(ticket, "doc_id").limit(max_examples))
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("draw"))
     copies = texts.join(F.broadcast(sample), "doc_id").groupBy("draw", "label").agg(F.min("doc_id").alias("doc_id"))
     firsts = materialise(copies.orderBy("draw", "label").limit(max_examples))

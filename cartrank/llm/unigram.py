@@ -34,11 +34,13 @@ def unigram_scores(
     """
     counts = materialise(_word_counts(docs.select("text", F.coalesce(is_training, F.lit(False)).alias("trains"))))
     ends = docs.where(is_training).count()
-    words, kinds = counts.agg(F.sum("trained"), F.count_if(F.col("trained") > 0)).first()
+    seen, words, kinds = counts.agg(F.sum("seen"), F.sum("trained"), F.count_if(F.col("trained") > 0)).first()
     tokens = (words or 0) + ends
     log_total = log10(tokens + smoothing * (kinds + (ends > 0) + 1))
 
-    common = counts.orderBy(F.desc("seen"), "word").limit(common_words).select("word", "trained").toArrow()
+    # Only 32 times as many words as are wanted can be this frequent, which bounds the task that picks them.
+    frequent = counts.where(F.col("seen") * (32.0 * common_words) >= (seen or 0))
+    common = frequent.orderBy(F.desc("seen"), "word").limit(common_words).select("word", "trained").toArrow()
     local = _common_part(docs, common.combine_chunks(), smoothing)
     parts = docs.select(whole_row().dropFields("text").alias("row"), local.alias("local"))
     parts = materialise(parts.select("row", "local.*", F.monotonically_increasing_id().alias("row_id")))
