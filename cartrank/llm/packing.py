@@ -48,7 +48,8 @@ def pack_pieces(
 
     A sequence holds at most ``capacity`` tokens, without gaps from offset 0. Every row is placed once, also with a
     repeated or null id, and keeps its columns but for any of the new names. Equal lengths are ordered by a hash of id
-    and piece. A length that is null or not from 1 to ``capacity`` is an error. No exchange adds a sequence.
+    and piece, and an id that many rows share is spread over all partitions. A length that is null or not from 1 to
+    ``capacity`` is an error. No exchange adds a sequence.
     """
     item = F.monotonically_increasing_id()
     draw = F.xxhash64("doc_id", "piece", F.when(F.isnull("doc_id"), item))
@@ -65,7 +66,7 @@ def pack_pieces(
         return _exchange(_longest_first(items), capacity)
 
     schema = "item long, length long, draw long, partition long, bin long, offset long, bins long, lower_bound long"
-    dealt = rows.drop("row").withColumn("partition", F.pmod("draw", F.lit(count // partition_pieces + 1)))
+    dealt = _dealt(rows.drop("row"), count // partition_pieces + 1, most=2 * partition_pieces)
     placed, final = materialise(dealt.groupBy("partition").applyInArrow(pack, schema)), []
     for attempt in range(exchanges):
         pairs = materialise(_pairs_with_gaps(placed, attempt))
@@ -121,6 +122,18 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     return best
 
 
+def _dealt(items: DataFrame, partitions: int, most: int) -> DataFrame:
+    """Add a ``partition`` by ``draw``. Rows of one id draw alike, so a partition of over ``most`` is dealt anew."""
+    dealt = items.withColumn("partition", F.pmod("draw", F.lit(partitions)))
+    crowded = materialise(dealt.groupBy("partition").count().where(F.col("count") > most))
+    if crowded.isEmpty():
+        return dealt
+    draw = F.when(F.isnull("count"), F.col("draw")).otherwise(F.xxhash64("item"))
+    return dealt.join(crowded, "partition", "left").select(
+        *items.columns, F.pmod(draw, F.lit(partitions)).alias("partition")
+    )
+
+
 def _longest_first(items: pa.Table) -> pa.Table:
     return items.sort_by([("length", "descending"), ("draw", "ascending")])
 

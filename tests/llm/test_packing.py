@@ -92,3 +92,12 @@ def test_no_pieces_and_unfit_pieces(spark):
     assert pack_pieces(small_frame(spark, [], PIECE_COLUMNS), 10).pieces.isEmpty()
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(small_frame(spark, [(1, 0, 11), (2, 0, None), (3, 0, 10)], PIECE_COLUMNS), 10)
+
+
+def test_an_id_that_most_rows_share_does_not_crowd_one_partition(spark):
+    rows = [(number, 0, 10) for number in range(300)] + [(7, 0, 10)] * 900
+    packing = pack_pieces(small_frame(spark, rows, PIECE_COLUMNS), 10, partition_pieces=100)
+    placed = packing.pieces.collect()
+    assert Counter(row[:3] for row in placed) == Counter(rows)
+    assert len({row.sequence_id for row in placed}) == len(rows)
+    assert max(row.bins for row in packing.certificates.collect()) <= 200
