@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartrank.llm.corpus import row_with, whole_row
+from cartrank.llm.corpus import repeated, row_with, whole_row
 from cartrank.llm.texts import bounds_of, hashed, lowered, per_text, per_worker, sliced, to_bytes
 from cartrank.sources.scratch import materialise
 
@@ -250,9 +250,7 @@ def _train_mixer(windows: DataFrame, contexts: Contexts, counts: Callable[[], np
     if not distinct:
         return start
     visits = F.ceil(F.col("times") / mean_times)
-    # Two steps keep the arrays short, however frequent a window is.
-    laps = windows.select("window", "times", F.explode(F.sequence(F.lit(1), visits, F.lit(4096))).alias("lap"))
-    spread = laps.withColumn("visit", F.explode(F.sequence("lap", F.least(F.col("lap") + 4095, visits))))
+    spread = repeated(windows, visits, "visit")
     weight, draw = F.col("times") / visits / mean_times, F.xxhash64(F.lit(seed), "window", "visit")
     shard = F.pmod(draw, F.lit(2 * distinct // SHARD_VISITS + 1))
     dealt = spread.select("window", weight.alias("weight"), draw.alias("draw"), shard.alias("shard"))

@@ -10,6 +10,7 @@ from cartrank.sources.scratch import materialise
 
 IDENTITY = ("doc_id", "text_key")
 SMALL_BYTES_PER_CORE = 1 << 23
+LAP_ROWS = 4096
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,6 +43,12 @@ def row_with(frame: DataFrame, *added: str) -> DataFrame:
     return frame.select(*(F.col("row")[name].alias(name) for name in own), *added)
 
 
+def repeated(frame: DataFrame, times: Column, number: str) -> DataFrame:
+    """Each row that many ``times``, which must be positive, with a ``number`` from 1. Laps keep the arrays short."""
+    laps = frame.withColumn(number, F.explode(F.sequence(F.lit(1), times, F.lit(LAP_ROWS))))
+    return laps.withColumn(number, F.explode(F.sequence(number, F.least(F.col(number) + LAP_ROWS - 1, times))))
+
+
 def join_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
     """Join ``whole_row`` to a narrow table keyed by ``IDENTITY``. Texts are shuffled once and never sorted."""
     rows = docs.select(whole_row(), F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("document"))
@@ -53,7 +60,7 @@ def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents that ``decisions``, which has a row for each of theirs, marks as ``kept``; each only once."""
     tally = decisions.groupBy(*IDENTITY).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = materialise(tally.where("NOT kept OR rows > 1"))
-    kept, repeated = join_decisions(docs, exceptions, "left_anti"), exceptions.where("kept")
-    if not repeated.isEmpty():
-        kept = kept.unionByName(join_decisions(docs, repeated, "left_semi").dropDuplicates(["document"]))
+    kept, doubled = join_decisions(docs, exceptions, "left_anti"), exceptions.where("kept")
+    if not doubled.isEmpty():
+        kept = kept.unionByName(join_decisions(docs, doubled, "left_semi").dropDuplicates(["document"]))
     return row_with(kept)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartrank.functions.frames import union_all
-from cartrank.llm.corpus import IDENTITY, identified, kept_rows
+from cartrank.llm.corpus import IDENTITY, identified, kept_rows, repeated
 from cartrank.llm.joins import salted_join
 from cartrank.llm.texts import lists, lowered, per_text, to_bytes
 from cartrank.sources.scratch import materialise
@@ -40,7 +40,7 @@ def copy_groups(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, primes: Sequenc
     sizes = materialise(matches.groupBy("leader").agg(F.sum("rows").alias("size")))
     grouped = prints.join(salted_join(matches.drop("rows"), sizes, "leader", ["document"]), "document", "left")
     leader = F.coalesce("leader", "document")
-    return grouped.withColumn("copy", F.explode(F.sequence(F.lit(1), "rows"))).select(
+    return repeated(grouped, F.col("rows"), "copy").select(
         "document.*",
         leader["doc_id"].alias("keep_id"),
         F.coalesce("size", "rows").alias("group_size"),

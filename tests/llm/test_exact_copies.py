@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from cartrank.llm.corpus import LAP_ROWS
 from cartrank.llm.exact_copies import POINT, PRIMES, copy_groups, drop_exact_copies, fingerprints
 from tests.llm.builders import documents, lowered, prose, with_clashing_columns
 
@@ -63,3 +64,9 @@ def test_one_row_of_each_text_stays_with_all_its_columns(spark):
 
 def test_an_empty_table_has_no_copies(spark):
     assert drop_exact_copies(documents(spark, [])).isEmpty()
+
+
+def test_a_row_that_is_repeated_over_several_laps_comes_back_as_often_and_is_kept_once(spark):
+    times = 2 * LAP_ROWS + 1
+    groups = copy_groups(documents(spark, [(1, "again")] * times)).select("keep_id", "group_size", "kept")
+    assert Counter(map(tuple, groups.collect())) == {(1, times, True): 1, (1, times, False): times - 1}
