@@ -17,11 +17,11 @@ from cartrank.sources.scratch import materialise
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which no language has most of the words, null texts and those without a letter included.
+    """Drop the documents whose words cannot be given a language, null texts and those without a letter included.
 
-    A null ``lang`` is no reason to go, and repeated rows stay or go together.
+    Neither a null ``lang`` nor a mix of languages is a reason to go, and repeated rows stay or go together.
     """
-    return language_model(docs).keep_identified(docs, min_score=0.5)
+    return language_model(docs).keep_identified(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
