@@ -53,23 +53,29 @@ class LanguageModel:
     transitions: np.ndarray
 
     def label(self, docs: DataFrame) -> DataFrame:
-        """Add ``lang_pred``, ``score`` and ``lang_spans`` to ``docs``, replacing any columns of these names.
+        """Add ``lang_pred``, ``score``, ``certainty`` and ``lang_spans`` to ``docs``, replacing any of these names.
 
         Only ``text`` is read, all of it. ``lang_pred`` is the language with the largest expected share of the words
         that have a letter, the first by code point on a tie, and ``score`` is that share. ``lang_spans`` lists the
-        ranges of UTF-8 bytes in which the likeliest language stays the same. A text that is null or has no letter is
-        ``und`` with score 0, and so is every text if no language was learned.
+        ranges of UTF-8 bytes in which the likeliest language stays the same, and ``certainty`` is that language's mean
+        probability over the words. A text that is null or has no letter is ``und`` with score and certainty 0, and so
+        is every text if no language was learned.
         """
         labelled = docs.select(whole_row(), self._prediction().alias("found")).select("row", "found.*")
-        return row_with(labelled, "lang_pred", "score", "lang_spans")
+        return row_with(labelled, "lang_pred", "score", "certainty", "lang_spans")
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-        """The rows whose ``score`` exceeds ``min_score``. Without learned languages, those with a letter."""
-        return docs.where(self._prediction()["score"] > min_score if self.languages else F.col("text").rlike(_LETTER))
+    def keep_identified(self, docs: DataFrame, min_certainty: float = 0.5) -> DataFrame:
+        """The rows whose ``certainty`` exceeds ``min_certainty``. Without learned languages, those with a letter.
+
+        A text that switches between known languages stays, even if none of them has most of its words.
+        """
+        if not self.languages:
+            return docs.where(F.col("text").rlike(_LETTER))
+        return docs.where(self._prediction()["certainty"] > min_certainty)
 
     def _prediction(self) -> Column:
-        schema = "struct<lang_pred string, score double, lang_spans array<struct<lang string, start int, stop int>>>"
-        return per_text(self.predict, schema)("text")
+        spans = "lang_spans array<struct<lang string, start int, stop int>>"
+        return per_text(self.predict, f"struct<lang_pred string, score double, certainty double, {spans}>")("text")
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The columns of ``label`` for one batch."""
@@ -94,6 +100,7 @@ class LanguageModel:
         return records(
             lang_pred=names.take(np.where(sizes > 0, shares.argmax(axis=0), len(self.languages))),
             score=shares.max(axis=0),
+            certainty=(np.bincount(owners, marginals.max(axis=0), len(texts)) / sizes.clip(1)).round(9),
             lang_spans=lists(spans, np.searchsorted(firsts, bounds)),
         )
 

@@ -48,6 +48,14 @@ def test_the_words_of_a_code_switched_text_are_labelled(spark, model):
     assert (model.transitions.argmax(axis=1) == np.arange(3)).all()
 
 
+def test_a_text_in_several_known_languages_is_kept_without_a_majority(spark, model):
+    random = Random(12)
+    docs = documents(spark, [(1, " ".join(prose(random, 30, lang) for lang in SYLLABLES))])
+    row = model.label(docs).first()
+    assert row.score < 0.4 and row.certainty > 0.9
+    assert model.keep_identified(docs).count() == 1
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, "12 -- 😀 ²"), (None, "schung berlich", None, None), (5, "Kakiku!"), (5, "Kakiku!")]
     docs = with_clashing_columns(documents(spark, [*rows, (6, "漢字")]))

@@ -101,8 +101,8 @@ def test_each_stage_of_the_pipeline_takes_effect_on_odd_rows(spark):
     random = Random(20)
     rows = [(number, prose(random, 80, lang), lang, lang) for number, lang in enumerate(list(SYLLABLES) * 15)]
     long, babel = prose(random, 20_000), " ".join(prose(random, 30, lang) for lang in SYLLABLES)
-    rows += [(50, None), (51, "12 34"), (52, babel, None), (53, long), (54, long + " kaki"), (55, rows[0][1].upper())]
-    rows += [rows[1], (None, prose(random, 50), None, None)]
+    rows += [(50, None), (51, "12 34"), (52, "漢字", None), (53, long), (54, long + " kaki"), (55, rows[0][1].upper())]
+    rows += [rows[1], (56, babel, None), (None, prose(random, 50), None, None)]
     frame, ids = with_clashing_columns(documents(spark, rows)), [Counter(row[0] for row in rows)]
     columns = frame.dtypes
     for _, stage in corpus_pipeline.STAGES[:-1]:
