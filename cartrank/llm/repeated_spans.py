@@ -4,72 +4,162 @@ A span is a run of consecutive sentences that just reaches ``span_words`` words,
 recur by chance do not count. Every sentence begins one span and ends one. All spans are hashed and joined across the
 corpus, and the sentences of every span that occurred before are removed.
 
+A passage need not begin or end with a sentence, so every *window* of ``2 * span_words + 1`` consecutive words is a span
+too. A window's *anchor* is the smallest hash of any ``span_words`` consecutive words in it. Equal windows have equal
+anchors. Neighbours that share theirs form a *run*, which is compared as a whole. Single windows need only be compared
+where runs of the same anchor differ.
+
 Like a partial aggregation, each task first settles the repeats among its own spans. Of a passage that a third of all
 documents share, only one occurrence per million spans is left to be compared with the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from cartrank.llm.corpus import IDENTITY, identified, join_decisions, row_with
-from cartrank.llm.texts import Words, lowered, owners_of, sliced
+from cartrank.llm.texts import Words, bounds_of, lowered, owners_of, sliced
 from cartrank.sources.scratch import materialise
 
 SPAN_WORDS = 25
 COMBINED_SPANS = 1_000_000
 
 _BATCH_SPANS = 1 << 16
+_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = (*IDENTITY, "start")
 # Marks that end a sentence, and marks that may follow them.
 _STOPS, _CLOSERS = list(b".!?"), list(b"\"')]")
 
 
 def remove_repeated_spans(docs: DataFrame, span_words: int = SPAN_WORDS) -> DataFrame:
-    """The rows of ``docs``, with every sentence cut from ``text`` that lies in a span seen before.
+    """The rows of ``docs``, with every word cut from ``text`` that lies in a span seen before.
 
     Before means under a smaller ``doc_id``, or earlier in the same text; a null id comes last. Spans are compared by
-    96 bits of a hash of their words, with A-Z lowered. A sentence ends with ``.``, ``!`` or ``?`` before white space,
-    or with its line. One of more than ``span_words`` words counts as several, measured from its end, so a passage of
-    twice that length is found even if it was pasted into the middle of a sentence.
+    96 bits of a hash of their words, with A-Z lowered, and runs by 64 bits and their anchor. A sentence ends with
+    ``.``, ``!`` or ``?`` before white space, or with its line. One of more than ``span_words`` words counts as several,
+    measured from its end. A repeated passage of more than twice that length goes from its first word to its last,
+    wherever the sentences end.
 
     Two columns are added, replacing any of the same name: ``removed``, the disjoint ranges of UTF-8 bytes that were
     cut, each with the white space after it, and ``removed_bytes``. All other bytes stay as they are. Null stays null,
     and texts shorter than a span are never changed. Repeated rows are one document and get the same answer.
     """
     texts = identified(docs)
+    window_words = 2 * span_words + 1
 
     def find_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in sliced(batches):
-            held.append(_spans(batch, span_words))
-            if sum(map(len, held)) >= COMBINED_SPANS:
-                yield from _with_local_repeats(held)
-                held = []
-        yield from _with_local_repeats(held)
-
-    columns = "start int, stop int, digest long, check int, is_repeat boolean"
-    spans = texts.mapInArrow(find_spans, f"{texts.select(*IDENTITY).schema.toDDL()}, {columns}")
+        return _settled((_sentence_spans(batch, span_words) for batch in sliced(batches)), _with_local_repeats)
+
+    def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = sliced(map(_unpacked, batches))
+        return _settled((_window_spans(batch, window_words) for batch in parts), _with_local_repeats)
+
+    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _settled((_runs(batch, span_words, window_words) for batch in sliced(batches)), _with_local_anchors)
+
+    columns = f"{texts.select(*IDENTITY).schema.toDDL()}, start int, stop int, digest long"
+    span_columns = f"{columns}, check int, is_repeat boolean"
+    run_columns = f"{columns}, anchor long, is_repeat boolean, is_first boolean, varies boolean"
+    sentences = materialise(_covered(texts.mapInArrow(find_spans, span_columns)))
+    runs = materialise(_compared_runs(texts.mapInArrow(find_runs, run_columns)))
+    # Both joins take whole rows, so they share one shuffle of the texts.
+    unsettled = join_decisions(docs, runs.where("size(unsettled) > 0").drop("covered"), "inner")
+    windows = _covered(unsettled.mapInArrow(find_windows, span_columns))
+    found = sentences.unionByName(windows).unionByName(runs.where("size(covered) > 0").drop("unsettled"))
+    cuts = found.repartition(*IDENTITY).groupBy(*IDENTITY).agg(F.flatten(F.collect_list("covered")).alias("covered"))
+    return _cut(join_decisions(docs, _merged(cuts), "left"))
+
+
+def _covered(spans: DataFrame) -> DataFrame:
+    """For each document, the ranges ``covered`` by spans that occurred before."""
     # Known repeats need not meet their first and are dealt out at random, so no span is a hot key.
     key = F.when(F.col("is_repeat"), F.xxhash64(*_PLACE)).otherwise(F.col("digest"))
     alike = Window.partitionBy("digest", "check", "is_repeat").orderBy(*map(F.asc_nulls_last, _PLACE))
     numbered = spans.withColumn("digest", key).withColumn("occurrence", F.rank().over(alike))
-    covered = F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("covered")
-    cuts = numbered.where("is_repeat OR occurrence > 1").repartition(*IDENTITY).groupBy(*IDENTITY).agg(covered)
-    return _cut(join_decisions(docs, materialise(_merged(cuts)), "left"))
+    return _ranges(numbered, covered="is_repeat OR occurrence > 1")
 
 
-def _spans(batch: pa.RecordBatch, span_words: int) -> pa.RecordBatch:
-    """Every span: its document's ``IDENTITY``, its bytes ``start:stop``, and its hash as ``digest`` and ``check``."""
+def _compared_runs(runs: DataFrame) -> DataFrame:
+    """For each document, the ranges ``covered`` by runs that occurred before, and the ``unsettled`` runs.
+
+    Those are the others whose anchor also stands among different words, so that some of their windows may recur.
+    """
+    key = F.when(F.col("is_first"), F.col("anchor")).otherwise(F.xxhash64(*_PLACE))
+    anchored = Window.partitionBy("anchor")
+    alike = Window.partitionBy("anchor", "digest").orderBy(*map(F.asc_nulls_last, _PLACE))
+    flags = {
+        "varies": F.max("varies").over(anchored) | (F.min("digest").over(anchored) != F.max("digest").over(anchored)),
+        "is_repeat": F.col("is_repeat") | (F.rank().over(alike) > 1),
+    }
+    compared = runs.withColumn("anchor", key).repartition("anchor").withColumns(flags)
+    return _ranges(compared, covered="is_repeat", unsettled="varies AND NOT is_repeat")
+
+
+def _ranges(spans: DataFrame, **conditions: str) -> DataFrame:
+    """For each document and named condition, the ranges ``start:stop`` that meet it."""
+    span = F.struct("start", "stop")
+    ranges = (F.collect_set(F.when(F.expr(condition), span)).alias(name) for name, condition in conditions.items())
+    return spans.where(" OR ".join(conditions.values())).repartition(*IDENTITY).groupBy(*IDENTITY).agg(*ranges)
+
+
+def _runs(batch: pa.RecordBatch, anchor_words: int, window_words: int) -> pa.RecordBatch:
+    """A span for each run of windows that have their ``anchor`` at the same word. No run holds two equal windows."""
     words = Words.of(lowered(batch["text"]))
-    firsts, stops, owners = _span_words(words, span_words)
+    vocabulary, codes = words.vocabulary()
+    hashes = np.fromiter(map(xxh3_64_intdigest, vocabulary.cast(pa.large_binary()).to_pylist()), np.uint64)
+    hashes, choices = np.pad(hashes[codes], (0, window_words)), window_words - anchor_words + 1
+    phrases = np.zeros(len(words) + choices, np.uint64)
+    for offset in range(anchor_words):
+        phrases += hashes[offset : offset + len(phrases)]
+        phrases *= _HASH_BASE
+    anchors = phrases[: len(words)].copy()
+    for offset in range(1, choices):
+        np.minimum(anchors, phrases[offset : offset + len(words)], out=anchors)
+    begins = np.zeros(len(words) + 1, bool)
+    begins[1:] = anchors == phrases[: len(words)]
+    begins[1:-1] |= anchors[1:] != anchors[:-1]
+    begins[words.bounds] = True
+    bounds = np.flatnonzero(begins)
+    owners = np.searchsorted(words.bounds, bounds[:-1], "right") - 1
+    firsts, stops = bounds[:-1], np.minimum(bounds[1:] - 1 + window_words, words.bounds[owners + 1])
+    whole = stops - firsts >= window_words
+    spans = _spans(batch, words, firsts[whole], stops[whole], owners[whole]).drop_columns("check")
+    return spans.append_column("anchor", pa.array(anchors[firsts[whole]].view(np.int64)))
+
+
+def _sentence_spans(batch: pa.RecordBatch, span_words: int) -> pa.RecordBatch:
+    words = Words.of(lowered(batch["text"]))
+    return _spans(batch, words, *_span_words(words, span_words))
+
+
+def _unpacked(batch: pa.RecordBatch) -> pa.RecordBatch:
+    identity = {name: batch["document"].field(name) for name in IDENTITY}
+    return pa.record_batch(identity | {"text": batch["row"].field("text"), "unsettled": batch["unsettled"]})
+
+
+def _window_spans(batch: pa.RecordBatch, window_words: int) -> pa.RecordBatch:
+    """A span for every window in the ``unsettled`` runs of each text."""
+    words, runs = Words.of(lowered(batch["text"])), batch["unsettled"].flatten()
+    owners = owners_of(bounds_of(batch["unsettled"].value_lengths().to_numpy()))
+    origins = words.byte_bounds[owners]
+    starts, stops = (np.searchsorted(words.starts, origins + edges.to_numpy()) for edges in runs.flatten())
+    bounds = bounds_of(stops - starts - window_words + 1)
+    run = owners_of(bounds)
+    firsts = starts[run] + np.arange(len(run)) - bounds[run]
+    return _spans(batch, words, firsts, firsts + window_words, owners[run])
+
+
+def _spans(
+    batch: pa.RecordBatch, words: Words, firsts: np.ndarray, stops: np.ndarray, owners: np.ndarray
+) -> pa.RecordBatch:
+    """Every span: its document's ``IDENTITY``, its bytes ``start:stop``, and its hash as ``digest`` and ``check``."""
     hashes = np.frombuffer(b"".join(map(xxh3_128_digest, words.phrases(firsts, stops))), np.int64)
     origins, text_ends = words.byte_bounds[owners], words.byte_bounds[owners + 1]
     followers = np.minimum(np.append(words.starts, len(words.data))[stops], text_ends)
@@ -82,15 +172,35 @@ def _spans(batch: pa.RecordBatch, span_words: int) -> pa.RecordBatch:
     return pa.record_batch({name: batch[name].take(owners) for name in IDENTITY} | found)
 
 
-def _with_local_repeats(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+def _settled(batches: Iterable[pa.RecordBatch], settle: Callable[[pa.Table], pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Pass the rows through ``settle``, about ``COMBINED_SPANS`` at a time."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= COMBINED_SPANS:
+            yield from settle(pa.Table.from_batches(held).combine_chunks()).to_batches(_BATCH_SPANS)
+            held = []
+    if held:
+        yield from settle(pa.Table.from_batches(held).combine_chunks()).to_batches(_BATCH_SPANS)
+
+
+def _with_local_repeats(spans: pa.Table) -> pa.Table:
     """Mark as ``is_repeat`` all but the first occurrence of each span among these. Those of repeated rows go."""
-    if not held:
-        return []
-    spans = pa.Table.from_batches(held).combine_chunks()
     spans = spans.sort_by([(name, "ascending") for name in ("digest", "check", *_PLACE)])
     is_repeat = _as_in_row_above(spans, "digest", "check")
     is_copy = is_repeat & _as_in_row_above(spans, *_PLACE)
-    return spans.append_column("is_repeat", pa.array(is_repeat)).filter(~is_copy).to_batches(_BATCH_SPANS)
+    return spans.append_column("is_repeat", pa.array(is_repeat)).filter(~is_copy)
+
+
+def _with_local_anchors(runs: pa.Table) -> pa.Table:
+    """Like ``_with_local_repeats``. One run of each anchor ``is_first``, and an anchor of unequal runs ``varies``."""
+    order = ("anchor", "digest", *_PLACE)
+    runs = runs.sort_by([(name, "ascending") for name in order])
+    runs = runs.filter(~_as_in_row_above(runs, *order))
+    is_first, is_repeat = ~_as_in_row_above(runs, "anchor"), _as_in_row_above(runs, "anchor", "digest")
+    groups = np.cumsum(is_first)
+    flags = {"is_repeat": is_repeat, "is_first": is_first, "varies": np.isin(groups, groups[~is_first & ~is_repeat])}
+    return pa.table({name: runs[name] for name in runs.column_names} | flags)
 
 
 def _as_in_row_above(table: pa.Table, *names: str) -> np.ndarray:
@@ -129,11 +239,12 @@ def _span_words(words: Words, span_words: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _merged(cuts: DataFrame) -> DataFrame:
-    """Join the overlapping ranges of ``covered``. No span lies strictly inside another, so their ends rise too."""
-    return cuts.selectExpr(
+    """Join the overlapping ranges of ``covered``. With starts and stops sorted apart, ranges may lie inside others."""
+    edges = cuts.selectExpr(*IDENTITY, "sort_array(covered.start) AS starts", "sort_array(covered.stop) AS stops")
+    return edges.selectExpr(
         *IDENTITY,
-        "filter(covered, (span, i) -> i = 0 OR span.start > get(covered, i - 1).stop).start AS start",
-        "filter(covered, (span, i) -> i + 1 = size(covered) OR span.stop < get(covered, i + 1).start).stop AS stop",
+        "filter(starts, (edge, i) -> i = 0 OR edge > get(stops, i - 1)) AS start",
+        "filter(stops, (edge, i) -> i + 1 = size(stops) OR edge < get(starts, i + 1)) AS stop",
     )
 
 

@@ -6,7 +6,7 @@ from itertools import pairwise
 from random import Random
 
 from cartrank.llm.repeated_spans import remove_repeated_spans
-from tests.llm.builders import documents, lowered, prose, with_clashing_columns
+from tests.llm.builders import documents, lowered, plan_of, prose, with_clashing_columns
 
 
 def cleaned_one_by_one(texts, span_words):
@@ -18,6 +18,7 @@ def cleaned_one_by_one(texts, span_words):
         bounds = sorted({0, *(end for first, stop in sentences for end in range(stop, first, -span_words))})
         spans = {(at, min((end for end in bounds if end >= at + span_words), default=-1)) for at in bounds}
         spans |= {(max((first for first in bounds if first <= at - span_words), default=-1), at) for at in bounds}
+        spans |= {(at, at + 2 * span_words + 1) for at in range(len(words) - 2 * span_words)}
         removed = set()
         for first, stop in sorted(span for span in spans if -1 not in span):
             phrase = lowered(" ".join(word[1] for word in words[first:stop]))
@@ -27,6 +28,17 @@ def cleaned_one_by_one(texts, span_words):
         yield indent + "".join(word[0] for place, word in enumerate(words) if place not in removed)
 
 
+def without_repeated_passages(texts, length=51):
+    seen = set()
+    for text in texts:
+        words, removed = text.split(), set()
+        for first in range(len(words) - length + 1):
+            passage = tuple(words[first : first + length])
+            removed.update(range(first, first + length) if passage in seen else ())
+            seen.add(passage)
+        yield "".join(word for place, word in enumerate(re.findall(r"\S+\s*", text)) if place not in removed)
+
+
 def test_removal_matches_brute_force(spark, uncoalesced):
     random = Random(8)
     stock = [prose(random, random.randint(1, 9), "cc") + random.choice([".", "!", '?"', "\n", ","]) for _ in range(40)]
@@ -47,8 +59,41 @@ def test_a_passage_pasted_into_a_sentence_goes_and_short_boilerplate_stays(spark
     clean = [f"{prose(random, 60)}.{footer}" for _ in range(50)] + [prose(random, 50_000)]
     result = remove_repeated_spans(documents(spark, enumerate(pasted + clean))).orderBy("doc_id").collect()
     assert [row.text for row in [result[0], *result[200:]]] == [pasted[0], *clean]
-    last_fifty_words = passage.split(" ", 1)[1] + " "
-    assert [row.text for row in result[1:200]] == [text.replace(last_fifty_words, "") for text in pasted[1:]]
+    assert [row.text for row in result[:200]] == list(without_repeated_passages(pasted))
+    assert all(row.removed_bytes > len(passage) and row.text.endswith(footer) for row in result[1:200])
+
+
+def test_a_passage_that_begins_and_ends_inside_sentences_goes_whole(spark, uncoalesced):
+    random = Random(10)
+    passages = [prose(random, length) for length in (51, 60, 200, 1000)]
+    passages.append(f"{prose(random, 20)}. {prose(random, 11)}. {prose(random, 20)}")
+    texts = [prose(random, length) for length in (0, 1, 50, 51, 52, 500)]
+    expected = list(texts)
+    for passage in passages:
+        for tail in range(27):
+            before, after = f"{prose(random, 1 + tail % 7)} in{len(texts)} ", f"out{len(texts)} {prose(random, tail)}."
+            texts.append(f"{before}{passage} {after}")
+            expected.append(before + after if tail else texts[-1])
+    result = remove_repeated_spans(documents(spark, enumerate(texts)).repartition(16)).orderBy("doc_id").collect()
+    assert [row.text for row in result] == expected == list(without_repeated_passages(texts))
+
+
+def test_passages_that_overlap_themselves_or_lie_in_copies_match_brute_force(spark):
+    random = Random(11)
+    texts = [" ".join(random.choices("ab", k=random.randint(0, 60))) for _ in range(150)]
+    texts += ["x " * 16, "y z " * 9, "u v w " * 40, *random.sample(texts, 40)]
+    random.shuffle(texts)
+    docs = documents(spark, enumerate(texts))
+    for layout in (docs.coalesce(1), docs.repartition(16)):
+        result = remove_repeated_spans(layout, span_words=7).orderBy("doc_id").collect()
+        assert [row.text for row in result] == list(cleaned_one_by_one(texts, 7))
+
+
+def test_texts_are_shuffled_once(spark):
+    passage = prose(Random(12), 60)
+    result = remove_repeated_spans(documents(spark, [(1, f"one {passage} two"), (2, f"three {passage} four")]))
+    assert sorted(row.text for row in result.collect()) == [f"one {passage} two", "three four"]
+    assert re.search(r"ReusedExchange \[row#", plan_of(result))
 
 
 def test_odd_rows(spark):
