@@ -8,7 +8,9 @@ different tasks and added up. Equal fingerprints only nominate copies: the texts
 from __future__ import annotations
 
 from collections.abc import Sequence
+from hashlib import sha256
 from itertools import pairwise
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cartrank.functions.frames import union_all
 from cartrank.llm.corpus import IDENTITY, identified, kept_rows, repeated
-from cartrank.llm.joins import salted_join
+from cartrank.llm.joins import possible_matches, salted_join
 from cartrank.llm.texts import lists, lowered, per_text, to_bytes
 from cartrank.sources.scratch import materialise
 
@@ -70,9 +72,20 @@ def fingerprints(texts: DataFrame, chunk_bytes: int = CHUNK_BYTES, primes: Seque
     return sums.select("document", "rows", F.struct("length", *residues).alias("fingerprint"))
 
 
-def normalised(text: Column | str) -> Column:
-    """The bytes by which texts are compared: A-Z lowered, and none for null."""
-    return per_text(lambda values: lowered(values).cast(pa.binary()), "binary")(text)
+def normalised_sha256(text: Column | str) -> Column:
+    """In hex, the SHA-256 of the bytes by which texts are compared: A-Z lowered, and none for null."""
+
+    def digests(texts: pa.Array) -> pa.Array:
+        data, bounds = to_bytes(lowered(texts))
+        return pa.array([sha256(data[start:stop]).hexdigest() for start, stop in pairwise(bounds)], pa.string())
+
+    return per_text(digests, "string")(text)
+
+
+def _equal_but_for_case(first: str, second: str) -> Column:
+    """Whether two chunks agree with A-Z lowered. A chunk may end inside a character, so bytes are read one by one."""
+    folded = [F.translate(F.decode(name, "ISO-8859-1"), ascii_uppercase, ascii_lowercase) for name in (first, second)]
+    return (F.col(first) == F.col(second)) | (folded[0] == folded[1])
 
 
 def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
@@ -113,13 +126,27 @@ def _confirmed_copies(texts: DataFrame, prints: DataFrame, chunk_bytes: int) ->
     while not confirmed or not pending.isEmpty():
         groups = pending.groupBy("fingerprint").agg(F.max("document").alias("leader"), F.count("*").alias("size"))
         groups = materialise(groups.where("size > 1"))
-        members = salted_join(pending, groups, "fingerprint", ["document"]).drop("size")
-        chunks = _chunks(texts.join(members.hint("shuffle_hash"), "document"), chunk_bytes)
-        chunks = materialise(chunks.withColumn("chunk", normalised("chunk")))
-        originals = chunks.where("document = leader").select("leader", "offset", F.col("chunk").alias("original"))
-        pairs = salted_join(chunks, originals, "leader", ["document"], sizes=groups, also_on=["offset"])
-        is_equal = F.bool_and(F.col("chunk") == F.col("original")).alias("is_equal")
-        verdicts = materialise(pairs.groupBy(*members.columns).agg(is_equal))
-        confirmed.append(verdicts.where("is_equal").select("document", "rows", "leader"))
+        members = materialise(salted_join(pending, groups, "fingerprint", ["document"]).drop("size"))
+        verdicts = materialise(_compared_with_leaders(texts, members.where("document <> leader"), chunk_bytes))
+        for equal in (members.where("document = leader"), verdicts.where("is_equal")):
+            confirmed.append(equal.select("document", "rows", "leader"))
         pending = verdicts.where("NOT is_equal").select(*prints.columns)
     return union_all(confirmed)
+
+
+def _compared_with_leaders(texts: DataFrame, followers: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Add whether each ``document`` of ``followers`` ``is_equal`` to its ``leader``.
+
+    The two meet under the follower's ``text_key``, which its row knows without a join. So a follower's text is
+    shuffled once, no text is stored, and texts without a copy stay where they are.
+    """
+    text_key = F.col("document.text_key").alias("text_key")
+    spellings = materialise(followers.groupBy(text_key, "leader").agg(F.count("*").alias("size")))
+    leading = possible_matches(texts.withColumnRenamed("document", "leader"), spellings, "leader")
+    leading = leading.join(spellings.drop("size").hint("shuffle_hash"), "leader").dropDuplicates(["leader", "text_key"])
+    originals = _chunks(leading, chunk_bytes).withColumnRenamed("chunk", "original")
+    chunks = _chunks(possible_matches(texts, followers, "document").select("*", text_key), chunk_bytes)
+    sizes = spellings.groupBy("text_key").agg(F.sum("size").alias("size"))
+    pairs = salted_join(chunks, originals, "text_key", ["document"], sizes=sizes, also_on=["offset"])
+    is_equal = F.bool_and(_equal_but_for_case("chunk", "original")).alias("is_equal")
+    return followers.join(pairs.groupBy("document", "leader").agg(is_equal), ["document", "leader"])

@@ -1,4 +1,4 @@
-"""A lookup join for keys whose sizes are known and very unequal, such as groups of copies."""
+"""Lookup joins for keys of very unequal sizes, such as groups of copies, and for wide rows of which few match."""
 
 from __future__ import annotations
 
@@ -10,6 +10,19 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT = 64
 MAX_SALTS = 4096
 MAX_HOT_KEYS = 16384
+BITMAP_WORDS = 1 << 18
+
+
+def possible_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is in ``table``, and some others, found without shuffling the rows.
+
+    The table's keys are hashed into a broadcast bitmap of bounded size. The fuller it is, the more other rows pass.
+    """
+    hashed = F.xxhash64(key)
+    word = F.shiftrightunsigned(hashed, 6) % BITMAP_WORDS
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = F.broadcast(table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    return rows.join(bitmap, (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
 
 
 def salted_join(

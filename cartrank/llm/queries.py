@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartrank.llm.context_mixing import fit_context_mixing
 from cartrank.llm.corpus import IDENTITY, identified, in_fold, read_table
-from cartrank.llm.exact_copies import copy_groups, normalised
+from cartrank.llm.exact_copies import copy_groups, normalised_sha256
 from cartrank.llm.language_id import LanguageModel, fit_language_model
 from cartrank.llm.mixing import cyclic_weights, plan_mix, word_count
 from cartrank.llm.neighbours import nearest_neighbours
@@ -92,7 +92,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, the row of the group that stays, and the SHA-256 of the compared text."""
     docs = read_table(spark, data_dir, "documents")
     document = F.struct(*IDENTITY).alias("document")
-    digests = identified(docs).select(document, F.sha2(normalised("text"), 256).alias("text_sha256")).distinct()
+    digests = identified(docs).select(document, normalised_sha256("text").alias("text_sha256")).distinct()
     groups = copy_groups(docs).select("*", document).join(digests, "document")
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 

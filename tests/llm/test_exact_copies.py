@@ -5,8 +5,11 @@ from random import Random
 
 import pytest
 
+from cartrank.llm import exact_copies
 from cartrank.llm.corpus import LAP_ROWS
 from cartrank.llm.exact_copies import POINT, PRIMES, copy_groups, drop_exact_copies, fingerprints
+from cartrank.llm.joins import possible_matches
+from cartrank.sources.scratch import materialise
 from tests.llm.builders import documents, lowered, prose, with_clashing_columns
 
 HUGE = prose(Random(4), 40_000, "cc")
@@ -70,3 +73,21 @@ def test_a_row_that_is_repeated_over_several_laps_comes_back_as_often_and_is_kep
     times = 2 * LAP_ROWS + 1
     groups = copy_groups(documents(spark, [(1, "again")] * times)).select("keep_id", "group_size", "kept")
     assert Counter(map(tuple, groups.collect())) == {(1, times, True): 1, (1, times, False): times - 1}
+
+
+def test_copies_are_confirmed_without_storing_their_texts(spark, monkeypatch):
+    stored_types = set()
+
+    def recording(frame):
+        stored_types.update(kind for _, kind in frame.dtypes)
+        return materialise(frame)
+
+    monkeypatch.setattr(exact_copies, "materialise", recording)
+    rows = [(1, "Größe"), (2, "gRößE"), (3, "GRÖßE"), (4, "größe"), (4, "größe")]
+    assert found(copy_groups(documents(spark, rows), chunk_bytes=3)) == Counter(grouped_by_text(rows))
+    assert stored_types and not stored_types & {"binary", "string"}
+
+
+def test_the_bitmap_passes_every_match_and_hardly_any_other_row(spark):
+    passed = {row.id for row in possible_matches(spark.range(5000), spark.range(0, 5000, 10), "id").collect()}
+    assert passed >= set(range(0, 5000, 10)) and len(passed) < 510
