@@ -25,9 +25,19 @@ def slices(texts: pa.Array, scale: int = 1) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
+def releasing(parts: Iterable[slice]) -> Iterator[slice]:
+    """The parts, with the memory that Arrow has freed handed back to the system after each.
+
+    Arrow's pool would keep it, out of NumPy's reach, in a worker that goes on to serve other kernels.
+    """
+    for part in parts:
+        yield part
+        pa.default_memory_pool().release_unused()
+
+
 def sliced(batches: Iterable[pa.RecordBatch], scale: int = 1) -> Iterator[pa.RecordBatch]:
     """The batches, cut by the size of their ``text`` column."""
-    return (batch[part] for batch in batches for part in slices(batch["text"], scale))
+    return (batch[part] for batch in batches for part in releasing(slices(batch["text"], scale)))
 
 
 def per_text(kernel: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
@@ -35,7 +45,8 @@ def per_text(kernel: Callable[..., pa.Array], result_type: str) -> Callable[...,
 
     @F.arrow_udf(result_type)
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in slices(columns[0])])
+        parts = releasing(slices(columns[0]))
+        return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in parts])
 
     return apply
 

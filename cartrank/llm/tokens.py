@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -20,11 +19,44 @@ LONGEST_REMEMBERED_BYTES = 32
 
 _ID = np.dtype("<u4")
 _CALL_TEXTS, _LINE_WORDS = 256, 64
+_WORD_SLOTS = 1 << 22
 # Words of Latin-1 letters, and marks that may trail them.
 _PLAIN_WORD, _MARKS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$", ".,;:!?#$%&*"
 _TRIAL_TEXT = " It's a\ttest,\n\n of  12 34 -- Größe?! spaces.\r\n\x0b\x0c" + " ".join(f"a{mark}" for mark in _MARKS)
 
 
+class _WordIds:
+    """The ids of short words in flat arrays, which take a fraction of the memory of as many Python objects.
+
+    A slot goes to the first word that hashes to it. Any other word of that slot is not remembered.
+    """
+
+    def __init__(self) -> None:
+        self._places = np.zeros(_WORD_SLOTS, np.int32)
+        self._words = self._ids = pa.array([None], pa.large_binary())
+
+    def __len__(self) -> int:
+        return len(self._words) - 1
+
+    def get(self, words: pa.Array) -> pa.Array:
+        """Each word's ids, null if they are not remembered."""
+        places = self._places[self._slots(words)]
+        return self._ids.take(pc.if_else(pc.equal(self._words.take(places), words), places, 0))
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        if len(self) >= REMEMBERED_WORDS:
+            return
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= LONGEST_REMEMBERED_BYTES)
+        slots, firsts = np.unique(self._slots(words.take(short)), return_index=True)
+        free = np.flatnonzero(self._places[slots] == 0)[: REMEMBERED_WORDS - len(self)]
+        self._places[slots[free]] = len(self._words) + np.arange(len(free))
+        self._words = pa.concat_arrays([self._words, words.take(short[firsts[free]])])
+        self._ids = pa.concat_arrays([self._ids, ids.take(short[firsts[free]])])
+
+    def _slots(self, words: pa.Array) -> np.ndarray:
+        return np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64, len(words)) % len(self._places)
+
+
 class Encoder:
     """A tokenizer that encodes each distinct word only once, if it marks word ends and ignores white space."""
 
@@ -32,7 +64,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = _WordIds()
         suffix, tokens = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
         self._ends_word[[number for token, number in tokens.items() if suffix and token.endswith(suffix)]] = True
@@ -64,15 +96,16 @@ class Encoder:
         return _joined(word_ids.take(codes), words.bounds)
 
     def _look_up(self, parts: pa.Array) -> pa.Array:
-        keys = parts.view(pa.large_binary()).to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._remembered.get, keys), object, len(keys))
-        new = np.flatnonzero(np.equal(ids, None))
+        keys = parts.view(pa.large_binary())
+        known = self._remembered.get(keys)
+        new = np.flatnonzero(known.is_null().to_numpy(zero_copy_only=False))
         is_plain = _is_plain(parts.take(new))
-        for places, encode in ((new[is_plain], self._in_lines), (new[~is_plain], self._whole)):
-            ids[places] = encode(parts.take(places)).to_numpy(zero_copy_only=False)
-        short = new[pc.binary_length(parts).to_numpy()[new] <= LONGEST_REMEMBERED_BYTES]
-        self._remembered.update(islice(zip(keys[short], ids[short]), REMEMBERED_WORDS - len(self._remembered)))
-        return pa.array(ids, pa.large_binary())
+        plain, other = new[is_plain], new[~is_plain]
+        encoded = pa.concat_arrays([self._in_lines(parts.take(plain)), self._whole(parts.take(other))])
+        new, places = np.append(plain, other), np.arange(len(parts))
+        self._remembered.add(keys.take(new), encoded)
+        places[new] = len(parts) + np.arange(len(new))
+        return pa.concat_arrays([known, encoded]).take(places)
 
     def _in_lines(self, plain: pa.Array) -> pa.Array:
         """Encode many plain words as one text, and cut its ids at the tokens that end a word."""
