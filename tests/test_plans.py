@@ -46,6 +46,18 @@ def test_both_cutoffs_share_one_scan_that_stops_at_the_later(study, plan_of):
     assert "description" not in _scan_detail(plan, "ReadSchema")
 
 
+def test_feature_tables_shuffle_the_lines_of_pairs_once(study, plan_of):
+    plan = plan_of(features.FeatureTables.of(study.log, study.cutoffs, store=False).pairs)
+    assert (_steps(plan, "Scan parquet"), _steps(plan, "Exchange")) == (1, 1)
+    assert "LessThan(invoice_date" in _scan_detail(plan, "PushedFilters")
+    assert "description" not in _scan_detail(plan, "ReadSchema")
+
+
+def test_profiles_are_shuffled_once_and_neither_sorted_nor_broadcast(study, plan_of):
+    plan = plan_of(study.scoring_features.with_grid_input(study.customers("test"), "profile"))
+    assert [_steps(plan, operator) for operator in ("Exchange", "Sort", "BroadcastExchange")] == [2, 0, 0]
+
+
 def test_totals_that_are_not_selected_are_not_computed(study, plan_of):
     pairs = features.pair_features(study.log, study.cutoffs)
     assert "spend" in plan_of(pairs) and "spend" not in plan_of(pairs.select("pair_repeat_indicator"))
