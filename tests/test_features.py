@@ -81,6 +81,19 @@ def test_links_to_candidates_are_exact_however_many_items_are_hubs(spark, lines,
     assert found == pytest.approx(expected)
 
 
+def test_a_customer_carries_few_packed_rows_and_loses_no_link(spark, lines, expected_links, monkeypatch):
+    monkeypatch.setattr("cartrank.operators.links.MAX_LINK_ROWS", 4)
+    monkeypatch.setattr("cartrank.operators.links.ITEMS_PER_MERGE", 6)
+    history = purchases(spark, lines)
+    candidates = Candidates.most_frequent(history.where("invoice_no <> 'bulk'"), 12)
+    tables = FeatureTables.of(history, {"late": day(10)})
+    links = CandidateLinks.build(tables.invoice_items, tables.item_totals, tables.cutoffs, candidates, hub_cells=0)
+    assert max(len(row.rare_links) for row in links.rare_links(tables.pairs).collect()) == 4
+    rows = links.of_customers(history.select("customer_id").distinct(), tables.pairs, "late").collect()
+    expected = {pair: link for pair, link in expected_links.items() if link and pair[1] in candidates.codes}
+    assert {(customer, item): link for customer, item, link in rows} == pytest.approx(expected)
+
+
 def test_cutoffs_that_share_their_passes_give_the_features_of_each_alone(spark, lines):
     # This invoice is a basket at the first cutoff and too large at the second, and two customers share it.
     growing = [("growing", f"c{item % 2}", f"i{item % 55}", item / 8) for item in range(70)]
