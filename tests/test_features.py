@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartrank.functions.frames import small_frame, tagged_union
+from cartrank.functions.sparse import unpack
 from cartrank.operators import features
 from cartrank.operators.candidate_features import CandidateFeatures
 from cartrank.operators.candidates import Candidates
@@ -94,6 +95,19 @@ def test_a_customer_carries_few_packed_rows_and_loses_no_link(spark, lines, expe
     assert {(customer, item): link for customer, item, link in rows} == pytest.approx(expected)
 
 
+def test_a_customer_carries_only_the_rare_links_that_beat_their_best_sellers(spark):
+    usual = [(f"n{number}", "usual", item, 0) for number in range(9) for item in "abc"]
+    others = [("mixed", "usual", item, 0) for item in ("b", "c", "d", "rare")] + [("alone", "usual", "d", 0)] * 4
+    own = [("o1", "both", "a", 0), ("o2", "both", "rare", 0), ("o3", "niche", "rare", 0)]
+    history = purchases(spark, usual + others + own)
+    tables, candidates = FeatureTables.of(history, {"late": day(10)}), Candidates.most_frequent(history, 4)
+    links = CandidateLinks.build(tables.invoice_items, tables.item_totals, tables.cutoffs, candidates, hub_cells=0)
+    carried = links.rare_links(tables.pairs).selectExpr("customer_id", "inline(rare_links)").toArrow()
+    rows, columns, _ = unpack(carried["cells"].combine_chunks())
+    found = {(carried["customer_id"][row].as_py(), candidates.codes[column]) for row, column in zip(rows, columns)}
+    assert found == {("usual", "d"), ("both", "d"), ("niche", "b"), ("niche", "c"), ("niche", "d")}
+
+
 def test_cutoffs_that_share_their_passes_give_the_features_of_each_alone(spark, lines):
     # This invoice is a basket at the first cutoff and too large at the second, and two customers share it.
     growing = [("growing", f"c{item % 2}", f"i{item % 55}", item / 8) for item in range(70)]
