@@ -112,3 +112,20 @@ def test_many_trees_share_their_scans(spark, matrix):
     spec = ForestSpec(trees=400, max_depth=2, max_features="0.5")
     with TrainingSet(matrix, INPUTS, spec.max_pairs, seed=1) as pairs:
         assert 0 < _jobs_of(spark, "many trees", lambda: pairs.fit(spec)) <= 6
+
+
+@pytest.mark.parametrize("size", [1, 90_000])
+def test_roots_that_are_counted_together_get_the_counts_of_each_alone(size):
+    random = np.random.default_rng(4)
+    groups = random.integers(BINS, size=(3, 40))[:, random.integers(40, size=size)]
+    cells = np.vstack([groups, random.integers(BINS, size=(3, size)), random.random(size) < 0.5]).astype(np.uint8)
+    # So many equal pairs that their draws would overflow 16 bits.
+    cells[:, 15_000:] = 1
+    block, trees = packed_block(cells, random.integers(2**63, size=size)), np.arange(2, 45)
+    rules = SplitRules(6, 3, 1, 5, (1.0, 1.0), random.integers(2**63, size=45))
+    alone = rules.drawn_pairs([OpenNode(tree, 1, (), size) for tree in trees], **block)
+    expected = [
+        [np.bincount(own[-1] * BINS + own[feature], draws, 2 * BINS) for feature in tried]
+        for tried, (own, draws, _) in zip(rules.tried_features(trees, 1), alone)
+    ]
+    assert np.array_equal(rules.root_counts(trees, **block).reshape(len(trees), 3, -1), expected)
