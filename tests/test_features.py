@@ -16,6 +16,7 @@ from cartrank.operators.core_filter import active_core
 from cartrank.operators.features import FeatureTables
 from cartrank.operators.links import LINK_FEATURE, CandidateLinks, strongest_links
 from cartrank.operators.pair_store import PairFeatureStore
+from cartrank.operators.skew import spread_groups
 from cartrank.plans.feature_tables import feature_schema
 from cartrank.sources.run_folder import RunFolder
 from tests.builders import day, purchases
@@ -108,6 +109,14 @@ def test_a_customer_carries_only_the_rare_links_that_beat_their_best_sellers(spa
     assert found == {("usual", "d"), ("both", "d"), ("niche", "b"), ("niche", "c"), ("niche", "d")}
 
 
+def test_ordinary_groups_stay_in_one_task_and_a_huge_one_is_dealt_out(spark):
+    rows = spark.range(200_000).selectExpr("if(id % 4 = 0, -1, id div 40) AS customer", "id % 997 AS item")
+    placed = spread_groups(rows, "customer", "item").withColumn("task", F.spark_partition_id()).toPandas()
+    tasks = placed.groupby("customer").task.nunique()
+    assert len(placed) == 200_000 and placed.groupby(["customer", "item"]).task.nunique().max() == 1
+    assert tasks[-1] > 4 and (tasks == 1).mean() > 0.95
+
+
 def test_cutoffs_that_share_their_passes_give_the_features_of_each_alone(spark, lines):
     # This invoice is a basket at the first cutoff and too large at the second, and two customers share it.
     growing = [("growing", f"c{item % 2}", f"i{item % 55}", item / 8) for item in range(70)]
