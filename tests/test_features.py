@@ -7,6 +7,7 @@ from itertools import permutations, product
 import pytest
 from pyspark.sql import functions as F
 
+from cartrank.functions.blocks import partial_lists
 from cartrank.functions.frames import small_frame, tagged_union
 from cartrank.functions.sparse import unpack
 from cartrank.operators import features
@@ -117,6 +118,18 @@ def test_ordinary_groups_stay_in_one_task_and_a_huge_one_is_dealt_out(spark):
     assert tasks[-1] > 4 and (tasks == 1).mean() > 0.95
 
 
+def test_lists_are_gathered_in_bounded_pieces_that_lose_only_nulls(spark, monkeypatch):
+    monkeypatch.setattr("cartrank.functions.blocks.LISTED_BYTES", 50_000)
+    rows = spark.range(0, 20_000, 1, 1).selectExpr(
+        "nullif(string(id % 7), '3') AS name", "id % 2 AS side", "if(id % 3 * (id % 7) > 0, struct(id), NULL) AS cell"
+    )
+    pieces = partial_lists(rows, ["name", "side"])
+    merged = pieces.groupBy("name", "side").agg(F.sort_array(F.flatten(F.collect_list("cell.id"))).alias("ids"))
+    expected = rows.groupBy("name", "side").agg(F.sort_array(F.collect_list("cell.id")).alias("ids"))
+    assert {row[:2]: row.ids for row in merged.collect()} == {row[:2]: row.ids for row in expected.collect()}
+    assert 14 < pieces.count() < 200
+
+
 def test_cutoffs_that_share_their_passes_give_the_features_of_each_alone(spark, lines):
     # This invoice is a basket at the first cutoff and too large at the second, and two customers share it.
     growing = [("growing", f"c{item % 2}", f"i{item % 55}", item / 8) for item in range(70)]
