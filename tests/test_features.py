@@ -161,6 +161,10 @@ def test_the_training_matrix_has_the_features_of_its_pairs(study):
     assert_same_rows(matrix, _with_features(keys, study.log, study.split.t1))
 
 
+def test_a_matrix_is_stored_as_one_row_per_customer(spark, study):
+    assert spark.read.parquet(*study.train_matrix.inputFiles()).count() == study.customers("train").count()
+
+
 def test_feature_schema_lists_the_model_inputs_in_order(spark, odd_dir, study):
     rows = feature_schema(spark, odd_dir).orderBy("feature_no").collect()
     assert [(row.feature_no, row.feature) for row in rows] == list(enumerate(study.train_matrix.columns[-29:], start=1))
