@@ -20,6 +20,7 @@ from cartrank.operators.pair_store import PairFeatureStore
 from cartrank.operators.skew import spread_groups
 from cartrank.plans.feature_tables import feature_schema
 from cartrank.sources.run_folder import RunFolder
+from cartrank.sources.scratch import materialise
 from tests.builders import day, purchases
 from tests.compare import assert_same_rows
 
@@ -71,6 +72,20 @@ def test_links_of_arbitrary_pairs_are_exact_when_most_items_are_rare(spark, line
     assert found == pytest.approx({pair: link for pair, link in expected_links.items() if link})
 
 
+def test_the_edges_between_hubs_and_rare_items_are_never_listed(spark, monkeypatch):
+    hubs, stored = [f"hub{number}" for number in range(40)], []
+    baskets = [(f"n{number}", f"c{number % 2}", item, 0) for number in range(90) for item in (*hubs, f"rare{number}")]
+    # This item's baskets fill more than one block.
+    baskets += [(f"m{number}", "c0", item, 0) for number in range(1100) for item in (*hubs, "rare0")]
+    tables = FeatureTables.of(purchases(spark, baskets), {"late": day(10)})
+    monkeypatch.setattr("cartrank.operators.links.materialise", lambda rows: stored.append(rows) or materialise(rows))
+    wanted = tables.pairs.where("stock_code IN ('rare0', 'rare1')")
+    links = strongest_links(wanted, tables.pairs, tables.invoice_items, tables.item_totals, tables.cutoffs, hubs=40)
+    expected = {"rare0": (1101 / 1190) ** 0.5, "rare1": 1190**-0.5}
+    assert {row.stock_code: row[LINK_FEATURE] for row in links.collect()} == pytest.approx(expected)
+    assert max(rows.count() for rows in stored) < 40 * 90
+
+
 @pytest.mark.parametrize("hub_cells", [0, 12 * 30, 10**6], ids=["few_hubs", "mixed", "all_hubs"])
 def test_links_to_candidates_are_exact_however_many_items_are_hubs(spark, lines, expected_links, hub_cells):
     history = purchases(spark, lines)
