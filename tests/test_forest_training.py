@@ -129,3 +129,12 @@ def test_roots_that_are_counted_together_get_the_counts_of_each_alone(size):
         for tried, (own, draws, _) in zip(rules.tried_features(trees, 1), alone)
     ]
     assert np.array_equal(rules.root_counts(trees, **block).reshape(len(trees), 3, -1), expected)
+
+
+def test_few_features_take_one_scan_and_give_the_same_forest(matrix, monkeypatch):
+    with TrainingSet(matrix, INPUTS, DEEP.max_pairs, seed=1) as pairs:
+        with monkeypatch.context() as patch:
+            patch.setattr(forest_training, "_split_in_place", lambda *_: pytest.fail("a level was scanned on its own"))
+            tallied = sorted(pairs.fit(DEEP).nodes.collect())
+        monkeypatch.setattr(forest_training, "TALLY_CELLS", 0)
+        assert tallied == sorted(pairs.fit(DEEP).nodes.collect())
