@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from cartrank.functions.frames import small_frame
-from cartrank.models.forest import Forest, ForestRanker, model_inputs
+from cartrank.models.forest import Forest, ForestRanker, model_inputs, scored_by_each
 from cartrank.models.forest_training import TrainingSet, fit_forest
 from cartrank.models.frequency_forest import FrequencyRanker, frequency_features
 from cartrank.models.lists import lists_from_scores
@@ -80,6 +80,15 @@ def test_scoring_in_several_passes_changes_nothing_and_holds_one_broadcast_at_a_
     assert len(made) == 3
 
 
+def test_forests_that_fit_into_one_pass_share_a_scan_and_keep_their_scores(matrix, grown):
+    whole = grown[1]
+    forests = [whole, replace(whole, nodes=whole.nodes.where("tree < 7")), replace(whole, nodes_per_pass=400)]
+    scored = scored_by_each(forests, matrix)
+    assert set(scored[0].inputFiles()) == set(scored[1].inputFiles()) != set(scored[2].inputFiles())
+    for forest, pairs in zip(forests, scored, strict=True):
+        assert_same_rows(pairs, forest.score(matrix).select(pairs.columns))
+
+
 def test_a_saved_forest_scores_alike(spark, matrix, grown, tmp_path):
     forest, path = grown[1], str(tmp_path / "forest")
     assert not Forest.is_saved(spark, path)
