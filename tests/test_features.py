@@ -180,6 +180,13 @@ def test_a_matrix_is_stored_as_one_row_per_customer(spark, study):
     assert spark.read.parquet(*study.train_matrix.inputFiles()).count() == study.customers("train").count()
 
 
+def test_customers_that_were_joined_once_expand_without_reading_the_profiles_again(study):
+    known, customers, ranks = study.training_features, study.customers("validation"), F.col("validation_ranks")
+    pairs = known.expand(known.joined_once(customers), ranks)
+    assert not set(pairs.inputFiles()) & set(known.profiles.inputFiles())
+    assert_same_rows(pairs, known.expand(customers, ranks))
+
+
 def test_feature_schema_lists_the_model_inputs_in_order(spark, odd_dir, study):
     rows = feature_schema(spark, odd_dir).orderBy("feature_no").collect()
     assert [(row.feature_no, row.feature) for row in rows] == list(enumerate(study.train_matrix.columns[-29:], start=1))
