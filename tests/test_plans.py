@@ -15,7 +15,7 @@ from cartrank.models.lists import list_rows
 from cartrank.operators import affinity, core_filter, features, pair_store
 from cartrank.operators.ordering import SortedValues
 from cartrank.operators.windows import TimeSplit
-from cartrank.plans import feature_tables, recommenders, splits
+from cartrank.plans import feature_tables, gates, recommenders, splits
 from cartrank.sources.scratch import materialise
 from cartrank.sources.tables import INVOICE_LINES
 from cartrank.streaming import base
@@ -135,3 +135,14 @@ def test_peeling_the_core_reads_the_log_once(study, monkeypatch):
     monkeypatch.setattr(core_filter, "materialise", lambda rows: read.append(rows.inputFiles()) or materialise(rows))
     read.append(core_filter.active_core(study.rows("train"), 3, 4).inputFiles())
     assert len(read) > 4 and [any("invoice_lines" in name for name in names) for names in read].count(True) == 1
+
+
+def test_only_rows_with_a_shared_hash_are_compared_whole(spark, monkeypatch):
+    def table(numbers: range, *more: tuple) -> DataFrame:
+        return frames.small_frame(spark, [*zip(numbers, numbers), *more], "a int, b int")
+
+    compare, compared = gates._shared_rows, []
+    monkeypatch.setattr(gates, "_shared_rows", lambda *sides: compared.append(sides) or compare(*sides))
+    # Spark's hashes skip nulls, so the two rows that have one collide without being equal.
+    assert gates.count_overlap(table(range(100), (99, 99), (5, None)), table(range(99, 200), (None, 5))) == (102, 2)
+    assert [side.count() for side in compared[-1]] == [3, 2]
