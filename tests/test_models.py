@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cartrank.models.als import START_SCALE
-from cartrank.models.embeddings import EmbeddingScorer
+from cartrank.models.embeddings import EmbeddingScorer, _adam_step
 from cartrank.models.forest import ForestRanker
 from cartrank.models.networks import FactorInteraction, TwoTower, sigmoid
 from cartrank.operators.ranking_metrics import list_hits, means_at
@@ -91,6 +91,16 @@ def test_gradients_equal_finite_differences_of_the_scoring_loss(network):
             values[cell] -= 1e-7
 
 
+def test_adam_in_place_equals_the_plain_formulas_to_the_last_bit():
+    state = np.random.default_rng(0).random((5, 100), np.float32)
+    weights, means, squares, gradient, _ = state.copy()
+    means += (1 - 0.9) * (gradient - means)
+    squares += (1 - 0.999) * (gradient**2 - squares)
+    weights -= 0.003 * means / (np.sqrt(squares) + 1e-8)
+    _adam_step(state, 0.003)
+    assert np.array_equal(state[:3], [weights, means, squares])
+
+
 def test_sharded_training_learns_and_ignores_the_layout(study):
     spec = EmbeddingSpec(passes=3, shard_pairs=1000)
 
